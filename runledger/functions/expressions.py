@@ -1,0 +1,33 @@
+"""Glue between SQL expression text and the DataFrame API."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def named(**expressions: str) -> list[Column]:
+    """Turn `name="expression"` pairs into columns for `select` or `agg`."""
+    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
+
+
+def literal(text: str) -> str:
+    """Quote `text` as a SQL string that survives unescaping and variable substitution."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
+    return f"'{escaped}'"
+
+
+def first_match(cases: dict[str, str], otherwise: str | None = None) -> str:
+    """Give the first label of `cases` whose condition holds, else `otherwise` or null."""
+    branches = " ".join(f"WHEN {test} THEN {literal(label)}" for label, test in cases.items())
+    return f"CASE {branches} ELSE {'NULL' if otherwise is None else literal(otherwise)} END"
+
+
+def matches(text: str, pattern: str) -> str:
+    """Test the whole of `text`, line breaks included, against a regular expression."""
+    whole = rf"(?s)\A(?:{pattern})\z"
+    return f"rlike({text}, {literal(whole)})"
+
+
+def captured(text: str, pattern: str, group: int) -> str:
+    """Give one group of a regular expression that matches the whole of `text`, else ''."""
+    whole = rf"(?s)\A(?:{pattern})\z"
+    return f"regexp_extract({text}, {literal(whole)}, {group})"

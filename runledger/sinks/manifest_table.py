@@ -1,0 +1,48 @@
+"""The stored table of every scenario's current manifest lines."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from runledger.distributed.joins import broadcast_if_small, lookup
+from runledger.operators.entries import LAUNCH, new_outputs, order_entries
+from runledger.operators.manifests import current_launches
+from runledger.session import checkpoint
+from runledger.sinks.bucketed import ScenarioTable
+
+LINE_SCHEMA = "scenario STRING, line_no BIGINT, launch_id BIGINT, path STRING"
+
+
+class ManifestTable:
+    """Manifest lines, replaced scenario by scenario as launches finish.
+
+    A scenario's marker remembers which finish wrote it, even one that left no lines, so that an
+    older finish cannot displace it. Loads can come in any order and any number of times.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
+        schema = f"{LINE_SCHEMA}, finished_at TIMESTAMP_NTZ"
+        self._table = ScenarioTable(spark, path, schema, buckets)
+
+    def load(self, finished: DataFrame, inventory: DataFrame) -> None:
+        """Apply finishes, as `manifests.finished_launches` lists them.
+
+        Only the snapshots of the launches that take over a manifest are compared.
+        """
+        candidates = checkpoint(current_launches(finished))
+        holders = self._table.markers_near(candidates).selectExpr(
+            "scenario", "struct(finished_at, launch_id) AS holder"
+        )
+        winners = broadcast_if_small(
+            candidates.join(holders, "scenario", "left")
+            .where("holder IS NULL OR holder <= struct(finished_at, launch_id)")
+            .drop("holder")
+        )
+        outputs = new_outputs(lookup(inventory, winners, LAUNCH, "left_semi"))
+        self._table.replace(order_entries(outputs, ["scenario"]), winners)
+
+    def read(self) -> DataFrame:
+        """Read the lines of all scenarios."""
+        return self._table.read().drop("finished_at")
+
+    def read_scenario(self, scenario: str) -> DataFrame:
+        """Read the lines of one scenario."""
+        return self._table.read_scenario(scenario).drop("finished_at")

@@ -18,8 +18,22 @@ PROGRAM_FILE = "multirun.jar"
 STAGED_PROGRAMS = ("multirun.jar", "singlerun.jar")
 POPULATION_FOLDER = "input/InitialPopulations"
 POPULATION_GLOB = "population_initial_UK_*.csv"
+OUTPUT_FOLDER = "output"
 DATABASE_FILES = ("input/input.mv.db", "input/input.mv.db.lock")
 
+# The simulator's command-line options: which value follows each, for setup and for a batch,
+# and the fixed options that turn its window off and ask for setup.
+SETUP_OPTIONS = {"-s": "first_year"}
+BATCH_OPTIONS = {
+    "-r": "batch_seed",
+    "-p": "population",
+    "-n": "runs_per_batch",
+    "-s": "first_year",
+    "-e": "last_year",
+}
+NO_WINDOW = ("-g", "false")
+SETUP_SWITCH = "-DBSetup"
+
 # The name of a manifest file, and the name ending that keeps an output entry out of it.
 MANIFEST_FILE = "output_dirs.txt"
 LOG_SUFFIX = "logs"

@@ -67,14 +67,12 @@ def group_size() -> Scan:
 
 def running_max(value: str, backward: bool = False) -> Scan:
     """Give the greatest non-null value up to each row or, if `backward`, from each row on."""
-    direction = "DESC" if backward else "ASC"
-    return Scan(
-        value,
-        within=f"max({{value}}) OVER ({{rows}} {direction} {_SO_FAR})",
-        summary="max({value})",
-        carry=f"max({{summary}}) OVER ({{slices}} {direction} {_BEFORE})",
-        result="greatest({within}, {carry})",
-    )
+    return _running_extreme(value, "max", "greatest", backward)
+
+
+def running_min(value: str, backward: bool = False) -> Scan:
+    """Give the least non-null value up to each row or, if `backward`, from each row on."""
+    return _running_extreme(value, "min", "least", backward)
 
 
 def first_value(value: str) -> Scan:
@@ -123,6 +121,17 @@ def running_moments(value: str) -> Scan:
     )
 
 
+def _running_extreme(value: str, aggregate: str, of_two: str, backward: bool) -> Scan:
+    direction = "DESC" if backward else "ASC"
+    return Scan(
+        value,
+        within=f"{aggregate}({{value}}) OVER ({{rows}} {direction} {_SO_FAR})",
+        summary=f"{aggregate}({{value}})",
+        carry=f"{aggregate}({{summary}}) OVER ({{slices}} {direction} {_BEFORE})",
+        result=f"{of_two}({{within}}, {{carry}})",
+    )
+
+
 def _moments(over: str) -> str:
     return f"""named_struct('n', count(*) {over}, 'mean', avg({{value}}) {over},
         'm2', var_pop({{value}}) {over} * count(*) {over})"""

@@ -30,9 +30,10 @@ class HadoopPath:
         """Tell whether a file or folder is there."""
         return self._filesystem.exists(self._path)
 
-    def matching_names(self) -> list[str]:
-        """Treat the path as a glob and return the last segment of each match."""
-        return [match.getPath().getName() for match in self._filesystem.globStatus(self._path) or []]
+    def first_match(self) -> str | None:
+        """Treat the path as a glob and return the last segment of its first match, if any."""
+        found = self._filesystem.globStatus(self._path)
+        return found[0].getPath().getName() if found else None
 
     def touch(self) -> None:
         """Create an empty file, and the folders above it."""

@@ -1,38 +1,45 @@
 """Strict reading of one CSV line. Spark's CSV reader repairs bad quoting instead of reporting it."""
 
-from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType
+from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType, StructType
 
 from runledger.functions.expressions import literal, matches
 from runledger.functions.numbers import finite
 
 # One RFC 4180 field: quoted, with inner quotes doubled, or bare, without quotes and commas.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_INTEGER = "-?[0-9]+"
-_DECIMAL = r"-?[0-9]+(?:\.[0-9]+)?"
+_ANY_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_INTEGER = "-?[0-9]++"
+_DECIMAL = r"-?[0-9]++(?:\.[0-9]++)?"
 
 
-def split_fields(line: str, count: int) -> str:
-    """Give the line's fields, still quoted; null if the quoting or the field count is wrong."""
-    well_formed = matches(line, ",".join([_FIELD] * count))
+def split_fields(line: str, schema: StructType) -> str:
+    """Give the line's fields, still quoted; null unless they are spelled as `schema` requires."""
+    well_formed = matches(line, ",".join(_field_pattern(field.dataType) for field in schema))
     return f"""CASE WHEN NOT {well_formed} THEN NULL
         WHEN NOT contains({line}, '"') THEN split({line}, ',')
-        ELSE regexp_extract_all(concat({line}, ','), {literal(f"({_FIELD}),")}) END"""
+        ELSE regexp_extract_all(concat({line}, ','), {literal(f"({_ANY_FIELD}),")}) END"""
 
 
-def field_text(field: str) -> str:
-    """Take the quoting off a field. An empty field, quoted or not, is null."""
-    return f"""CASE WHEN {field} IN ('', '""') THEN NULL
-        WHEN startswith({field}, '"') THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
-        ELSE {field} END"""
+def is_filled(field: str) -> str:
+    """Test that a field holds something, inside its quotes if it has any."""
+    return f"""{field} NOT IN ('', '""')"""
 
 
-def field_value(text: str, data_type: DataType) -> str:
-    """Convert a field's text; null unless it is plainly spelled and fits `data_type`."""
+def field_value(field: str, data_type: DataType) -> str:
+    """Unquote and convert one of `split_fields`; null if it is empty or does not fit `data_type`."""
     if isinstance(data_type, StringType):
-        return text
-    cast = f"try_cast({text} AS {data_type.simpleString()})"
-    if isinstance(data_type, IntegralType):
-        return f"if({matches(text, _INTEGER)}, {cast}, NULL)"
-    if isinstance(data_type, DoubleType):
-        return f"if({matches(text, _DECIMAL)}, {finite(cast)}, NULL)"
+        inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+        value = f"""if(startswith({field}, '"'), {inner}, {field})"""
+    else:
+        value = f"""try_cast(btrim({field}, '"') AS {data_type.simpleString()})"""
+    return f"if({is_filled(field)}, {finite(value) if isinstance(data_type, DoubleType) else value}, NULL)"
+
+
+def _field_pattern(data_type: DataType) -> str:
+    match data_type:
+        case StringType():
+            return _ANY_FIELD
+        case IntegralType():
+            return f'(?:{_INTEGER}|"{_INTEGER}"|""|)'
+        case DoubleType():
+            return f'(?:{_DECIMAL}|"{_DECIMAL}"|""|)'
     raise TypeError(f"A CSV field must be a string, an integer or a double, not {data_type}")

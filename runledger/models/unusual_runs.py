@@ -5,69 +5,76 @@ from pyspark.sql import functions as F
 
 from runledger.conventions import MEASURES
 from runledger.distributed.joins import broadcast_if_small, lookup
-from runledger.functions.expressions import named
-from runledger.functions.numbers import finite
+from runledger.functions.expressions import literal, named
+from runledger.session import checkpoint
 
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_GAP = 1.349
 _LEAST_SPREAD = 1e-9
 
 
-def yearly_values(results: DataFrame) -> DataFrame:
-    """Give one row per run, year and `measure`, with a `value` that is finite or null."""
-    return (
-        results.dropDuplicates(["path", "run_seed", "sim_year"])
-        .unpivot(["path", "run_seed", "sim_year"], MEASURES, "measure", "reported")
-        .selectExpr("* EXCEPT (reported)", f"{finite('reported')} AS value")
-    )
-
-
-def learn_norms(values: DataFrame, least_values: int = 100) -> DataFrame:
-    """Learn the `centre` and `spread` of each measure in each year.
+def learn_norms(results: DataFrame, least_values: int = 100) -> DataFrame:
+    """Learn the `centre` and `spread` of each `measure` in each year from distinct, finite results.
 
     They come from the quartiles, which the stray runs themselves cannot distort. A year with
-    fewer than `least_values` values borrows the quartiles of all years.
+    fewer than `least_values` values borrows the weighted mean of all years' norms.
     """
-    quartiles = values.groupingSets([["measure", "sim_year"], ["measure"]], "measure", "sim_year").agg(
-        *named(known="count(value)", own="percentile_approx(value, array(0.25, 0.5, 0.75), 1000)")
-    )
-    one_per_measure = quartiles.where("sim_year IS NULL").selectExpr("measure", "own AS overall")
-    return (
-        quartiles.where("sim_year IS NOT NULL")
-        .join(F.broadcast(one_per_measure), "measure")
-        .selectExpr("*", f"if(known >= {least_values}, own, overall) AS used")
+    summaries = {
+        measure: f"""named_struct('known', count({measure}),
+            'quartiles', percentile_approx({measure}, array(0.25, 0.5, 0.75), 1000))"""
+        for measure in MEASURES
+    }
+    yearly = checkpoint(
+        results.groupBy("sim_year")
+        .agg(*named(**summaries))
+        .unpivot("sim_year", MEASURES, "measure", "summary")
+        .select("sim_year", "measure", "summary.*")
+        .where("known > 0")
         .selectExpr(
-            "measure",
-            "sim_year",
-            "used[1] AS centre",
-            f"greatest((used[2] - used[0]) / {_QUARTILE_GAP}, {_LEAST_SPREAD}) AS spread",
+            "*", "quartiles[1] AS centre", f"(quartiles[2] - quartiles[0]) / {_QUARTILE_GAP} AS spread"
         )
     )
+    one_row_per_measure = yearly.groupBy("measure").agg(
+        *named(mean_centre="sum(known * centre) / sum(known)", mean_spread="sum(known * spread) / sum(known)")
+    )
+    is_sparse = f"known < {least_values}"
+    return yearly.join(F.broadcast(one_row_per_measure), "measure").selectExpr(
+        "sim_year",
+        "measure",
+        f"if({is_sparse}, mean_centre, centre) AS centre",
+        f"greatest(if({is_sparse}, mean_spread, spread), mean_spread / 2, {_LEAST_SPREAD}) AS spread",
+    )
 
 
-def score_runs(values: DataFrame, norms: DataFrame, threshold: float = 6.0) -> DataFrame:
+def score_runs(results: DataFrame, norms: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Score each run by its value that lies the most spreads from the norm, and say which it is.
 
     A run is `unusual` if that `score` exceeds `threshold`. The default is high because policies
-    are meant to move results by a few spreads.
+    are meant to move results by a few spreads. A run without any known value has no score.
     """
-    distances = lookup(values, broadcast_if_small(norms), ["measure", "sim_year"], "left").selectExpr(
-        "*", "abs(value - centre) / spread AS distance"
+    per_year = norms.groupBy("sim_year").agg(
+        *named(norm="map_from_entries(collect_list(struct(measure, struct(centre, spread))))")
+    )
+    distances = ", ".join(
+        f"struct(abs({name} - norm.{name}.centre) / norm.{name}.spread AS score, sim_year, {literal(name)} AS measure)"
+        for name in MEASURES
     )
     return (
-        distances.groupBy("path", "run_seed")
+        lookup(results, broadcast_if_small(per_year), ["sim_year"], "left")
+        .selectExpr("path", "run_seed", f"greatest({distances}) AS farthest")
+        .groupBy("path", "run_seed")
         .agg(
             *named(
-                scored_values="count(distance)",
-                stray_values=f"count_if(distance > {threshold})",
-                worst="max(struct(distance, sim_year, measure)) FILTER (WHERE distance IS NOT NULL)",
+                scored_years="count(farthest.score)",
+                stray_years=f"count_if(farthest.score > {threshold})",
+                worst="max(farthest) FILTER (WHERE farthest.score IS NOT NULL)",
             )
         )
         .selectExpr(
             "* EXCEPT (worst)",
             "worst.sim_year AS worst_year",
             "worst.measure AS worst_measure",
-            "worst.distance AS score",
-            "stray_values > 0 AS unusual",
+            "worst.score",
+            "stray_years > 0 AS unusual",
         )
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runledger.functions.expressions import captured, literal, matches, named
+from runledger.functions.expressions import captured, first_match, literal, matches, named
 from runledger.session import checkpoint
 
 # The forms of the launcher's banners and progress lines. Times read 'Mon Mar 03 09:05:00 2025'.
@@ -50,6 +50,34 @@ def parse_logs(lines: DataFrame) -> DataFrame:
     )
 
 
+def compare_with_reports(logs: DataFrame, events: DataFrame) -> DataFrame:
+    """List the launches whose parsed log and progress reports tell different stories.
+
+    The first kind of `finding` matters most: without a finish report no manifest is published.
+    """
+    reported = events.groupBy("launch_id").agg(
+        *named(
+            finished="bool_or(kind = 'finish')",
+            reported_batch="max(batch) FILTER (WHERE kind IN ('batch_start', 'batch_exit'))",
+        )
+    )
+    finding = first_match(
+        {
+            "finish_not_reported": "finished_local IS NOT NULL AND finished IS NOT TRUE",
+            "no_reports": "started_local IS NOT NULL AND finished IS NULL",
+            "no_log": "has_log IS NULL",
+            "finish_not_printed": "finished AND finished_local IS NULL",
+            "progress_differs": "last_batch IS DISTINCT FROM reported_batch",
+        }
+    )
+    return (
+        logs.selectExpr("*", "true AS has_log")
+        .join(reported, "launch_id", "full")
+        .selectExpr("launch_id", f"{finding} AS finding", "last_batch AS printed_batch", "reported_batch")
+        .where("finding IS NOT NULL")
+    )
+
+
 def failure_messages(lines: DataFrame, events: DataFrame) -> DataFrame:
     """Give the last error line of each unfinished launch as a `template`, with '#' for numbers."""
     finished = events.where("kind = 'finish'").select("launch_id").distinct()
@@ -58,8 +86,7 @@ def failure_messages(lines: DataFrame, events: DataFrame) -> DataFrame:
         lines.where(r"channel = 'err' AND line RLIKE '[^ \t]'")
         .groupBy("launch_id")
         .agg(*named(message="max_by(line, line_no)"))
-        .join(finished.selectExpr("*", "true AS finished"), "launch_id", "left")
-        .where("finished IS NULL")
+        .join(finished, "launch_id", "left_anti")
         .selectExpr("launch_id", f"{template} AS template")
     )
 

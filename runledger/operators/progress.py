@@ -10,14 +10,15 @@ from runledger.conventions import TIME_LIMIT_HOURS
 from runledger.distributed.joins import lookup
 from runledger.functions.expressions import first_match, named
 
-_FAILURE = "kind IN ('setup_exit', 'batch_exit') AND exit_code != 0"
+# Any exit code but 0 ends a launch.
+FAILURE = "kind IN ('setup_exit', 'batch_exit') AND exit_code != 0"
 
 # The milestones of a launch and of its batches, and the reports that mark them.
 _MILESTONES = {
     "started_at": "kind = 'start'",
     "batch_started_at": "kind = 'batch_start' AND batch IS NOT NULL",
     "batch_succeeded_at": "kind = 'batch_exit' AND batch IS NOT NULL AND exit_code = 0",
-    "failed_at": _FAILURE,
+    "failed_at": FAILURE,
     "finished_at": "kind = 'finish'",
     "first_event_at": "true",
 }

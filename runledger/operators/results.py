@@ -13,12 +13,16 @@ from runledger.operators.seeds import planned_runs
 RUN_DESIGN = ("model_path", "population", "first_year", "run_seed")
 
 
+def finite_results(results: DataFrame) -> DataFrame:
+    """Turn the measures that are NaN or infinite into nulls."""
+    return results.selectExpr(
+        "path", "run_seed", "sim_year", *(f"{finite(measure)} AS {measure}" for measure in MEASURES)
+    )
+
+
 def results_in(paths: DataFrame, results: DataFrame) -> DataFrame:
     """Join each row of `paths` to the distinct results in its `path`, with only finite measures."""
-    distinct_results = results.selectExpr(
-        "path", "run_seed", "sim_year", *(f"{finite(measure)} AS {measure}" for measure in MEASURES)
-    ).dropDuplicates(["path", "run_seed", "sim_year"])
-    return lookup(distinct_results, paths, ["path"])
+    return lookup(finite_results(results), paths, ["path"]).distinct()
 
 
 def uncontested_results(launches: DataFrame, outputs: DataFrame, results: DataFrame) -> DataFrame:
@@ -43,7 +47,7 @@ def reconcile_runs(launches: DataFrame, outputs: DataFrame, results: DataFrame)
     """List the seeds that a launch did not deliver exactly once, as planned and for all its years."""
     years = launches.select(*LAUNCH, "first_year", "last_year")
     delivered = (
-        results_in(lookup(outputs, years, LAUNCH), results)
+        lookup(results, lookup(outputs, years, LAUNCH), ["path"])
         .groupBy("launch_id", "run_seed", "first_year", "last_year")
         .agg(
             *named(

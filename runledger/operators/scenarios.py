@@ -18,6 +18,13 @@ REGISTRY_SCHEMA = """
     runs_per_batch BIGINT, batches BIGINT, model_path STRING"""
 
 _DEFINITION = (*NUMBER_SETTINGS, "model_path")
+DEFINING_SETTINGS = f"struct({', '.join(_DEFINITION)})"
+
+
+def changed_settings(old: str, new: str) -> str:
+    """Name, separated by commas, the fields in which two `DEFINING_SETTINGS` values differ."""
+    names = ", ".join(f"if({old}.{name} != {new}.{name}, '{name}', NULL)" for name in _DEFINITION)
+    return f"concat_ws(',', {names})"
 
 
 def as_registry_rows(launches: DataFrame) -> DataFrame:
@@ -47,16 +54,13 @@ def newest_settings(registry_rows: DataFrame) -> DataFrame:
 
 def setting_history(launches: DataFrame) -> DataFrame:
     """Cut each scenario's accepted launches into versions: stretches with the same settings."""
-    timeline = launches.selectExpr(
-        "scenario", "submitted_at", "launch_id", f"struct({', '.join(_DEFINITION)}) AS settings"
-    )
+    timeline = launches.selectExpr("scenario", "submitted_at", "launch_id", f"{DEFINING_SETTINGS} AS settings")
     versions = (
         OrderedGroups.of(timeline, ["scenario"], ["submitted_at", "launch_id"])
         .scan(before=previous("settings"), launch_no=row_number(), launches=group_size())
         .where("settings IS DISTINCT FROM before")
         .scan(version=row_number(), successor=following("struct(submitted_at, launch_no)"))
     )
-    changes = ", ".join(f"if(settings.{name} != before.{name}, '{name}', NULL)" for name in _DEFINITION)
     return versions.rows.selectExpr(
         "scenario",
         "version",
@@ -64,5 +68,5 @@ def setting_history(launches: DataFrame) -> DataFrame:
         "submitted_at AS valid_from",
         "successor.submitted_at AS valid_to",
         "coalesce(successor.launch_no, launches + 1) - launch_no AS launch_count",
-        f"concat_ws(',', {changes}) AS changed",
+        f"{changed_settings('before', 'settings')} AS changed",
     )

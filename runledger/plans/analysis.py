@@ -58,9 +58,9 @@ def flag_unusual_runs(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     What is usual is stored as `result_norms`, for scoring later runs.
     """
-    values = unusual_runs.yearly_values(Ledger(spark, data_dir)["run_results"])
-    norms = Outputs(spark, out_dir).store("result_norms", unusual_runs.learn_norms(values))
-    return unusual_runs.score_runs(values, norms)
+    reported = checkpoint(results.finite_results(Ledger(spark, data_dir)["run_results"]).distinct())
+    norms = Outputs(spark, out_dir).store("result_norms", unusual_runs.learn_norms(reported))
+    return unusual_runs.score_runs(reported, norms)
 
 
 def _results_of(ledger: Ledger, launches: DataFrame) -> DataFrame:

@@ -1,12 +1,23 @@
-"""The whole way from the settings of launches to their scenarios' manifests."""
+"""The whole way from the settings of launches to their scenarios' manifests.
+
+`run_scenarios` works from recorded snapshots. `prepare_launches` and `complete_launches` take
+the snapshots themselves, on either side of whatever scheduler runs the simulator.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from runledger.conventions import OUTPUT_FOLDER
+from runledger.distributed.joins import lookup
+from runledger.functions.expressions import literal
+from runledger.functions.paths import joined
 from runledger.ledger import Ledger
-from runledger.operators import batches, manifests, validation
+from runledger.operators import batches, entries, manifests, validation
 from runledger.session import checkpoint
 from runledger.sinks.manifest_files import write_manifest_files
 from runledger.sinks.outputs import Outputs
+from runledger.sources.folders import take_snapshot
+
+_ROOT = f"{joined('model_path', literal(OUTPUT_FOLDER))} AS root"
 
 
 def run_scenarios(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -25,9 +36,44 @@ def run_scenarios(spark: SparkSession, data_dir: str, out_dir: str | None = None
     out.store("batches", batches.expand_batches(accepted))
 
     outputs = checkpoint(ledger.outputs)
-    current = manifests.current_launches(manifests.finished_launches(accepted, events))
-    status = out.store("launch_status", manifests.launch_status(validated, events, outputs, current))
+    current = checkpoint(manifests.current_launches(manifests.finished_launches(accepted, events)))
+    write_manifest_files(manifests.manifest_lines(outputs, current), current, out.path("results"))
+    return out.store("launch_status", manifests.launch_status(validated, events, outputs, current))
+
+
+def prepare_launches(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Validate launches that are about to run, list their output folders, and plan their calls.
+
+    Stores `accepted_launches`, `rejected_launches`, `entries_before` and `simulator_calls`.
+    """
+    out = Outputs(spark, out_dir)
+    validated = checkpoint(Ledger(spark, data_dir).validated)
+    out.store("rejected_launches", validation.rejected(validated))
+    accepted = out.store("accepted_launches", validation.accepted(validated))
+    take_snapshot(_output_folders(accepted), out, "entries_before")
+    return out.store("simulator_calls", batches.simulator_calls(accepted))
+
+
+def complete_launches(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """List the output folders of prepared launches again, and publish what the finished ones added.
+
+    Stores `entries_after` and the manifests under `results`, and returns their lines. Launches
+    that were prepared together and share a model folder each claim all that is new in it.
+    """
+    out = Outputs(spark, out_dir)
+    accepted = spark.read.parquet(out.path("accepted_launches"))
+    finished = manifests.finished_launches(accepted, Ledger(spark, data_dir)["run_events"])
+    current = checkpoint(accepted.join(manifests.current_launches(finished), "launch_id", "left_semi"))
+
+    before = spark.read.parquet(out.path("entries_before"))
+    after = take_snapshot(_output_folders(current), out, "entries_after")
+    added = entries.exclude_suffix(entries.new_entries(after, before, keys=[]))
+    outputs = lookup(added, current.selectExpr(*entries.LAUNCH, _ROOT), ["root"])
+
+    lines = manifests.manifest_lines(outputs, current)
+    write_manifest_files(lines, current, out.path("results"))
+    return lines
+
 
-    published = status.where("published")
-    write_manifest_files(manifests.manifest_lines(outputs, published), published, out.path("results"))
-    return status
+def _output_folders(launches: DataFrame) -> DataFrame:
+    return launches.selectExpr(_ROOT, "root AS location").distinct()

@@ -34,6 +34,11 @@ def plan_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return Outputs(spark, out_dir).store("batches", planned)
 
 
+def plan_simulator_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spell out the simulator's arguments for each accepted launch's setup and batches."""
+    return batches.simulator_calls(Ledger(spark, data_dir).accepted)
+
+
 def resume_stopped_launches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the batches that failed or killed launches still have to run, with their planned seeds.
 

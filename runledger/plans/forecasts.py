@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from runledger.conventions import TIME_LIMIT_HOURS
 from runledger.functions.expressions import named
 from runledger.ledger import Ledger
 from runledger.models.launch_models import BATCH_SECONDS, FAILURE_RISK, LaunchModel
 from runledger.operators.attempts import timed_successes
+from runledger.operators.batches import split_to_fit
 from runledger.session import checkpoint
 from runledger.sinks.outputs import Outputs
 
@@ -36,6 +38,19 @@ def predict_launch_failure(spark: SparkSession, data_dir: str, out_dir: str | No
     return scored.select("launch_id", "unfinished", "risk")
 
 
+def split_launches_to_limit(spark: SparkSession, data_dir: str, headroom: float = 0.25) -> DataFrame:
+    """Cut each launch that has not finished into parts expected to fit the cluster's time limit.
+
+    Durations are learned from all past batches, and the share `headroom` of the limit stays free.
+    """
+    ledger = Ledger(spark, data_dir)
+    accepted = checkpoint(ledger.accepted)
+    fitted = BATCH_SECONDS.fit(timed_successes(ledger.attempts, accepted).where("seconds > 0"))
+    outstanding = accepted.join(ledger.finished, "launch_id", "left_anti")
+    budget_seconds = TIME_LIMIT_HOURS * 3600 * (1 - headroom)
+    return split_to_fit(BATCH_SECONDS.predict(fitted, outstanding), budget_seconds)
+
+
 def _fit_and_try(model: LaunchModel, examples: DataFrame, model_path: str) -> DataFrame:
     examples = checkpoint(examples)
     fitted = model.fit(examples.where(f"NOT ({_HELD_OUT})"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from runledger.ledger import Ledger
-from runledger.operators import attempts, console, interference
+from runledger.operators import attempts, console, interference, recovery
 
 
 def batch_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,8 +39,20 @@ def parse_console_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return console.parse_logs(Ledger(spark, data_dir)["console_lines"])
 
 
+def check_logs_against_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find launches whose log and reports disagree, such as finished ones that were never published."""
+    ledger = Ledger(spark, data_dir)
+    return console.compare_with_reports(console.parse_logs(ledger["console_lines"]), ledger["run_events"])
+
+
 def failure_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the last error lines of the launches that did not finish, to show the commonest causes."""
     ledger = Ledger(spark, data_dir)
     messages = console.failure_messages(ledger["console_lines"], ledger["run_events"])
     return console.count_templates(messages)
+
+
+def failed_launch_recoveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which later launch made up for each failed one, how much later, and with what changes."""
+    ledger = Ledger(spark, data_dir)
+    return recovery.recoveries(ledger.accepted, ledger["run_events"])

@@ -46,6 +46,8 @@ class BucketedTable:
 
     def read_buckets_of(self, rows: DataFrame) -> DataFrame:
         """Read only the partitions into which `rows` fall."""
+        if self._is_new():
+            return self.read().limit(0)
         buckets = rows.selectExpr(f"collect_set({self._bucket})").first()[0]
         listed = ", ".join(map(str, buckets)) or "NULL"
         return self._load(self._path).where(f"bucket IN ({listed})").drop("bucket")
@@ -63,6 +65,9 @@ class BucketedTable:
         """
         if self._marked("_SUCCESS") and not self._marked("_APPLIED"):
             self._apply_pending()
+        if self._is_new():
+            self.overwrite_buckets(combine(self.read_buckets_of(load)))
+            return self.read()
         merged = self._with_bucket(combine(self.read_buckets_of(load)))
         merged.write.mode("overwrite").parquet(self._pending)
         return self._apply_pending()
@@ -74,14 +79,17 @@ class BucketedTable:
     @cached_property
     def _bucket(self) -> str:
         marker = f"{self._path}/{_BUCKET_COUNT_MARKER}"
-        found = HadoopPath(self._spark, f"{marker}*").matching_names()
+        found = HadoopPath(self._spark, f"{marker}*").first_match()
         if found:
-            count = int(found[0].removeprefix(_BUCKET_COUNT_MARKER))
+            count = int(found.removeprefix(_BUCKET_COUNT_MARKER))
         else:
             count = self._buckets_if_new
             HadoopPath(self._spark, f"{marker}{count}").touch()
         return f"int(pmod({self._locality}, {count}))"
 
+    def _is_new(self) -> bool:
+        return not HadoopPath(self._spark, f"{self._path}/bucket=*").first_match()
+
     def _with_bucket(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self._columns, f"{self._bucket} AS bucket")
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from runledger.filesystem import HadoopPath
-from runledger.functions.csv_fields import field_text, field_value, split_fields
+from runledger.functions.csv_fields import field_value, is_filled, split_fields
 from runledger.functions.expressions import literal
 
 # Hadoop's checksumming local file system cannot open a name that contains ':'.
@@ -48,22 +48,14 @@ def parse_lines(lines: DataFrame, schema: StructType, header: bool = True) -> Da
     lines = lines.where("trim(line) != ''")
     if header:
         lines = lines.where(f"line != {literal(','.join(schema.names))}")
-    texts = [f"{field_text(f'_fields[{i}]')} AS _text_{i}" for i in range(len(schema))]
-    values = [
-        f"{field_value(f'_text_{i}', field.dataType)} AS `{field.name}`"
-        for i, field in enumerate(schema)
-    ]
-    unreadable = [f"(_text_{i} IS NOT NULL AND `{name}` IS NULL)" for i, name in enumerate(schema.names)]
+    columns = [(f"_fields[{index}]", f"`{field.name}`", field.dataType) for index, field in enumerate(schema)]
+    values = [f"{field_value(text, data_type)} AS {name}" for text, name, data_type in columns]
+    too_large = " OR ".join(f"({name} IS NULL AND {is_filled(text)})" for text, name, _ in columns)
+    # No filter can pass a generator. Without one, a filter would split the line again for each field.
     return (
-        lines.selectExpr("*", f"{split_fields('line', len(schema))} AS _fields")
-        .selectExpr("*", *texts)
-        # A filter cannot pass a generator. Without one it would repeat the split for every field.
-        .selectExpr("*", f"inline(array(struct({', '.join(values)})))")
-        .selectExpr(
-            *lines.columns,
-            *(f"`{name}`" for name in schema.names),
-            f"_fields IS NULL OR {' OR '.join(unreadable)} AS malformed",
-        )
+        lines.selectExpr("*", f"explode(array({split_fields('line', schema)})) AS _fields")
+        .selectExpr("*", *values)
+        .selectExpr("* EXCEPT (_fields)", f"_fields IS NULL OR {too_large} AS malformed")
     )
 
 

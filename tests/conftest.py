@@ -24,6 +24,20 @@ def spark():
     return session
 
 
+@pytest.fixture
+def configure(spark):
+    """Change session settings until the end of the test."""
+    earlier = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            earlier.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    change(dict(earlier))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Half a year of recorded launches."""

@@ -1,7 +1,9 @@
 """Building small inputs and comparing results."""
 
+import io
 import math
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 
 import duckdb
@@ -32,6 +34,14 @@ def bag(result: DataFrame, *columns: str) -> Counter:
     return Counter(map(tuple, result.select(*columns or "*").collect()))
 
 
+def final_plan(result: DataFrame) -> str:
+    """Run `result` and return the physical plan that adaptive execution settled on."""
+    result.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
 def query(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """Run SQL in DuckDB over the tables of a data folder; return the column names and rows."""
     with duckdb.connect() as connection:

@@ -33,7 +33,7 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("stream", choices=STREAMS, metavar="STREAM", help="a stream that 'list' names")
     watch.add_argument("--inbox", required=True, help="folder in which new files arrive")
     watch.add_argument("--follow", action="store_true", help="keep watching after catching up")
-    watch.add_argument("--files-per-delivery", type=int, metavar="N", help="take at most N files at a time")
+    watch.add_argument("--max-files", type=int, metavar="N", help="take at most N files at a time")
     watch.set_defaults(command=_watch)
     return parser
 
@@ -61,5 +61,5 @@ def _run(options: argparse.Namespace) -> None:
 
 def _watch(options: argparse.Namespace) -> None:
     stream = STREAMS[options.stream](build_session(), options.data, options.out)
-    stream.start(options.inbox, options.follow, options.files_per_delivery).awaitTermination()
+    stream.start(options.inbox, options.follow, options.max_files).awaitTermination()
     print(f"{stream.name}: caught up with {options.inbox}")

@@ -1,10 +1,10 @@
 """Graph walks whose number of passes grows with the logarithm of the longest chain."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from runledger.distributed.joins import lookup
-from runledger.functions.expressions import named
-from runledger.session import checkpoint
+from runledger.session import checkpoint, checkpoint_and_measure
 
 
 def follow_chains(pointers: DataFrame) -> DataFrame:
@@ -15,22 +15,22 @@ def follow_chains(pointers: DataFrame) -> DataFrame:
     has an end always has a node that reaches it in the next pass, so a pass in which no walk
     ends leaves only loops.
     """
-    walks = checkpoint(pointers.selectExpr("node", "target", "1L AS hops", "false AS ended"))
-    open_walks = walks.count()
+    is_open = ~F.col("ended")
+    first_hops = pointers.withColumns({"hops": F.lit(1).cast("bigint"), "ended": F.lit(False)})
+    walks, open_walks = checkpoint_and_measure(first_hops, F.count("*"))
     while open_walks:
-        onward = walks.selectExpr("node AS target", "struct(target, hops, ended) AS onward")
-        extended = lookup(walks.where("NOT ended"), onward, ["target"], "left").select(
+        onward = walks.select("node", F.struct("target", "hops", "ended")).toDF("target", "next")
+        extended = lookup(walks.where(is_open), onward, ["target"], "left").select(
             "node",
-            *named(
-                target="coalesce(onward.target, target)",
-                hops="hops + coalesce(onward.hops, 0)",
-                ended="coalesce(onward.ended, true)",
-            ),
+            F.coalesce("next.target", "target").alias("target"),
+            (F.col("hops") + F.coalesce("next.hops", F.lit(0))).alias("hops"),
+            F.coalesce("next.ended", F.lit(True)).alias("ended"),
         )
-        walks = checkpoint(walks.where("ended").unionByName(extended).hint("rebalance", "node"))
-        open_before, open_walks = open_walks, walks.where("NOT ended").count()
-        if open_walks == open_before:
+        all_walks = walks.where("ended").unionByName(extended).hint("rebalance", "node")
+        walks, still_open = checkpoint_and_measure(all_walks, F.count(F.when(is_open, 1)))
+        if still_open == open_walks:
             break
+        open_walks = still_open
     return walks
 
 
@@ -44,21 +44,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = checkpoint(edges.select("high", "low").distinct())
     while not _only_stars(edges):
         edges = checkpoint(_small_star(checkpoint(_large_star(edges))))
-    return edges.selectExpr("explode(array(high, low)) AS node", "low AS component").distinct()
+    both_ends = F.explode(F.array("high", "low"))
+    return edges.select(both_ends.alias("node"), F.col("low").alias("component")).distinct()
+
+
+def _least_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("high").agg(F.min("low").alias("least"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of each edge on to that end's own least neighbour."""
-    least = edges.groupBy(*named(low="high")).agg(*named(least="min(low)"))
-    return lookup(edges, least, ["low"], "left").selectExpr("high", "coalesce(least, low) AS low")
+    moved = lookup(edges, _least_neighbours(edges).withColumnRenamed("high", "low"), ["low"], "left")
+    return moved.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node, and all its lesser neighbours, to the least of them."""
-    least = edges.groupBy("high").agg(*named(least="min(low)"))
+    other_end = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return (
-        lookup(edges, least, ["high"])
-        .selectExpr("if(low = least, high, low) AS high", "least AS low")
+        lookup(edges, _least_neighbours(edges), ["high"])
+        .select(other_end.alias("high"), F.col("least").alias("low"))
         .distinct()
     )
 
@@ -66,9 +71,9 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _only_stars(edges: DataFrame) -> bool:
     """Tell whether every node with a lesser neighbour has no other edge."""
     return (
-        edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
+        edges.unpivot([], ["high", "low"], "end", "node")
         .groupBy("node")
-        .agg(*named(unsettled="bool_or(is_high) AND count(*) > 1"))
+        .agg((F.bool_or(F.col("end") == "high") & (F.count("*") > 1)).alias("unsettled"))
         .where("unsettled")
         .isEmpty()
     )

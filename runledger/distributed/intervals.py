@@ -8,21 +8,21 @@ Intervals have the bigint columns `low` and `high`, both inclusive, with `low <=
 have the bigint column `at`.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from runledger.distributed.joins import lookup
 from runledger.distributed.ordered import running_max, scan_groups
-from runledger.functions.expressions import named
 
-_LEVEL = "length(bin(high - low + 1)) - 1"
+# At one instant, intervals open before points are looked up, and close afterwards.
+_OPENS, _POINT, _CLOSES = 0, 1, 2
 
 
 def covering_pairs(points: DataFrame, intervals: DataFrame, key: str) -> DataFrame:
     """Join each point to every interval of its `key` that contains it."""
-    probes = _probes(points, intervals, key)
     return (
-        lookup(probes, _cells(intervals), [key, "_level", "_cell"])
-        .where("at BETWEEN low AND high")
+        lookup(_probes(points, intervals, key), _cells(intervals), [key, "_level", "_cell"])
+        .where(F.col("at").between(F.col("low"), F.col("high")))
         .drop("_level", "_cell")
     )
 
@@ -35,44 +35,52 @@ def greatest_covering(points: DataFrame, intervals: DataFrame, key: str, value:
     beginning and covers every point before its `high`. One running maximum in each direction
     answers all the cell's points.
     """
-    lasts_to_end = "shiftright(high + 1, _level) > _cell"
+    lasts_to_end = _cell(F.col("high") + 1) > F.col("_cell")
     edges = _cells(intervals).select(
         key,
         "_level",
         "_cell",
-        *named(
-            at=f"if({lasts_to_end}, low, high)",
-            _side=f"if({lasts_to_end}, -1, 1)",
-            _candidate=value,
-        ),
+        F.when(lasts_to_end, F.col("low")).otherwise(F.col("high")).alias("at"),
+        F.when(lasts_to_end, _OPENS).otherwise(_CLOSES).alias("_role"),
+        F.col(value).alias("_candidate"),
     )
-    probes = _probes(points, intervals, key).selectExpr("*", "0 AS _side")
+    probes = _probes(points, intervals, key).withColumn("_role", F.lit(_POINT))
     tie_breakers = [column for column in points.columns if column not in (key, "at")]
+    role, candidate = F.col("_role"), F.col("_candidate")
     swept = scan_groups(
         probes.unionByName(edges, allowMissingColumns=True),
         keys=[key, "_level", "_cell"],
-        order=["at", "_side", *tie_breakers],
-        _opened=running_max("if(_side = -1, _candidate, NULL)"),
-        _closing=running_max("if(_side = 1, _candidate, NULL)", backward=True),
+        order=["at", "_role", "_candidate", *tie_breakers],
+        _opened=running_max(F.when(role == _OPENS, candidate)),
+        _closing=running_max(F.when(role == _CLOSES, candidate), backward=True),
     )
     return (
-        swept.where("_side = 0")
+        swept.where(role == _POINT)
         .groupBy(*points.columns)
-        .agg(*named(**{value: "max(greatest(_opened, _closing))"}))
+        .agg(F.max(F.greatest("_opened", "_closing")).alias(value))
     )
 
 
+def _level() -> Column:
+    """Give the exponent of the greatest power of two that an interval's length reaches."""
+    return F.length(F.bin(F.col("high") - F.col("low") + 1)) - 1
+
+
+def _cell(instant: Column | str) -> Column:
+    return F.call_function("shiftright", instant, "_level")
+
+
 def _cells(intervals: DataFrame) -> DataFrame:
-    return intervals.selectExpr("*", f"{_LEVEL} AS _level").selectExpr(
-        "*", "explode(sequence(shiftright(low, _level), shiftright(high, _level))) AS _cell"
-    )
+    """Repeat each interval for the cells that it touches on its own level."""
+    touched = F.sequence(_cell("low"), _cell("high"))
+    return intervals.withColumn("_level", _level()).withColumn("_cell", F.explode(touched))
 
 
 def _probes(points: DataFrame, intervals: DataFrame, key: str) -> DataFrame:
     """Repeat each point per level of its key, at most 63; once, with nulls, if there is none."""
-    levels = intervals.groupBy(key).agg(*named(_levels=f"collect_set({_LEVEL})"))
+    levels = intervals.groupBy(key).agg(F.collect_set(_level()).alias("_level"))
     return (
         lookup(points, levels, [key], "left")
-        .selectExpr("* EXCEPT (_levels)", "explode_outer(_levels) AS _level")
-        .selectExpr("*", "shiftright(at, _level) AS _cell")
+        .withColumn("_level", F.explode_outer("_level"))
+        .withColumn("_cell", _cell("at"))
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runledger.session import checkpoint
+from runledger.session import checkpoint_and_measure
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
@@ -26,9 +26,19 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
 def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Compute and measure `table`, and mark it for broadcast only if it is within `max_bytes`.
 
-    This is worth a job of its own before a join with a very large table, which adaptive
-    execution would have shuffled by the time it learns that the other side is small.
+    A larger one is returned unmarked, so a join with it shuffles. This is worth a job of its own
+    before a join with a very large table, which adaptive execution would already have shuffled
+    by the time it learns that the other side is small.
     """
-    stored = checkpoint(table)
-    size = stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    return F.broadcast(stored) if size <= max_bytes else stored
+    stored, size = checkpoint_and_measure(table, F.sum(F.octet_length(F.to_json(F.struct(*table.columns)))))
+    return F.broadcast(stored) if (size or 0) <= max_bytes else stored
+
+
+def within_range_of(stored: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """Keep the `stored` rows whose numeric `column` lies between its least and greatest in `keys`.
+
+    Unlike a join, this filter reaches the files. Launches that run at one time have neighbouring
+    ids, so the files and row groups of all others are skipped unread.
+    """
+    least, greatest = keys.select(F.min(column), F.max(column)).first()
+    return stored.where(F.col(column).between(least, greatest))

@@ -3,227 +3,225 @@
 A plain window sends each group to one task. Here the rows are range-partitioned by group and
 order instead, which cuts a large group into consecutive slices. The window then runs inside
 each slice, and what a slice needs from the rest of its group arrives as one carried value,
-worked out from one summary row per slice. The results equal those of the plain window.
+worked out from one summary row per slice. The results equal those of the plain window:
+
+    scan_groups(lines, keys=["scenario"], order=["path"], line_no=row_number())
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from runledger.session import checkpoint
-
-_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+from runledger.session import checkpoint_and_measure
 
-# monotonically_increasing_id counts a partition's rows in its lower 33 bits.
-_FIRST_IN_SLICE = "_position = shiftleft(bigint(_slice), 33)"
+# The ids that monotonically_increasing_id gives a partition begin at a multiple of this.
+_IDS_PER_PARTITION = 2**33
 
 
 @dataclass(frozen=True)
 class Scan:
-    """A window function of `value`, split into four SQL templates.
-
-    `within` is the window over one slice's `{rows}`, and `summary` aggregates those rows.
-    `carry` is a window over the summaries of a group's `{slices}`. `result` combines `within`
-    with `carry`, which is null for a group that lies in one slice.
+    """A window function, split into the parts that can be computed slice by slice.
+
+    Attributes:
+        within: The function over the window of one slice's rows.
+        summary: An aggregate of one slice's rows.
+        carry: What a slice takes from the summaries, over the window of its group's slices.
+        combine: The result, from `within` and `carry`. The carry is null in a group of one slice.
+        backward: Whether both windows run from the last row to the first.
     """
 
-    value: str
-    within: str
-    summary: str
-    carry: str
-    result: str
+    within: Callable[[WindowSpec], Column]
+    summary: Column
+    carry: Callable[[Column, WindowSpec], Column]
+    combine: Callable[[Column, Column], Column]
+    backward: bool = False
+
+
+def scan_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Scan) -> DataFrame:
+    """Add one column per scan, computed over the groups of `keys` in `order`."""
+    return OrderedGroups.of(rows, keys, order).scan(**scans).rows
+
+
+@dataclass(frozen=True)
+class OrderedGroups:
+    """Rows cut into slices once, ready for any number of scans and filters."""
+
+    _sliced: DataFrame
+    _keys: Sequence[str]
+    _cut_groups: Sequence[int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
+        """Slice `rows`. Rows that tie in `order` share a slice, so it should leave few ties.
+
+        Range boundaries come from a sample, so the slices are checkpointed: every later step must
+        see the same ones, also after an executor is lost. A group can only have been cut if it
+        opens a slice, so at most one group's hash per partition is remembered.
+        """
+        numbered = (
+            rows.repartitionByRange(*keys, *order)
+            .sortWithinPartitions(*keys, *order)
+            .select(
+                "*",
+                F.xxhash64(*keys).alias("_group"),
+                F.spark_partition_id().alias("_slice"),
+                F.monotonically_increasing_id().alias("_position"),
+            )
+        )
+        follows_a_cut = (F.col("_slice") > 0) & (F.col("_position") % _IDS_PER_PARTITION == 0)
+        cut_groups = F.collect_set(F.when(follows_a_cut, F.col("_group")))
+        sliced, hashes = checkpoint_and_measure(numbered, cut_groups)
+        return cls(sliced, keys, sorted(hashes))
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows, with the columns that scans have added."""
+        return self._sliced.drop("_group", "_slice", "_position")
+
+    def where(self, condition: Column) -> Self:
+        """Keep the rows that meet `condition`; later scans see only those."""
+        return replace(self, _sliced=self._sliced.where(condition))
+
+    def scan(self, **scans: Scan) -> Self:
+        """Add one column for each scan."""
+        one_slice = Window.partitionBy("_group", *self._keys, "_slice")
+        scanned = self._sliced.withColumns(
+            {name: scan.within(_ordered(one_slice, "_position", scan)) for name, scan in scans.items()}
+        )
+        if self._cut_groups:
+            own_slice = F.struct(*self._keys, "_slice") == F.col("_carried_to")
+            results = {name: scan.combine(F.col(name), F.col("_carry")[name]) for name, scan in scans.items()}
+            scanned = (
+                scanned.join(F.broadcast(self._carries(scans)), own_slice, "left")
+                .withColumns(results)
+                .drop("_carried_to", "_carry")
+            )
+        return replace(self, _sliced=scanned)
+
+    def _carries(self, scans: dict[str, Scan]) -> DataFrame:
+        """Give one row per slice of a cut group, which is fewer than two rows per partition."""
+        one_group = Window.partitionBy(*self._keys)
+        carries = [
+            scan.carry(F.col(name), _ordered(one_group, "_slice", scan)).alias(name)
+            for name, scan in scans.items()
+        ]
+        return (
+            self._sliced.where(f"_group IN ({', '.join(map(str, self._cut_groups))})")
+            .groupBy(*self._keys, "_slice")
+            .agg(*(scan.summary.alias(name) for name, scan in scans.items()))
+            .select(F.struct(*self._keys, "_slice").alias("_carried_to"), F.struct(*carries).alias("_carry"))
+        )
 
 
-def running_sum(value: str) -> Scan:
+def running_sum(value: Column | str) -> Scan:
     """Sum a value that is never null, up to and including each row."""
-    return Scan(
-        value,
-        within=f"sum({{value}}) OVER ({{rows}} {_SO_FAR})",
-        summary="sum({value})",
-        carry=f"sum({{summary}}) OVER ({{slices}} {_BEFORE})",
-        result="{within} + coalesce({carry}, 0)",
-    )
+    return _running(F.sum, value, combine=lambda within, carry: within + F.coalesce(carry, F.lit(0)))
 
 
 def row_number() -> Scan:
     """Number each group's rows from 1, as a bigint."""
-    return running_sum("1")
-
-
-def group_size() -> Scan:
-    """Count the rows of the whole group."""
-    return Scan(
-        "1",
-        within=f"count(*) OVER ({{rows}} {_WHOLE})",
-        summary="count(*)",
-        carry=f"sum({{summary}}) OVER ({{slices}} {_WHOLE})",
-        result="coalesce({carry}, {within})",
-    )
+    return running_sum(F.lit(1))
 
 
-def running_max(value: str, backward: bool = False) -> Scan:
+def running_max(value: Column | str, backward: bool = False) -> Scan:
     """Give the greatest non-null value up to each row or, if `backward`, from each row on."""
-    return _running_extreme(value, "max", "greatest", backward)
+    return _running(F.max, value, F.greatest, backward)
 
 
-def running_min(value: str, backward: bool = False) -> Scan:
+def running_min(value: Column | str, backward: bool = False) -> Scan:
     """Give the least non-null value up to each row or, if `backward`, from each row on."""
-    return _running_extreme(value, "min", "least", backward)
+    return _running(F.min, value, F.least, backward)
 
 
-def first_value(value: str) -> Scan:
-    """Give the value, which is never null, of the group's first row."""
+def group_size() -> Scan:
+    """Count the rows of the whole group."""
     return Scan(
-        value,
-        within=f"first({{value}}) OVER ({{rows}} {_SO_FAR})",
-        summary="min_by({value}, _position)",
-        carry=f"first({{summary}}) OVER ({{slices}} {_SO_FAR})",
-        result="coalesce({carry}, {within})",
+        within=lambda rows: F.count("*").over(_whole(rows)),
+        summary=F.count("*"),
+        carry=lambda sizes, slices: F.sum(sizes).over(_whole(slices)),
+        combine=lambda within, carry: F.coalesce(carry, within),
     )
 
 
-def previous(value: str) -> Scan:
-    """Give the value, which is never null, of the row before; null on a group's first row."""
+def first_value(value: Column | str) -> Scan:
+    """Give the value, which is never null, of the group's first row."""
     return Scan(
-        value,
-        within="lag({value}) OVER ({rows})",
-        summary="max_by({value}, _position)",
-        carry="lag({summary}) OVER ({slices})",
-        result="coalesce({within}, {carry})",
+        within=lambda rows: F.first(value).over(_so_far(rows)),
+        summary=F.min_by(value, "_position"),
+        carry=lambda firsts, slices: F.first(firsts).over(_so_far(slices)),
+        combine=lambda within, carry: F.coalesce(carry, within),
     )
 
 
-def following(value: str) -> Scan:
-    """Give the value, which is never null, of the row after; null on a group's last row."""
+def previous(value: Column | str) -> Scan:
+    """Give the value, which is never null, of the row before; null on a group's first row."""
     return Scan(
-        value,
-        within="lead({value}) OVER ({rows})",
-        summary="min_by({value}, _position)",
-        carry="lead({summary}) OVER ({slices})",
-        result="coalesce({within}, {carry})",
+        within=F.lag(value).over,
+        summary=F.max_by(value, "_position"),
+        carry=lambda lasts, slices: F.lag(lasts).over(slices),
+        combine=F.coalesce,
     )
 
 
-def running_moments(value: str) -> Scan:
-    """Give the count `n`, the `mean` and the sum of squared deviations `m2` up to each row."""
-    earlier_slices = f"collect_list({{summary}}) OVER ({{slices}} {_BEFORE})"
-    no_values = "named_struct('n', 0L, 'mean', 0D, 'm2', 0D)"
+def following(value: Column | str) -> Scan:
+    """Give the value, which is never null, of the row after; null on a group's last row."""
     return Scan(
-        value,
-        within=_moments(f"OVER ({{rows}} {_SO_FAR})"),
-        summary=_moments(""),
-        carry=f"aggregate({earlier_slices}, {no_values}, (a, b) -> {_pooled('a', 'b')})",
-        result=f"if({{carry}} IS NULL, {{within}}, {_pooled('{carry}', '{within}')})",
+        within=F.lead(value).over,
+        summary=F.min_by(value, "_position"),
+        carry=lambda firsts, slices: F.lead(firsts).over(slices),
+        combine=F.coalesce,
     )
 
 
-def _running_extreme(value: str, aggregate: str, of_two: str, backward: bool) -> Scan:
-    direction = "DESC" if backward else "ASC"
+def running_moments(value: Column | str) -> Scan:
+    """Give the count `n`, the `mean` and the sum of squared deviations `m2` up to each row."""
+    aggregates = F.count("*"), F.avg(value), F.var_pop(value)
+    no_values = _moments(F.lit(0).cast("bigint"), F.lit(0.0), F.lit(0.0))
     return Scan(
-        value,
-        within=f"{aggregate}({{value}}) OVER ({{rows}} {direction} {_SO_FAR})",
-        summary=f"{aggregate}({{value}})",
-        carry=f"{aggregate}({{summary}}) OVER ({{slices}} {direction} {_BEFORE})",
-        result=f"{of_two}({{within}}, {{carry}})",
+        within=lambda rows: _moments(*(aggregate.over(_so_far(rows)) for aggregate in aggregates)),
+        summary=_moments(*aggregates),
+        carry=lambda each, slices: F.reduce(F.collect_list(each).over(_before(slices)), no_values, _pooled),
+        combine=lambda within, carry: F.when(carry.isNull(), within).otherwise(_pooled(carry, within)),
     )
 
 
-def _moments(over: str) -> str:
-    return f"""named_struct('n', count(*) {over}, 'mean', avg({{value}}) {over},
-        'm2', var_pop({{value}}) {over} * count(*) {over})"""
+def _moments(n: Column, mean: Column, variance: Column) -> Column:
+    return F.struct(n.alias("n"), mean.alias("mean"), (variance * n).alias("m2"))
 
 
-def _pooled(a: str, b: str) -> str:
+def _pooled(a: Column, b: Column) -> Column:
     """Merge two sets of moments by the pairwise update of Chan, Golub and LeVeque (1979)."""
-    gap, share = f"({b}.mean - {a}.mean)", f"({b}.n / ({a}.n + {b}.n))"
-    return f"""named_struct('n', {a}.n + {b}.n, 'mean', {a}.mean + {gap} * {share},
-        'm2', {a}.m2 + {b}.m2 + {gap} * {gap} * {a}.n * {share})"""
+    n, gap = a["n"] + b["n"], b["mean"] - a["mean"]
+    mean = a["mean"] + gap * (b["n"] / n)
+    m2 = a["m2"] + b["m2"] + gap * gap * a["n"] * (b["n"] / n)
+    return F.struct(n.alias("n"), mean.alias("mean"), m2.alias("m2"))
 
 
-@dataclass(frozen=True)
-class OrderedGroups:
-    """Rows cut into slices once, ready for any number of scans and filters."""
-
-    _sliced: DataFrame
-    _keys: tuple[str, ...]
-    _cut_group_hashes: frozenset[int]
-
-    @classmethod
-    def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
-    ) -> "OrderedGroups":
-        """Slice `rows`. Rows that tie in `order` share a slice, so it should leave few ties.
+def _running(aggregate: Callable, value: Column | str, combine: Callable, backward: bool = False) -> Scan:
+    """Build the scan of an aggregate that can be applied again to its own results."""
+    return Scan(
+        within=lambda rows: aggregate(value).over(_so_far(rows)),
+        summary=aggregate(value),
+        carry=lambda summaries, slices: aggregate(summaries).over(_before(slices)),
+        combine=combine,
+        backward=backward,
+    )
 
-        Range boundaries come from a sample, so the slices are checkpointed: every later step
-        must see the same ones, also after an executor is lost.
-        """
-        sliced = checkpoint(
-            rows.repartitionByRange(*keys, *order)
-            .sortWithinPartitions(*keys, *order)
-            .selectExpr(
-                "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _position"
-            )
-        )
-        # A group can only have been cut if it opens a slice: at most one number per partition.
-        openers = sliced.where(f"_slice > 0 AND {_FIRST_IN_SLICE}").select(F.xxhash64(*keys))
-        return cls(sliced, tuple(keys), frozenset(row[0] for row in openers.collect()))
 
-    @property
-    def rows(self) -> DataFrame:
-        """The rows, with the columns that scans have added."""
-        return self._sliced.drop("_slice", "_position")
+def _ordered(window: WindowSpec, column: str, scan: Scan) -> WindowSpec:
+    return window.orderBy(F.desc(column) if scan.backward else F.asc(column))
 
-    def where(self, condition: str) -> "OrderedGroups":
-        """Keep the rows that meet `condition`; later scans see only those."""
-        return replace(self, _sliced=self._sliced.where(condition))
 
-    def scan(self, **scans: Scan) -> "OrderedGroups":
-        """Add one column for each scan."""
-        valued = self._sliced.selectExpr(
-            "*", *(f"{scan.value} AS _value_{name}" for name, scan in scans.items())
-        )
-        scanned = valued.selectExpr("*", *self._step("within", scans))
-        if self._cut_group_hashes:
-            same_slice = f"struct({', '.join(self._keys)}, _slice) = _carried_to"
-            # One carry per slice of a cut group: fewer than two rows per partition.
-            carries = F.broadcast(self._carries(valued, scans))
-            scanned = scanned.join(carries, F.expr(same_slice), "left")
-            results = [self._fill(scan.result, name) + f" AS {name}" for name, scan in scans.items()]
-        else:
-            results = [f"_within_{name} AS {name}" for name in scans]
-        return replace(self, _sliced=scanned.selectExpr(*self._sliced.columns, *results))
-
-    def _carries(self, valued: DataFrame, scans: dict[str, Scan]) -> DataFrame:
-        keys = ", ".join(self._keys)
-        hashes = ", ".join(f"{group_hash}L" for group_hash in sorted(self._cut_group_hashes))
-        return (
-            valued.where(f"xxhash64({keys}) IN ({hashes})")
-            .groupBy(*self._keys, "_slice")
-            .agg(*map(F.expr, self._step("summary", scans)))
-            .selectExpr(f"struct({keys}, _slice) AS _carried_to", *self._step("carry", scans))
-        )
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    def _step(self, step: str, scans: dict[str, Scan]) -> list[str]:
-        return [
-            f"{self._fill(getattr(scan, step), name)} AS _{step}_{name}"
-            for name, scan in scans.items()
-        ]
 
-    def _fill(self, template: str, name: str) -> str:
-        keys = ", ".join(self._keys)
-        return template.format(
-            rows=f"PARTITION BY {keys}, _slice ORDER BY _position",
-            slices=f"PARTITION BY {keys} ORDER BY _slice",
-            **{step: f"_{step}_{name}" for step in ("value", "within", "summary", "carry")},
-        )
+def _before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def scan_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], **scans: Scan
-) -> DataFrame:
-    """Add one column per scan, computed over the groups of `keys` in `order`."""
-    return OrderedGroups.of(rows, keys, order).scan(**scans).rows
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

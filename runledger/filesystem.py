@@ -30,10 +30,17 @@ class HadoopPath:
         """Tell whether a file or folder is there."""
         return self._filesystem.exists(self._path)
 
-    def first_match(self) -> str | None:
-        """Treat the path as a glob and return the last segment of its first match, if any."""
-        found = self._filesystem.globStatus(self._path)
-        return found[0].getPath().getName() if found else None
+    def matches(self) -> list[str]:
+        """Treat the path as a glob, and return the paths that match it."""
+        return [status.getPath().toString() for status in self._filesystem.globStatus(self._path) or []]
+
+    def has_matches(self) -> bool:
+        """Treat the path as a glob, and tell whether anything matches it."""
+        return bool(self._filesystem.globStatus(self._path))
+
+    def size(self) -> int:
+        """Add up the bytes of the file, or of all files below the folder."""
+        return self._filesystem.getContentSummary(self._path).getLength()
 
     def touch(self) -> None:
         """Create an empty file, and the folders above it."""

@@ -1,5 +1 @@
-"""Scalar rules, written as Spark SQL expressions.
-
-Each function takes SQL expressions, usually column names, and returns one. The results fit into
-`selectExpr`, `where` and `named`, and run in the JVM without a Python worker.
-"""
+"""Scalar rules, as functions from columns to columns. All of them run in the JVM."""

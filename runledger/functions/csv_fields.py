@@ -1,37 +1,40 @@
 """Strict reading of one CSV line. Spark's CSV reader repairs bad quoting instead of reporting it."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType, StructType
 
-from runledger.functions.expressions import literal, matches
 from runledger.functions.numbers import finite
+from runledger.functions.text import fullmatch
 
 # One RFC 4180 field: quoted, with inner quotes doubled, or bare, without quotes and commas.
 _ANY_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _INTEGER = "-?[0-9]++"
 _DECIMAL = r"-?[0-9]++(?:\.[0-9]++)?"
+_QUOTE = '"'
 
 
-def split_fields(line: str, schema: StructType) -> str:
+def split_fields(line: Column, schema: StructType) -> Column:
     """Give the line's fields, still quoted; null unless they are spelled as `schema` requires."""
-    well_formed = matches(line, ",".join(_field_pattern(field.dataType) for field in schema))
-    return f"""CASE WHEN NOT {well_formed} THEN NULL
-        WHEN NOT contains({line}, '"') THEN split({line}, ',')
-        ELSE regexp_extract_all(concat({line}, ','), {literal(f"({_ANY_FIELD}),")}) END"""
+    well_formed = fullmatch(line, ",".join(_field_pattern(field.dataType) for field in schema))
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_ANY_FIELD}),"))
+    return F.when(well_formed, F.when(line.contains(_QUOTE), quoted_fields).otherwise(F.split(line, ",")))
 
 
-def is_filled(field: str) -> str:
+def is_filled(field: Column) -> Column:
     """Test that a field holds something, inside its quotes if it has any."""
-    return f"""{field} NOT IN ('', '""')"""
+    return ~field.isin("", 2 * _QUOTE)
 
 
-def field_value(field: str, data_type: DataType) -> str:
+def field_value(field: Column, data_type: DataType) -> Column:
     """Unquote and convert one of `split_fields`; null if it is empty or does not fit `data_type`."""
     if isinstance(data_type, StringType):
-        inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-        value = f"""if(startswith({field}, '"'), {inner}, {field})"""
+        inner = F.substring(field, 2, F.length(field) - 2)
+        unquoted = F.replace(inner, F.lit(2 * _QUOTE), F.lit(_QUOTE))
+        value = F.when(field.startswith(_QUOTE), unquoted).otherwise(field)
     else:
-        value = f"""try_cast(btrim({field}, '"') AS {data_type.simpleString()})"""
-    return f"if({is_filled(field)}, {finite(value) if isinstance(data_type, DoubleType) else value}, NULL)"
+        value = F.btrim(field, F.lit(_QUOTE)).try_cast(data_type.simpleString())
+    return F.when(is_filled(field), finite(value) if isinstance(data_type, DoubleType) else value)
 
 
 def _field_pattern(data_type: DataType) -> str:

@@ -1,6 +1,11 @@
 """Numbers as people type them into settings, and arithmetic that cannot overflow."""
 
-from runledger.functions.expressions import matches
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from runledger.functions.text import captured
 
 MAX_BIGINT = 2**63 - 1
 FIRST_INEXACT_DOUBLE = 2**53
@@ -10,21 +15,36 @@ _DIGITS = r"[0-9]++(?:_[0-9]++)*+"
 _NUMBER = rf"\s*[+-]?(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?{_DIGITS})?\s*"
 
 
-def to_double(text: str) -> str:
+def to_double(text: Column) -> Column:
     """Give the double nearest to a typed number such as ' 7 ', '20_000' or '2.5e4', else null."""
-    return f"if({matches(text, _NUMBER)}, try_cast(replace({text}, '_', '') AS DOUBLE), NULL)"
+    return F.replace(captured(text, _NUMBER), F.lit("_")).try_cast("double")
 
 
-def truncated(double: str) -> str:
+def truncated(double: Column) -> Column:
     """Cut a double toward zero into a bigint; null from a magnitude of 2^63, where casts clamp."""
-    return f"if(abs({double}) < {MAX_BIGINT + 1}D, try_cast({double} AS BIGINT), NULL)"
+    return F.when(F.abs(double) < float(MAX_BIGINT + 1), double.try_cast("bigint"))
 
 
-def exact(bigint: str) -> str:
+def exact(bigint: Column) -> Column:
     """Widen a bigint so that sums, and the product of any two, stay exact."""
-    return f"CAST({bigint} AS DECIMAL(38, 0))"
+    return bigint.cast("decimal(38, 0)")
+
+
+def quotient(dividend: Column, divisor: Column | int) -> Column:
+    """Divide whole numbers and drop the remainder, without the detour through a double."""
+    return F.call_function("div", dividend, F.lit(divisor))
 
 
-def finite(double: str) -> str:
+def finite(double: Column) -> Column:
     """Give the value unless it is NaN or infinite, which become null."""
-    return f"if(abs({double}) < double('Infinity'), {double}, NULL)"
+    return F.when(F.abs(double) < math.inf, double)
+
+
+def at_least_zero(number: Column | str) -> Column:
+    """Give the number, or 0 if it is negative or null."""
+    return F.greatest(number, F.lit(0))
+
+
+def total(amount: Column | str) -> Column:
+    """Sum the amounts that are known; 0 rather than null if there is none."""
+    return F.coalesce(F.sum(amount), F.lit(0))

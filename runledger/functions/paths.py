@@ -2,53 +2,54 @@
 
 import re
 
-from runledger.functions.expressions import literal, matches
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from runledger.functions.text import fullmatch
 
 _PLAIN_NAME = "[a-z0-9][a-z0-9_-]{0,199}"
 
 
-def joined(parent: str, child: str) -> str:
+def joined(parent: Column | str, child: Column | str) -> Column:
     """Put `child` below `parent`."""
-    return f"concat({parent}, '/', {child})"
+    return F.concat(parent, F.lit("/"), child)
 
 
-def first_segment(path: str) -> str:
+def first_segment(path: Column | str) -> Column:
     """Give the text before the first '/', or all of it."""
-    return f"substring_index({path}, '/', 1)"
+    return F.substring_index(path, "/", 1)
 
 
-def last_segment(path: str) -> str:
-    """Give the text after the last '/', or all of it."""
-    return f"substring_index({path}, '/', -1)"
+def last_segments(path: Column | str, count: int = 1) -> Column:
+    """Give the last `count` segments, or all of them if there are no more."""
+    return F.substring_index(path, "/", -count)
 
 
-def without_last_segments(path: str, count: int) -> str:
+def without_last_segments(path: Column | str, count: int = 1) -> Column:
     """Climb `count` levels up; '' if the path has no more segments than that."""
-    return f"left({path}, length({path}) - length(substring_index({path}, '/', -{count})) - 1)"
+    return F.left(path, F.length(path) - F.length(last_segments(path, count)) - 1)
 
 
-def ancestors(path: str) -> str:
+def ancestors(path: Column | str) -> Column:
     """List the folders above a relative path, each once, beginning with '' for the top."""
-    depths = f"sequence(0, length({path}) - length(replace({path}, '/', '')))"
-    return f"array_distinct(transform({depths}, depth -> substring_index({path}, '/', depth)))"
-
-
-def ends_with(path: str, suffix: str) -> str:
-    """Test for a literal, case-sensitive ending."""
-    return f"endswith({path}, {literal(suffix)})"
+    depths = F.sequence(F.lit(0), F.length(path) - F.length(F.replace(path, F.lit("/"))))
+    segments = F.split(path, "/")
+    return F.array_distinct(F.transform(depths, lambda depth: F.array_join(F.slice(segments, 1, depth), "/")))
 
 
-def matches_glob(path: str, glob: str) -> str:
-    """Test a whole path against a glob whose only wildcard is '*', any text without '/'."""
-    return matches(path, "[^/]*".join(re.escape(part) for part in glob.split("*")))
+def matches_glob(path: Column, *globs: str) -> Column:
+    """Test a whole path against globs whose only wildcard is '*', any text without '/'."""
+    patterns = ("[^/]*".join(re.escape(part) for part in glob.split("*")) for glob in globs)
+    return fullmatch(path, "|".join(patterns))
 
 
-def safe_folder_name(name: str) -> str:
+def safe_folder_name(name: Column) -> Column:
     """Spell any text as one folder name that no other text gets, on any file system.
 
     Short lower-case names stay as they are. The rest become a readable stub, a '+' and a digest,
     so that 'a/b' cannot nest, '..' cannot escape and 'Baseline' cannot meet 'baseline'.
     """
-    stub = f"btrim(left(regexp_replace(lower({name}), '[^a-z0-9]+', '-'), 64), '-')"
-    digest = f"left(sha2({name}, 256), 32)"
-    return f"if({matches(name, _PLAIN_NAME)}, {name}, concat({stub}, '+', {digest}))"
+    words = F.regexp_replace(F.lower(name), "[^a-z0-9]+", "-")
+    stub = F.btrim(words.substr(1, 64), F.lit("-"))
+    digest = F.sha2(name, 256).substr(1, 32)
+    return F.when(fullmatch(name, _PLAIN_NAME), name).otherwise(F.concat_ws("+", stub, digest))

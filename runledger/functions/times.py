@@ -1,22 +1,36 @@
 """Arithmetic on times without a zone.
 
-`timestampdiff` and `unix_micros` pass through the session's time zone and so go wrong when
+`timestamp_diff` and `unix_micros` pass through the session's time zone and so go wrong when
 its clocks change. Subtracting the times themselves does not.
 """
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+SECONDS_PER_HOUR = 3600
 
-def exact_seconds(start: str, end: str) -> str:
-    """Give the time from `start` to `end` in seconds, as a decimal that adds up without error."""
-    return f"CAST(({end}) - ({start}) AS DECIMAL(20, 6))"
 
+def hours(count: int) -> Column:
+    """Give a length of time that can be added to a time."""
+    return F.make_dt_interval(hours=F.lit(count))
 
-def seconds_between(start: str, end: str) -> str:
-    """Give the time from `start` to `end` in seconds, as a double."""
-    return f"double({exact_seconds(start, end)})"
 
+def exact_seconds(length: Column) -> Column:
+    """Give the difference of two times in seconds, as a decimal that adds up without error."""
+    return length.cast("decimal(20, 6)")
 
-def epoch_micros(time: str) -> str:
+
+def in_seconds(length: Column) -> Column:
+    """Give the difference of two times in seconds, as a double."""
+    return exact_seconds(length).cast("double")
+
+
+def in_hours(length: Column) -> Column:
+    """Give the difference of two times in hours, as a double."""
+    return in_seconds(length) / SECONDS_PER_HOUR
+
+
+def epoch_micros(time: Column) -> Column:
     """Give the microseconds since 1970 on the time's own clock."""
-    return f"bigint({exact_seconds(_EPOCH, time)} * 1000000)"
+    since_1970 = time - F.lit("1970-01-01").cast("timestamp_ntz")
+    return (exact_seconds(since_1970) * 1_000_000).cast("bigint")

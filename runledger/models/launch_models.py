@@ -1,105 +1,161 @@
 """Forecasts from a launch's settings: how long a batch takes, and whether the launch will finish."""
 
-from dataclasses import dataclass
+from abc import ABC, abstractmethod
+from typing import ClassVar, Self
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runledger.functions.expressions import named
-from runledger.session import checkpoint
+from runledger.functions.numbers import at_least_zero
+from runledger.session import checkpoint_and_measure
 
-_YEARS = "(double(last_year) - first_year + 1)"
-_HAS_WORK = f"(population > 0 AND runs_per_batch > 0 AND {_YEARS} > 0)"
-_OUT_OF_RANGE = f"batches > 0 AND (population < 0 OR runs_per_batch < 0 OR {_YEARS} < 1)"
-_SITE = ("site <=> 'local'", "site IS NULL")
+# Forecasts of time are kept within e^-50 and e^50 seconds, however absurd the settings.
+_MAX_LOG_SECONDS = 50.0
 
 
-@dataclass(frozen=True)
-class LaunchModel:
-    """A generalised linear model whose `features` are SQL expressions over typed settings.
+class LaunchModel(ABC):
+    """A generalised linear model over the typed settings and the site of accepted launches."""
 
-    `label` is the expression to learn. `output` turns the model's `prediction` into a named column.
-    """
+    family: ClassVar[str]
+    penalty: ClassVar[float]
+
+    def __init__(self, fitted: GeneralizedLinearRegressionModel | None):
+        self._fitted = fitted
+
+    @staticmethod
+    @abstractmethod
+    def features() -> list[Column]:
+        """Give the numbers and flags from which the model learns."""
+
+    @staticmethod
+    @abstractmethod
+    def label() -> Column:
+        """Give the value that the model learns to predict."""
 
-    family: str
-    penalty: float
-    features: tuple[str, ...]
-    label: str
-    output: str
+    @staticmethod
+    @abstractmethod
+    def forecast(prediction: Column) -> Column:
+        """Turn a predicted label into the named column that `predict` adds."""
 
-    def fit(self, examples: DataFrame) -> GeneralizedLinearRegressionModel | None:
-        """Fit the model, or return None if there is nothing to learn from.
+    @classmethod
+    def fit(cls, examples: DataFrame) -> Self:
+        """Learn from `examples`. Without any, the model forecasts null.
 
         Examples with equal features are merged into one weighted row, which gives the same fit.
         The examples are thus read once, and the solver iterates over the distinct settings.
         """
-        merged = checkpoint(
-            examples.groupBy(*named(features=self._feature_array)).agg(
-                *named(label=f"avg({self.label})", weight="double(count(*))")
-            )
+        weighted = examples.groupBy(cls._feature_array().alias("features")).agg(
+            F.avg(cls.label()).alias("label"), F.count("*").alias("weight")
         )
-        if merged.isEmpty():
-            return None
+        weighted, size = checkpoint_and_measure(weighted, F.count("*"))
+        if not size:
+            return cls(None)
         estimator = GeneralizedLinearRegression(
-            family=self.family, regParam=self.penalty, weightCol="weight", tol=1e-4
+            family=cls.family, regParam=cls.penalty, weightCol="weight", tol=1e-4
         )
-        return estimator.fit(merged.withColumn("features", array_to_vector("features")))
-
-    def predict(self, fitted: GeneralizedLinearRegressionModel | None, launches: DataFrame) -> DataFrame:
-        """Add the forecast to rows with typed settings; it is null without a fitted model."""
-        if fitted is None:
-            scored = launches.selectExpr("*", "double(NULL) AS prediction")
+        return cls(estimator.fit(weighted.withColumn("features", array_to_vector("features"))))
+
+    @classmethod
+    def load(cls, path: str) -> Self:
+        """Read a model that `save` has stored."""
+        return cls(GeneralizedLinearRegressionModel.load(path))
+
+    def save(self, path: str) -> None:
+        """Store the model in place of an earlier one, unless it had nothing to learn from."""
+        if self._fitted is not None:
+            self._fitted.write().overwrite().save(path)
+
+    def predict(self, accepted: DataFrame) -> DataFrame:
+        """Add the forecast to rows that have the settings and the site of an accepted launch."""
+        if self._fitted is None:
+            scored = accepted.withColumn("prediction", F.lit(None).cast("double"))
         else:
-            features = array_to_vector(F.expr(self._feature_array))
-            scored = fitted.transform(launches.withColumn("features", features))
-        return scored.selectExpr(*launches.columns, self.output)
+            features = array_to_vector(self._feature_array())
+            scored = self._fitted.transform(accepted.withColumn("features", features))
+        return scored.select(*accepted.columns, self.forecast(F.col("prediction")))
+
+    @classmethod
+    def _feature_array(cls) -> Column:
+        return F.array(*(feature.cast("double") for feature in cls.features()))
+
+
+class BatchDuration(LaunchModel):
+    """Learns the `seconds` of a batch, and forecasts them as `predicted_seconds`.
+
+    Time grows as a product of powers of people, runs and years, so it is linear in logarithms.
+    """
+
+    family = "gaussian"
+    penalty = 1e-4
+
+    @staticmethod
+    def features() -> list[Column]:
+        amounts = F.col("population"), F.col("runs_per_batch"), _years()
+        return [_has_work(), *map(_magnitude, amounts), *_site_flags()]
+
+    @staticmethod
+    def label() -> Column:
+        return F.ln("seconds")
+
+    @staticmethod
+    def forecast(prediction: Column) -> Column:
+        bounded = F.signum(prediction) * F.least(F.abs(prediction), F.lit(_MAX_LOG_SECONDS))
+        return F.exp(bounded).alias("predicted_seconds")
+
+
+class FailureRisk(LaunchModel):
+    """Learns which launches stay `unfinished`, and forecasts the chance of it as `risk`.
+
+    Memory depends on the person-years of one run and time on those of the whole launch. Neither
+    matters until it nears its limit, and the bends let the model find where that is.
+    """
+
+    family = "binomial"
+    penalty = 1e-3
+
+    @staticmethod
+    def features() -> list[Column]:
+        population, runs_per_batch, batches = F.col("population"), F.col("runs_per_batch"), F.col("batches")
+        is_out_of_range = (population < 0) | (runs_per_batch < 0) | (_years() < 1)
+        person_years = _years() * population
+        return [
+            (batches > 0) & is_out_of_range,
+            (batches > 0) & _has_work(),
+            _magnitude(batches),
+            *_bends(person_years, decades=range(4, 8)),
+            *_bends(person_years * runs_per_batch * batches, decades=range(5, 9)),
+            *_site_flags(),
+        ]
+
+    @staticmethod
+    def label() -> Column:
+        return F.col("unfinished").cast("double")
+
+    @staticmethod
+    def forecast(prediction: Column) -> Column:
+        return prediction.alias("risk")
+
+
+def _years() -> Column:
+    return F.col("last_year").cast("double") - F.col("first_year") + 1
+
+
+def _has_work() -> Column:
+    return (F.col("population") > 0) & (F.col("runs_per_batch") > 0) & (_years() > 0)
+
 
-    @property
-    def _feature_array(self) -> str:
-        return f"array({', '.join(f'double({feature})' for feature in self.features)})"
+def _site_flags() -> list[Column]:
+    return [F.col("site").eqNullSafe("local"), F.isnull("site")]
 
 
-def _magnitude(amount: str) -> str:
+def _magnitude(amount: Column) -> Column:
     """Give the decimal logarithm of an amount of work, and 0 for a launch that has none."""
-    return f"if({_HAS_WORK} AND {amount} > 0, log10({amount}), 0)"
+    return F.when(_has_work() & (amount > 0), F.log10(amount)).otherwise(0)
 
 
-def _bending(amount: str, decades: range) -> tuple[str, ...]:
+def _bends(amount: Column, decades: range) -> list[Column]:
     """Give features that let the effect of `amount` change its slope at every half decade."""
-    knots = [decade + half for decade in decades for half in (0, 0.5)]
-    return tuple(f"greatest({_magnitude(amount)} - {knot}, 0)" for knot in knots)
-
-
-# Time grows as a product of powers of people, runs and years, so it is linear in logarithms.
-BATCH_SECONDS = LaunchModel(
-    family="gaussian",
-    penalty=1e-4,
-    features=(
-        _HAS_WORK,
-        _magnitude("population"),
-        _magnitude("runs_per_batch"),
-        _magnitude(_YEARS),
-        *_SITE,
-    ),
-    label="ln(seconds)",
-    output="exp(sign(prediction) * least(abs(prediction), 50)) AS predicted_seconds",
-)
-
-# Memory depends on the person-years of one run and time on those of the whole launch. Neither
-# matters until it nears its limit, and the bends let the model find where that is.
-FAILURE_RISK = LaunchModel(
-    family="binomial",
-    penalty=1e-3,
-    features=(
-        _OUT_OF_RANGE,
-        f"{_HAS_WORK} AND batches > 0",
-        _magnitude("batches"),
-        *_bending(f"{_YEARS} * population", range(4, 8)),
-        *_bending(f"{_YEARS} * population * runs_per_batch * batches", range(5, 9)),
-        *_SITE,
-    ),
-    label="double(unfinished)",
-    output="prediction AS risk",
-)
+    magnitude = _magnitude(amount)
+    return [at_least_zero(magnitude - (decade + half)) for decade in decades for half in (0, 0.5)]

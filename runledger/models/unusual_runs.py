@@ -1,15 +1,15 @@
 """Finding runs whose results lie far from what other runs report for the same years."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger.conventions import MEASURES
 from runledger.distributed.joins import broadcast_if_small, lookup
-from runledger.functions.expressions import literal, named
 from runledger.session import checkpoint
 
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_GAP = 1.349
+_QUARTILE_ACCURACY = 1000
 _LEAST_SPREAD = 1e-9
 
 
@@ -19,30 +19,32 @@ def learn_norms(results: DataFrame, least_values: int = 100) -> DataFrame:
     They come from the quartiles, which the stray runs themselves cannot distort. A year with
     fewer than `least_values` values borrows the weighted mean of all years' norms.
     """
-    summaries = {
-        measure: f"""named_struct('known', count({measure}),
-            'quartiles', percentile_approx({measure}, array(0.25, 0.5, 0.75), 1000))"""
-        for measure in MEASURES
-    }
+
+    def norm(measure: str) -> Column:
+        quartiles = F.percentile_approx(measure, [0.25, 0.5, 0.75], _QUARTILE_ACCURACY)
+        spread = (quartiles[2] - quartiles[0]) / _QUARTILE_GAP
+        return F.struct(F.count(measure).alias("known"), quartiles[1].alias("centre"), spread.alias("spread"))
+
+    def mean_over_years(column: str) -> Column:
+        return (F.sum(known * F.col(column)) / F.sum(known)).alias(f"mean_{column}")
+
+    def own_or_borrowed(column: str) -> Column:
+        return F.when(known >= least_values, F.col(column)).otherwise(F.col(f"mean_{column}"))
+
+    known = F.col("known")
     yearly = checkpoint(
         results.groupBy("sim_year")
-        .agg(*named(**summaries))
-        .unpivot("sim_year", MEASURES, "measure", "summary")
-        .select("sim_year", "measure", "summary.*")
-        .where("known > 0")
-        .selectExpr(
-            "*", "quartiles[1] AS centre", f"(quartiles[2] - quartiles[0]) / {_QUARTILE_GAP} AS spread"
-        )
+        .agg(*(norm(measure).alias(measure) for measure in MEASURES))
+        .unpivot("sim_year", MEASURES, "measure", "norm")
+        .select("sim_year", "measure", "norm.*")
+        .where(known > 0)
     )
-    one_row_per_measure = yearly.groupBy("measure").agg(
-        *named(mean_centre="sum(known * centre) / sum(known)", mean_spread="sum(known * spread) / sum(known)")
-    )
-    is_sparse = f"known < {least_values}"
-    return yearly.join(F.broadcast(one_row_per_measure), "measure").selectExpr(
+    one_row_per_measure = yearly.groupBy("measure").agg(mean_over_years("centre"), mean_over_years("spread"))
+    return yearly.join(F.broadcast(one_row_per_measure), "measure").select(
         "sim_year",
         "measure",
-        f"if({is_sparse}, mean_centre, centre) AS centre",
-        f"greatest(if({is_sparse}, mean_spread, spread), mean_spread / 2, {_LEAST_SPREAD}) AS spread",
+        own_or_borrowed("centre").alias("centre"),
+        F.greatest(own_or_borrowed("spread"), F.col("mean_spread") / 2, F.lit(_LEAST_SPREAD)).alias("spread"),
     )
 
 
@@ -52,29 +54,32 @@ def score_runs(results: DataFrame, norms: DataFrame, threshold: float = 5.0) ->
     A run is `unusual` if that `score` exceeds `threshold`. The default is high because policies
     are meant to move results by a few spreads. A run without any known value has no score.
     """
-    per_year = norms.groupBy("sim_year").agg(
-        *named(norm="map_from_entries(collect_list(struct(measure, struct(centre, spread))))")
-    )
-    distances = ", ".join(
-        f"struct(abs({name} - norm.{name}.centre) / norm.{name}.spread AS score, sim_year, {literal(name)} AS measure)"
-        for name in MEASURES
-    )
+
+    def distance(measure: str) -> Column:
+        norm = F.col("norms")[measure]
+        spreads = F.abs(F.col(measure) - norm["centre"]) / norm["spread"]
+        return F.struct(spreads.alias("score"), "sim_year", F.lit(measure).alias("measure"))
+
+    by_measure = F.map_from_entries(F.collect_list(F.struct("measure", F.struct("centre", "spread"))))
+    per_year = norms.groupBy("sim_year").agg(by_measure.alias("norms"))
+    score = F.col("farthest.score")
     return (
         lookup(results, broadcast_if_small(per_year), ["sim_year"], "left")
-        .selectExpr("path", "run_seed", f"greatest({distances}) AS farthest")
+        .withColumn("farthest", F.greatest(*map(distance, MEASURES)))
         .groupBy("path", "run_seed")
         .agg(
-            *named(
-                scored_years="count(farthest.score)",
-                stray_years=f"count_if(farthest.score > {threshold})",
-                worst="max(farthest) FILTER (WHERE farthest.score IS NOT NULL)",
-            )
+            F.count(score).alias("scored_years"),
+            F.count_if(score > threshold).alias("stray_years"),
+            F.max(F.when(score.isNotNull(), F.col("farthest"))).alias("worst"),
         )
-        .selectExpr(
-            "* EXCEPT (worst)",
-            "worst.sim_year AS worst_year",
-            "worst.measure AS worst_measure",
+        .select(
+            "path",
+            "run_seed",
+            "scored_years",
+            "stray_years",
+            F.col("worst.sim_year").alias("worst_year"),
+            F.col("worst.measure").alias("worst_measure"),
             "worst.score",
-            "stray_years > 0 AS unusual",
+            (F.col("stray_years") > 0).alias("unusual"),
         )
     )

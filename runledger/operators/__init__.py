@@ -1 +1,7 @@
-"""The domain's logic, as functions from DataFrames to DataFrames."""
+"""The domain's logic, as functions from DataFrames to DataFrames.
+
+Arguments are named for what they hold. `events`, `inventory`, `catalog` and `results` are the
+recorded tables `run_events`, `file_inventory`, `path_catalog` and `run_results`. `launches` has
+the settings as they were typed and `accepted` has them as `validation.accepted` gives them.
+`outputs` has the (`scenario`, `launch_id`, `path`) rows of `entries.new_outputs`.
+"""

@@ -1,76 +1,77 @@
-"""Batches as they actually ran, pieced together from progress reports."""
+"""Batches as they actually ran, pieced together from progress reports.
 
-from pyspark.sql import DataFrame
+`attempts` always means the rows of `batch_attempts`.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from runledger.distributed.intervals import greatest_covering
 from runledger.distributed.joins import lookup
 from runledger.distributed.ordered import running_sum, scan_groups
-from runledger.functions.expressions import first_match, named
-from runledger.functions.times import epoch_micros, exact_seconds, seconds_between
-from runledger.operators.batches import BATCH_SEED
+from runledger.functions.times import SECONDS_PER_HOUR, epoch_micros, exact_seconds, in_seconds
+from runledger.operators.batches import batch_seed
 from runledger.operators.entries import LAUNCH, new_outputs
+from runledger.operators.reports import is_about_a_batch, is_kind
 from runledger.session import checkpoint
 
 # A quantile's rank is off by 1/1000 at most.
 _QUANTILE_ACCURACY = 1000
 
 
-def batch_reports(events: DataFrame) -> DataFrame:
-    """Turn each report of a batch's start or exit into a row with that `start` or that `exit`."""
-    report = "struct(event_time, event_id, node, exit_code)"
-    return events.where("kind IN ('batch_start', 'batch_exit') AND batch IS NOT NULL").selectExpr(
-        "launch_id",
-        "batch",
-        f"if(kind = 'batch_start', {report}, NULL) AS start",
-        f"if(kind = 'batch_exit', {report}, NULL) AS exit",
-    )
-
+def batch_attempts(events: DataFrame) -> DataFrame:
+    """Pair the start and the exit of every batch, of a table or of a stream of reports.
 
-def earliest_reports(reports: DataFrame) -> DataFrame:
-    """Reduce batch reports to one row per batch. Of a step reported twice the first one counts."""
-    return reports.groupBy("launch_id", "batch").agg(*named(start="min(start)", exit="min(exit)"))
+    Either may have been lost, and of a step reported twice the earlier report counts. `outcome`
+    is 'succeeded', 'failed', 'unknown' (no exit code) or 'no_exit'. `seconds` is null unless both
+    times are known and in order.
+    """
 
+    def earliest(kind: str) -> Column:
+        return F.min(F.when(is_kind(kind), F.struct("event_time", "event_id", "node", "exit_code")))
 
-def describe_attempts(earliest: DataFrame) -> DataFrame:
-    """Add the node, times, outcome and duration that each batch's earliest reports imply."""
-    outcome = first_match(
-        {
-            "no_exit": "exit IS NULL",
-            "unknown": "exit.exit_code IS NULL",
-            "succeeded": "exit.exit_code = 0",
-        },
-        otherwise="failed",
+    started_at, ended_at = F.col("start.event_time"), F.col("exit.event_time")
+    exit_code = F.col("exit.exit_code")
+    outcome = (
+        F.when(ended_at.isNull(), "no_exit")
+        .when(exit_code.isNull(), "unknown")
+        .when(exit_code == 0, "succeeded")
+        .otherwise("failed")
     )
-    return earliest.selectExpr(
-        "*",
-        "coalesce(start.node, exit.node) AS node",
-        "start.event_time AS started_at",
-        "exit.event_time AS ended_at",
-        "exit.exit_code",
-        f"{outcome} AS outcome",
-        f"if(started_at <= ended_at, {seconds_between('started_at', 'ended_at')}, NULL) AS seconds",
+    return (
+        events.where(is_about_a_batch())
+        .groupBy("launch_id", "batch")
+        .agg(earliest("batch_start").alias("start"), earliest("batch_exit").alias("exit"))
+        .select(
+            "launch_id",
+            "batch",
+            F.coalesce("start.node", "exit.node").alias("node"),
+            started_at.alias("started_at"),
+            ended_at.alias("ended_at"),
+            exit_code,
+            outcome.alias("outcome"),
+            F.when(started_at <= ended_at, in_seconds(ended_at - started_at)).alias("seconds"),
+        )
     )
 
 
-def batch_attempts(events: DataFrame) -> DataFrame:
-    """Pair the start and the exit of every batch; either may have been lost."""
-    return describe_attempts(earliest_reports(batch_reports(events))).drop("start", "exit")
-
-
-def timed_successes(attempts: DataFrame, launches: DataFrame) -> DataFrame:
+def timed_successes(attempts: DataFrame, accepted: DataFrame) -> DataFrame:
     """Keep the successful batches of known duration, with the settings of their launch."""
-    successes = attempts.where("outcome = 'succeeded' AND seconds IS NOT NULL")
-    return lookup(successes.select("launch_id", "batch", "seconds"), launches, ["launch_id"])
+    successes = attempts.where((F.col("outcome") == "succeeded") & F.isnotnull("seconds"))
+    return lookup(successes.select("launch_id", "batch", "node", "seconds"), accepted, ["launch_id"])
 
 
-def estimate_batch_times(attempts: DataFrame, launches: DataFrame) -> DataFrame:
+def estimate_batch_times(attempts: DataFrame, accepted: DataFrame) -> DataFrame:
     """Estimate the median and the 95th percentile of the duration for each size of batch."""
-    quantiles = f"percentile_approx(seconds, array(0.5, 0.95), {_QUANTILE_ACCURACY})"
+    quantiles = F.percentile_approx("seconds", [0.5, 0.95], _QUANTILE_ACCURACY)
     return (
-        timed_successes(attempts, launches)
+        timed_successes(attempts, accepted)
         .groupBy("population", "runs_per_batch")
-        .agg(*named(batch_count="count(*)", times=quantiles))
-        .selectExpr("* EXCEPT (times)", "times[0] AS p50_seconds", "times[1] AS p95_seconds")
+        .agg(
+            F.count("*").alias("batch_count"),
+            quantiles[0].alias("p50_seconds"),
+            quantiles[1].alias("p95_seconds"),
+        )
     )
 
 
@@ -79,63 +80,63 @@ def daily_load(attempts: DataFrame) -> DataFrame:
 
     Batches are cut at midnight, so every day begins with nothing running and is swept on its own.
     """
-    days = "sequence(unix_date(date(started_at)), unix_date(date(ended_at - INTERVAL 1 MICROSECOND)))"
-    pieces = (
-        attempts.where("started_at < ended_at")
-        .selectExpr("started_at", "ended_at", f"explode({days}) AS day_no")
-        .selectExpr(
-            "date_from_unix_date(day_no) AS run_date",
-            "greatest(started_at, CAST(run_date AS TIMESTAMP_NTZ)) AS began",
-            "least(ended_at, CAST(date_add(run_date, 1) AS TIMESTAMP_NTZ)) AS ended",
-            f"{exact_seconds('began', 'ended')} AS seconds",
-        )
-    )
+    begins = F.col("side") == "began"
     instants = (
-        pieces.selectExpr("run_date", "seconds", "stack(2, began, 1, ended, -1) AS (instant, step)")
+        _cut_at_midnight(attempts)
+        .withColumn("seconds", exact_seconds(F.col("ended") - F.col("began")))
+        .unpivot(["run_date", "seconds"], ["began", "ended"], "side", "instant")
         .groupBy("run_date", "instant")
         .agg(
-            *named(
-                change="sum(step)",
-                begun="count_if(step = 1)",
-                begun_seconds="sum(seconds) FILTER (WHERE step = 1)",
-            )
+            F.count_if(begins).alias("begun"),
+            F.sum(F.when(begins, F.col("seconds"))).alias("begun_seconds"),
+            (F.count_if(begins) - F.count_if(~begins)).alias("change"),
         )
     )
     return (
         scan_groups(instants, ["run_date"], ["instant"], running=running_sum("change"))
         .groupBy("run_date")
         .agg(
-            *named(
-                active_batches="sum(begun)",
-                batch_hours="double(sum(begun_seconds)) / 3600",
-                peak_batches="max(running)",
-            )
+            F.sum("begun").alias("active_batches"),
+            (F.sum("begun_seconds").cast("double") / SECONDS_PER_HOUR).alias("batch_hours"),
+            F.max("running").alias("peak_batches"),
         )
     )
 
 
-def attribute_outputs(inventory: DataFrame, attempts: DataFrame, launches: DataFrame) -> DataFrame:
+def attribute_outputs(inventory: DataFrame, attempts: DataFrame, accepted: DataFrame) -> DataFrame:
     """Trace each output to the batch of its launch that was running when it was first written.
 
-    If several were, the greatest wins. The seed is known if `launches` planned that batch.
+    If several were, the greatest wins. The seed is known if an accepted launch planned that batch.
     """
-    outputs = new_outputs(inventory, written_at="min(modified_at)").selectExpr(
-        "*", f"{epoch_micros('written_at')} AS at"
-    )
+    started_at, ended_at, batch = F.col("started_at"), F.col("ended_at"), F.col("batch")
+    outputs = new_outputs(inventory, F.min("modified_at").alias("written_at"))
     running = checkpoint(
-        attempts.where("started_at <= ended_at").selectExpr(
-            "launch_id",
-            "batch",
-            f"{epoch_micros('started_at')} AS low",
-            f"{epoch_micros('ended_at')} AS high",
+        attempts.where(started_at <= ended_at).select(
+            "launch_id", batch, epoch_micros(started_at).alias("low"), epoch_micros(ended_at).alias("high")
         )
     )
-    attributed = greatest_covering(outputs, running, key="launch_id", value="batch")
-    plans = launches.select("launch_id", "starting_seed", "runs_per_batch", "batches")
-    return lookup(attributed, plans, ["launch_id"], "left").selectExpr(
-        *LAUNCH,
-        "path",
-        "written_at",
-        "batch",
-        f"if(batch BETWEEN 1 AND batches, {BATCH_SEED}, NULL) AS batch_seed",
+    attributed = greatest_covering(
+        outputs.withColumn("at", epoch_micros(F.col("written_at"))), running, key="launch_id", value="batch"
+    )
+    plans = accepted.select("launch_id", "starting_seed", "runs_per_batch", "batches")
+    planned_seed = F.when(batch.between(1, F.col("batches")), batch_seed(batch))
+    return lookup(attributed, plans, ["launch_id"], "left").select(
+        *LAUNCH, "path", "written_at", batch, planned_seed.alias("batch_seed")
+    )
+
+
+def _cut_at_midnight(attempts: DataFrame) -> DataFrame:
+    """Give when each batch `began` and `ended` inside every `run_date` on which it ran."""
+    started_at, ended_at, run_date = F.col("started_at"), F.col("ended_at"), F.col("run_date")
+    day_numbers = F.sequence(F.unix_date(started_at.cast("date")), F.unix_date(ended_at.cast("date")))
+    return (
+        attempts.where(started_at < ended_at)
+        .withColumn("day_no", F.explode(day_numbers))
+        .withColumn("run_date", F.date_from_unix_date("day_no"))
+        .select(
+            run_date,
+            F.greatest(started_at, run_date.cast("timestamp_ntz")).alias("began"),
+            F.least(ended_at, F.date_add(run_date, 1).cast("timestamp_ntz")).alias("ended"),
+        )
+        .where(F.col("began") < F.col("ended"))
     )

@@ -1,16 +1,17 @@
 """What can be learned from the lines that launches printed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runledger.functions.expressions import captured, first_match, literal, matches, named
-from runledger.session import checkpoint
+from runledger.functions.text import captured, fullmatch
+from runledger.operators import reports
+from runledger.session import checkpoint_and_measure
 
 # The forms of the launcher's banners and progress lines. Times read 'Mon Mar 03 09:05:00 2025'.
-_WEEKDAYS = "Mon|Tue|Wed|Thu|Fri|Sat|Sun"
-_MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
-_TIME = rf"(?:{_MONTHS}) \d\d \d\d:\d\d:[0-5]\d (?!0000)\d{{4}}"
-_BANNER = rf"##------ (?:{_WEEKDAYS}) ({_TIME}) ------## - (Started|Finished) scenario (.+)"
+_WEEKDAYS = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
+_MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
+_TIME = rf"(?:{'|'.join(_MONTHS)}) \d\d \d\d:\d\d:[0-5]\d (?!0000)\d{{4}}"
+_BANNER = rf"##------ (?:{'|'.join(_WEEKDAYS)}) ({_TIME}) ------## - (Started|Finished) scenario (.+)"
 _PROGRESS = r"Running model simulation, batch (\d{1,18}) of (\d{1,18})"
 
 
@@ -20,32 +21,30 @@ def parse_logs(lines: DataFrame) -> DataFrame:
     The first start, the last finish and the last progress line count. Cut-off banners and those
     with an impossible date are ignored like any other chatter.
     """
-    banners = lines.selectExpr(
-        "*",
-        f"channel = 'out' AND {matches('line', _PROGRESS)} AS is_progress",
-        f"if(channel = 'out', {captured('line', _BANNER, 2)}, '') AS banner",
-    ).selectExpr(
-        "*", f"if(banner = '', NULL, split({captured('line', _BANNER, 1)}, '[ :]')) AS time_parts"
-    )
+    line, verb, local_time = F.col("line"), F.col("verb"), F.col("local_time")
+
+    def banner(kind: str) -> Column:
+        return F.when((verb == kind) & local_time.isNotNull(), F.struct("line_no", local_time, line))
+
+    progress = F.when(fullmatch(line, _PROGRESS), F.struct("line_no", line))
     return (
-        banners.selectExpr("*", f"{_timestamp('time_parts')} AS local_time")
+        lines.withColumn("line", F.when(F.col("channel") == "out", line))
+        .withColumn("verb", captured(line, _BANNER, 2))
+        .withColumn("time_parts", F.when(verb != "", F.split(captured(line, _BANNER, 1), "[ :]")))
+        .withColumn("local_time", _timestamp(F.col("time_parts")))
         .groupBy("launch_id")
         .agg(
-            *named(
-                started="""min(struct(line_no, local_time, line))
-                    FILTER (WHERE banner = 'Started' AND local_time IS NOT NULL)""",
-                finished="""max(struct(line_no, local_time))
-                    FILTER (WHERE banner = 'Finished' AND local_time IS NOT NULL)""",
-                progress="max_by(line, line_no) FILTER (WHERE is_progress)",
-            )
+            F.min(banner("Started")).alias("started"),
+            F.max(banner("Finished")).alias("finished"),
+            F.max(progress).alias("progress"),
         )
-        .selectExpr(
+        .select(
             "launch_id",
-            f"{captured('started.line', _BANNER, 3)} AS scenario",
-            "started.local_time AS started_local",
-            "finished.local_time AS finished_local",
-            f"bigint({captured('progress', _PROGRESS, 1)}) AS last_batch",
-            f"bigint({captured('progress', _PROGRESS, 2)}) AS batches",
+            captured(F.col("started.line"), _BANNER, 3).alias("scenario"),
+            F.col("started.local_time").alias("started_local"),
+            F.col("finished.local_time").alias("finished_local"),
+            captured(F.col("progress.line"), _PROGRESS, 1).cast("bigint").alias("last_batch"),
+            captured(F.col("progress.line"), _PROGRESS, 2).cast("bigint").alias("batches"),
         )
     )
 
@@ -56,54 +55,52 @@ def compare_with_reports(logs: DataFrame, events: DataFrame) -> DataFrame:
     The first kind of `finding` matters most: without a finish report no manifest is published.
     """
     reported = events.groupBy("launch_id").agg(
-        *named(
-            finished="bool_or(kind = 'finish')",
-            reported_batch="max(batch) FILTER (WHERE kind IN ('batch_start', 'batch_exit'))",
-        )
+        F.bool_or(reports.is_kind("finish")).alias("finished"),
+        F.max(F.when(reports.is_about_a_batch(), F.col("batch"))).alias("reported_batch"),
     )
-    finding = first_match(
-        {
-            "finish_not_reported": "finished_local IS NOT NULL AND finished IS NOT TRUE",
-            "no_reports": "started_local IS NOT NULL AND finished IS NULL",
-            "no_log": "has_log IS NULL",
-            "finish_not_printed": "finished AND finished_local IS NULL",
-            "progress_differs": "last_batch IS DISTINCT FROM reported_batch",
-        }
+    finish_reported, finish_printed = F.col("finished").eqNullSafe(True), F.isnotnull("finished_local")
+    printed_batch, reported_batch = F.col("last_batch"), F.col("reported_batch")
+    finding = (
+        F.when(finish_printed & ~finish_reported, "finish_not_reported")
+        .when(F.isnotnull("started_local") & F.isnull("finished"), "no_reports")
+        .when(F.isnull("has_log"), "no_log")
+        .when(finish_reported & ~finish_printed, "finish_not_printed")
+        .when(~printed_batch.eqNullSafe(reported_batch), "progress_differs")
     )
     return (
-        logs.selectExpr("*", "true AS has_log")
+        logs.withColumn("has_log", F.lit(True))
         .join(reported, "launch_id", "full")
-        .selectExpr("launch_id", f"{finding} AS finding", "last_batch AS printed_batch", "reported_batch")
-        .where("finding IS NOT NULL")
+        .select("launch_id", finding.alias("finding"), printed_batch.alias("printed_batch"), reported_batch)
+        .where(F.isnotnull("finding"))
     )
 
 
 def failure_messages(lines: DataFrame, events: DataFrame) -> DataFrame:
-    """Give the last error line of each unfinished launch as a `template`, with '#' for numbers."""
-    finished = events.where("kind = 'finish'").select("launch_id").distinct()
-    template = r"trim(regexp_replace(regexp_replace(message, '[0-9]+', '#'), '[ \t]+', ' '))"
+    """Give the last error line of each unfinished launch as a `template`.
+
+    Numbers become '#' and blanks are tidied, so that messages with one cause are equal.
+    """
+    without_numbers = F.regexp_replace("message", "[0-9]+", "#")
     return (
-        lines.where(r"channel = 'err' AND line RLIKE '[^ \t]'")
+        lines.where((F.col("channel") == "err") & F.col("line").rlike(r"[^ \t]"))
         .groupBy("launch_id")
-        .agg(*named(message="max_by(line, line_no)"))
-        .join(finished, "launch_id", "left_anti")
-        .selectExpr("launch_id", f"{template} AS template")
+        .agg(F.max_by("line", "line_no").alias("message"))
+        .join(reports.finishes(events), "launch_id", "left_anti")
+        .select("launch_id", F.trim(F.regexp_replace(without_numbers, r"[ \t]+", " ")).alias("template"))
     )
 
 
 def count_templates(messages: DataFrame) -> DataFrame:
     """Count the launches behind each template, with an example and their share of all messages."""
-    counts = checkpoint(
-        messages.groupBy("template").agg(
-            *named(launch_count="count(*)", example_launch_id="min(launch_id)")
-        )
+    per_template = messages.groupBy("template").agg(
+        F.count("*").alias("launch_count"), F.min("launch_id").alias("example_launch_id")
     )
-    total = counts.selectExpr("sum(launch_count)").scalar()
-    return counts.withColumn("share", F.col("launch_count") / total)
+    counts, all_launches = checkpoint_and_measure(per_template, F.sum("launch_count"))
+    return counts.withColumn("share", F.col("launch_count") / all_launches)
 
 
-def _timestamp(parts: str) -> str:
+def _timestamp(parts: Column) -> Column:
     """Build a time from month name, day, hour, minute, second and year; null if there is none such."""
-    month = f"find_in_set({parts}[0], {literal(_MONTHS.replace('|', ','))})"
-    day, hour, minute, second, year = (f"int({parts}[{index}])" for index in range(1, 6))
-    return f"try_make_timestamp_ntz({year}, {month}, {day}, {hour}, {minute}, {second})"
+    month = F.find_in_set(parts[0], F.lit(",".join(_MONTHS)))
+    day, hour, minute, second, year = (parts[index].cast("int") for index in range(1, 6))
+    return F.try_make_timestamp_ntz(year, month, day, hour, minute, second)

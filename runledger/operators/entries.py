@@ -5,30 +5,48 @@ An entry is named by `root` and `name`; its `path` is the two joined by '/'.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from runledger.conventions import LOG_SUFFIX
 from runledger.distributed.ordered import row_number, scan_groups
-from runledger.functions.expressions import literal, named
-from runledger.functions.paths import ends_with, first_segment, joined
+from runledger.functions.numbers import total
+from runledger.functions.paths import first_segment, joined
 
 LAUNCH = ("scenario", "launch_id")
-ENTRY_PATH = f"{joined('root', 'name')} AS path"
 
-# A snapshot is taken before and after a launch. What only the second one holds is new.
-IN_SNAPSHOT = "phase IN ('before', 'after')"
-ONLY_AFTER = "bool_and(phase = 'after')"
+
+def entry_path() -> Column:
+    """Give the `path` of an entry."""
+    return joined("root", "name").alias("path")
+
+
+def in_a_snapshot() -> Column:
+    """Test that a listed file belongs to the snapshot before or after a launch."""
+    return F.col("phase").isin("before", "after")
+
+
+def only_after() -> Column:
+    """Test that a group of snapshot rows is new: that only the second snapshot holds it."""
+    return F.bool_and(F.col("phase") == "after")
+
+
+def file_totals() -> list[Column]:
+    """Count the `files` in a group of distinct snapshot rows, and add up their `total_bytes`."""
+    is_file = ~F.col("is_dir")
+    size = F.when(is_file, F.col("size_bytes"))
+    return [F.count_if(is_file).alias("files"), total(size).alias("total_bytes")]
 
 
 def with_entry_name(files: DataFrame) -> DataFrame:
     """Add the `name` of the entry that each file belongs to."""
-    return files.selectExpr("*", f"{first_segment('rel_path')} AS name")
+    return files.withColumn("name", first_segment("rel_path"))
 
 
 def top_level_entries(files: DataFrame, keys: Sequence[str] = LAUNCH) -> DataFrame:
     """Reduce a listing of files to its distinct entries per `keys`."""
     entries = with_entry_name(files).select(*keys, "root", "name").distinct()
-    return entries.selectExpr(*keys, "name", ENTRY_PATH)
+    return entries.select(*keys, "name", entry_path())
 
 
 def new_entries(after: DataFrame, before: DataFrame, keys: Sequence[str] = LAUNCH) -> DataFrame:
@@ -38,7 +56,7 @@ def new_entries(after: DataFrame, before: DataFrame, keys: Sequence[str] = LAUNC
 
 def exclude_suffix(entries: DataFrame, suffix: str = LOG_SUFFIX) -> DataFrame:
     """Drop the entries whose name ends in `suffix`, literally: 'catalogs' goes, 'LOGS' stays."""
-    return entries.where(f"NOT {ends_with('name', suffix)}")
+    return entries.where(~F.col("name").endswith(suffix))
 
 
 def order_entries(entries: DataFrame, keys: Sequence[str] = LAUNCH) -> DataFrame:
@@ -46,38 +64,31 @@ def order_entries(entries: DataFrame, keys: Sequence[str] = LAUNCH) -> DataFrame
     return scan_groups(entries, keys, ["path"], line_no=row_number())
 
 
-def new_outputs(inventory: DataFrame, **aggregates: str) -> DataFrame:
+def new_outputs(inventory: DataFrame, *aggregates: Column) -> DataFrame:
     """List the `path` of every entry that a launch added, except logs, with `aggregates` of its rows.
 
     This is `top_level_entries`, `new_entries` and `exclude_suffix` for a table that holds both
     snapshots, in one scan and one shuffle of rows that are already reduced to entries.
     """
     return (
-        exclude_suffix(with_entry_name(inventory.where(IN_SNAPSHOT)))
+        exclude_suffix(with_entry_name(inventory.where(in_a_snapshot())))
         .groupBy(*LAUNCH, "root", "name")
-        .agg(*named(is_new=ONLY_AFTER, **aggregates))
+        .agg(entry_path(), only_after().alias("is_new"), *aggregates)
         .where("is_new")
-        .selectExpr(*LAUNCH, ENTRY_PATH, *aggregates)
+        .drop("root", "name", "is_new")
     )
 
 
 def excluded_outputs(inventory: DataFrame, suffix: str = LOG_SUFFIX) -> DataFrame:
     """List the added entries that `new_outputs` leaves out; `suspect` unless they are the logs."""
+    suspect = (F.col("name") != suffix).alias("suspect")
     return (
         with_entry_name(inventory)
-        .where(f"{IN_SNAPSHOT} AND {ends_with('name', suffix)}")
+        .where(in_a_snapshot() & F.col("name").endswith(suffix))
         .select(*LAUNCH, "root", "name", "phase", "rel_path", "is_dir", "size_bytes")
         .distinct()
         .groupBy(*LAUNCH, "root", "name")
-        .agg(
-            *named(
-                is_new=ONLY_AFTER,
-                files="count_if(NOT is_dir)",
-                total_bytes="coalesce(sum(size_bytes) FILTER (WHERE NOT is_dir), 0)",
-            )
-        )
+        .agg(only_after().alias("is_new"), *file_totals())
         .where("is_new")
-        .selectExpr(
-            *LAUNCH, ENTRY_PATH, "name", f"name != {literal(suffix)} AS suspect", "files", "total_bytes"
-        )
+        .select(*LAUNCH, entry_path(), "name", suspect, "files", "total_bytes")
     )

@@ -1,84 +1,79 @@
 """What the runs say about each scenario, and how sure that is."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from runledger.conventions import BASELINE, MEASURES
 from runledger.distributed.joins import lookup
-from runledger.distributed.ordered import group_size, row_number, running_moments, scan_groups
-from runledger.functions.expressions import literal, named
-from runledger.operators.results import RUN_DESIGN
+from runledger.distributed.ordered import running_moments, scan_groups
+from runledger.distributed.quantiles import describe_groups
+from runledger.operators.results import RUN_DESIGN, results_in
 from runledger.session import checkpoint
 
+# The median, and the ends of the range that holds 95% of the runs.
 _QUANTILES = {"low_value": 0.025, "median_value": 0.5, "high_value": 0.975}
 
 
 def summarize(collected: DataFrame) -> DataFrame:
-    """Give the mean, spread and exact quantiles of each measure per scenario and year.
+    """Give the mean, spread and exact quantiles of each measure per scenario and year."""
+    described = describe_groups(collected, ["scenario", "sim_year"], MEASURES, _QUANTILES)
+    return described.withColumnsRenamed({"count": "runs", "mean": "mean_value", "stddev": "std_dev"})
 
-    Spark's exact `percentile` holds a whole group in memory. Here the values are ranked across
-    tasks, and a quantile is the weighted sum of the two values next to its position.
-    """
-    cell = ["scenario", "sim_year", "measure"]
-    values = (
-        collected.selectExpr("*", "hash(path, run_seed) AS tie_breaker")
-        .unpivot(["scenario", "sim_year", "tie_breaker"], MEASURES, "measure", "value")
-        .where("value IS NOT NULL")
-    )
-    ranked = scan_groups(values, cell, ["value", "tie_breaker"], place=row_number(), size=group_size())
-    quantiles = {
-        name: f"sum(value * greatest(0D, 1 - abs(place - 1 - {share}D * (size - 1))))"
-        for name, share in _QUANTILES.items()
-    }
-    return ranked.groupBy(*cell).agg(
-        *named(runs="count(*)", mean_value="avg(value)", std_dev="stddev_samp(value)", **quantiles)
-    )
 
+def contrast(folders: DataFrame, results: DataFrame, baseline: str = BASELINE) -> DataFrame:
+    """Estimate each policy's effect as its mean difference from baseline runs of its design and seed.
 
-def contrast(labelled: DataFrame, baseline: str = BASELINE) -> DataFrame:
-    """Estimate each policy's effect as its mean difference from baseline runs of the same design.
-
-    Paired runs share their random numbers, so most of the simulation's noise cancels.
+    `folders` are those of `results.uncontested_folders`. Paired runs share their random numbers,
+    so most of the simulation's noise cancels. Designs that lack either side of the comparison are
+    dropped before any result is looked up.
     """
-    partner = [*RUN_DESIGN, "sim_year"]
-    means = checkpoint(
-        labelled.groupBy("scenario", *partner).agg(
-            *named(**{measure: f"avg({measure})" for measure in MEASURES})
-        )
+    is_baseline = F.col("scenario") == baseline
+    folders = checkpoint(folders)
+    compared_designs = (
+        folders.groupBy(*RUN_DESIGN)
+        .agg((F.bool_or(is_baseline) & F.bool_or(~is_baseline)).alias("has_both"))
+        .where("has_both")
     )
-    baselines = means.where(f"scenario = {literal(baseline)}").selectExpr(
-        *partner, f"struct({', '.join(MEASURES)}) AS baseline"
+    partner = [*RUN_DESIGN, "run_seed", "sim_year"]
+    means = checkpoint(
+        results_in(lookup(folders, compared_designs, RUN_DESIGN, "left_semi"), results)
+        .groupBy("scenario", *partner)
+        .agg(*(F.avg(measure).alias(measure) for measure in MEASURES))
     )
+    baselines = means.where(is_baseline).select(*partner, F.struct(*MEASURES).alias("baseline"))
     cell = ["scenario", "model_path", "sim_year"]
     return (
-        lookup(means.where(f"scenario != {literal(baseline)}"), baselines, partner)
-        .selectExpr(*cell, *(f"{measure} - baseline.{measure} AS {measure}" for measure in MEASURES))
+        lookup(means.where(~is_baseline), baselines, partner)
+        .withColumns({measure: F.col(measure) - F.col("baseline")[measure] for measure in MEASURES})
         .unpivot(cell, MEASURES, "measure", "effect")
-        .where("effect IS NOT NULL")
+        .where(F.isnotnull("effect"))
         .groupBy(*cell, "measure")
         .agg(
-            *named(
-                pairs="count(*)",
-                mean_effect="avg(effect)",
-                std_error="stddev_samp(effect) / sqrt(count(*))",
-            )
+            F.count("*").alias("pairs"),
+            F.avg("effect").alias("mean_effect"),
+            (F.stddev_samp("effect") / F.sqrt(F.count("*"))).alias("std_error"),
         )
     )
 
 
 def convergence(labelled: DataFrame, measure: str = MEASURES[0]) -> DataFrame:
-    """Follow each scenario's yearly mean and its standard error as seeds are added in order."""
+    """Follow each scenario's yearly mean and its standard error as seeds are added in order.
+
+    `labelled` holds distinct results with their `scenario`. A seed that was run in several folders
+    counts once, with the mean of their values.
+    """
     per_seed = (
-        labelled.where(f"{measure} IS NOT NULL")
+        labelled.where(F.isnotnull(measure))
         .groupBy("scenario", "sim_year", "run_seed")
-        .agg(*named(value=f"avg({measure})"))
+        .agg(F.avg(measure).alias("value"))
     )
-    return scan_groups(
-        per_seed, ["scenario", "sim_year"], ["run_seed"], so_far=running_moments("value")
-    ).selectExpr(
+    scanned = scan_groups(per_seed, ["scenario", "sim_year"], ["run_seed"], so_far=running_moments("value"))
+    seeds = F.col("so_far.n")
+    return scanned.select(
         "scenario",
         "sim_year",
         "run_seed",
-        "so_far.n AS seeds_so_far",
-        "so_far.mean AS running_mean",
-        "sqrt(try_divide(so_far.m2, so_far.n - 1) / so_far.n) AS std_error",
+        seeds.alias("seeds_so_far"),
+        F.col("so_far.mean").alias("running_mean"),
+        F.sqrt(F.try_divide("so_far.m2", seeds - 1) / seeds).alias("std_error"),
     )

@@ -4,11 +4,11 @@ A launch claims whatever appears in the output folder while it runs, whoever wro
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from runledger.distributed.graphs import connected_components
 from runledger.distributed.intervals import covering_pairs
 from runledger.distributed.joins import lookup
-from runledger.functions.expressions import named
 from runledger.functions.times import epoch_micros
 from runledger.session import checkpoint
 
@@ -18,14 +18,12 @@ def contested_paths(outputs: DataFrame) -> DataFrame:
     return (
         outputs.groupBy("path")
         .agg(
-            *named(
-                launch_count="count(DISTINCT launch_id)",
-                scenario_count="count(DISTINCT scenario)",
-                first_launch_id="min(launch_id)",
-                last_launch_id="max(launch_id)",
-            )
+            F.count_distinct("launch_id").alias("launch_count"),
+            F.count_distinct("scenario").alias("scenario_count"),
+            F.min("launch_id").alias("first_launch_id"),
+            F.max("launch_id").alias("last_launch_id"),
         )
-        .where("launch_count > 1")
+        .where(F.col("launch_count") > 1)
     )
 
 
@@ -34,35 +32,30 @@ def entangled_groups(outputs: DataFrame) -> DataFrame:
 
     Each claimant of a path is tied only to the path's first claimant, never to all the others.
     """
+    launch_id, first_claimant = F.col("launch_id"), F.col("first_claimant")
     outputs = checkpoint(outputs)
-    shared = (
+    shared = checkpoint(
         outputs.groupBy("path")
-        .agg(*named(first_claimant="min(launch_id)", last_claimant="max(launch_id)"))
-        .where("first_claimant < last_claimant")
+        .agg(F.min(launch_id).alias("first_claimant"), F.max(launch_id).alias("last_claimant"))
+        .where(first_claimant < F.col("last_claimant"))
     )
     edges = (
         lookup(outputs, shared, ["path"])
-        .where("launch_id > first_claimant")
-        .selectExpr("launch_id AS high", "first_claimant AS low")
+        .where(launch_id > first_claimant)
+        .select(launch_id.alias("high"), first_claimant.alias("low"))
     )
     members = connected_components(edges).toDF("launch_id", "group_id")
-    facts = (
-        outputs.select("launch_id", "scenario")
-        .distinct()
-        .unionByName(
-            shared.groupBy(*named(launch_id="first_claimant")).agg(*named(paths="count(*)")),
-            allowMissingColumns=True,
-        )
-    )
+
+    # A shared path is counted for its first claimant, and so once in its group.
+    path_counts = shared.groupBy(first_claimant.alias("launch_id")).agg(F.count("*").alias("paths"))
+    scenarios = outputs.select("launch_id", "scenario").distinct()
     groups = (
-        lookup(facts, members, ["launch_id"])
+        lookup(scenarios.unionByName(path_counts, allowMissingColumns=True), members, ["launch_id"])
         .groupBy("group_id")
         .agg(
-            *named(
-                group_launches="count(DISTINCT launch_id)",
-                group_scenarios="count(DISTINCT scenario)",
-                shared_paths="sum(paths)",
-            )
+            F.count_distinct("launch_id").alias("group_launches"),
+            F.count_distinct("scenario").alias("group_scenarios"),
+            F.sum("paths").alias("shared_paths"),
         )
     )
     return lookup(members, groups, ["group_id"]).select("launch_id", *groups.columns)
@@ -74,31 +67,33 @@ def overlapping_pairs(launches: DataFrame, events: DataFrame) -> DataFrame:
     Two spans overlap exactly if the later one begins inside the other, so each beginning is looked
     up among the spans around it. The work follows the overlaps, not a folder's number of launches.
     """
+    began, ended = F.col("began"), F.col("ended")
     activity = (
         events.groupBy("launch_id")
-        .agg(*named(began="min(event_time)", ended="max(event_time)"))
-        .where("began < ended")
+        .agg(F.min("event_time").alias("began"), F.max("event_time").alias("ended"))
+        .where(began < ended)
     )
     spans = checkpoint(
-        launches.where("model_path != ''")
+        launches.where(F.col("model_path") != "")
         .join(activity, "launch_id")
-        .selectExpr(
+        .select(
             "model_path",
-            "struct(began, launch_id, ended, scenario) AS earlier",
-            f"{epoch_micros('began')} AS low",
-            f"{epoch_micros('ended')} - 1 AS high",
+            F.struct(began, "launch_id", ended, "scenario").alias("earlier"),
+            epoch_micros(began).alias("low"),
+            (epoch_micros(ended) - 1).alias("high"),
         )
     )
-    beginnings = spans.selectExpr("model_path", "earlier AS later", "low AS at")
+    earlier, later = F.col("earlier"), F.col("later")
+    beginnings = spans.select("model_path", earlier.alias("later"), F.col("low").alias("at"))
     return (
         covering_pairs(beginnings, spans, "model_path")
-        .where("earlier < later")
-        .selectExpr(
-            "least(earlier.launch_id, later.launch_id) AS launch_a",
-            "greatest(earlier.launch_id, later.launch_id) AS launch_b",
+        .where(earlier < later)
+        .select(
+            F.least(earlier["launch_id"], later["launch_id"]).alias("launch_a"),
+            F.greatest(earlier["launch_id"], later["launch_id"]).alias("launch_b"),
             "model_path",
-            "later.began AS overlap_start",
-            "least(earlier.ended, later.ended) AS overlap_end",
-            "(earlier.scenario = later.scenario) IS TRUE AS same_scenario",
+            later["began"].alias("overlap_start"),
+            F.least(earlier["ended"], later["ended"]).alias("overlap_end"),
+            (earlier["scenario"] == later["scenario"]).eqNullSafe(True).alias("same_scenario"),
         )
     )

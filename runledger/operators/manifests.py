@@ -1,28 +1,26 @@
-"""Manifests: the lists of output paths that tell which results belong to which scenario.
-
-`outputs` always means (`scenario`, `launch_id`, `path`) rows, as `entries.new_outputs` gives them.
-"""
+"""Manifests: the lists of output paths that tell which results belong to which scenario."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from runledger.distributed.joins import lookup
-from runledger.functions.expressions import first_match, named
-from runledger.operators.entries import ENTRY_PATH, LAUNCH, order_entries, with_entry_name
+from runledger.functions.numbers import at_least_zero, quotient
+from runledger.functions.text import text_of_lines
+from runledger.operators import reports
+from runledger.operators.entries import LAUNCH, entry_path, order_entries, with_entry_name
 
 
 def finished_launches(launches: DataFrame, events: DataFrame) -> DataFrame:
     """List the launches that name a scenario and reported a finish, with its latest time."""
-    finishes = (
-        events.where("kind = 'finish'").groupBy("launch_id").agg(*named(finished_at="max(event_time)"))
-    )
-    return launches.where("scenario != ''").join(finishes, "launch_id").select(*LAUNCH, "finished_at")
+    named = launches.where(F.col("scenario") != "")
+    return named.join(reports.finishes(events), "launch_id").select(*LAUNCH, "finished_at")
 
 
 def current_launches(finished: DataFrame) -> DataFrame:
     """Keep the launch of each scenario that finished last; ties go to the greater id."""
     return (
         finished.groupBy("scenario")
-        .agg(*named(latest="max(struct(finished_at, launch_id))"))
+        .agg(F.max(F.struct("finished_at", "launch_id")).alias("latest"))
         .select("scenario", "latest.launch_id", "latest.finished_at")
     )
 
@@ -40,8 +38,8 @@ def manifest_lines(outputs: DataFrame, current: DataFrame) -> DataFrame:
 
 def count_outputs(outputs: DataFrame, launches: DataFrame, name: str) -> DataFrame:
     """Add to `launches` the number of their outputs, possibly 0, as the column `name`."""
-    counts = outputs.groupBy(*LAUNCH).agg(*named(**{name: "count(*)"}))
-    return launches.join(counts, list(LAUNCH), "left").fillna(0, [name])
+    counts = outputs.groupBy(*LAUNCH).agg(F.count("*").alias(name))
+    return launches.join(counts, list(LAUNCH), "left").fillna({name: 0})
 
 
 def render_manifests(lines: DataFrame, scenarios: DataFrame, lines_per_part: int = 4096) -> DataFrame:
@@ -50,57 +48,57 @@ def render_manifests(lines: DataFrame, scenarios: DataFrame, lines_per_part: int
     Every path is followed by a line feed, and the parts in order are the whole text. A scenario
     without lines has one empty part.
     """
-    rows = lines.select("scenario", "line_no", "path").unionByName(
-        scenarios.select("scenario"), allowMissingColumns=True
-    )
-    in_order = "sort_array(collect_list(struct(line_no, concat(path, '\\n') AS text)))"
-    part = f"coalesce((line_no - 1) DIV {lines_per_part}, 0) + 1"
-    return rows.groupBy("scenario", *named(part=part)).agg(
-        *named(manifest=f"array_join({in_order}.text, '')")
+    part = quotient(at_least_zero(F.col("line_no") - 1), lines_per_part) + 1
+    return (
+        lines.select("scenario", "line_no", "path")
+        .unionByName(scenarios.select("scenario"), allowMissingColumns=True)
+        .groupBy("scenario", part.alias("part"))
+        .agg(text_of_lines("line_no", "path").alias("manifest"))
     )
 
 
 def cumulative_lines(outputs: DataFrame) -> DataFrame:
     """Number each scenario's distinct paths over all its launches, and say who listed them."""
     paths = outputs.groupBy("scenario", "path").agg(
-        *named(first_launch_id="min(launch_id)", launch_count="count(*)")
-    )
-    return order_entries(paths, ["scenario"]).select(
-        "scenario", "line_no", "path", "first_launch_id", "launch_count"
+        F.min("launch_id").alias("first_launch_id"), F.count("*").alias("launch_count")
     )
+    lines = order_entries(paths, ["scenario"])
+    return lines.select("scenario", "line_no", "path", "first_launch_id", "launch_count")
 
 
 def launch_status(
     validated: DataFrame, events: DataFrame, outputs: DataFrame, published: DataFrame
 ) -> DataFrame:
     """Tell for every launch how far it got, what it planned and added, and if it is `published`."""
-    reported = events.groupBy("launch_id").agg(*named(finished="bool_or(kind = 'finish')"))
-    status = first_match(
-        {"rejected": "error IS NOT NULL", "finished": "finished", "unfinished": "NOT finished"},
-        otherwise="not_started",
+    progress = (
+        count_outputs(outputs, validated, "added")
+        .join(reports.launch_outcomes(events), "launch_id", "left")
+        .join(published.select("launch_id", F.lit(True).alias("is_current")), "launch_id", "left")
     )
-    progress = validated.join(reported, "launch_id", "left").join(
-        published.selectExpr("launch_id", "true AS is_current"), "launch_id", "left"
+    is_accepted, finished = F.isnull("error"), F.col("finished")
+    status = (
+        F.when(~is_accepted, "rejected")
+        .when(finished, "finished")
+        .when(~finished, "unfinished")
+        .otherwise("not_started")
     )
-    return count_outputs(outputs, progress, "added").selectExpr(
+    return progress.select(
         "launch_id",
         "scenario",
-        f"{status} AS status",
-        "if(status = 'rejected', NULL, greatest(batches, 0)) AS planned_batches",
-        "if(status = 'finished', added, NULL) AS new_entries",
-        "is_current IS NOT NULL AS published",
+        status.alias("status"),
+        F.when(is_accepted, at_least_zero("batches")).alias("planned_batches"),
+        F.when(is_accepted & finished, F.col("added")).alias("new_entries"),
+        F.isnotnull("is_current").alias("published"),
     )
 
 
 def dangling_lines(lines: DataFrame, inventory: DataFrame) -> DataFrame:
     """Keep the manifest lines whose entry is not in its folder's latest listing any more."""
-    sightings = (
-        with_entry_name(inventory).groupBy("root", "name").agg(*named(last_seen_at="max(listed_at)"))
-    )
-    listings = sightings.groupBy("root").agg(*named(last_listed_at="max(last_seen_at)"))
+    entries = with_entry_name(inventory).groupBy("root", "name").agg(F.max("listed_at").alias("last_seen_at"))
+    folders = entries.groupBy("root").agg(F.max("last_seen_at").alias("last_listed_at"))
     gone = (
-        lookup(sightings, listings, ["root"])
-        .where("last_seen_at < last_listed_at")
-        .selectExpr(ENTRY_PATH, "last_seen_at")
+        lookup(entries, folders, ["root"])
+        .where(F.col("last_seen_at") < F.col("last_listed_at"))
+        .select(entry_path(), "last_seen_at")
     )
     return lookup(lines, gone, ["path"]).select(*lines.columns, "last_seen_at")

@@ -1,28 +1,26 @@
 """The folders in which the simulator runs: what they hold, what they lack, where they lead."""
 
 import posixpath
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from runledger.conventions import (
-    DATABASE_FILES,
-    POPULATION_FOLDER,
-    POPULATION_GLOB,
-    STAGED_PROGRAMS,
-)
+from runledger.conventions import DATABASE_FILES, POPULATION_FOLDER, POPULATION_GLOB, STAGED_PROGRAMS
 from runledger.distributed.graphs import follow_chains
 from runledger.distributed.joins import broadcast_if_small, lookup
-from runledger.functions.expressions import first_match, literal, named
-from runledger.functions.paths import joined, matches_glob, without_last_segments
+from runledger.functions.paths import joined, last_segments, matches_glob, without_last_segments
 from runledger.operators.validation import check_required_paths
 
 _POPULATION_FILES = f"{POPULATION_FOLDER}/{POPULATION_GLOB}"
 _STAGED_FILES = (*STAGED_PROGRAMS, _POPULATION_FILES)
+_STAGED_SUBFOLDERS = sorted({posixpath.dirname(glob) for glob in _STAGED_FILES})
 
 
 def folders_in_use(launches: DataFrame) -> DataFrame:
     """List each `model_path` that a launch names, valid or not, with its `launch_count`."""
-    return launches.where("model_path != ''").groupBy("model_path").agg(*named(launch_count="count(*)"))
+    named = launches.where(F.col("model_path") != "")
+    return named.groupBy("model_path").agg(F.count("*").alias("launch_count"))
 
 
 def copy_list(master_files: DataFrame, launches: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -31,82 +29,78 @@ def copy_list(master_files: DataFrame, launches: DataFrame, catalog: DataFrame)
     The action is 'blocked' where a copy could not succeed, 'create' for a new file, 'keep' for
     one whose checksum proves it current, and otherwise 'replace'.
     """
-    is_staged = " OR ".join(matches_glob("rel_path", glob) for glob in _STAGED_FILES)
-    sources = master_files.where(f"NOT is_dir AND ({is_staged})").selectExpr(
-        f"{without_last_segments('rel_path', 1)} AS subfolder", "rel_path", "size_bytes", "checksum"
+    sources = master_files.where(~F.col("is_dir") & matches_glob(F.col("rel_path"), *_STAGED_FILES)).select(
+        without_last_segments("rel_path").alias("subfolder"), "rel_path", "size_bytes", "checksum"
     )
-    directories = catalog.where("is_dir").select("path").distinct()
-    subfolders = ", ".join(map(literal, sorted({posixpath.dirname(glob) for glob in _STAGED_FILES})))
-    receiving = (
-        folders_in_use(launches)
-        .join(directories.toDF("model_path"), "model_path", "left_semi")
-        .selectExpr("model_path", f"explode(array({subfolders})) AS subfolder")
-        .selectExpr("*", "concat_ws('/', model_path, nullif(subfolder, '')) AS path")
-        .join(directories.selectExpr("path", "true AS can_receive"), "path", "left")
-        .drop("path")
-    )
-    present = catalog.selectExpr("path", "struct(is_dir, checksum) AS present").distinct()
-    action = first_match(
-        {
-            "blocked": "can_receive IS NULL OR present.is_dir",
-            "create": "present IS NULL",
-            "keep": "present.checksum = checksum",
-        },
-        otherwise="replace",
+    destinations = catalog.select("path", F.struct("is_dir", "checksum").alias("found")).distinct()
+    action = (
+        F.when(~F.col("can_receive") | F.col("found.is_dir"), "blocked")
+        .when(F.isnull("found"), "create")
+        .when(F.col("found.checksum") == F.col("checksum"), "keep")
+        .otherwise("replace")
     )
+    bytes_to_copy = F.when(action.isin("create", "replace"), F.col("size_bytes")).otherwise(0)
     return (
-        lookup(receiving, broadcast_if_small(sources), ["subfolder"])
-        .selectExpr("*", f"{joined('model_path', 'rel_path')} AS path")
-        .join(present, "path", "left")
-        .selectExpr(
-            "model_path",
-            "rel_path",
-            f"{action} AS action",
-            "if(action IN ('create', 'replace'), size_bytes, 0) AS bytes_to_copy",
-        )
+        lookup(_receiving_folders(launches, catalog), broadcast_if_small(sources), ["subfolder"])
+        .withColumn("path", joined("model_path", "rel_path"))
+        .join(destinations, "path", "left")
+        .select("model_path", "rel_path", action.alias("action"), bytes_to_copy.alias("bytes_to_copy"))
     )
 
 
 def folder_health(launches: DataFrame, catalog: DataFrame) -> DataFrame:
     """Tell whether each model folder can run, and count its populations and database leftovers."""
-    found = _files_below_folders(catalog, _POPULATION_FILES).selectExpr("*", "false AS is_leftover")
-    for database_file in DATABASE_FILES:
-        leftovers = _files_below_folders(catalog, database_file)
-        found = found.unionByName(leftovers.selectExpr("*", "true AS is_leftover"))
+    is_leftover = F.col("rel_path").isin(*DATABASE_FILES)
     contents = (
-        found.distinct()
+        _files_in_folders(catalog, _POPULATION_FILES, *DATABASE_FILES)
         .groupBy("model_path")
         .agg(
-            *named(
-                population_files="count_if(NOT is_leftover)",
-                leftover_bytes="sum(size_bytes) FILTER (WHERE is_leftover)",
-            )
+            F.count_if(~is_leftover).alias("population_files"),
+            F.sum(F.when(is_leftover, F.col("size_bytes"))).alias("leftover_bytes"),
         )
     )
     return (
         check_required_paths(folders_in_use(launches), catalog)
         .join(contents, "model_path", "left")
-        .fillna(0, ["population_files", "leftover_bytes"])
+        .fillna({"population_files": 0, "leftover_bytes": 0})
     )
 
 
 def resolve_links(catalog: DataFrame) -> DataFrame:
     """Follow each symbolic link to its end: 'resolved', 'dangling', or never, a 'loop'."""
-    links = catalog.where("link_target IS NOT NULL").selectExpr("path AS node", "link_target AS target")
-    known = catalog.selectExpr("path AS target", "true AS is_known").distinct()
-    outcome = first_match({"loop": "NOT ended", "resolved": "is_known"}, otherwise="dangling")
-    return lookup(follow_chains(links.distinct()), known, ["target"], "left").selectExpr(
-        "node AS path",
-        f"{outcome} AS outcome",
-        "if(ended, target, NULL) AS final_path",
-        "if(ended, hops, NULL) AS hops",
+    links = catalog.where(F.isnotnull("link_target")).select("path", "link_target").distinct()
+    known = catalog.select(F.col("path").alias("target"), F.lit(True).alias("is_known")).distinct()
+    ended = F.col("ended")
+    outcome = F.when(~ended, "loop").when(F.col("is_known"), "resolved").otherwise("dangling")
+    return lookup(follow_chains(links.toDF("node", "target")), known, ["target"], "left").select(
+        F.col("node").alias("path"),
+        outcome.alias("outcome"),
+        F.when(ended, F.col("target")).alias("final_path"),
+        F.when(ended, F.col("hops")).alias("hops"),
     )
 
 
-def _files_below_folders(catalog: DataFrame, rel_glob: str) -> DataFrame:
-    """Find the files whose path ends in `rel_glob`, and name what precedes it `model_path`."""
-    depth = rel_glob.count("/") + 1
-    ending = f"substring_index(path, '/', -{depth})"
-    return catalog.where(f"NOT is_dir AND {matches_glob(ending, rel_glob)}").selectExpr(
-        f"{without_last_segments('path', depth)} AS model_path", f"{ending} AS rel_path", "size_bytes"
+def _receiving_folders(launches: DataFrame, catalog: DataFrame) -> DataFrame:
+    """List each `subfolder` that staging writes to in the existing model folders, and if it exists."""
+    directories = catalog.where("is_dir").select("path", F.lit(True).alias("exists")).distinct()
+    return (
+        folders_in_use(launches)
+        .join(directories.withColumnRenamed("path", "model_path"), "model_path", "left_semi")
+        .withColumn("subfolder", F.explode(F.lit(_STAGED_SUBFOLDERS)))
+        .withColumn("path", F.concat_ws("/", "model_path", F.nullif("subfolder", F.lit(""))))
+        .join(directories, "path", "left")
+        .select("model_path", "subfolder", F.isnotnull("exists").alias("can_receive"))
     )
+
+
+def _files_in_folders(catalog: DataFrame, *rel_globs: str) -> DataFrame:
+    """Split the paths of the files that end in one of `rel_globs` into `model_path` and `rel_path`."""
+
+    def matching(rel_glob: str) -> DataFrame:
+        depth = rel_glob.count("/") + 1
+        rel_path = last_segments("path", depth)
+        return catalog.where(~F.col("is_dir") & matches_glob(rel_path, rel_glob)).select(
+            without_last_segments("path", depth).alias("model_path"), rel_path.alias("rel_path"), "size_bytes"
+        )
+
+    return reduce(DataFrame.unionByName, map(matching, rel_globs)).distinct()

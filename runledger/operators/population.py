@@ -1,10 +1,10 @@
 """The starting populations: CSV files with one line per person."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from runledger.conventions import POPULATION_GLOB
-from runledger.functions.expressions import named
 from runledger.functions.paths import matches_glob
 from runledger.sources.csv_family import parse_lines
 
@@ -24,8 +24,9 @@ POPULATION_SCHEMA = (
 
 def family_lines(population_lines: DataFrame, glob: str = POPULATION_GLOB) -> DataFrame:
     """Pick `source_file` and `line` of the files that match `glob` from a table of their text."""
-    chosen = population_lines.where(matches_glob("file_name", glob))
-    return chosen.selectExpr("file_name AS source_file", "line")
+    file_name = F.col("file_name")
+    chosen = population_lines.where(matches_glob(file_name, glob))
+    return chosen.select(file_name.alias("source_file"), "line")
 
 
 def parse_population(lines: DataFrame) -> DataFrame:
@@ -36,38 +37,36 @@ def parse_population(lines: DataFrame) -> DataFrame:
 def profile_files(lines: DataFrame) -> DataFrame:
     """Count each file's records, bad lines and doubtful ids, and total its weight.
 
-    Equal records are merged first. A person left with several has conflicting ones. The lines are
-    parsed once, and all steps but the last are keyed by id, so one huge file is no bottleneck.
+    Equal records are merged first; a person left with several has conflicting ones. Each is then
+    tallied once under its person's id and once under its household's. The lines are parsed once,
+    and all steps but the last are keyed by id, so one huge file is no bottleneck.
     """
-    variants = (
+    copies = F.col("count")
+    lacks_an_id = F.isnull("person_id") | F.isnull("household_id")
+    per_id = (
         parse_population(lines)
         .groupBy("source_file", "malformed", *POPULATION_SCHEMA.names)
-        .agg(*named(copies="count(*)"))
-    )
-    per_id = (
-        variants.selectExpr("*", "stack(2, true, person_id, false, household_id) AS (by_person, id)")
-        .groupBy("source_file", "malformed", "by_person", "id")
+        .count()
+        .select("*", F.posexplode(F.array("person_id", "household_id")).alias("id_field", "id"))
+        .groupBy("source_file", "malformed", "id_field", "id")
         .agg(
-            *named(
-                lines="sum(copies)",
-                variants="count(*)",
-                incomplete="sum(copies) FILTER (WHERE person_id IS NULL OR household_id IS NULL)",
-                id_weight="sum(copies * weight)",
-            )
+            F.sum(copies).alias("lines"),
+            F.count("*").alias("variants"),
+            F.sum(F.when(lacks_an_id, copies)).alias("incomplete"),
+            F.sum(copies * F.col("weight")).alias("weight"),
         )
     )
-    record = "by_person AND NOT malformed"
-    person = f"{record} AND id IS NOT NULL"
+    by_person, malformed, has_id = F.col("id_field") == 0, F.col("malformed"), F.isnotnull("id")
+    is_record = by_person & ~malformed
+    is_person, is_household = is_record & has_id, ~by_person & ~malformed & has_id
     profiles = per_id.groupBy("source_file").agg(
-        *named(
-            records=f"sum(lines) FILTER (WHERE {record})",
-            malformed="sum(lines) FILTER (WHERE by_person AND malformed)",
-            persons=f"count_if({person})",
-            households="count_if(NOT by_person AND NOT malformed AND id IS NOT NULL)",
-            missing_ids=f"sum(incomplete) FILTER (WHERE {record})",
-            repeated_ids=f"count_if({person} AND lines > 1)",
-            conflicting_ids=f"count_if({person} AND variants > 1)",
-            total_weight=f"sum(id_weight) FILTER (WHERE {record})",
-        )
+        F.sum(F.when(is_record, F.col("lines"))).alias("records"),
+        F.sum(F.when(by_person & malformed, F.col("lines"))).alias("malformed"),
+        F.count_if(is_person).alias("persons"),
+        F.count_if(is_household).alias("households"),
+        F.sum(F.when(is_record, F.col("incomplete"))).alias("missing_ids"),
+        F.count_if(is_person & (F.col("lines") > 1)).alias("repeated_ids"),
+        F.count_if(is_person & (F.col("variants") > 1)).alias("conflicting_ids"),
+        F.sum(F.when(is_record, F.col("weight"))).alias("total_weight"),
     )
     return lines.select("source_file").distinct().join(profiles, "source_file", "left").fillna(0)

@@ -1,92 +1,94 @@
-"""The live state of launches and machines, from progress reports in any order.
+"""The state of launches and machines, from progress reports in any order and however often repeated.
 
-Reports are first turned into facts, which a fold merges by minimum, maximum and "or". Folding
-stored facts together with new ones therefore gives what folding all reports at once would.
+`launch_progress` and `node_failure_rates` take a stream of reports as well as a table.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from runledger.conventions import TIME_LIMIT_HOURS
 from runledger.distributed.joins import lookup
-from runledger.functions.expressions import first_match, named
+from runledger.functions.times import hours
+from runledger.operators.reports import is_about_a_batch, is_batch_success, is_failure, is_kind, time_if
 
-# Any exit code but 0 ends a launch.
-FAILURE = "kind IN ('setup_exit', 'batch_exit') AND exit_code != 0"
 
-# The milestones of a launch and of its batches, and the reports that mark them.
-_MILESTONES = {
-    "started_at": "kind = 'start'",
-    "batch_started_at": "kind = 'batch_start' AND batch IS NOT NULL",
-    "batch_succeeded_at": "kind = 'batch_exit' AND batch IS NOT NULL AND exit_code = 0",
-    "failed_at": FAILURE,
-    "finished_at": "kind = 'finish'",
-    "first_event_at": "true",
-}
+def launch_progress(events: DataFrame) -> DataFrame:
+    """Give one status row per launch: 'finished', 'failed' or 'open', with its batch counts.
 
-
-def milestone_facts(events: DataFrame) -> DataFrame:
-    """Turn each report into the times of the milestones that it marks."""
-    times = {name: f"if({marks}, event_time, NULL)" for name, marks in _MILESTONES.items()}
-    return events.select("launch_id", "batch", *named(**times, last_event_at="event_time"))
-
-
-def fold_milestones(facts: DataFrame) -> DataFrame:
-    """Keep, per launch and batch, the earliest time of each milestone and the latest report."""
-    earliest = {name: f"min({name})" for name in _MILESTONES}
-    return facts.groupBy("launch_id", "batch").agg(*named(**earliest, last_event_at="max(last_event_at)"))
-
-
-def launch_progress(milestones: DataFrame) -> DataFrame:
-    """Give one status row per launch: 'finished', 'failed' or 'open', with its batch counts."""
-    state = first_match(
-        {"finished": "count(finished_at) > 0", "failed": "count(failed_at) > 0"}, otherwise="open"
+    A stream cannot count distinct values, and a set of batches per launch could grow without
+    bound. So each step of a batch is let through only once, and those rows are counted.
+    """
+    first_time_steps = (
+        events.where(is_about_a_batch() & (is_kind("batch_start") | is_batch_success()))
+        .select("launch_id", "batch", F.col("kind").alias("step"))
+        .dropDuplicates()
     )
-    return milestones.groupBy("launch_id").agg(
-        *named(
-            state=state,
-            batches_started="count(batch_started_at)",
-            batches_succeeded="count(batch_succeeded_at)",
-            first_event_at="min(first_event_at)",
-            last_event_at="max(last_event_at)",
+    state = F.when(F.bool_or(is_kind("finish")), "finished").when(F.bool_or(is_failure()), "failed")
+    return (
+        events.unionByName(first_time_steps, allowMissingColumns=True)
+        .groupBy("launch_id")
+        .agg(
+            state.otherwise("open").alias("state"),
+            F.count_if(F.col("step") == "batch_start").alias("batches_started"),
+            F.count_if(F.col("step") == "batch_exit").alias("batches_succeeded"),
+            F.min("event_time").alias("first_event_at"),
+            F.max("event_time").alias("last_event_at"),
         )
     )
 
 
-def unended_launches(milestones: DataFrame, limit_hours: int = TIME_LIMIT_HOURS) -> DataFrame:
-    """List the started launches that are not known to have finished or failed by their `deadline`."""
-    unended = (
-        milestones.groupBy("launch_id")
-        .agg(*named(started_at="min(started_at)", ended_at="min(least(failed_at, finished_at))"))
-        .selectExpr("*", f"started_at + INTERVAL {limit_hours} HOURS AS deadline")
-        .where("started_at IS NOT NULL AND (ended_at IS NULL OR ended_at > deadline)")
-    )
+def node_failure_rates(events: DataFrame, length: str = "24 hours", slide: str = "6 hours") -> DataFrame:
+    """Give the batches that exited, those that failed and their ratio, per node and sliding window.
+
+    A batch counts once in a window, however often its exit was reported there.
+    """
+    exits, failures = F.count_if(~F.col("as_failure")), F.count_if("as_failure")
     return (
-        lookup(milestones.select("launch_id", "batch", "batch_started_at"), unended, ["launch_id"])
-        .groupBy("launch_id", "started_at", "deadline")
-        .agg(*named(last_batch="max(batch) FILTER (WHERE batch_started_at <= deadline)"))
+        events.where(is_kind("batch_exit") & F.isnotnull("batch") & F.isnotnull("exit_code"))
+        .fillna({"node": "unknown"})
+        .withColumn("window_start", F.window("event_time", length, slide)["start"])
+        .withColumn("as_failure", F.explode(F.array_distinct(F.array(F.lit(False), is_failure()))))
+        .select("node", "window_start", "launch_id", "batch", "as_failure")
+        .dropDuplicates()
+        .groupBy("node", "window_start")
+        .agg(exits.alias("exits"), failures.alias("failures"), (failures / exits).alias("failure_rate"))
     )
 
 
-def exit_facts(events: DataFrame) -> DataFrame:
-    """Put each batch exit with a known code into the four sliding days that contain it."""
-    return events.where("kind = 'batch_exit' AND batch IS NOT NULL AND exit_code IS NOT NULL").selectExpr(
-        "coalesce(node, 'unknown') AS node",
-        "window(event_time, '24 hours', '6 hours').start AS window_start",
+def milestone_facts(events: DataFrame) -> DataFrame:
+    """Turn the reports that bear on a launch's time limit into the times of its milestones.
+
+    `batch` is set on the rows that tell when a batch began, and null on the launch's own.
+    """
+    is_ending = is_kind("finish") | is_failure()
+    return events.where(is_kind("start", "batch_start") | is_ending).select(
         "launch_id",
-        "batch",
-        "exit_code != 0 AS failed",
+        F.when(is_kind("batch_start"), F.col("batch")).alias("batch"),
+        time_if(is_kind("start")).alias("started_at"),
+        time_if(is_kind("batch_start")).alias("batch_started_at"),
+        time_if(is_ending).alias("ended_at"),
     )
 
 
-def fold_exits(facts: DataFrame) -> DataFrame:
-    """Count a batch once per node and window, as failed if any of its reports there says so."""
-    return facts.groupBy("node", "window_start", "launch_id", "batch").agg(*named(failed="bool_or(failed)"))
+def fold_milestones(facts: DataFrame) -> DataFrame:
+    """Keep the earliest time of each milestone per launch and batch. Folding again changes nothing."""
+    earliest = (F.min(name).alias(name) for name in ("started_at", "batch_started_at", "ended_at"))
+    return facts.groupBy("launch_id", "batch").agg(*earliest)
 
 
-def failure_rates(exits: DataFrame) -> DataFrame:
-    """Give the exits, failures and their ratio per node and window."""
+def deadlines(milestones: DataFrame, limit_hours: int = TIME_LIMIT_HOURS) -> DataFrame:
+    """Give each started launch's `deadline`, whether it `ended_in_time`, and its `last_batch` by then."""
+    deadline = F.col("deadline")
+    started = (
+        milestones.groupBy("launch_id")
+        .agg(F.min("started_at").alias("started_at"), F.min("ended_at").alias("ended_at"))
+        .where(F.isnotnull("started_at"))
+        .withColumn("deadline", F.col("started_at") + hours(limit_hours))
+        .withColumn("ended_in_time", (F.col("ended_at") <= deadline).eqNullSafe(True))
+    )
+    batch_in_time = F.when(F.col("batch_started_at") <= deadline, F.col("batch"))
     return (
-        exits.groupBy("node", "window_start")
-        .agg(*named(exits="count(*)", failures="count_if(failed)"))
-        .selectExpr("*", "failures / exits AS failure_rate")
+        lookup(milestones.select("launch_id", "batch", "batch_started_at"), started, ["launch_id"])
+        .groupBy("launch_id", "started_at", "deadline", "ended_in_time")
+        .agg(F.max(batch_in_time).alias("last_batch"))
     )

@@ -1,43 +1,43 @@
 """What became of a scenario after one of its launches failed."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from runledger.distributed.ordered import running_min, scan_groups
-from runledger.functions.expressions import named
-from runledger.functions.times import seconds_between
-from runledger.operators.progress import FAILURE
-from runledger.operators.scenarios import DEFINING_SETTINGS, changed_settings
+from runledger.functions.times import in_hours
+from runledger.operators.reports import is_failure, is_kind, time_if
+from runledger.operators.scenarios import changed_settings, defining_settings
 
 
-def recoveries(launches: DataFrame, events: DataFrame) -> DataFrame:
+def recoveries(accepted: DataFrame, events: DataFrame) -> DataFrame:
     """Match each failed launch to the next one submitted for its scenario that finished.
 
     Says how long the scenario waited from the failure to that finish, and which settings were
     changed to get there. All three are null while the scenario is still waiting.
     """
     endings = (
-        events.where(f"kind = 'finish' OR ({FAILURE})")
+        events.where(is_kind("finish") | is_failure())
         .groupBy("launch_id")
         .agg(
-            *named(
-                finished_at="max(event_time) FILTER (WHERE kind = 'finish')",
-                failed_at="min(event_time) FILTER (WHERE kind != 'finish')",
-            )
+            F.max(time_if(is_kind("finish"))).alias("finished_at"),
+            F.min(time_if(is_failure())).alias("failed_at"),
         )
     )
-    timeline = launches.join(endings, "launch_id").selectExpr("*", f"{DEFINING_SETTINGS} AS settings")
-    success = "struct(submitted_at, launch_id, finished_at, settings)"
+    timeline = accepted.select("scenario", "submitted_at", "launch_id", defining_settings().alias("settings"))
+    finished = F.isnotnull("finished_at")
+    success = F.when(finished, F.struct("submitted_at", "launch_id", "finished_at", "settings"))
     matched = scan_groups(
-        timeline.select("scenario", "submitted_at", "launch_id", "finished_at", "failed_at", "settings"),
+        timeline.join(endings, "launch_id"),
         keys=["scenario"],
         order=["submitted_at", "launch_id"],
-        retry=running_min(f"if(finished_at IS NULL, NULL, {success})", backward=True),
+        retry=running_min(success, backward=True),
     )
-    return matched.where("finished_at IS NULL").selectExpr(
+    retry = F.col("retry")
+    return matched.where(~finished).select(
         "launch_id",
         "scenario",
         "failed_at",
-        "retry.launch_id AS recovered_by",
-        f"{seconds_between('failed_at', 'retry.finished_at')} / 3600 AS hours_lost",
-        f"if(retry IS NULL, NULL, {changed_settings('settings', 'retry.settings')}) AS changed",
+        retry["launch_id"].alias("recovered_by"),
+        in_hours(retry["finished_at"] - F.col("failed_at")).alias("hours_lost"),
+        F.when(retry.isNotNull(), changed_settings(F.col("settings"), retry["settings"])).alias("changed"),
     )

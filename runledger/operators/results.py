@@ -1,98 +1,138 @@
 """Tying the simulator's result rows, which only know their folder, to launches and scenarios."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from runledger.conventions import MEASURES
-from runledger.distributed.joins import lookup
-from runledger.functions.expressions import first_match, named
-from runledger.functions.numbers import exact, finite
+from runledger.distributed.joins import broadcast_if_small, lookup
+from runledger.functions.numbers import exact, finite, total
 from runledger.operators.entries import LAUNCH
 from runledger.operators.seeds import planned_runs
 
-# Runs of one scenario that agree in these should give the same results in the years they share.
-RUN_DESIGN = ("model_path", "population", "first_year", "run_seed")
+# Runs that agree in these settings and in their seed draw the same random numbers.
+RUN_DESIGN = ("model_path", "population", "first_year")
+
+# Years are packed into the bits of bigints, 2^6 to each.
+_YEAR_BITS = 6
 
 
 def finite_results(results: DataFrame) -> DataFrame:
     """Turn the measures that are NaN or infinite into nulls."""
-    return results.selectExpr(
-        "path", "run_seed", "sim_year", *(f"{finite(measure)} AS {measure}" for measure in MEASURES)
-    )
+    return results.withColumns({measure: finite(F.col(measure)) for measure in MEASURES})
 
 
-def results_in(paths: DataFrame, results: DataFrame) -> DataFrame:
-    """Join each row of `paths` to the distinct results in its `path`, with only finite measures."""
-    return lookup(finite_results(results), paths, ["path"]).distinct()
+def results_in(folders: DataFrame, results: DataFrame) -> DataFrame:
+    """Join each row of `folders` to the distinct results in its `path`, with only finite measures."""
+    return lookup(finite_results(results), broadcast_if_small(folders), ["path"]).distinct()
 
 
-def uncontested_results(launches: DataFrame, outputs: DataFrame, results: DataFrame) -> DataFrame:
-    """Label results with the scenario and settings of the one accepted launch that made them.
+def uncontested_folders(accepted: DataFrame, outputs: DataFrame) -> DataFrame:
+    """Label each output `path` with the scenario and design of the one accepted launch that made it.
 
     Folders that several launches claim are left out, as nobody knows whose results they hold.
     """
-    settings = launches.selectExpr(
-        *LAUNCH, "struct(scenario, model_path, population, first_year) AS settings"
-    )
-    owned = (
-        lookup(outputs, settings, LAUNCH, "left")
+    owners = accepted.select(*LAUNCH, F.struct("scenario", *RUN_DESIGN).alias("owner"))
+    has_one_claimant = F.min("launch_id") == F.max("launch_id")
+    return (
+        lookup(outputs, owners, LAUNCH, "left")
         .groupBy("path")
-        .agg(*named(one_claimant="min(launch_id) = max(launch_id)", owner="max(settings)"))
-        .where("one_claimant AND owner IS NOT NULL")
+        .agg(F.when(has_one_claimant, F.max("owner")).alias("owner"))
+        .where(F.isnotnull("owner"))
         .select("path", "owner.*")
     )
-    return results_in(owned, results)
 
 
-def reconcile_runs(launches: DataFrame, outputs: DataFrame, results: DataFrame) -> DataFrame:
+def reconcile_runs(accepted: DataFrame, outputs: DataFrame, results: DataFrame) -> DataFrame:
     """List the seeds that a launch did not deliver exactly once, as planned and for all its years."""
-    years = launches.select(*LAUNCH, "first_year", "last_year")
-    delivered = (
-        lookup(results, lookup(outputs, years, LAUNCH), ["path"])
-        .groupBy("launch_id", "run_seed", "first_year", "last_year")
-        .agg(
-            *named(
-                folders="count(DISTINCT path)",
-                years_found="count(DISTINCT if(sim_year BETWEEN first_year AND last_year, sim_year, NULL))",
-            )
-        )
-    )
-    planned = planned_runs(launches).selectExpr("launch_id", "run_seed", "true AS is_planned")
-    finding = first_match(
-        {
-            "missing": "folders = 0",
-            "unplanned": "is_planned IS NULL",
-            "repeated": "folders > 1",
-            "short": f"years_found <= {exact('last_year')} - first_year",
-        }
+    folders = F.col("folders")
+    planned = planned_runs(accepted).select("launch_id", "run_seed", F.lit(True).alias("is_planned"))
+    finding = (
+        F.when(folders == 0, "missing")
+        .when(F.isnull("is_planned"), "unplanned")
+        .when(folders > 1, "repeated")
+        .when(F.col("years_found") <= exact(F.col("last_year")) - F.col("first_year"), "short")
     )
     return (
-        planned.join(delivered, ["launch_id", "run_seed"], "full")
-        .fillna(0, ["folders", "years_found"])
-        .selectExpr("launch_id", "run_seed", f"{finding} AS finding", "folders", "years_found")
-        .where("finding IS NOT NULL")
+        planned.join(_delivered_runs(accepted, outputs, results), ["launch_id", "run_seed"], "full")
+        .fillna({"folders": 0, "years_found": 0})
+        .select("launch_id", "run_seed", finding.alias("finding"), "folders", "years_found")
+        .where(F.isnotnull("finding"))
     )
 
 
-def compare_reruns(labelled: DataFrame) -> DataFrame:
-    """Tell for each run that was made in several folders whether they agree, value by value.
+def compare_reruns(folders: DataFrame, results: DataFrame) -> DataFrame:
+    """Tell for each run that lies in several `uncontested_folders` if they agree, value by value.
 
     A cell is one year and measure. It is compared if at least two folders have a value for it.
+    Only minima and maxima are taken, so repeated rows need not be removed first.
     """
-    run = ("scenario", *RUN_DESIGN)
-    compared = " + ".join(f"int(count({measure}) > 1)" for measure in MEASURES)
-    differing = " + ".join(f"int((min({measure}) < max({measure})) IS TRUE)" for measure in MEASURES)
-    per_year_and_per_folder = labelled.groupingSets(
-        [[*run, "sim_year"], [*run, "path"]], *run, "sim_year", "path"
-    ).agg(*named(compared=compared, differing=differing))
+    run = ["scenario", *RUN_DESIGN, "run_seed"]
+    folder_no = F.col("folder_no")
+    numbered = broadcast_if_small(folders.withColumn("folder_no", F.monotonically_increasing_id()))
+    compared = sum(_varies(F.when(F.isnotnull(measure), folder_no)) for measure in MEASURES)
+    differing = sum(_varies(F.col(measure)) for measure in MEASURES)
+    per_year_and_per_folder = (
+        lookup(finite_results(results), numbered, ["path"])
+        .withColumn("folder", folder_no)
+        .groupingSets([[*run, "sim_year"], [*run, "folder"]], *run, "sim_year", "folder")
+        .agg(compared.alias("compared"), differing.alias("differing"))
+    )
+    is_a_year = F.isnull("folder")
     return (
         per_year_and_per_folder.groupBy(*run)
         .agg(
-            *named(
-                folders="count(path)",
-                compared_cells="sum(compared) FILTER (WHERE path IS NULL)",
-                differing_cells="sum(differing) FILTER (WHERE path IS NULL)",
-            )
+            F.count("folder").alias("folders"),
+            F.sum(F.when(is_a_year, F.col("compared"))).alias("compared_cells"),
+            F.sum(F.when(is_a_year, F.col("differing"))).alias("differing_cells"),
+        )
+        .where(F.col("folders") > 1)
+        .withColumn("reproducible", F.when(F.col("compared_cells") > 0, F.col("differing_cells") == 0))
+    )
+
+
+def _varies(value: Column) -> Column:
+    """Aggregate a group to 1 if it holds two different known values, else to 0."""
+    return F.when(F.min(value) < F.max(value), 1).otherwise(0)
+
+
+def _delivered_runs(accepted: DataFrame, outputs: DataFrame, results: DataFrame) -> DataFrame:
+    """Count per launch and seed the `folders` that hold it and the planned years found in them.
+
+    A run's years are packed into bit masks as they are read, so that about one row per run is
+    shuffled instead of one per year. Only the years within the launch's span are counted.
+    """
+    year, first_year, last_year = F.col("sim_year"), F.col("first_year"), F.col("last_year")
+    runs = results.groupBy("path", "run_seed", _block(year).alias("block")).agg(
+        F.bit_or(_shifted(1, year)).alias("years")
+    )
+    block, all_years = F.col("block"), F.lit(-1)
+    from_first = F.when(block == _block(first_year), _shifted(-1, first_year)).otherwise(all_years)
+    to_last = F.when(block == _block(last_year), F.bitwise_not(_shifted(-2, last_year))).otherwise(all_years)
+    planned_years = F.when(
+        block.between(_block(first_year), _block(last_year)),
+        F.col("years").bitwiseAND(from_first).bitwiseAND(to_last),
+    )
+    run = ["launch_id", "run_seed", "first_year", "last_year"]
+    spans = lookup(outputs, accepted.select(*LAUNCH, first_year, last_year), LAUNCH)
+    return (
+        lookup(runs, spans, ["path"])
+        .withColumn("years", planned_years)
+        .groupingSets([[*run, "block"], [*run, "path"]], *run, "block", "path")
+        .agg(F.bit_count(F.bit_or("years")).alias("year_count"))
+        .groupBy(*run)
+        .agg(
+            F.count("path").alias("folders"),
+            total(F.when(F.isnull("path"), F.col("year_count"))).alias("years_found"),
         )
-        .where("folders > 1")
-        .selectExpr("*", "if(compared_cells > 0, differing_cells = 0, NULL) AS reproducible")
     )
+
+
+def _block(year: Column) -> Column:
+    """Number the bit mask that holds a year."""
+    return F.shiftright(year, _YEAR_BITS)
+
+
+def _shifted(bits: int, year: Column) -> Column:
+    """Move `bits` up to the year's place in its mask."""
+    place = F.pmod(year, F.lit(2**_YEAR_BITS)).cast("int")
+    return F.call_function("shiftleft", F.lit(bits).cast("bigint"), place)

@@ -1,16 +1,10 @@
 """What a scenario's name stands for: its newest settings, and the ones before them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from runledger.conventions import NUMBER_SETTINGS
-from runledger.distributed.ordered import (
-    OrderedGroups,
-    following,
-    group_size,
-    previous,
-    row_number,
-)
-from runledger.functions.expressions import named
+from runledger.distributed.ordered import OrderedGroups, following, group_size, previous, row_number
 
 REGISTRY_SCHEMA = """
     scenario STRING, launch_id BIGINT, submitted_at TIMESTAMP_NTZ, first_submitted_at TIMESTAMP_NTZ,
@@ -18,20 +12,22 @@ REGISTRY_SCHEMA = """
     runs_per_batch BIGINT, batches BIGINT, model_path STRING"""
 
 _DEFINITION = (*NUMBER_SETTINGS, "model_path")
-DEFINING_SETTINGS = f"struct({', '.join(_DEFINITION)})"
 
 
-def changed_settings(old: str, new: str) -> str:
-    """Name, separated by commas, the fields in which two `DEFINING_SETTINGS` values differ."""
-    names = ", ".join(f"if({old}.{name} != {new}.{name}, '{name}', NULL)" for name in _DEFINITION)
-    return f"concat_ws(',', {names})"
+def defining_settings() -> Column:
+    """Bundle all settings of an accepted launch but its scenario's name."""
+    return F.struct(*_DEFINITION)
 
 
-def as_registry_rows(launches: DataFrame) -> DataFrame:
-    """Turn each accepted launch into the registry row that it would make on its own."""
-    return launches.selectExpr(
-        "scenario", "launch_id", "submitted_at", "submitted_at AS first_submitted_at", *_DEFINITION
-    )
+def changed_settings(old: Column, new: Column) -> Column:
+    """Name, separated by commas, the fields in which two `defining_settings` differ."""
+    return F.concat_ws(",", *(F.when(old[name] != new[name], name) for name in _DEFINITION))
+
+
+def as_registry_rows(accepted: DataFrame) -> DataFrame:
+    """Turn each launch into the registry row that it would make on its own."""
+    first_submitted_at = F.col("submitted_at").alias("first_submitted_at")
+    return accepted.select("scenario", "launch_id", "submitted_at", first_submitted_at, *_DEFINITION)
 
 
 def newest_settings(registry_rows: DataFrame) -> DataFrame:
@@ -42,31 +38,30 @@ def newest_settings(registry_rows: DataFrame) -> DataFrame:
     return (
         registry_rows.groupBy("scenario")
         .agg(
-            *named(
-                newest=f"max(struct(submitted_at, launch_id, {', '.join(_DEFINITION)}))",
-                first_submitted_at="min(first_submitted_at)",
-            )
+            F.max(F.struct("submitted_at", "launch_id", *_DEFINITION)).alias("newest"),
+            F.min("first_submitted_at").alias("first_submitted_at"),
         )
         .select("scenario", "first_submitted_at", "newest.*")
-        .select(*registry_rows.columns)
     )
 
 
-def setting_history(launches: DataFrame) -> DataFrame:
-    """Cut each scenario's accepted launches into versions: stretches with the same settings."""
-    timeline = launches.selectExpr("scenario", "submitted_at", "launch_id", f"{DEFINING_SETTINGS} AS settings")
+def setting_history(accepted: DataFrame) -> DataFrame:
+    """Cut each scenario's launches into versions: stretches in which the settings stay the same."""
+    settings, before = F.col("settings"), F.col("before")
+    timeline = accepted.select("scenario", "submitted_at", "launch_id", defining_settings().alias("settings"))
     versions = (
         OrderedGroups.of(timeline, ["scenario"], ["submitted_at", "launch_id"])
-        .scan(before=previous("settings"), launch_no=row_number(), launches=group_size())
-        .where("settings IS DISTINCT FROM before")
-        .scan(version=row_number(), successor=following("struct(submitted_at, launch_no)"))
+        .scan(before=previous(settings), launch_no=row_number(), launches=group_size())
+        .where(~settings.eqNullSafe(before))
+        .scan(version=row_number(), successor=following(F.struct("submitted_at", "launch_no")))
     )
-    return versions.rows.selectExpr(
+    next_launch_no = F.coalesce("successor.launch_no", F.col("launches") + 1)
+    return versions.rows.select(
         "scenario",
         "version",
         "launch_id",
-        "submitted_at AS valid_from",
-        "successor.submitted_at AS valid_to",
-        "coalesce(successor.launch_no, launches + 1) - launch_no AS launch_count",
-        f"{changed_settings('before', 'settings')} AS changed",
+        F.col("submitted_at").alias("valid_from"),
+        F.col("successor.submitted_at").alias("valid_to"),
+        (next_launch_no - F.col("launch_no")).alias("launch_count"),
+        changed_settings(before, settings).alias("changed"),
     )

@@ -1,79 +1,74 @@
 """The seeds that launches use. Runs with the same seed are not independent replications."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from runledger.distributed.ordered import (
-    OrderedGroups,
-    following,
-    row_number,
-    running_sum,
-    scan_groups,
-)
+from runledger.distributed.ordered import OrderedGroups, following, row_number, running_sum, scan_groups
 from runledger.distributed.ranges import count_up
-from runledger.functions.expressions import named
-from runledger.functions.numbers import MAX_BIGINT, exact
+from runledger.functions.numbers import MAX_BIGINT, exact, quotient, total
 
 
-def seed_spans(launches: DataFrame) -> DataFrame:
+def seed_spans(accepted: DataFrame) -> DataFrame:
     """Keep the launches that plan a run, and add `last_seed`, cut off at the greatest bigint.
 
     The runs of a batch take consecutive seeds, so a launch uses one unbroken span of them.
     """
-    last_seed = f"starting_seed + {exact('batches')} * runs_per_batch - 1"
-    return launches.where("batches > 0 AND runs_per_batch > 0").selectExpr(
-        "*", f"bigint(least({last_seed}, {MAX_BIGINT})) AS last_seed"
-    )
+    batches, runs_per_batch = F.col("batches"), F.col("runs_per_batch")
+    last_seed = F.col("starting_seed") + exact(batches) * runs_per_batch - 1
+    with_runs = accepted.where((batches > 0) & (runs_per_batch > 0))
+    return with_runs.withColumn("last_seed", F.least(last_seed, F.lit(MAX_BIGINT)).cast("bigint"))
 
 
-def planned_runs(launches: DataFrame) -> DataFrame:
-    """Give one row per run that an accepted launch plans, with its batch and its seed."""
-    spans = seed_spans(launches).selectExpr("*", "last_seed - starting_seed + 1 AS runs")
-    return count_up(spans, key="launch_id", count="runs", name="run_no").selectExpr(
+def planned_runs(accepted: DataFrame) -> DataFrame:
+    """Give one row per run that a launch plans, with its batch, its place in that and its seed."""
+    runs = F.col("last_seed") - F.col("starting_seed") + 1
+    earlier_runs, runs_per_batch = F.col("run_no") - 1, F.col("runs_per_batch")
+    return count_up(seed_spans(accepted), key="launch_id", count=runs, name="run_no").select(
         "launch_id",
-        "(run_no - 1) DIV runs_per_batch + 1 AS batch",
-        "(run_no - 1) % runs_per_batch + 1 AS run",
+        (quotient(earlier_runs, runs_per_batch) + 1).alias("batch"),
+        (earlier_runs % runs_per_batch + 1).alias("run"),
         "scenario",
-        "starting_seed + (run_no - 1) AS run_seed",
+        (F.col("starting_seed") + earlier_runs).alias("run_seed"),
         "submitted_at",
     )
 
 
 def number_seed_uses(runs: DataFrame) -> DataFrame:
     """Add `use_no` to planned runs: 1 the first time a scenario uses a seed, then 2, and so on."""
-    return scan_groups(
-        runs, ["scenario", "run_seed"], ["submitted_at", "launch_id"], use_no=row_number()
-    ).drop("submitted_at")
+    uses = scan_groups(runs, ["scenario", "run_seed"], ["submitted_at", "launch_id"], use_no=row_number())
+    return uses.drop("submitted_at")
 
 
-def seed_ranges(launches: DataFrame) -> DataFrame:
+def seed_ranges(accepted: DataFrame) -> DataFrame:
     """Merge each scenario's seed spans where they overlap or adjoin, and count the reused seeds.
 
     Sweeps over the ends of the spans, so the cost does not depend on their length. A boundary
     lies just after the seed it is named for; `depth` is the number of spans that cover the seeds
     from there to the next boundary.
     """
+    opens, depth = F.col("side") == "opens", F.col("depth")
     boundaries = (
-        seed_spans(launches)
-        .selectExpr("scenario", "stack(2, starting_seed - 1, 1, last_seed, -1) AS (boundary, step)")
+        seed_spans(accepted)
+        .select("scenario", (F.col("starting_seed") - 1).alias("opens"), F.col("last_seed").alias("closes"))
+        .unpivot("scenario", ["opens", "closes"], "side", "boundary")
         .groupBy("scenario", "boundary")
-        .agg(*named(change="sum(step)", opened="count_if(step = 1)"))
+        .agg(F.count_if(opens).alias("opened"), (F.count_if(opens) - F.count_if(~opens)).alias("change"))
     )
+    begins_a_range = depth == F.col("change")
     swept = (
         OrderedGroups.of(boundaries, ["scenario"], ["boundary"])
         .scan(depth=running_sum("change"), next_boundary=following("boundary"))
-        .where("depth > 0")
-        .scan(range_no=running_sum("int(depth = change)"))
+        .where(depth > 0)
+        .scan(range_no=running_sum(begins_a_range.cast("int")))
     )
-    reused = f"if(depth > 1, {exact('next_boundary')} - boundary, 0)"
+    reused = F.when(depth > 1, exact(F.col("next_boundary")) - F.col("boundary"))
     return (
         swept.rows.groupBy("scenario", "range_no")
         .agg(
-            *named(
-                first_seed="min(boundary) + 1",
-                last_seed="max(next_boundary)",
-                launch_count="sum(opened)",
-                reused_seeds=f"try_cast(sum({reused}) AS BIGINT)",
-            )
+            (F.min("boundary") + 1).alias("first_seed"),
+            F.max("next_boundary").alias("last_seed"),
+            F.sum("opened").alias("launch_count"),
+            total(reused).try_cast("bigint").alias("reused_seeds"),
         )
         .drop("range_no")
     )

@@ -1,30 +1,29 @@
 """What the snapshots of an output folder hold, and how that changes from one to the next."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from runledger.distributed.joins import lookup
 from runledger.distributed.ordered import following, row_number, scan_groups
-from runledger.functions.expressions import first_match, named
-from runledger.operators.entries import IN_SNAPSHOT, exclude_suffix, with_entry_name
+from runledger.operators.entries import exclude_suffix, file_totals, in_a_snapshot, with_entry_name
+from runledger.operators.reports import is_kind
 
 _FILE_FACTS = ("is_dir", "size_bytes", "modified_at", "checksum")
 
 
 def entry_sizes(inventory: DataFrame) -> DataFrame:
     """Reduce each snapshot to its entries, with their kind, files, bytes and last change."""
-    files = inventory.select(
-        "launch_id", "phase", "root", "rel_path", "is_dir", "size_bytes", "modified_at"
-    ).distinct()
+    files = inventory.select("launch_id", "phase", "root", "rel_path", "is_dir", "size_bytes", "modified_at")
     return (
-        with_entry_name(files)
+        with_entry_name(files.distinct())
         .groupBy("launch_id", "phase", "root", "name")
         .agg(
-            *named(
-                is_dir="bool_or(is_dir OR contains(rel_path, '/'))",
-                files="count_if(NOT is_dir)",
-                total_bytes="coalesce(sum(size_bytes) FILTER (WHERE NOT is_dir), 0)",
-                last_modified="max(modified_at)",
-            )
+            F.bool_or(F.col("is_dir") | F.col("rel_path").contains("/")).alias("is_dir"),
+            *file_totals(),
+            F.max("modified_at").alias("last_modified"),
         )
     )
 
@@ -36,37 +35,31 @@ def file_changes(inventory: DataFrame, events: DataFrame) -> DataFrame:
     so a finish counts as proof of it. An unknown fact is no evidence of change. Most files are
     the same in both snapshots and drop out in the first aggregation.
     """
+    is_after, size = F.col("phase") == "after", F.col("size_bytes")
+    in_before, in_after = F.col("in_before"), F.col("in_after")
     unmatched = (
-        inventory.where(IN_SNAPSHOT)
+        inventory.where(in_a_snapshot())
         .groupBy("launch_id", "rel_path", *_FILE_FACTS)
-        .agg(*named(in_before="bool_or(phase = 'before')", in_after="bool_or(phase = 'after')"))
-        .where("in_before != in_after")
+        .agg(F.bool_or(~is_after).alias("in_before"), F.bool_or(is_after).alias("in_after"))
+        .where(in_before != in_after)
     )
-    change = first_match(
-        {
-            "added": "bool_and(in_after)",
-            "removed": "bool_and(in_before)",
-            "changed": " OR ".join(f"min({fact}) != max({fact})" for fact in _FILE_FACTS),
-        }
+    change = (
+        F.when(F.bool_and(in_after), "added")
+        .when(F.bool_and(in_before), "removed")
+        .when(reduce(operator.or_, (F.min(fact) != F.max(fact) for fact in _FILE_FACTS)), "changed")
     )
     changes = (
         unmatched.groupBy("launch_id", "rel_path")
         .agg(
-            *named(
-                change=change,
-                bytes_before="max(size_bytes) FILTER (WHERE in_before)",
-                bytes_after="max(size_bytes) FILTER (WHERE in_after)",
-            )
+            change.alias("change"),
+            F.max(F.when(in_before, size)).alias("bytes_before"),
+            F.max(F.when(in_after, size)).alias("bytes_after"),
         )
-        .where("change IS NOT NULL")
-    )
-    completed = (
-        inventory.where("phase = 'after'")
-        .select("launch_id")
-        .union(events.where("kind = 'finish'").select("launch_id"))
-        .distinct()
+        .where(F.isnotnull("change"))
     )
-    return lookup(changes, completed, ["launch_id"])
+    listed_twice = inventory.where(is_after).select("launch_id")
+    finished = events.where(is_kind("finish")).select("launch_id")
+    return lookup(changes, listed_twice.union(finished).distinct(), ["launch_id"])
 
 
 def entry_lifetimes(inventory: DataFrame) -> DataFrame:
@@ -83,50 +76,52 @@ def entry_lifetimes(inventory: DataFrame) -> DataFrame:
         next_listed_at=following("listed_at"),
     )
     sightings = with_entry_name(inventory).select("root", "name", "listed_at").distinct()
+    listing_no = F.col("listing_no")
     ends = (
         lookup(sightings, listings, ["root", "listed_at"])
-        .selectExpr("*", "explode(array(0, 1)) AS ahead")
-        .groupBy("root", "name", *named(mark="listing_no + ahead"))
+        .withColumn("mark", F.explode(F.array(listing_no, listing_no + 1)))
+        .groupBy("root", "name", "mark")
         .agg(
-            *named(
-                marks="count(*)",
-                appears="bool_or(ahead = 0)",
-                seen_at="max(listed_at)",
-                gone_at="max(next_listed_at)",
-            )
+            F.count("*").alias("marks"),
+            F.bool_or(F.col("mark") == listing_no).alias("appears"),
+            F.max("listed_at").alias("seen_at"),
+            F.max("next_listed_at").alias("gone_at"),
         )
-        .where("marks = 1")
-    )
-    paired = scan_groups(
-        ends, ["root", "name"], ["mark"], closing=following("struct(mark, seen_at, gone_at)")
+        .where(F.col("marks") == 1)
     )
-    return paired.where("appears").selectExpr(
-        "root",
-        "name",
-        "seen_at AS first_seen_at",
-        "closing.seen_at AS last_seen_at",
-        "closing.mark - mark AS listings",
-        "closing.gone_at",
+    closing = following(F.struct("mark", "seen_at", "gone_at"))
+    return (
+        scan_groups(ends, ["root", "name"], ["mark"], closing=closing)
+        .where("appears")
+        .select(
+            "root",
+            "name",
+            F.col("seen_at").alias("first_seen_at"),
+            F.col("closing.seen_at").alias("last_seen_at"),
+            (F.col("closing.mark") - F.col("mark")).alias("listings"),
+            "closing.gone_at",
+        )
     )
 
 
 def sighting_facts(inventory: DataFrame) -> DataFrame:
     """Turn each snapshot row, logs aside, into the register row that it would make on its own."""
-    return exclude_suffix(with_entry_name(inventory)).selectExpr(
+    return exclude_suffix(with_entry_name(inventory)).select(
         "root",
         "name",
-        "listed_at AS first_seen_at",
-        "listed_at AS last_seen_at",
-        "launch_id AS first_launch_id",
+        F.col("listed_at").alias("first_seen_at"),
+        F.col("listed_at").alias("last_seen_at"),
+        F.col("launch_id").alias("first_launch_id"),
     )
 
 
 def fold_sightings(facts: DataFrame) -> DataFrame:
-    """Keep each entry's first and last sighting, and the least launch that made the first."""
+    """Keep each entry's first and last sighting, and the least launch that made the first.
+
+    Order, grouping and repetition of the facts make no difference, so they can arrive in any way.
+    """
     return facts.groupBy("root", "name").agg(
-        *named(
-            first_seen_at="min(first_seen_at)",
-            last_seen_at="max(last_seen_at)",
-            first_launch_id="min(struct(first_seen_at, first_launch_id)).first_launch_id",
-        )
+        F.min("first_seen_at").alias("first_seen_at"),
+        F.max("last_seen_at").alias("last_seen_at"),
+        F.min(F.struct("first_seen_at", "first_launch_id"))["first_launch_id"].alias("first_launch_id"),
     )

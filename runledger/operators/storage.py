@@ -3,23 +3,22 @@
 `listing` always means the rows of `latest_listings`. Nothing here deletes anything.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from runledger.distributed.joins import broadcast_if_small, lookup
-from runledger.functions.expressions import first_match, named
-from runledger.functions.paths import ancestors, joined, last_segment
+from runledger.functions.numbers import total
+from runledger.functions.paths import ancestors, joined, last_segments
 from runledger.operators.entries import (
-    ENTRY_PATH,
-    IN_SNAPSHOT,
     LAUNCH,
-    ONLY_AFTER,
+    entry_path,
     exclude_suffix,
+    in_a_snapshot,
+    only_after,
     with_entry_name,
 )
 from runledger.session import checkpoint
 
-_FILE_PATH = joined("root", "rel_path")
-
 # 2^14 registers give a standard error of 0.8%; a quantile's rank is off by 1/2000 at most.
 _SKETCH_LOG_REGISTERS = 14
 _QUANTILE_ACCURACY = 2000
@@ -27,7 +26,7 @@ _QUANTILE_ACCURACY = 2000
 
 def latest_listings(inventory: DataFrame) -> DataFrame:
     """Keep each output folder as it was last seen: the rows with its greatest `listed_at`."""
-    latest = inventory.groupBy("root").agg(*named(listed_at="max(listed_at)"))
+    latest = inventory.groupBy("root").agg(F.max("listed_at").alias("listed_at"))
     return lookup(inventory, broadcast_if_small(latest), ["root", "listed_at"], "left_semi")
 
 
@@ -36,28 +35,26 @@ def listed_paths(listing: DataFrame) -> DataFrame:
 
     `is_file` and `is_dir` tell what any of them saw, and `size_bytes` is the greatest file size.
     """
+    is_dir = F.col("is_dir")
     return listing.groupBy("root", "rel_path").agg(
-        *named(
-            is_file="bool_or(NOT is_dir)",
-            size_bytes="max(size_bytes) FILTER (WHERE NOT is_dir)",
-            is_dir="bool_or(is_dir)",
-        )
+        F.bool_or(~is_dir).alias("is_file"),
+        F.bool_or(is_dir).alias("is_dir"),
+        F.max(_file_size()).alias("size_bytes"),
     )
 
 
 def directory_sizes(listing: DataFrame) -> DataFrame:
     """Total the files and bytes below every directory; '' is the output folder itself."""
-    above = ancestors("rel_path")
+    rel_path, dir_path = F.col("rel_path"), F.col("dir_path")
+    itself_if_directory = F.array(F.when(F.col("is_dir"), rel_path).otherwise(""))
+    is_file_inside = F.col("is_file") & ((dir_path != rel_path) | (dir_path == ""))
     return (
         listed_paths(listing)
-        .selectExpr("*", f"explode(array_union({above}, array(if(is_dir, rel_path, '')))) AS dir_path")
-        .selectExpr("*", "is_file AND (dir_path != rel_path OR dir_path = '') AS is_inside")
+        .withColumn("dir_path", F.explode(F.array_union(ancestors(rel_path), itself_if_directory)))
         .groupBy("root", "dir_path")
         .agg(
-            *named(
-                files="count_if(is_inside)",
-                total_bytes="coalesce(sum(size_bytes) FILTER (WHERE is_inside), 0)",
-            )
+            F.count_if(is_file_inside).alias("files"),
+            total(F.when(is_file_inside, F.col("size_bytes"))).alias("total_bytes"),
         )
     )
 
@@ -69,24 +66,20 @@ def orphans(listing: DataFrame, outputs: DataFrame, current: DataFrame) -> DataF
     """
     entries = (
         exclude_suffix(with_entry_name(listed_paths(listing)))
-        .selectExpr("*", ENTRY_PATH)
-        .groupBy("path")
-        .agg(*named(files="count_if(is_file)", total_bytes="coalesce(sum(size_bytes), 0)"))
+        .groupBy(entry_path())
+        .agg(F.count_if("is_file").alias("files"), total("size_bytes").alias("total_bytes"))
     )
     claims = (
-        lookup(outputs, current.selectExpr(*LAUNCH, "true AS is_current"), LAUNCH, "left")
+        lookup(outputs, current.select(*LAUNCH, F.lit(True).alias("is_current")), LAUNCH, "left")
         .groupBy("path")
-        .agg(*named(current_claims="count(is_current)"))
+        .agg(F.count("is_current").alias("current_claims"))
     )
+    current_claims = F.col("current_claims")
+    reason = F.when(current_claims.isNull(), "never_listed").when(current_claims == 0, "superseded")
     return (
         entries.join(claims, "path", "left")
-        .where("coalesce(current_claims, 0) = 0")
-        .selectExpr(
-            "path",
-            "if(current_claims IS NULL, 'never_listed', 'superseded') AS reason",
-            "files",
-            "total_bytes",
-        )
+        .select("path", reason.alias("reason"), "files", "total_bytes")
+        .where(F.isnotnull("reason"))
     )
 
 
@@ -96,32 +89,34 @@ def largest_added_files(inventory: DataFrame, top: int = 10) -> DataFrame:
     Spark applies a limit on `row_number` in every task before the shuffle, so the window receives
     at most `top` rows per task even for the busiest scenario.
     """
+    largest_first = Window.partitionBy("scenario").orderBy(F.desc("size_bytes"), "path")
     return (
-        inventory.where(IN_SNAPSHOT)
+        inventory.where(in_a_snapshot())
         .groupBy(*LAUNCH, "root", "rel_path")
-        .agg(*named(is_new=ONLY_AFTER, added_bytes="max(size_bytes) FILTER (WHERE NOT is_dir)"))
-        .where("is_new AND added_bytes IS NOT NULL")
-        .groupBy("scenario", *named(path=_FILE_PATH))
-        .agg(*named(size_bytes="max(added_bytes)"))
-        .selectExpr(
-            "*", "row_number() OVER (PARTITION BY scenario ORDER BY size_bytes DESC, path) AS place"
-        )
-        .where(f"place <= {top}")
-        .selectExpr("scenario", "bigint(place) AS size_rank", "path", "size_bytes")
+        .agg(F.when(only_after(), F.max(_file_size())).alias("added_bytes"))
+        .where(F.isnotnull("added_bytes"))
+        .groupBy("scenario", _file_path().alias("path"))
+        .agg(F.max("added_bytes").alias("size_bytes"))
+        .withColumn("size_rank", F.row_number().over(largest_first))
+        .where(F.col("size_rank") <= top)
+        .select("scenario", F.col("size_rank").cast("bigint"), "path", "size_bytes")
     )
 
 
 def duplicate_files(listing: DataFrame) -> DataFrame:
     """List the contents stored under several paths, one path to keep and the bytes to be freed."""
+    copies = F.col("copies")
     return (
-        listing.where("NOT is_dir AND checksum IS NOT NULL AND size_bytes > 0")
-        .selectExpr("checksum", "size_bytes", "root", f"{_FILE_PATH} AS path")
+        listing.where(~F.col("is_dir") & F.isnotnull("checksum") & (F.col("size_bytes") > 0))
+        .withColumn("path", _file_path())
         .groupBy("checksum", "size_bytes")
         .agg(
-            *named(copies="count(DISTINCT path)", roots="count(DISTINCT root)", keep_path="min(path)")
+            F.count_distinct("path").alias("copies"),
+            F.count_distinct("root").alias("roots"),
+            F.min("path").alias("keep_path"),
         )
-        .where("copies > 1")
-        .selectExpr("*", "try_multiply(copies - 1, size_bytes) AS spare_bytes")
+        .where(copies > 1)
+        .withColumn("spare_bytes", F.try_multiply(copies - 1, "size_bytes"))
     )
 
 
@@ -131,57 +126,67 @@ def incomplete_folders(listing: DataFrame) -> DataFrame:
     A file is expected if at least two, and more than half, of the folders in one root hold it. So
     folders times expected files, which is what gets checked, is under twice the files that exist.
     """
+    rel_path, holders, is_empty = F.col("rel_path"), F.col("holders"), F.col("is_empty")
     files = checkpoint(
-        exclude_suffix(with_entry_name(listing.where("NOT is_dir AND contains(rel_path, '/')")))
-        .groupBy("root", "name", *named(inner_path="substr(rel_path, length(name) + 2)"))
-        .agg(*named(is_empty="max(size_bytes) <=> 0"))
+        exclude_suffix(with_entry_name(listing.where(~F.col("is_dir") & rel_path.contains("/"))))
+        .groupBy("root", "name", F.substr(rel_path, F.length("name") + 2).alias("inner_path"))
+        .agg(F.max("size_bytes").eqNullSafe(0).alias("is_empty"))
     )
-    folders = files.groupBy("root").agg(*named(folders="count(DISTINCT name)"))
-    holders = files.groupBy("root", "inner_path").agg(*named(holders="count(*)"))
+    folder_counts = files.groupBy("root").agg(F.count_distinct("name").alias("folders"))
+    holder_counts = files.groupBy("root", "inner_path").agg(F.count("*").alias("holders"))
     expected = (
-        lookup(holders, folders, ["root"])
-        .where("holders >= 2 AND holders > folders / 2")
+        lookup(holder_counts, folder_counts, ["root"])
+        .where((holders >= 2) & (holders * 2 > F.col("folders")))
         .select("root", "inner_path")
     )
     run_folders = lookup(files, expected, ["root", "inner_path"]).select("root", "name").distinct()
-    problem = first_match({"missing": "is_empty IS NULL", "empty": "is_empty"})
+    problem = F.when(is_empty.isNull(), "missing").when(is_empty, "empty")
     return (
         lookup(run_folders, expected, ["root"])
         .join(files, ["root", "name", "inner_path"], "left")
-        .selectExpr("root", "name", "inner_path", f"{problem} AS problem")
-        .where("problem IS NOT NULL")
+        .select("root", "name", "inner_path", problem.alias("problem"))
+        .where(F.isnotnull("problem"))
     )
 
 
 def estimate_distinct_files(inventory: DataFrame) -> DataFrame:
     """Estimate each scenario's distinct paths and contents, shuffling only HyperLogLog sketches."""
 
-    def estimate(text: str) -> str:
-        # Hashing first keeps the empty text, which the sketch would skip.
-        hashed = f"if({text} IS NULL, NULL, xxhash64({text}))"
-        return f"hll_sketch_estimate(hll_sketch_agg({hashed}, {_SKETCH_LOG_REGISTERS}))"
+    def hashed(text: Column) -> Column:
+        # Hashing first keeps the rows narrow, and counts the empty text, which a sketch would skip.
+        return F.when(text.isNotNull(), F.xxhash64(text))
+
+    def estimate(column: str) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(column, _SKETCH_LOG_REGISTERS))
 
     return (
-        inventory.where("NOT is_dir")
+        inventory.where(~F.col("is_dir"))
+        .select("scenario", hashed(_file_path()).alias("file"), hashed(F.col("checksum")).alias("content"))
         .groupBy("scenario")
-        .agg(*named(distinct_files=estimate(_FILE_PATH), distinct_contents=estimate("checksum")))
+        .agg(estimate("file").alias("distinct_files"), estimate("content").alias("distinct_contents"))
     )
 
 
 def estimate_file_sizes(inventory: DataFrame) -> DataFrame:
     """Estimate size quantiles per file name. A file counts once for each size that it has had."""
-    quantiles = f"percentile_approx(size_bytes, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY})"
+    quantiles = F.percentile_approx("size_bytes", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)
     return (
-        inventory.where("NOT is_dir AND size_bytes IS NOT NULL")
+        inventory.where(~F.col("is_dir") & F.isnotnull("size_bytes"))
         .select("root", "rel_path", "size_bytes")
         .distinct()
-        .groupBy(*named(leaf_name=last_segment("rel_path")))
-        .agg(*named(observations="count(*)", sizes=quantiles))
-        .selectExpr(
-            "leaf_name",
-            "observations",
-            "sizes[0] AS p50_bytes",
-            "sizes[1] AS p90_bytes",
-            "sizes[2] AS p99_bytes",
+        .groupBy(last_segments("rel_path").alias("leaf_name"))
+        .agg(
+            F.count("*").alias("observations"),
+            quantiles[0].alias("p50_bytes"),
+            quantiles[1].alias("p90_bytes"),
+            quantiles[2].alias("p99_bytes"),
         )
     )
+
+
+def _file_path() -> Column:
+    return joined("root", "rel_path")
+
+
+def _file_size() -> Column:
+    return F.when(~F.col("is_dir"), F.col("size_bytes"))

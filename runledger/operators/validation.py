@@ -2,20 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger.conventions import NUMBER_SETTINGS, PROGRAM_FILE, SETTINGS
 from runledger.distributed.joins import lookup
-from runledger.functions.expressions import first_match, literal, named
 from runledger.functions.numbers import FIRST_INEXACT_DOUBLE, to_double, truncated
-from runledger.functions.paths import ends_with, without_last_segments
+from runledger.functions.paths import without_last_segments
 
 
 def require_fields(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add `missing_field`: the first of `columns` that is null or empty. A space is a value."""
-    missing = first_match({column: f"coalesce(`{column}`, '') = ''" for column in columns})
-    return rows.selectExpr("*", f"{missing} AS missing_field")
+    missing = [F.when(_is_missing(column), column) for column in columns]
+    return rows.withColumn("missing_field", F.coalesce(*missing))
 
 
 def coerce_integers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -23,29 +22,26 @@ def coerce_integers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     A number is read as a double and cut toward zero, so '2.5e4' is 25000 and '-2.9' is -2.
     """
-    invalid = first_match({column: f"`{column}` IS NULL" for column in columns})
-    return (
-        rows.withColumns({column: F.expr(to_double(f"`{column}`")) for column in columns})
-        .withColumns({column: F.expr(truncated(f"`{column}`")) for column in columns})
-        .selectExpr("*", f"{invalid} AS invalid_field")
-    )
+    typed = rows.withColumns({column: truncated(to_double(rows[column])) for column in columns})
+    invalid = [F.when(F.isnull(column), column) for column in columns]
+    return typed.withColumn("invalid_field", F.coalesce(*invalid))
 
 
-def check_required_paths(
-    rows: DataFrame, catalog: DataFrame, required_file: str = PROGRAM_FILE
-) -> DataFrame:
-    """Add `path_error`: null if `model_path` is a directory that holds the file `required_file`."""
-    holder = without_last_segments("path", required_file.count("/") + 1)
+def check_required_paths(rows: DataFrame, catalog: DataFrame, required_file: str = PROGRAM_FILE) -> DataFrame:
+    """Add `path_error`: null if `model_path` is a directory that holds the file `required_file`.
+
+    Otherwise it is 'not_a_directory' or 'missing_file'. The catalog is first reduced to one row
+    per folder, so a single join answers both questions.
+    """
+    is_dir, path = F.col("is_dir"), F.col("path")
+    folder = F.when(is_dir, path).otherwise(without_last_segments(path, required_file.count("/") + 1))
     folders = (
-        catalog.where(f"is_dir OR (NOT is_dir AND {ends_with('path', f'/{required_file}')})")
-        .groupBy(*named(model_path=f"if(is_dir, path, {holder})"))
-        .agg(*named(_is_directory="bool_or(is_dir)", _has_file="bool_or(NOT is_dir)"))
+        catalog.where(is_dir | (~is_dir & path.endswith(f"/{required_file}")))
+        .groupBy(folder.alias("model_path"))
+        .agg(F.when(F.bool_or(is_dir), F.bool_or(~is_dir)).alias("_holds_file"))
     )
-    error = first_match(
-        {"not_a_directory": "_is_directory IS NOT TRUE", "missing_file": "NOT _has_file"}
-    )
-    checked = lookup(rows, folders, ["model_path"], "left")
-    return checked.select(*rows.columns, *named(path_error=error))
+    error = F.when(F.isnull("_holds_file"), "not_a_directory").when(~F.col("_holds_file"), "missing_file")
+    return lookup(rows, folders, ["model_path"], "left").select(*rows.columns, error.alias("path_error"))
 
 
 def validate_launches(launches: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -54,50 +50,54 @@ def validate_launches(launches: DataFrame, catalog: DataFrame) -> DataFrame:
     The settings are checked one by one, for presence and then for spelling, and the model folder
     last. There are no range checks. `raw` keeps the settings as they were typed.
     """
-    checked = launches.selectExpr("*", f"struct({', '.join(SETTINGS)}) AS raw")
-    checked = coerce_integers(require_fields(checked, SETTINGS), NUMBER_SETTINGS)
+    checked = require_fields(launches.withColumn("raw", F.struct(*SETTINGS)), SETTINGS)
+    checked = coerce_integers(checked, NUMBER_SETTINGS)
     checked = check_required_paths(checked, catalog)
 
-    order = f"array({', '.join(map(literal, SETTINGS))})"
-    earliest = f"least(array_position({order}, missing_field), array_position({order}, invalid_field))"
-    return checked.selectExpr("*", f"get({order}, int({earliest}) - 1) AS bad_field").select(
-        *launches.columns,
-        "raw",
-        *named(
-            error="""CASE bad_field WHEN missing_field THEN 'missing'
-                WHEN invalid_field THEN 'invalid' ELSE path_error END""",
-            error_field="coalesce(bad_field, if(path_error IS NULL, NULL, 'model_path'))",
-        ),
+    order = F.lit(",".join(SETTINGS))
+    missing_at, invalid_at = F.find_in_set("missing_field", order), F.find_in_set("invalid_field", order)
+    is_missing, is_invalid = missing_at == F.least(missing_at, invalid_at), invalid_at.isNotNull()
+    error = F.when(is_missing, "missing").when(is_invalid, "invalid").otherwise(F.col("path_error"))
+    error_field = (
+        F.when(is_missing, F.col("missing_field"))
+        .when(is_invalid, F.col("invalid_field"))
+        .when(F.isnotnull("path_error"), "model_path")
     )
+    return checked.select(*launches.columns, "raw", error.alias("error"), error_field.alias("error_field"))
 
 
 def accepted(validated: DataFrame) -> DataFrame:
     """Keep the launches that passed, with typed settings."""
-    return validated.where("error IS NULL").drop("raw", "error", "error_field")
+    return validated.where(F.isnull("error")).drop("raw", "error", "error_field")
 
 
 def rejected(validated: DataFrame) -> DataFrame:
     """Keep the launches that failed, with their settings as typed and the reason."""
-    return validated.where("error IS NOT NULL").select(
-        "launch_id", "submitted_at", "site", "raw.*", "error", "error_field"
-    )
+    failed = validated.where(F.isnotnull("error"))
+    return failed.select("launch_id", "submitted_at", "site", "raw.*", "error", "error_field")
 
 
 def audit_fields(launches: DataFrame) -> DataFrame:
     """List every setting that is missing, is no number, or is silently altered by parsing."""
-    is_number = f"field IN ({', '.join(map(literal, NUMBER_SETTINGS))})"
-    problem = first_match(
-        {
-            "missing": "coalesce(raw_value, '') = ''",
-            "invalid": f"{is_number} AND parsed_value IS NULL",
-            "imprecise": f"abs(number) >= {FIRST_INEXACT_DOUBLE}",
-            "truncated": "number != parsed_value",
-        }
+    is_number = F.col("field").isin(*NUMBER_SETTINGS)
+    number, parsed = F.col("number"), F.col("parsed_value")
+    problem = (
+        F.when(_is_missing("raw_value"), "missing")
+        .when(is_number & parsed.isNull(), "invalid")
+        .when(F.abs(number) >= FIRST_INEXACT_DOUBLE, "imprecise")
+        .when(number != parsed, "truncated")
     )
+    # Nearly all numbers are a few plain digits, which need no closer look.
+    is_plain = F.coalesce(F.col("raw_value").rlike(r"\A[0-9]{1,15}\z"), F.lit(False))
     return (
         launches.unpivot("launch_id", SETTINGS, "field", "raw_value")
-        .selectExpr("*", f"if({is_number}, {to_double('raw_value')}, NULL) AS number")
-        .selectExpr("*", f"{truncated('number')} AS parsed_value")
-        .selectExpr("launch_id", "field", f"{problem} AS problem", "raw_value", "parsed_value")
-        .where("problem IS NOT NULL")
+        .where(~is_plain)
+        .withColumn("number", F.when(is_number, to_double(F.col("raw_value"))))
+        .withColumn("parsed_value", truncated(number))
+        .select("launch_id", "field", problem.alias("problem"), "raw_value", "parsed_value")
+        .where(F.isnotnull("problem"))
     )
+
+
+def _is_missing(column: str) -> Column:
+    return F.coalesce(column, F.lit("")) == ""

@@ -1,4 +1,6 @@
-"""The jobs. Each takes a session and a data folder, and returns its result as a DataFrame.
+"""The batch jobs. Each takes a session and a data folder, and returns its result as a DataFrame.
 
-Jobs that store something also take `out_dir`; without it they use a fresh shared folder.
+A job only reads, calls operators and stores. Jobs that store something also take `out_dir`;
+without it they use a fresh folder inside the shared one. Repeated input rows and the order of
+rows never change a result.
 """

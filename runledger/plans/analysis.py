@@ -1,10 +1,13 @@
-"""Jobs on the simulator's results: are they complete and sound, and what do they say?"""
+"""Jobs on the simulator's results: are they complete and sound, and what do they say?
+
+Measures that are NaN or infinite count as unknown throughout.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from runledger.ledger import Ledger
 from runledger.models import unusual_runs
-from runledger.operators import estimates, manifests, results
+from runledger.operators import estimates, manifests, reports, results
 from runledger.session import checkpoint
 from runledger.sinks.bucketed import ScenarioTable
 from runledger.sinks.outputs import Outputs
@@ -15,7 +18,11 @@ COLLECTED_SCHEMA = """
 
 
 def collect_manifest_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Gather the results in each scenario's current manifest into the table `collected_results`."""
+    """Gather the results in each scenario's current manifest into the table `collected_results`.
+
+    A result row only knows its folder, and only a manifest ties that to a scenario. Gives one row
+    per scenario, folder, run and year. `ScenarioTable.read_scenario` reads one scenario alone.
+    """
     ledger = Ledger(spark, data_dir)
     current = checkpoint(ledger.current.drop("finished_at"))
     table = ScenarioTable(spark, Outputs(spark, out_dir).path("collected_results"), COLLECTED_SCHEMA)
@@ -24,39 +31,65 @@ def collect_manifest_results(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def summarize_scenario_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each scenario's current results per year and measure, with their spread."""
+    """Summarise each scenario's current results per year and measure, with their spread.
+
+    Gives the mean and standard deviation over the runs in the current manifest, their exact median,
+    and the exact 2.5% and 97.5% quantiles as `low_value` and `high_value`.
+    """
     ledger = Ledger(spark, data_dir)
     return estimates.summarize(_results_of(ledger, ledger.current))
 
 
 def reconcile_planned_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that each finished launch delivered exactly the runs it planned, for all their years."""
+    """Check that each finished launch delivered exactly the runs it planned, for all their years.
+
+    Gives one row per launch and seed with a `finding`: the run is 'missing', 'unplanned',
+    'repeated' in several folders, or 'short' of some year. A sound launch gives no rows.
+    """
     ledger = Ledger(spark, data_dir)
-    finished = checkpoint(ledger.accepted.join(ledger.finished, "launch_id", "left_semi"))
-    return results.reconcile_runs(finished, ledger.outputs, ledger["run_results"])
+    finished = ledger.accepted.join(reports.finishes(ledger["run_events"]), "launch_id", "left_semi")
+    return results.reconcile_runs(checkpoint(finished), ledger.outputs, ledger["run_results"])
 
 
 def rerun_reproducibility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test whether runs repeated with the same scenario, model, population and seed agree."""
-    return results.compare_reruns(_uncontested_results(Ledger(spark, data_dir)))
+    """Test whether runs repeated with the same scenario, model, population and seed agree.
+
+    They should, so a difference means that the model or its inputs changed in between. Gives one
+    row per run found in several folders, with the values compared and those that differ.
+    """
+    ledger = Ledger(spark, data_dir)
+    folders = results.uncontested_folders(ledger.accepted, ledger.outputs)
+    return results.compare_reruns(folders, ledger["run_results"])
 
 
 def contrast_with_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each policy's yearly effect from baseline runs with the same design and seed."""
-    return estimates.contrast(_uncontested_results(Ledger(spark, data_dir)))
+    """Estimate each policy's yearly effect from baseline runs with the same design and seed.
+
+    Gives one row per policy scenario, model folder, year and measure: the mean of the paired
+    differences, policy minus baseline, and its standard error. Unpaired runs are left out.
+    """
+    ledger = Ledger(spark, data_dir)
+    folders = results.uncontested_folders(ledger.accepted, ledger.outputs)
+    return estimates.contrast(folders, ledger["run_results"])
 
 
 def result_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each scenario's employed share settles as seeds are added, over all its launches."""
+    """Show how each scenario's employed share settles as seeds are added, over all its launches.
+
+    Gives one row per scenario, year and seed, with the mean and standard error of the seeds up to
+    it. While the error is still large, the scenario needs more batches.
+    """
     ledger = Ledger(spark, data_dir)
-    paths = ledger.outputs.select("scenario", "path").distinct()
-    return estimates.convergence(results.results_in(paths, ledger["run_results"]))
+    folders = ledger.outputs.select("scenario", "path").distinct()
+    return estimates.convergence(results.results_in(folders, ledger["run_results"]))
 
 
 def flag_unusual_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score every run against the usual results of its years, and flag those that stray.
 
-    What is usual is stored as `result_norms`, for scoring later runs.
+    Gives one row per folder and seed, with the year and measure that lie farthest out, so that
+    `unusual` runs can be inspected before results are pooled. What is usual is stored as
+    `result_norms`, for scoring later runs.
     """
     reported = checkpoint(results.finite_results(Ledger(spark, data_dir)["run_results"]).distinct())
     norms = Outputs(spark, out_dir).store("result_norms", unusual_runs.learn_norms(reported))
@@ -65,7 +98,3 @@ def flag_unusual_runs(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def _results_of(ledger: Ledger, launches: DataFrame) -> DataFrame:
     return results.results_in(manifests.outputs_of(ledger.outputs, launches), ledger["run_results"])
-
-
-def _uncontested_results(ledger: Ledger) -> DataFrame:
-    return results.uncontested_results(ledger.accepted, ledger.outputs, ledger["run_results"])

@@ -5,10 +5,10 @@ the snapshots themselves, on either side of whatever scheduler runs the simulato
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from runledger.conventions import OUTPUT_FOLDER
-from runledger.distributed.joins import lookup
-from runledger.functions.expressions import literal
+from runledger.distributed.joins import broadcast_if_small, lookup
 from runledger.functions.paths import joined
 from runledger.ledger import Ledger
 from runledger.operators import batches, entries, manifests, validation
@@ -17,15 +17,16 @@ from runledger.sinks.manifest_files import write_manifest_files
 from runledger.sinks.outputs import Outputs
 from runledger.sources.folders import take_snapshot
 
-_ROOT = f"{joined('model_path', literal(OUTPUT_FOLDER))} AS root"
-
 
 def run_scenarios(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate, plan, catalogue and publish every launch, and report where each one stands.
 
+    Gives one row per launch. Its `status` is 'rejected', 'not_started', 'unfinished' or 'finished',
+    and it is `published` if it is the accepted launch of its scenario that finished last.
+
     Stores `rejected_launches`, `batches` and `launch_status`, and under `results` the manifest of
-    each scenario's last finished launch among the accepted ones. Every output is replaced rather
-    than added to, so a stopped job is simply run again.
+    each published launch. Every output is replaced rather than added to, so a stopped job is
+    simply run again.
     """
     ledger, out = Ledger(spark, data_dir), Outputs(spark, out_dir)
     events = ledger["run_events"]
@@ -36,15 +37,16 @@ def run_scenarios(spark: SparkSession, data_dir: str, out_dir: str | None = None
     out.store("batches", batches.expand_batches(accepted))
 
     outputs = checkpoint(ledger.outputs)
-    current = checkpoint(manifests.current_launches(manifests.finished_launches(accepted, events)))
-    write_manifest_files(manifests.manifest_lines(outputs, current), current, out.path("results"))
+    current = broadcast_if_small(manifests.current_launches(manifests.finished_launches(accepted, events)))
+    write_manifest_files(manifests.outputs_of(outputs, current), current, out.path("results"))
     return out.store("launch_status", manifests.launch_status(validated, events, outputs, current))
 
 
 def prepare_launches(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Validate launches that are about to run, list their output folders, and plan their calls.
 
-    Stores `accepted_launches`, `rejected_launches`, `entries_before` and `simulator_calls`.
+    Stores `accepted_launches`, `rejected_launches`, `entries_before` and `simulator_calls`, and
+    returns the last of these.
     """
     out = Outputs(spark, out_dir)
     validated = checkpoint(Ledger(spark, data_dir).validated)
@@ -68,12 +70,15 @@ def complete_launches(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
     before = spark.read.parquet(out.path("entries_before"))
     after = take_snapshot(_output_folders(current), out, "entries_after")
     added = entries.exclude_suffix(entries.new_entries(after, before, keys=[]))
-    outputs = lookup(added, current.selectExpr(*entries.LAUNCH, _ROOT), ["root"])
+    outputs = lookup(added, _with_root(current).select(*entries.LAUNCH, "root"), ["root"])
+
+    write_manifest_files(outputs, current, out.path("results"))
+    return manifests.manifest_lines(outputs, current)
+
 
-    lines = manifests.manifest_lines(outputs, current)
-    write_manifest_files(lines, current, out.path("results"))
-    return lines
+def _with_root(launches: DataFrame) -> DataFrame:
+    return launches.withColumn("root", joined("model_path", F.lit(OUTPUT_FOLDER)))
 
 
 def _output_folders(launches: DataFrame) -> DataFrame:
-    return launches.selectExpr(_ROOT, "root AS location").distinct()
+    return _with_root(launches).select("root", F.col("root").alias("location")).distinct()

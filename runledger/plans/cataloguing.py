@@ -13,26 +13,37 @@ from runledger.sources.loads import successive_loads
 
 
 def catalog_new_outputs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """List in manifest order the entries that each launch added, stored as `new_outputs`."""
+    """List in manifest order the entries that each launch added, stored as `new_outputs`.
+
+    The simulator does not say where it wrote, so a launch's outputs are the immediate children of
+    its output folder that the snapshot after it has and the one before it lacks. Names ending in
+    'logs' are left out. `line_no` follows the code point order of `path`.
+    """
     lines = entries.order_entries(Ledger(spark, data_dir).outputs)
     return Outputs(spark, out_dir).store("new_outputs", lines.select(*entries.LAUNCH, "line_no", "path"))
 
 
 def excluded_new_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the new entries that the 'logs' rule keeps out of manifests, to catch lost results."""
+    """List the new entries that the 'logs' rule keeps out of manifests, to catch lost results.
+
+    The rule also drops names like 'catalogs'. Gives one row per launch and dropped entry with its
+    size; it is `suspect` unless it is called exactly 'logs'.
+    """
     return entries.excluded_outputs(Ledger(spark, data_dir)["file_inventory"])
 
 
 def publish_manifests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each scenario's manifest file from its last finished launch, and read it back.
 
-    The files lie under `results`. A scenario without a finished launch keeps the file it has.
+    The files lie under `results`, one folder per scenario, and list one output path per line. Each
+    is replaced whole, if need be by an empty one. A scenario without a finished launch keeps the
+    file it has. Gives one row per published scenario with the text of its file.
     """
     ledger, results_dir = Ledger(spark, data_dir), Outputs(spark, out_dir).path("results")
     current = checkpoint(ledger.current.select(*entries.LAUNCH))
-    lines = manifests.manifest_lines(ledger.outputs, current)
-    write_manifest_files(lines, current, results_dir)
-    return read_manifest_files(manifests.count_outputs(lines, current, "entries"), results_dir)
+    outputs = checkpoint(manifests.outputs_of(ledger.outputs, current))
+    write_manifest_files(outputs, current, results_dir)
+    return read_manifest_files(manifests.count_outputs(outputs, current, "entries"), results_dir)
 
 
 def replace_manifest_table(
@@ -40,35 +51,55 @@ def replace_manifest_table(
 ) -> DataFrame:
     """Let each finished launch replace its scenario's lines in the table `manifest_lines`.
 
-    The finishes are taken in `loads` periods, each of which is stored before the next begins.
+    This is the form of the manifests for other jobs to join: one row per scenario and line, as
+    read back. A launch that added nothing empties its scenario. The finishes are taken in `loads`
+    periods, each of which is stored before the next begins.
     """
     ledger = Ledger(spark, data_dir)
     table = ManifestTable(spark, Outputs(spark, out_dir).path("manifest_lines"))
+    lines = checkpoint(entries.order_entries(ledger.outputs))
     for finished in successive_loads(checkpoint(ledger.finished), "finished_at", loads):
-        table.load(finished, ledger["file_inventory"])
+        table.load(finished, lines)
     return table.read()
 
 
 def cumulative_manifests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build one manifest per scenario over all its launches, stored as `cumulative_lines`."""
-    lines = manifests.cumulative_lines(Ledger(spark, data_dir).outputs)
+    """Build one manifest per scenario over all its launches, stored as `cumulative_lines`.
+
+    A current manifest forgets earlier launches, although runs are often added a launch at a time.
+    Gives one row per scenario and path ever listed for it, with the first launch that did so.
+    """
+    ledger = Ledger(spark, data_dir)
+    lines = manifests.cumulative_lines(ledger.outputs)
     table = ScenarioTable(spark, Outputs(spark, out_dir).path("cumulative_lines"), lines.schema.toDDL())
-    table.replace(lines, Ledger(spark, data_dir)["file_inventory"].select("scenario").distinct())
+    table.replace(lines, ledger["file_inventory"].select("scenario").distinct())
     return table.read()
 
 
 def dangling_manifest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the current manifest lines that point to output which no longer exists."""
+    """Find the current manifest lines that point to output which no longer exists.
+
+    An analysis that follows such a line fails or silently loses runs. Gives one row per line whose
+    entry is absent from its folder's latest listing, with the time it was last seen.
+    """
     ledger = Ledger(spark, data_dir)
     lines = manifests.manifest_lines(ledger.outputs, ledger.current)
     return manifests.dangling_lines(lines, ledger["file_inventory"])
 
 
 def contested_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the entries that several launches claim, which mixes the results of scenarios."""
+    """Find the entries that several launches claim, which mixes the results of scenarios.
+
+    This happens when launches share a model folder, or an entry is deleted and made anew. Gives
+    one row per such path, with the number of launches and scenarios that list it.
+    """
     return interference.contested_paths(Ledger(spark, data_dir).outputs)
 
 
 def entangled_launch_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the launches whose manifests share entries; each group must be checked together."""
+    """Group the launches whose manifests share entries; each group must be checked together.
+
+    Sharing spreads through chains of any length. Gives one row per launch that shares anything,
+    with its group, named for its least launch, and that group's launches, scenarios and paths.
+    """
     return interference.entangled_groups(Ledger(spark, data_dir).outputs)

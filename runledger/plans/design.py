@@ -14,6 +14,10 @@ from runledger.sources.loads import successive_loads
 def validate_scenarios(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Type every launch's settings, and reject each bad launch with its first failure.
 
+    Gives one row per launch. `error` is 'missing' or 'invalid' for the first bad setting, then
+    'not_a_directory' or 'missing_file' for the model folder, and null for an accepted launch. A bad
+    launch never stops the others.
+
     Stores `accepted_launches`, and `rejected_launches` with the settings as they were typed.
     """
     out = Outputs(spark, out_dir)
@@ -24,25 +28,39 @@ def validate_scenarios(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def audit_scenario_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report all faulty settings of each launch, and the numbers that parsing silently alters."""
+    """Report all faulty settings of each launch, and the numbers that parsing silently alters.
+
+    Validation stops at a launch's first failure; this gives one row for each setting with a
+    `problem`, so that all can be mended at once. Beside 'missing' and 'invalid', a number is
+    'imprecise' from 2^53 on and 'truncated' if it has a fraction.
+    """
     return validation.audit_fields(Ledger(spark, data_dir)["launches"])
 
 
 def plan_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Expand each accepted launch into its numbered, seeded batches, stored as `batches`."""
+    """Expand each accepted launch into its numbered, seeded batches, stored as `batches`.
+
+    Seeds advance by the runs of a batch, so that no two runs of a launch share one: a start of 42
+    with three batches of four runs gives 42, 46 and 50.
+    """
     planned = batches.expand_batches(Ledger(spark, data_dir).accepted)
     return Outputs(spark, out_dir).store("batches", planned)
 
 
 def plan_simulator_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spell out the simulator's arguments for each accepted launch's setup and batches."""
+    """Spell out the simulator's arguments for each accepted launch's setup and batches.
+
+    Gives one row per call, for a scheduler to run in the order of `step` inside `model_path`.
+    """
     return batches.simulator_calls(Ledger(spark, data_dir).accepted)
 
 
 def resume_stopped_launches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the batches that failed or killed launches still have to run, with their planned seeds.
 
-    Stores them with all their parameters as `remaining_batches`.
+    Gives one row per planned batch that has not succeeded, of the launches that reported something
+    but no finish. Running these spares the batches that did succeed. Stores them with all their
+    parameters as `remaining_batches`, and leaves manifests alone.
     """
     ledger = Ledger(spark, data_dir)
     remaining = batches.remaining_batches(ledger.accepted, ledger["run_events"])
@@ -55,12 +73,13 @@ def merge_scenario_registry(
 ) -> DataFrame:
     """Upsert launches into `scenario_registry`, which holds each scenario's newest valid settings.
 
-    The launches are taken in `loads` periods of submission, each of which is stored before the
-    next begins. A late or repeated launch never overwrites newer settings.
+    The launches are taken in `loads` periods of submission, each of which is validated and stored
+    before the next begins. A late or repeated launch never overwrites newer settings, so the data
+    folder may hold all launches or only the new ones. Returns the registry as read back.
     """
     ledger = Ledger(spark, data_dir)
     path = Outputs(spark, out_dir).path("scenario_registry")
-    registry = BucketedTable(spark, path, scenarios.REGISTRY_SCHEMA, "xxhash64(scenario)", ["scenario"])
+    registry = BucketedTable(spark, path, scenarios.REGISTRY_SCHEMA, key="scenario")
     for launches in successive_loads(ledger["launches"], "submitted_at", loads):
         accepted = validation.accepted(validation.validate_launches(launches, ledger["path_catalog"]))
         registry.upsert(checkpoint(scenarios.as_registry_rows(accepted)), scenarios.newest_settings)
@@ -68,30 +87,54 @@ def merge_scenario_registry(
 
 
 def scenario_setting_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the settings behind each scenario name changed, as dated versions."""
+    """Show how the settings behind each scenario name changed, as dated versions.
+
+    A name is free text, and results under one name can only be pooled while its settings hold.
+    Gives one row per scenario and version, with its period, its launches and what `changed`.
+    """
     return scenarios.setting_history(Ledger(spark, data_dir).accepted)
 
 
 def expand_run_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every planned run with its seed, and how often its scenario has used that seed so far."""
+    """List every planned run with its seed, and how often its scenario has used that seed so far.
+
+    The runs of a batch take consecutive seeds. A `use_no` above 1 marks a run that is no
+    independent replication, because an earlier launch of the scenario drew the same numbers.
+    """
     return seeds.number_seed_uses(seeds.planned_runs(Ledger(spark, data_dir).accepted))
 
 
 def seed_coverage_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each scenario's planned seeds into unbroken ranges, to find free and reused seeds."""
+    """Merge each scenario's planned seeds into unbroken ranges, to find free and reused seeds.
+
+    Gives one row per scenario and range, with the launches in it and the number of seeds that
+    several of them cover. The gaps between a scenario's rows are the seeds still free.
+    """
     return seeds.seed_ranges(Ledger(spark, data_dir).accepted)
 
 
 def duplicate_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the planned batches that exactly repeat earlier ones and need not be run."""
+    """Find the planned batches that exactly repeat earlier ones and need not be run.
+
+    Gives one row per repeat, naming the batch that was submitted first with the same scenario,
+    model folder, seed and parameters.
+    """
     return batches.repeated_batches(Ledger(spark, data_dir).accepted)
 
 
 def pair_batches_with_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the baseline batch that each policy batch can be compared with, if there is one."""
+    """Name the baseline batch that each policy batch can be compared with, if there is one.
+
+    That is the latest one with the same model folder, seed and parameters that was submitted no
+    later. A row with a null `baseline_launch_id` shows a baseline that has yet to be launched.
+    """
     return batches.pair_with_baseline(Ledger(spark, data_dir).accepted)
 
 
 def planned_workload_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the requested batches, runs and person-years by scenario and site, by site and overall."""
+    """Total the requested batches, runs and person-years by scenario and site, by site and overall.
+
+    Person-years, which are runs times people times simulated years, are what compute time follows.
+    `level` tells the three kinds of rows apart, and a column that a level sums over holds ''.
+    """
     return batches.workload_totals(Ledger(spark, data_dir).accepted)

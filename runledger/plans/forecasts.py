@@ -1,59 +1,66 @@
 """Jobs that learn from past launches and show their forecasts for launches they have not seen."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from runledger.conventions import TIME_LIMIT_HOURS
-from runledger.functions.expressions import named
+from runledger.functions.times import SECONDS_PER_HOUR
 from runledger.ledger import Ledger
-from runledger.models.launch_models import BATCH_SECONDS, FAILURE_RISK, LaunchModel
-from runledger.operators.attempts import timed_successes
-from runledger.operators.batches import split_to_fit
+from runledger.models.launch_models import BatchDuration, FailureRisk, LaunchModel
+from runledger.operators import attempts, batches, reports
 from runledger.session import checkpoint
 from runledger.sinks.outputs import Outputs
 
-# Whole launches are held out, because the batches of one launch are nearly alike.
-_HELD_OUT = "launch_id % 5 = 0"
+# Every fifth launch is held out, with all its batches, because those are nearly alike.
+HOLD_OUT_EVERY = 5
 
 
 def predict_batch_seconds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn how long a batch takes, and compare forecast and fact on the held-out launches.
 
-    The model is stored as `batch_seconds_model`.
+    Gives one row per successful held-out batch. The model is stored as `batch_seconds_model`, from
+    which `BatchDuration.load` sizes later launches before they are submitted.
     """
     ledger = Ledger(spark, data_dir)
-    examples = timed_successes(ledger.attempts, ledger.accepted).where("seconds > 0")
-    scored = _fit_and_try(BATCH_SECONDS, examples, Outputs(spark, out_dir).path("batch_seconds_model"))
-    return scored.selectExpr("launch_id", "batch", "seconds AS actual_seconds", "predicted_seconds")
+    examples = _timed_batches(ledger.attempts, ledger.accepted)
+    scored = _fit_and_try(BatchDuration, examples, Outputs(spark, out_dir).path("batch_seconds_model"))
+    return scored.select("launch_id", "batch", F.col("seconds").alias("actual_seconds"), "predicted_seconds")
 
 
 def predict_launch_failure(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn which settings keep a launch from finishing, and score the held-out launches.
 
-    The model is stored as `failure_risk_model`.
+    Gives one row per held-out launch that began, with its `risk` from 0 to 1 beside what really
+    happened. The model is stored as `failure_risk_model`, for `FailureRisk.load`.
     """
     ledger = Ledger(spark, data_dir)
-    outcomes = ledger["run_events"].groupBy("launch_id").agg(*named(unfinished="bool_and(kind != 'finish')"))
-    examples = ledger.accepted.join(outcomes, "launch_id")
-    scored = _fit_and_try(FAILURE_RISK, examples, Outputs(spark, out_dir).path("failure_risk_model"))
+    begun = ledger.accepted.join(reports.launch_outcomes(ledger["run_events"]), "launch_id")
+    examples = begun.withColumn("unfinished", ~F.col("finished"))
+    scored = _fit_and_try(FailureRisk, examples, Outputs(spark, out_dir).path("failure_risk_model"))
     return scored.select("launch_id", "unfinished", "risk")
 
 
 def split_launches_to_limit(spark: SparkSession, data_dir: str, headroom: float = 0.25) -> DataFrame:
     """Cut each launch that has not finished into parts expected to fit the cluster's time limit.
 
-    Durations are learned from all past batches, and the share `headroom` of the limit stays free.
+    Gives one row per part with the starting seed and number of batches to submit. Durations are
+    learned from all past batches, and the share `headroom` of the limit stays free.
     """
     ledger = Ledger(spark, data_dir)
     accepted = checkpoint(ledger.accepted)
-    fitted = BATCH_SECONDS.fit(timed_successes(ledger.attempts, accepted).where("seconds > 0"))
-    outstanding = accepted.join(ledger.finished, "launch_id", "left_anti")
-    budget_seconds = TIME_LIMIT_HOURS * 3600 * (1 - headroom)
-    return split_to_fit(BATCH_SECONDS.predict(fitted, outstanding), budget_seconds)
+    model = BatchDuration.fit(_timed_batches(ledger.attempts, accepted))
+    outstanding = accepted.join(reports.finishes(ledger["run_events"]), "launch_id", "left_anti")
+    budget_seconds = TIME_LIMIT_HOURS * SECONDS_PER_HOUR * (1 - headroom)
+    return batches.split_to_fit(model.predict(outstanding), budget_seconds)
 
 
-def _fit_and_try(model: LaunchModel, examples: DataFrame, model_path: str) -> DataFrame:
+def _timed_batches(batch_attempts: DataFrame, accepted: DataFrame) -> DataFrame:
+    return attempts.timed_successes(batch_attempts, accepted).where(F.col("seconds") > 0)
+
+
+def _fit_and_try(model_type: type[LaunchModel], examples: DataFrame, model_path: str) -> DataFrame:
+    is_held_out = F.col("launch_id") % HOLD_OUT_EVERY == 0
     examples = checkpoint(examples)
-    fitted = model.fit(examples.where(f"NOT ({_HELD_OUT})"))
-    if fitted is not None:
-        fitted.write().overwrite().save(model_path)
-    return model.predict(fitted, examples.where(_HELD_OUT))
+    model = model_type.fit(examples.where(~is_held_out))
+    model.save(model_path)
+    return model.predict(examples.where(is_held_out))

@@ -1,4 +1,4 @@
-"""Jobs on the contents of output folders: changes, sizes, waste and damage."""
+"""Jobs on the contents of output folders: changes, sizes, waste and damage. None deletes anything."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,52 +7,88 @@ from runledger.operators import snapshots, storage
 
 
 def snapshot_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce every snapshot to the immediate children of its output folder, with their sizes."""
+    """Reduce every snapshot to the immediate children of its output folder, with their sizes.
+
+    Gives one row per launch, phase and entry, logs and hidden names included. That is the level at
+    which manifests are made and space is freed.
+    """
     return snapshots.entry_sizes(Ledger(spark, data_dir)["file_inventory"])
 
 
 def snapshot_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show every file added, removed or overwritten during a launch, which manifests do not."""
+    """Show every file added, removed or overwritten during a launch, which manifests do not.
+
+    Gives one row per launch and file that differs between its snapshots, with both sizes. Rows
+    other than 'added' show earlier results being altered.
+    """
     ledger = Ledger(spark, data_dir)
     return snapshots.file_changes(ledger["file_inventory"], ledger["run_events"])
 
 
 def entry_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each output folder's snapshots into the periods during which each entry was present."""
+    """Turn each output folder's snapshots into the periods during which each entry was present.
+
+    Gives one row per entry and unbroken stretch of listings, so an entry that was deleted and made
+    anew has several. `gone_at` is the first listing without it, and null while it is still there.
+    """
     return snapshots.entry_lifetimes(Ledger(spark, data_dir)["file_inventory"])
 
 
 def directory_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the files and bytes below every directory of the output folders as last seen."""
+    """Total the files and bytes below every directory of the output folders as last seen.
+
+    Gives one row per directory at any depth, empty ones included; '' is the output folder itself.
+    """
     return storage.directory_sizes(Ledger(spark, data_dir).listing)
 
 
 def orphaned_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find output that takes up space but is in no current manifest."""
+    """Find output that takes up space but is in no current manifest.
+
+    Gives one row per such entry, logs aside, with its size. It is 'superseded' if some launch once
+    listed it and 'never_listed' otherwise, as with the leftovers of failed launches.
+    """
     ledger = Ledger(spark, data_dir)
     return storage.orphans(ledger.listing, ledger.outputs, ledger.current)
 
 
 def largest_files_per_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ten largest files that each scenario added, as the first candidates for clearing."""
+    """List the ten largest files that each scenario added, as the first candidates for clearing.
+
+    Logs count too. A path that several launches added counts once, at its greatest size.
+    """
     return storage.largest_added_files(Ledger(spark, data_dir)["file_inventory"])
 
 
 def duplicate_output_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find output files with the same content, and the space that keeping one copy would free."""
+    """Find output files with the same content, and the space that keeping one copy would free.
+
+    Gives one row per checksum and size that the latest listings hold under several paths.
+    """
     return storage.duplicate_files(Ledger(spark, data_dir).listing)
 
 
 def incomplete_run_folders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find half-written run folders by the files that their neighbours have and they do not."""
+    """Find half-written run folders by the files that their neighbours have and they do not.
+
+    What a run writes depends on the model, so it is learned per output folder from the majority.
+    Gives one row per run folder and expected file that is 'missing' or 'empty'.
+    """
     return storage.incomplete_folders(Ledger(spark, data_dir).listing)
 
 
 def approx_distinct_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different files and contents lie behind each scenario's snapshots."""
+    """Estimate how many different files and contents lie behind each scenario's snapshots.
+
+    Snapshots list a file again for as long as it exists, so their rows overstate both. Gives one
+    row per scenario, with a standard error below 1%.
+    """
     return storage.estimate_distinct_files(Ledger(spark, data_dir)["file_inventory"])
 
 
 def approx_file_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the typical and the extreme size of each kind of output file, to plan storage."""
+    """Estimate the typical and the extreme size of each kind of output file, to plan storage.
+
+    Gives one row per file name, with the median and the 90th and 99th percentile of its sizes.
+    """
     return storage.estimate_file_sizes(Ledger(spark, data_dir)["file_inventory"])

@@ -12,6 +12,8 @@ from runledger.sources import csv_family
 def stage_model_inputs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Work out which programs and populations each model folder needs, stored as `copy_list`.
 
+    Gives one row per model folder in use and file of the master folder that belongs there. Its
+    `action` is 'create', 'replace', 'keep' or 'blocked', so only what differs has to be sent.
     Nothing is transferred.
     """
     ledger = Ledger(spark, data_dir)
@@ -20,20 +22,30 @@ def stage_model_inputs(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def check_model_folders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell whether each model folder can run, and what stopped launches left behind in it."""
+    """Tell whether each model folder can run, and what stopped launches left behind in it.
+
+    Gives one row per folder that a launch names: why it cannot run, if so, its number of population
+    files, and the bytes of the database that a killed launch had no chance to remove.
+    """
     ledger = Ledger(spark, data_dir)
     return model_folders.folder_health(ledger["launches"], ledger["path_catalog"])
 
 
 def resolve_path_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow symbolic links to the real model folders, and expose broken links and loops."""
+    """Follow symbolic links to the real model folders, and expose broken links and loops.
+
+    Gives one row per link, with the path at the end of its chain and the hops to get there. Two
+    links with one `final_path` are the same folder under different names.
+    """
     return model_folders.resolve_links(Ledger(spark, data_dir)["path_catalog"])
 
 
 def ingest_population_folder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the population CSV files that lie in the data folder into the table `population`.
 
-    Malformed lines go to `population_quarantine`. Both name each line's file.
+    Files are chosen by name, without subfolders. Gives one typed row per well-formed line, repeats
+    included. Malformed lines go to `population_quarantine`. Both tables name each line's file and
+    are replaced by a new run.
     """
     out = Outputs(spark, out_dir)
     parsed = population.parse_population(csv_family.read_lines(spark, data_dir, POPULATION_GLOB))
@@ -42,6 +54,10 @@ def ingest_population_folder(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def profile_population_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each population file before use: its size, bad lines, doubtful ids and total weight."""
+    """Check each population file before use: its size, bad lines, doubtful ids and total weight.
+
+    Gives one row per file, also for one without records. A person's id is repeated if several
+    records bear it, and conflicting if those differ. The weight is the people a file stands for.
+    """
     lines = population.family_lines(Ledger(spark, data_dir)["population_lines"])
     return population.profile_files(lines)

@@ -7,52 +7,88 @@ from runledger.operators import attempts, console, interference, recovery
 
 
 def batch_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair the start and exit of every batch into one record with its outcome and duration."""
+    """Pair the start and exit of every batch into one record with its outcome and duration.
+
+    Gives one row per launch and batch that reported either. Of a step reported twice the earlier
+    report counts. The jobs on load and duration all start from these rows.
+    """
     return Ledger(spark, data_dir).attempts
 
 
 def attribute_entries_to_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each new output entry to the batch and seed that were running when it was written."""
+    """Trace each new output entry to the batch and seed that were running when it was written.
+
+    Snapshots enclose a whole launch, so they cannot tell its batches apart; the times of files can.
+    Gives one row per launch and output. `batch` is null if none was running, as during setup.
+    """
     ledger = Ledger(spark, data_dir)
     return attempts.attribute_outputs(ledger["file_inventory"], ledger.attempts, ledger.accepted)
 
 
 def overlapping_launches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find launches that ran in one model folder at once, and so deleted each other's database."""
+    """Find launches that ran in one model folder at once, and so deleted each other's database.
+
+    A launch is active from its first report to its last. Gives one row per two launches whose
+    activity overlaps for some length of time, with that period.
+    """
     ledger = Ledger(spark, data_dir)
     return interference.overlapping_pairs(ledger["launches"], ledger["run_events"])
 
 
 def daily_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per day how many batches ran at once and for how long, to size the cluster request."""
+    """Measure per day how many batches ran at once and for how long, to size the cluster request.
+
+    Gives one row per day on which a batch ran. A batch that crosses midnight counts on each day it
+    touches, with the hours that fall into it.
+    """
     return attempts.daily_load(Ledger(spark, data_dir).attempts)
 
 
 def approx_batch_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the usual and the slow duration for each size of batch, to choose time limits."""
+    """Estimate the usual and the slow duration for each size of batch, to choose time limits.
+
+    Gives one row per population and runs per batch, with the median and the 95th percentile of the
+    seconds that its successful batches took.
+    """
     ledger = Ledger(spark, data_dir)
     return attempts.estimate_batch_times(ledger.attempts, ledger.accepted)
 
 
 def parse_console_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover each launch's scenario, start, finish and progress from what it printed."""
+    """Recover each launch's scenario, start, finish and progress from what it printed.
+
+    The log is the only record that the launcher itself keeps. Gives one row per launch with a log;
+    what the log does not tell is null. Times are local to the launch's machine.
+    """
     return console.parse_logs(Ledger(spark, data_dir)["console_lines"])
 
 
 def check_logs_against_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find launches whose log and reports disagree, such as finished ones that were never published."""
+    """Find launches whose log and reports disagree, such as finished ones that were never published.
+
+    Gives one row per such launch with the first `finding` that applies: 'finish_not_reported',
+    'no_reports', 'no_log', 'finish_not_printed' or 'progress_differs'.
+    """
     ledger = Ledger(spark, data_dir)
     return console.compare_with_reports(console.parse_logs(ledger["console_lines"]), ledger["run_events"])
 
 
 def failure_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the last error lines of the launches that did not finish, to show the commonest causes."""
+    """Group the last error lines of the launches that did not finish, to show the commonest causes.
+
+    Gives one row per message, with '#' in place of its numbers: how many launches it ended, their
+    share of all that left a message, and one of them to look at.
+    """
     ledger = Ledger(spark, data_dir)
     messages = console.failure_messages(ledger["console_lines"], ledger["run_events"])
     return console.count_templates(messages)
 
 
 def failed_launch_recoveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which later launch made up for each failed one, how much later, and with what changes."""
+    """Show which later launch made up for each failed one, how much later, and with what changes.
+
+    Gives one row per accepted launch that failed. A null `recovered_by` marks a scenario that is
+    still waiting for its results.
+    """
     ledger = Ledger(spark, data_dir)
     return recovery.recoveries(ledger.accepted, ledger["run_events"])

@@ -45,8 +45,8 @@ def new_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the entries of each launch's second snapshot that its first lacks, logs included."""
     inventory = Ledger(spark, data_dir)["file_inventory"]
     return entries.new_entries(
-        after=entries.top_level_entries(inventory.where("phase = 'after'")),
-        before=entries.top_level_entries(inventory.where("phase = 'before'")),
+        after=entries.top_level_entries(inventory.where(inventory.phase == "after")),
+        before=entries.top_level_entries(inventory.where(inventory.phase == "before")),
     )
 
 

@@ -3,15 +3,24 @@
 import tempfile
 import uuid
 from collections.abc import Mapping
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Adaptive execution sizes every shuffle and splits the hot keys of joins.
-DEFAULT_SETTINGS = {
+# No result depends on these settings; they only make the jobs faster.
+RECOMMENDED_SETTINGS = {
+    # Adaptive execution sizes every shuffle and splits the hot keys of joins.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Paths compress some twenty times, so file sizes understate the work and the memory.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.autoBroadcastJoinThreshold": "512k",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+    # The jobs share most of their plans, and so can share the code generated for them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -20,7 +29,7 @@ DEFAULT_SETTINGS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings, overridden by `settings`."""
-    chosen = {**DEFAULT_SETTINGS, **(settings or {})}
+    chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("runledger").config(map=chosen).getOrCreate()
 
 
@@ -49,3 +58,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def checkpoint_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """Checkpoint `rows`, and take one small `aggregate` of them in the same pass."""
+    observation = Observation()
+    stored = checkpoint(rows.observe(observation, aggregate.alias("measure")))
+    return stored, observation.get["measure"]

@@ -1 +1,9 @@
-"""Writers: Parquet tables, tables that are updated in place, and named text files."""
+"""Writers. Every one of them can be stopped and repeated without losing or doubling a row.
+
+| Writer | For |
+| --- | --- |
+| `outputs.Outputs` | a table that each run of a job replaces whole |
+| `bucketed.BucketedTable`, `ScenarioTable` | a table in which a load replaces some scenarios |
+| `live_table.LiveTable` | a table in which a stream keeps changing a few keys |
+| `text_files`, `manifest_files` | text files with exact names and line order |
+"""

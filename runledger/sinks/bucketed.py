@@ -1,9 +1,9 @@
 """Parquet tables that loads update in place, by overwriting only the partitions they touch."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,101 +15,85 @@ _BUCKET_COUNT_MARKER = "_BUCKETS_"
 
 
 class BucketedTable:
-    """A Parquet table partitioned by `bucket`, the integer expression `locality` modulo a count.
+    """A Parquet table partitioned by `bucket`, the hash of its `key` column modulo a count.
 
     A partition per key would mean millions of small folders, named by free text. The count is
     fixed when the table is first written and defaults to the cluster's number of cores. Files are
-    sorted by `sort_by`, so filters on it skip row groups. One writer at a time.
+    sorted by the key, so filters on it skip row groups. One writer at a time.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        locality: str,
-        sort_by: Sequence[str],
-        buckets: int | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, buckets: int | None = None):
         self._spark = spark
         self._path = path
         self._pending = f"{path}.pending"
         self._stored_schema = StructType.fromDDL(f"{schema}, bucket INT")
-        self._columns = self._stored_schema.names[:-1]
-        self._locality = locality
-        self._sort_by = sort_by
+        self._key = key
         self._buckets_if_new = buckets or spark.sparkContext.defaultParallelism
 
     def read(self) -> DataFrame:
         """Read the whole table."""
         return self._load(self._path).drop("bucket")
 
-    def read_buckets_of(self, rows: DataFrame) -> DataFrame:
-        """Read only the partitions into which `rows` fall."""
+    def read_buckets_of(self, keys: DataFrame) -> DataFrame:
+        """Read only the partitions into which `keys` fall."""
         if self._is_new():
             return self.read().limit(0)
-        buckets = rows.selectExpr(f"collect_set({self._bucket})").first()[0]
-        listed = ", ".join(map(str, buckets)) or "NULL"
-        return self._load(self._path).where(f"bucket IN ({listed})").drop("bucket")
+        buckets = keys.select(F.collect_set(self._bucket)).first()[0]
+        return self._load(self._path).where(F.col("bucket").isin(buckets)).drop("bucket")
 
-    def overwrite_buckets(self, rows: DataFrame) -> None:
-        """Replace the partitions into which `rows` fall. For rows that can be computed again."""
-        self._overwrite(self._with_bucket(rows))
-
-    def merge(self, load: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Replace the partitions into which `load` falls by `combine(their rows)`; return those.
+    def merge(self, keys: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the partitions into which `keys` fall by `combine(their stored rows)`.
 
         Overwriting partitions is not atomic, and a stop halfway would lose the rows of earlier
         loads. The new rows are therefore stored beside the table first, and the next merge
         completes an overwrite that was cut short. `combine` must not leave a partition empty.
         """
-        if self._marked("_SUCCESS") and not self._marked("_APPLIED"):
-            self._apply_pending()
+        self.recover()
+        merged = combine(self.read_buckets_of(keys)).withColumn("bucket", self._bucket)
+        merged = merged.select(*self._stored_schema.names)
         if self._is_new():
-            self.overwrite_buckets(combine(self.read_buckets_of(load)))
-            return self.read()
-        merged = self._with_bucket(combine(self.read_buckets_of(load)))
-        merged.write.mode("overwrite").parquet(self._pending)
-        return self._apply_pending()
+            self._overwrite(merged)
+        else:
+            merged.write.mode("overwrite").parquet(self._pending)
+            self._apply_pending()
 
-    def upsert(self, load: DataFrame, fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def upsert(self, load: DataFrame, fold: Callable[[DataFrame], DataFrame]) -> None:
         """Merge `load` by a `fold` that reduces stored and new rows together to one per key."""
-        return self.merge(load, lambda stored: fold(stored.select(load.columns).unionByName(load)))
+        self.merge(load, lambda stored: fold(stored.unionByName(load)))
+
+    def recover(self) -> None:
+        """Complete the last merge, if it was stopped after its rows were staged."""
+        if self._is_marked("_SUCCESS") and not self._is_marked("_APPLIED"):
+            self._apply_pending()
 
     @cached_property
-    def _bucket(self) -> str:
+    def _bucket(self) -> Column:
         marker = f"{self._path}/{_BUCKET_COUNT_MARKER}"
-        found = HadoopPath(self._spark, f"{marker}*").first_match()
-        if found:
-            count = int(found.removeprefix(_BUCKET_COUNT_MARKER))
+        if found := HadoopPath(self._spark, f"{marker}*").matches():
+            count = int(found[0].rpartition(_BUCKET_COUNT_MARKER)[2])
         else:
             count = self._buckets_if_new
             HadoopPath(self._spark, f"{marker}{count}").touch()
-        return f"int(pmod({self._locality}, {count}))"
+        return F.pmod(F.xxhash64(self._key), F.lit(count)).cast("int")
 
     def _is_new(self) -> bool:
-        return not HadoopPath(self._spark, f"{self._path}/bucket=*").first_match()
+        return not HadoopPath(self._spark, f"{self._path}/bucket=*").has_matches()
 
-    def _with_bucket(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*self._columns, f"{self._bucket} AS bucket")
+    def _is_marked(self, marker: str) -> bool:
+        return HadoopPath(self._spark, f"{self._pending}/{marker}").exists()
 
     def _load(self, path: str) -> DataFrame:
         return read_stored(self._spark, path, self._stored_schema)
 
-    def _marked(self, marker: str) -> bool:
-        return HadoopPath(self._spark, f"{self._pending}/{marker}").exists()
-
-    def _apply_pending(self) -> DataFrame:
-        pending = self._load(self._pending)
-        self._overwrite(pending)
+    def _apply_pending(self) -> None:
+        self._overwrite(self._load(self._pending))
         HadoopPath(self._spark, f"{self._pending}/_APPLIED").touch()
-        return pending.drop("bucket")
 
     def _overwrite(self, rows: DataFrame) -> None:
         """Write few files per partition; unlike a repartition, a rebalance splits a hot one."""
         (
             rows.hint("rebalance", "bucket")
-            .sortWithinPartitions("bucket", *self._sort_by)
+            .sortWithinPartitions("bucket", self._key)
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(self._path, mode="overwrite", partitionBy="bucket")
         )
@@ -124,33 +108,36 @@ class ScenarioTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: str, buckets: int | None = None):
         self._spark = spark
-        self._table = BucketedTable(
-            spark, path, f"{schema}, is_marker BOOLEAN", "xxhash64(scenario)", ["scenario"], buckets
-        )
+        self._table = BucketedTable(spark, path, f"{schema}, is_marker BOOLEAN", "scenario", buckets)
 
     def replace(self, rows: DataFrame, scenarios: DataFrame) -> None:
         """Replace all rows of `scenarios`, one row each, by `rows`, which belong to them.
 
         Any further columns of `scenarios` are kept in their markers.
         """
-        load = rows.selectExpr("*", "false AS is_marker").unionByName(
-            scenarios.selectExpr("*", "true AS is_marker"), allowMissingColumns=True
-        )
+        markers = scenarios.withColumn("is_marker", F.lit(True))
+        load = rows.withColumn("is_marker", F.lit(False)).unionByName(markers, allowMissingColumns=True)
         names = scenarios.select("scenario")
-        self._table.merge(
-            names, lambda stored: lookup(stored, names, ["scenario"], "left_anti").unionByName(load)
-        )
+
+        def replace_in(stored: DataFrame) -> DataFrame:
+            return lookup(stored, names, ["scenario"], "left_anti").unionByName(load)
+
+        self._table.merge(names, replace_in)
 
     def read(self) -> DataFrame:
         """Read the rows of all scenarios."""
-        return self._table.read().where("NOT is_marker").drop("is_marker")
+        return _without_markers(self._table.read())
 
     def read_scenario(self, scenario: str) -> DataFrame:
         """Read one scenario, from its own partition and row groups only."""
         name = self._spark.range(1).select(F.lit(scenario).alias("scenario"))
-        rows = self._table.read_buckets_of(name).where(F.col("scenario") == scenario)
-        return rows.where("NOT is_marker").drop("is_marker")
+        return _without_markers(self._table.read_buckets_of(name).where(F.col("scenario") == scenario))
 
     def markers_near(self, scenarios: DataFrame) -> DataFrame:
-        """Read the markers in the partitions of `scenarios`."""
+        """Read the markers in the partitions of `scenarios`, for a writer about to replace them."""
+        self._table.recover()
         return self._table.read_buckets_of(scenarios).where("is_marker").drop("is_marker")
+
+
+def _without_markers(stored: DataFrame) -> DataFrame:
+    return stored.where(~F.col("is_marker")).drop("is_marker")

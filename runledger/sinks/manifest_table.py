@@ -1,10 +1,10 @@
 """The stored table of every scenario's current manifest lines."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from runledger.distributed.joins import broadcast_if_small, lookup
-from runledger.operators.entries import LAUNCH, new_outputs, order_entries
-from runledger.operators.manifests import current_launches
+from runledger.distributed.joins import broadcast_if_small
+from runledger.operators.manifests import current_launches, outputs_of
 from runledger.session import checkpoint
 from runledger.sinks.bucketed import ScenarioTable
 
@@ -19,25 +19,20 @@ class ManifestTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
-        schema = f"{LINE_SCHEMA}, finished_at TIMESTAMP_NTZ"
-        self._table = ScenarioTable(spark, path, schema, buckets)
+        self._table = ScenarioTable(spark, path, f"{LINE_SCHEMA}, finished_at TIMESTAMP_NTZ", buckets)
 
-    def load(self, finished: DataFrame, inventory: DataFrame) -> None:
-        """Apply finishes, as `manifests.finished_launches` lists them.
+    def load(self, finished: DataFrame, lines: DataFrame) -> None:
+        """Let each of the `finished` launches take over its scenario, unless a later one has it.
 
-        Only the snapshots of the launches that take over a manifest are compared.
+        `finished` is as `manifests.finished_launches` gives it. `lines` holds the numbered outputs
+        of at least these launches.
         """
+        finish, holder = F.struct("finished_at", "launch_id"), F.col("holder")
         candidates = checkpoint(current_launches(finished))
-        holders = self._table.markers_near(candidates).selectExpr(
-            "scenario", "struct(finished_at, launch_id) AS holder"
-        )
-        winners = broadcast_if_small(
-            candidates.join(holders, "scenario", "left")
-            .where("holder IS NULL OR holder <= struct(finished_at, launch_id)")
-            .drop("holder")
-        )
-        outputs = new_outputs(lookup(inventory, winners, LAUNCH, "left_semi"))
-        self._table.replace(order_entries(outputs, ["scenario"]), winners)
+        holders = self._table.markers_near(candidates).select("scenario", finish.alias("holder"))
+        contests = candidates.join(holders, "scenario", "left")
+        winners = broadcast_if_small(contests.where(holder.isNull() | (holder <= finish)).drop("holder"))
+        self._table.replace(outputs_of(lines, winners), winners)
 
     def read(self) -> DataFrame:
         """Read the lines of all scenarios."""

@@ -1,14 +1,16 @@
 """A family of CSV files, chosen by a name pattern, as one typed table."""
 
+import operator
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from runledger.filesystem import HadoopPath
 from runledger.functions.csv_fields import field_value, is_filled, split_fields
-from runledger.functions.expressions import literal
 
 # Hadoop's checksumming local file system cannot open a name that contains ':'.
 _PLAIN_LOCAL_FILES = {
@@ -16,9 +18,6 @@ _PLAIN_LOCAL_FILES = {
     "fs.file.impl.disable.cache": "true",
 }
 
-# Spark reports file names URL-encoded, but leaves '+' as it is.
-_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-
 
 def read_lines(
     spark: SparkSession, folder: str, glob: str, stream_reader: DataStreamReader | None = None
@@ -30,12 +29,14 @@ def read_lines(
     partition and read it.
     """
     depth = len(re.split("/+", HadoopPath(spark, folder).qualified().rstrip("/"))) + 1
+    # Spark reports file names URL-encoded, but leaves '+' as it is.
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     reader = stream_reader or spark.read
     return (
         reader.options(**_PLAIN_LOCAL_FILES)
         .text(folder, lineSep="\n", pathGlobFilter=glob, recursiveFileLookup=True)
-        .where(f"size(split(_metadata.file_path, '/+')) = {depth}")
-        .selectExpr(f"{_FILE_NAME} AS source_file", "value AS line")
+        .where(F.size(F.split("_metadata.file_path", "/+")) == depth)
+        .select(file_name.alias("source_file"), F.col("value").alias("line"))
     )
 
 
@@ -43,25 +44,26 @@ def parse_lines(lines: DataFrame, schema: StructType, header: bool = True) -> Da
     """Add the fields of `schema` and a `malformed` flag to each `line`.
 
     Blank lines are dropped, and so is the header wherever it appears. A line is malformed if its
-    quoting, its field count or the spelling of a number is wrong.
+    quoting, its field count or the spelling of a number is wrong, or if a number is too large.
     """
-    lines = lines.where("trim(line) != ''")
+    line, fields = F.col("line"), F.col("_fields")
+    lines = lines.where(F.trim(line) != "")
     if header:
-        lines = lines.where(f"line != {literal(','.join(schema.names))}")
-    columns = [(f"_fields[{index}]", f"`{field.name}`", field.dataType) for index, field in enumerate(schema)]
-    values = [f"{field_value(text, data_type)} AS {name}" for text, name, data_type in columns]
-    too_large = " OR ".join(f"({name} IS NULL AND {is_filled(text)})" for text, name, _ in columns)
+        lines = lines.where(line != ",".join(schema.names))
+    values = {field.name: field_value(fields[index], field.dataType) for index, field in enumerate(schema)}
+    too_large = [F.isnull(f"`{name}`") & is_filled(fields[index]) for index, name in enumerate(schema.names)]
     # No filter can pass a generator. Without one, a filter would split the line again for each field.
     return (
-        lines.selectExpr("*", f"explode(array({split_fields('line', schema)})) AS _fields")
-        .selectExpr("*", *values)
-        .selectExpr("* EXCEPT (_fields)", f"_fields IS NULL OR {too_large} AS malformed")
+        lines.withColumn("_fields", F.explode(F.array(split_fields(line, schema))))
+        .withColumns(values)
+        .withColumn("malformed", reduce(operator.or_, too_large, fields.isNull()))
+        .drop("_fields")
     )
 
 
 def well_formed(parsed: DataFrame) -> DataFrame:
     """Keep the records among parsed lines, each with its `source_file`."""
-    return parsed.where("NOT malformed").drop("line", "malformed")
+    return parsed.where(~F.col("malformed")).drop("line", "malformed")
 
 
 def quarantined(parsed: DataFrame) -> DataFrame:

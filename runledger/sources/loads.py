@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from runledger.functions.times import epoch_micros
 
@@ -11,10 +12,10 @@ def successive_loads(rows: DataFrame, time: str, loads: int) -> Iterator[DataFra
     """Cut `rows` into `loads` equally long periods of the column `time`, earliest first."""
     if loads < 1:
         raise ValueError(f"There must be at least one load, not {loads}")
-    micros = epoch_micros(time)
-    first, last = rows.selectExpr(f"min({micros})", f"max({micros})").first()
+    micros = epoch_micros(F.col(time))
+    first, last = rows.select(F.min(micros), F.max(micros)).first()
     if first is None:
         return
     period = (last - first) // loads + 1
     for start in range(first, first + loads * period, period):
-        yield rows.where(f"{micros} BETWEEN {start} AND {start + period - 1}")
+        yield rows.where(micros.between(start, start + period - 1))

@@ -1,6 +1,6 @@
-"""Jobs that keep stored tables current while new files arrive.
+"""Jobs that keep stored tables current while new files arrive in an inbox.
 
-A report counts however late it is, so no watermark could ever free a state store. These jobs
-keep what they know in their own tables instead, and a delivery only rewrites the partitions
-that it touches.
+A row counts however late it arrives, so no stream has a watermark, which would drop it. What a
+stream must remember lives on disk instead, in RocksDB state or in its own tables, and a delivery
+writes only the rows that it changes.
 """

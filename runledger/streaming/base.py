@@ -2,6 +2,8 @@
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,17 +15,26 @@ from runledger.ledger import Ledger
 from runledger.sinks.outputs import Outputs
 from runledger.sources.tables import SCHEMAS, read_stored, table_path
 
+# State is never evicted, so it is kept off the heap, and only its changes are checkpointed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class StreamJob(ABC):
-    """Applies each delivery of new `source` rows to tables in the output folder.
+    """Reads new files from an inbox, transforms them as a stream and stores each delivery's output.
 
-    Spark records under `<name>.progress` which files each delivery holds. After a stop it repeats
-    the last delivery, so `apply` must give the same tables when it runs twice. Tables that do not
-    stream are read from `data_dir`.
+    Spark records under `<name>.progress` which files each delivery holds, and the state after it.
+    After a stop it repeats the last delivery, so `store` must give the same tables when it runs
+    twice. That folder and the job's tables belong together. Tables that do not stream are read
+    from `data_dir`.
     """
 
     name: ClassVar[str]
-    source: ClassVar[str]
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
         self.spark = spark
@@ -31,51 +42,84 @@ class StreamJob(ABC):
         self.out = Outputs(spark, out_dir)
 
     @abstractmethod
-    def apply(self, delivery: DataFrame, delivery_id: int) -> None:
-        """Bring the stored tables up to date with one delivery."""
+    def watch(self, reader: DataStreamReader, inbox: str) -> DataFrame:
+        """Read the files of `inbox` as a stream."""
+
+    def transform(self, arrivals: DataFrame) -> DataFrame:
+        """Describe the streaming query. An aggregation in it hands `store` only its changed rows."""
+        return arrivals
+
+    @abstractmethod
+    def store(self, delivery: DataFrame, delivery_id: int) -> None:
+        """Bring the stored tables up to date with what `transform` made of one delivery."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """Read the job's main table as it stands."""
 
-    def start(
-        self, inbox: str, follow: bool = False, files_per_delivery: int | None = None
-    ) -> StreamingQuery:
-        """Work through the files in `inbox` that are new, then stop or, if `follow`, keep watching."""
+    def start(self, inbox: str, follow: bool = False, max_files: int | None = None) -> StreamingQuery:
+        """Work through the files in `inbox` that are new, then stop or, if `follow`, keep watching.
+
+        A delivery holds at most `max_files` files.
+        """
         reader = self.spark.readStream
-        if files_per_delivery is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_delivery)
-        writer = self._watch(reader, inbox).writeStream.foreachBatch(self.apply)
+        if max_files is not None:
+            reader = reader.option("maxFilesPerTrigger", max_files)
+        changes = self.transform(self.watch(reader, inbox))
+        writer = changes.writeStream.outputMode("update").foreachBatch(self.store)
         if not follow:
             writer = writer.trigger(availableNow=True)
-        return writer.start(checkpointLocation=self.out.path(f"{self.name}.progress"))
+        with _unless_set(self.spark, _STATE_SETTINGS):
+            return writer.start(checkpointLocation=self.out.path(f"{self.name}.progress"))
 
-    def catch_up(self, inbox: str, files_per_delivery: int | None = None) -> DataFrame:
+    def catch_up(self, inbox: str, max_files: int | None = None) -> DataFrame:
         """Apply all files in `inbox` that are new, and return the result."""
-        self.start(inbox, files_per_delivery=files_per_delivery).awaitTermination()
+        self.start(inbox, max_files=max_files).awaitTermination()
         return self.result()
 
+    def _append(self, table: str, rows: DataFrame, delivery_id: int) -> None:
+        """Add a delivery's rows as a partition of their own, which a repeat overwrites."""
+        rows.write.mode("overwrite").parquet(self.out.path(f"{table}/delivery={delivery_id}"))
+
+    def _read(self, table: str, schema: str) -> DataFrame:
+        return read_stored(self.spark, self.out.path(table), StructType.fromDDL(schema))
+
+
+class TableStream(StreamJob):
+    """A job whose inbox receives Parquet files with new rows of the recorded table `source`."""
+
+    source: ClassVar[str]
+    source_columns: ClassVar[Sequence[str]] = ("*",)
+
+    def watch(self, reader: DataStreamReader, inbox: str) -> DataFrame:
+        arrivals = reader.schema(SCHEMAS[self.source]).parquet(inbox, recursiveFileLookup=True)
+        return arrivals.select(*self.source_columns)
+
     def replay(self, deliveries: int = 3) -> DataFrame:
-        """Backfill from the recorded `source` table, streamed in about `deliveries` parts.
+        """Backfill from the whole recorded table, streamed in about `deliveries` parts.
 
-        A table of enough files is streamed where it lies. Any other is first dealt out to
-        `<name>.inbox`, once, so that a stopped replay resumes with the same files.
+        A table of enough files is streamed where it lies. Any other is first cut into files in
+        `<name>.inbox`, once, so that a stopped replay resumes with the same ones.
         """
         inbox, recorded = table_path(self.ledger.data_dir, self.source), self.ledger[self.source]
         if len(recorded.inputFiles()) < max(deliveries, 2):
             inbox = self.out.path(f"{self.name}.inbox")
             if not HadoopPath(self.spark, f"{inbox}/_SUCCESS").exists():
-                dealt = recorded.selectExpr("*", f"pmod(hash(*), {deliveries}) AS part")
-                dealt.write.parquet(inbox, mode="overwrite", partitionBy="part")
+                rows_per_file = math.ceil(recorded.count() / deliveries)
+                writer = recorded.select(*self.source_columns).write.mode("overwrite")
+                writer.option("maxRecordsPerFile", rows_per_file).parquet(inbox)
             recorded = self.spark.read.schema(recorded.schema).parquet(inbox)
-        return self.catch_up(inbox, max(math.ceil(len(recorded.inputFiles()) / deliveries), 1))
-
-    def _watch(self, reader: DataStreamReader, inbox: str) -> DataFrame:
-        return reader.schema(SCHEMAS[self.source]).parquet(inbox, recursiveFileLookup=True)
-
-    def _append(self, table: str, rows: DataFrame, delivery_id: int) -> None:
-        """Add a delivery's rows as a partition of their own, which a repeat overwrites."""
-        rows.write.mode("overwrite").parquet(self.out.path(f"{table}/delivery={delivery_id}"))
-
-    def _read(self, table: str, schema: str) -> DataFrame:
-        return read_stored(self.spark, self.out.path(table), StructType.fromDDL(schema))
+        return self.catch_up(inbox, max_files=max(math.ceil(len(recorded.inputFiles()) / deliveries), 1))
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the `settings` that the session leaves open, for as long as a query needs to copy them."""
+    left_open = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in left_open:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in left_open:
+            spark.conf.unset(name)

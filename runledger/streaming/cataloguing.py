@@ -4,60 +4,96 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runledger.operators import manifests, snapshots
-from runledger.sinks.bucketed import BucketedTable
+from runledger.distributed.joins import within_range_of
+from runledger.ledger import Ledger
+from runledger.operators import entries, manifests, snapshots
+from runledger.session import checkpoint
+from runledger.sinks.live_table import LiveTable
 from runledger.sinks.manifest_table import ManifestTable
-from runledger.streaming.base import StreamJob
+from runledger.streaming.base import TableStream
 
+_REGISTER_SCHEMA = """
+    root STRING, name STRING, first_seen_at TIMESTAMP_NTZ, last_seen_at TIMESTAMP_NTZ,
+    first_launch_id BIGINT"""
 
-class EntryRegister(StreamJob):
+
+class EntryRegister(TableStream):
     """Keep a register of every output entry ever listed, and of who saw it first.
 
-    Time is the time of listing, so an old snapshot that arrives late corrects the register.
+    Time is the time of listing, so an old snapshot that arrives late corrects the register. What
+    deliveries saw can be merged by minimum and maximum, so the register needs no other state.
     """
 
     name = "entry_register"
     source = "file_inventory"
+    source_columns = ("launch_id", "listed_at", "root", "rel_path")
+
+    def transform(self, arrivals: DataFrame) -> DataFrame:
+        return snapshots.sighting_facts(arrivals)
 
-    def apply(self, delivery: DataFrame, delivery_id: int) -> None:
-        self._register.upsert(snapshots.sighting_facts(delivery), snapshots.fold_sightings)
+    def store(self, delivery: DataFrame, delivery_id: int) -> None:
+        self._register.upsert(snapshots.fold_sightings(delivery), delivery_id)
 
     def result(self) -> DataFrame:
         return self._register.read()
 
     @cached_property
-    def _register(self) -> BucketedTable:
-        schema = """root STRING, name STRING, first_seen_at TIMESTAMP_NTZ,
-            last_seen_at TIMESTAMP_NTZ, first_launch_id BIGINT"""
-        return BucketedTable(self.spark, self.out.path(self.name), schema, "xxhash64(root)", ["root"])
+    def _register(self) -> LiveTable:
+        path = self.out.path(self.name)
+        return LiveTable(self.spark, path, _REGISTER_SCHEMA, ["root", "name"], snapshots.fold_sightings)
 
 
-class LiveManifests(StreamJob):
+class LiveManifests(TableStream):
     """Replace a scenario's stored manifest lines as soon as one of its launches has finished.
 
-    A launch and its snapshots must be in the data folder by the time its finish arrives.
+    A launch and its snapshots must be in the data folder by the time its finish arrives. Each
+    delivery compares the snapshots of its own launches, unless their numbered outputs are already
+    `catalogued`.
     """
 
     name = "live_manifest_lines"
     source = "run_events"
-
-    def apply(self, delivery: DataFrame, delivery_id: int) -> None:
+    source_columns = ("launch_id", "kind", "event_time")
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        out_dir: str | None = None,
+        catalogued: DataFrame | None = None,
+    ):
+        super().__init__(spark, data_dir, out_dir)
+        self._catalogued = catalogued
+        self._table = ManifestTable(spark, self.out.path(self.name))
+
+    def store(self, delivery: DataFrame, delivery_id: int) -> None:
         finished = manifests.finished_launches(self.ledger["launches"], delivery)
-        self._table.load(finished, self.ledger["file_inventory"])
+        self._table.load(finished, self._lines_of(finished))
 
     def result(self) -> DataFrame:
         return self._table.read()
 
-    @cached_property
-    def _table(self) -> ManifestTable:
-        return ManifestTable(self.spark, self.out.path(self.name))
+    def _lines_of(self, finished: DataFrame) -> DataFrame:
+        if self._catalogued is not None:
+            return self._catalogued
+        inventory = within_range_of(self.ledger["file_inventory"], finished, "launch_id")
+        return entries.order_entries(manifests.outputs_of(entries.new_outputs(inventory), finished))
 
 
 def stream_first_seen_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Backfill the register of output entries by streaming all recorded snapshots through it."""
+    """Backfill the register of output entries by streaming all recorded snapshots through it.
+
+    Gives one row per output folder and entry, logs aside, with the first and last time it was
+    listed and the launch that listed it first. `EntryRegister` keeps the table current from then on.
+    """
     return EntryRegister(spark, data_dir, out_dir).replay()
 
 
 def stream_manifest_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Backfill the live manifest table by streaming all recorded progress reports through it."""
-    return LiveManifests(spark, data_dir, out_dir).replay()
+    """Backfill the live manifest table by streaming all recorded progress reports through it.
+
+    Ends with the lines of `replace_manifest_table`, in whatever order the finishes arrive. The
+    snapshots are catalogued once for all deliveries.
+    """
+    catalogued = checkpoint(entries.order_entries(Ledger(spark, data_dir).outputs))
+    return LiveManifests(spark, data_dir, out_dir, catalogued).replay()

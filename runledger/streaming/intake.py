@@ -7,23 +7,24 @@ from runledger.conventions import POPULATION_GLOB
 from runledger.operators import batches, population, validation
 from runledger.session import checkpoint
 from runledger.sources import csv_family
-from runledger.streaming.base import StreamJob
+from runledger.streaming.base import StreamJob, TableStream
 
 _BATCH_SCHEMA = """
     launch_id BIGINT, batch BIGINT, scenario STRING, model_path STRING, batch_seed BIGINT,
     population BIGINT, runs_per_batch BIGINT, first_year BIGINT, last_year BIGINT"""
 
 
-class WorkList(StreamJob):
+class WorkList(TableStream):
     """Validate launches as they are submitted, and append their batches to the work list.
 
-    Rejected launches go to `work_list_quarantine` with their reason.
+    Rejected launches go to `work_list_quarantine` with their reason. Every delivery reads the
+    catalog of paths anew, so model folders can be added while the stream runs.
     """
 
     name = "work_list"
     source = "launches"
 
-    def apply(self, delivery: DataFrame, delivery_id: int) -> None:
+    def store(self, delivery: DataFrame, delivery_id: int) -> None:
         validated = checkpoint(validation.validate_launches(delivery, self.ledger["path_catalog"]))
         self._append(f"{self.name}_quarantine", validation.rejected(validated), delivery_id)
         self._append(self.name, batches.expand_batches(validation.accepted(validated)), delivery_id)
@@ -40,18 +41,23 @@ class PopulationIntake(StreamJob):
 
     name = "population_records"
 
-    def apply(self, delivery: DataFrame, delivery_id: int) -> None:
-        parsed = population.parse_population(delivery)
-        self._append(f"{self.name}_quarantine", csv_family.quarantined(parsed), delivery_id)
-        self._append(self.name, csv_family.well_formed(parsed), delivery_id)
+    def watch(self, reader: DataStreamReader, inbox: str) -> DataFrame:
+        return csv_family.read_lines(self.spark, inbox, POPULATION_GLOB, reader)
+
+    def transform(self, arrivals: DataFrame) -> DataFrame:
+        return population.parse_population(arrivals)
+
+    def store(self, delivery: DataFrame, delivery_id: int) -> None:
+        self._append(f"{self.name}_quarantine", csv_family.quarantined(delivery), delivery_id)
+        self._append(self.name, csv_family.well_formed(delivery), delivery_id)
 
     def result(self) -> DataFrame:
         return self._read(self.name, f"source_file STRING, {population.POPULATION_SCHEMA.toDDL()}")
 
-    def _watch(self, reader: DataStreamReader, inbox: str) -> DataFrame:
-        return csv_family.read_lines(self.spark, inbox, POPULATION_GLOB, reader)
-
 
 def stream_plan_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Backfill the work list by streaming all recorded launches through it."""
+    """Backfill the work list by streaming all recorded launches through it.
+
+    Ends with the batches of `plan_batches`. `WorkList` keeps appending to the list from then on.
+    """
     return WorkList(spark, data_dir, out_dir).replay()

@@ -1,141 +1,163 @@
 """Streams that watch running launches through their progress reports."""
 
+from collections.abc import Sequence
+from functools import cached_property
+from typing import ClassVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger.functions.expressions import named
+from runledger.distributed.joins import lookup, within_range_of
 from runledger.operators import attempts, progress
-from runledger.sinks.bucketed import BucketedTable
-from runledger.streaming.base import StreamJob
-
-# Launches that run at one time have neighbouring ids, and their reports fall on the same days.
-# Keeping those together lets an ordinary delivery touch few partitions.
-_BY_LAUNCH = "launch_id DIV 4096"
-_BY_DAY = "unix_date(date(window_start))"
+from runledger.sinks.live_table import LiveTable, latest_rows
+from runledger.streaming.base import TableStream
 
-_MILESTONES = """
+_MILESTONE_SCHEMA = """
     launch_id BIGINT, batch BIGINT, started_at TIMESTAMP_NTZ, batch_started_at TIMESTAMP_NTZ,
-    batch_succeeded_at TIMESTAMP_NTZ, failed_at TIMESTAMP_NTZ, finished_at TIMESTAMP_NTZ,
-    first_event_at TIMESTAMP_NTZ, last_event_at TIMESTAMP_NTZ"""
-_PROGRESS = """
-    launch_id BIGINT, state STRING, batches_started BIGINT, batches_succeeded BIGINT,
-    first_event_at TIMESTAMP_NTZ, last_event_at TIMESTAMP_NTZ"""
-_REPORT = "STRUCT<event_time: TIMESTAMP_NTZ, event_id: BIGINT, node: STRING, exit_code: INT>"
-_COMPLETED = """
-    launch_id BIGINT, batch BIGINT, started_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ,
-    exit_code INT, seconds DOUBLE"""
-_EXITS = "node STRING, window_start TIMESTAMP_NTZ, launch_id BIGINT, batch BIGINT, failed BOOLEAN"
-_RATES = "node STRING, window_start TIMESTAMP_NTZ, exits BIGINT, failures BIGINT, failure_rate DOUBLE"
-_ALERTS = "launch_id BIGINT, started_at TIMESTAMP_NTZ, deadline TIMESTAMP_NTZ, last_batch BIGINT"
-
-
-class _ReportStream(StreamJob):
+    ended_at TIMESTAMP_NTZ"""
+_ALERT_SCHEMA = "launch_id BIGINT, started_at TIMESTAMP_NTZ, deadline TIMESTAMP_NTZ, last_batch BIGINT"
+
+
+class _ReportAggregate(TableStream):
+    """A streaming aggregation of reports by `keys`, whose changed rows are upserted into a table."""
+
     source = "run_events"
+    keys: ClassVar[Sequence[str]]
+    schema: ClassVar[str]
 
-    def _by_launch(self, table: str, schema: str) -> BucketedTable:
-        return BucketedTable(self.spark, self.out.path(table), schema, _BY_LAUNCH, ["launch_id"])
+    def store(self, delivery: DataFrame, delivery_id: int) -> None:
+        self._table.upsert(delivery, delivery_id)
 
-    def _by_day(self, table: str, schema: str) -> BucketedTable:
-        return BucketedTable(self.spark, self.out.path(table), schema, _BY_DAY, ["window_start"])
+    def result(self) -> DataFrame:
+        return self._table.read()
 
-    def _update_milestones(self, delivery: DataFrame) -> DataFrame:
-        """Store the delivery's milestones, and return all those in the partitions it touched."""
-        table = self._by_launch(f"{self.name}_milestones", _MILESTONES)
-        return table.upsert(progress.milestone_facts(delivery), progress.fold_milestones)
+    @cached_property
+    def _table(self) -> LiveTable:
+        return LiveTable(self.spark, self.out.path(self.name), self.schema, self.keys)
 
 
-class LaunchProgress(_ReportStream):
+class LaunchProgress(_ReportAggregate):
     """Keep a status row for every launch."""
 
     name = "launch_progress"
+    keys = ("launch_id",)
+    schema = """
+        launch_id BIGINT, state STRING, batches_started BIGINT, batches_succeeded BIGINT,
+        first_event_at TIMESTAMP_NTZ, last_event_at TIMESTAMP_NTZ"""
 
-    def apply(self, delivery: DataFrame, delivery_id: int) -> None:
-        status = progress.launch_progress(self._update_milestones(delivery))
-        self._by_launch(self.name, _PROGRESS).overwrite_buckets(status)
-
-    def result(self) -> DataFrame:
-        return self._by_launch(self.name, _PROGRESS).read()
+    def transform(self, arrivals: DataFrame) -> DataFrame:
+        return progress.launch_progress(arrivals)
 
 
-class CompletedBatches(_ReportStream):
+class CompletedBatches(_ReportAggregate):
     """Match batch exits to their starts, whichever arrives first.
 
-    A batch that still waits for one of the two is stored as well, with null `seconds`.
+    A batch that lacks one of the two, or whose earliest exit turns out to precede its start, is
+    stored with null `seconds`. That is how a late report withdraws a batch from the result.
     """
 
     name = "completed_batches"
+    keys = ("launch_id", "batch")
+    schema = """
+        launch_id BIGINT, batch BIGINT, started_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ,
+        exit_code INT, seconds DOUBLE"""
 
-    def apply(self, delivery: DataFrame, delivery_id: int) -> None:
-        self._table().upsert(
-            attempts.batch_reports(delivery),
-            lambda reports: attempts.describe_attempts(attempts.earliest_reports(reports)),
-        )
+    def transform(self, arrivals: DataFrame) -> DataFrame:
+        return attempts.batch_attempts(arrivals)
 
     def result(self) -> DataFrame:
-        return self._table().read().where("seconds IS NOT NULL").drop("start", "exit")
+        return super().result().where(F.isnotnull("seconds"))
 
-    def _table(self) -> BucketedTable:
-        return self._by_launch(self.name, f"{_COMPLETED}, start {_REPORT}, exit {_REPORT}")
 
-
-class NodeFailureRates(_ReportStream):
+class NodeFailureRates(_ReportAggregate):
     """Track the share of failed batches per machine, over days that slide by six hours."""
 
     name = "node_failure_rates"
+    keys = ("window_start", "node")
+    schema = "node STRING, window_start TIMESTAMP_NTZ, exits BIGINT, failures BIGINT, failure_rate DOUBLE"
 
-    def apply(self, delivery: DataFrame, delivery_id: int) -> None:
-        table = self._by_day(f"{self.name}_exits", _EXITS)
-        exits = table.upsert(progress.exit_facts(delivery), progress.fold_exits)
-        self._by_day(self.name, _RATES).overwrite_buckets(progress.failure_rates(exits))
+    def transform(self, arrivals: DataFrame) -> DataFrame:
+        return progress.node_failure_rates(arrivals)
 
-    def result(self) -> DataFrame:
-        return self._by_day(self.name, _RATES).read()
 
-
-class OverdueLaunches(_ReportStream):
+class OverdueLaunches(TableStream):
     """Keep an alert open for each launch that has neither finished nor failed within the time limit.
 
-    The present is the latest time that any report bears, so a launch can become overdue through
-    the reports of others. A watch list spares those deliveries a look at all launches. It holds
-    the launches without a timely ending, and one clock row for each block of launch ids.
+    The present is the latest time that any report bears, so a silent launch becomes overdue
+    through the reports of others, which state kept per launch would never see. Three tables take
+    its place: the milestones of launches, a watch list of those without a timely ending, and the
+    clock. A delivery looks again only at its own launches and at the watch list.
     """
 
     name = "overdue_launches"
+    source = "run_events"
 
-    def apply(self, delivery: DataFrame, delivery_id: int) -> None:
-        milestones = self._update_milestones(delivery)
-        clocks = (
-            milestones.groupBy(*named(block=_BY_LAUNCH))
-            .agg(*named(launch_id="min(launch_id)", clock="max(last_event_at)"))
-            .drop("block")
+    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
+        super().__init__(spark, data_dir, out_dir)
+        path = self.out.path(self.name)
+        self._clock = LiveTable(spark, f"{path}_clock", "event_time TIMESTAMP_NTZ", [], _latest_time)
+        self._milestones = LiveTable(
+            spark, f"{path}_milestones", _MILESTONE_SCHEMA, ["launch_id", "batch"], progress.fold_milestones
         )
-        watch_list = self._by_launch(f"{self.name}_watch_list", f"{_ALERTS}, clock TIMESTAMP_NTZ")
-        watch_list.overwrite_buckets(
-            progress.unended_launches(milestones).unionByName(clocks, allowMissingColumns=True)
+        self._watch_list = LiveTable(
+            spark, f"{path}_watch_list", f"{_ALERT_SCHEMA}, ended_in_time BOOLEAN", ["launch_id"], _unended
         )
-        watched = watch_list.read()
-        present = watched.selectExpr("max(clock)").scalar()
-        self.out.store(self.name, watched.where(F.col("deadline") < present).drop("clock"))
+
+    def store(self, delivery: DataFrame, delivery_id: int) -> None:
+        facts = progress.milestone_facts(delivery)
+        self._clock.upsert(_latest_time(delivery), delivery_id)
+        self._milestones.upsert(progress.fold_milestones(facts), delivery_id)
+
+        nearby = within_range_of(self._milestones.read(), facts, "launch_id")
+        affected = lookup(nearby, facts.select("launch_id").distinct(), ["launch_id"], "left_semi")
+        self._watch_list.upsert(progress.deadlines(affected), delivery_id)
+
+        overdue = self._watch_list.read().where(F.col("deadline") < self._clock.read().scalar())
+        self.out.store(self.name, overdue.drop("ended_in_time"))
 
     def result(self) -> DataFrame:
-        return self._read(self.name, _ALERTS)
+        return self._read(self.name, _ALERT_SCHEMA)
 
 
 def stream_launch_progress(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Backfill the status of every launch by streaming all recorded progress reports."""
+    """Backfill the status of every launch by streaming all recorded progress reports.
+
+    Gives one row per launch that reported: its state, how many of its batches started and
+    succeeded, and its first and last sign of life. `LaunchProgress` keeps the table current.
+    """
     return LaunchProgress(spark, data_dir, out_dir).replay()
 
 
 def stream_completed_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Backfill the completed batches and their durations by streaming all recorded reports."""
+    """Backfill the completed batches and their durations by streaming all recorded reports.
+
+    Gives one row per batch whose earliest start and earliest exit are both known and in order.
+    `CompletedBatches` keeps the table current.
+    """
     return CompletedBatches(spark, data_dir, out_dir).replay()
 
 
 def stream_node_failure_rates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Backfill the failure rates per machine by streaming all recorded progress reports."""
+    """Backfill the failure rates per machine by streaming all recorded progress reports.
+
+    Gives one row per machine and 24-hour window in which a batch exited there, so that a bad
+    machine stands out while launches still use it. `NodeFailureRates` keeps the table current.
+    """
     return NodeFailureRates(spark, data_dir, out_dir).replay()
 
 
 def stream_overdue_launches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Backfill the alerts on overdue launches by streaming all recorded progress reports."""
+    """Backfill the alerts on overdue launches by streaming all recorded progress reports.
+
+    Gives one row per launch whose 48 hours have passed without a finish or a failure, which is how
+    a killed launch shows, and the last batch it began. `OverdueLaunches` keeps the table current.
+    """
     return OverdueLaunches(spark, data_dir, out_dir).replay()
+
+
+def _latest_time(rows: DataFrame) -> DataFrame:
+    return rows.select(F.max("event_time").alias("event_time"))
+
+
+def _unended(watched: DataFrame) -> DataFrame:
+    return latest_rows(watched, ["launch_id"]).where(~F.col("ended_in_time"))

@@ -196,7 +196,8 @@ def _population(rng):
             yield file_name, line_no, line
             fields = rng.choices(integers, k=3) + rng.choices(texts, k=3) + rng.choices(doubles, k=2)
             record = ",".join([rng.choice([fields[0], str(line_no)]), *fields[1:]])
-            line = rng.choice([*[record] * 12, line, line, HEADER, "", "  ", "\t", record + ",", ",,,,,,,", "1,2"])
+            oddities = [line, line, HEADER, "", "  ", "\t", record + ",", ",,,,,,,", "1,2"]
+            line = rng.choice([record] * 12 + oddities)
     yield "population_initial_UK_bare.csv", 1, HEADER
 
 

@@ -7,6 +7,8 @@ from runledger.operators import batches, seeds
 from tests.helpers import bag
 from tests.rows import launch, typed_launches
 
+HUGE = 2**62
+
 
 @pytest.mark.parametrize(
     "changes, expected",
@@ -19,7 +21,7 @@ from tests.rows import launch, typed_launches
         ({"batches": "0"}, []),
         ({"batches": "-1"}, []),
         ({"starting_seed": str(MAX_BIGINT - 1), "batches": "3"}, [MAX_BIGINT - 1, MAX_BIGINT, None]),
-        ({"starting_seed": str(-(2**62)), "runs_per_batch": str(2**62), "batches": "3"}, [-(2**62), 0, 2**62]),
+        ({"starting_seed": str(-HUGE), "runs_per_batch": str(HUGE), "batches": "3"}, [-HUGE, 0, HUGE]),
     ],
 )
 def test_seeds_advance_by_the_runs_of_a_batch(spark, changes, expected):
@@ -57,7 +59,8 @@ def test_seed_ranges_merge_without_listing_their_seeds(spark):
     trillion = 10**12
     spans = [(1, 5), (6, 4), (11, trillion), (20, trillion), (MAX_BIGINT - 1, MAX_BIGINT)]
     launches = [
-        launch(index, starting_seed=str(first), batches=str(length)) for index, (first, length) in enumerate(spans)
+        launch(index, starting_seed=str(first), batches=str(length))
+        for index, (first, length) in enumerate(spans)
     ]
     assert bag(seeds.seed_ranges(typed_launches(spark, *launches)).drop("scenario")) == Counter(
         [(1, 9, 2, 0), (11, trillion + 19, 2, trillion - 9), (MAX_BIGINT - 1, MAX_BIGINT, 1, 0)]

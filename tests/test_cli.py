@@ -14,7 +14,8 @@ def test_list_describes_every_job_and_stream(capsys):
 
 def test_run_stores_tables_and_reports_in_the_output_folder(spark, tmp_path, capsys):
     data = awkward_tables.write({"launches": [launch()], "path_catalog": model_folder()}, tmp_path / "data")
-    main(["run", "plan_batches", "seed_coverage_ranges", "--data", data, "--out", str(tmp_path), "--show", "1"])
+    jobs = ["plan_batches", "seed_coverage_ranges"]
+    main(["run", *jobs, "--data", data, "--out", str(tmp_path), "--show", "1"])
     assert spark.read.parquet(f"{tmp_path}/batches").count() == 10
     assert spark.read.parquet(f"{tmp_path}/seed_coverage_ranges").first()[:3] == ("baseline", 42, 51)
     assert "first_seed" in capsys.readouterr().out

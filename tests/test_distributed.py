@@ -7,22 +7,28 @@ import pytest
 from pyspark.sql import functions as F
 
 from runledger.distributed import graphs, intervals, ordered
-from runledger.distributed.joins import broadcast_if_small, lookup
+from runledger.distributed.joins import broadcast_if_small, lookup, within_range_of
+from runledger.distributed.quantiles import describe_groups
 from runledger.distributed.ranges import CHUNK_ROWS, count_up
 from tests.helpers import assert_same_rows, bag, final_plan, frame
 
 ROWS = "PARTITION BY key ORDER BY id"
-SCANS = {
-    f"bigint(row_number() OVER ({ROWS}))": ordered.row_number(),
-    f"sum(id) OVER ({ROWS})": ordered.running_sum("id"),
-    "count(*) OVER (PARTITION BY key)": ordered.group_size(),
-    f"max(rare) OVER ({ROWS})": ordered.running_max("rare"),
-    f"max(rare) OVER ({ROWS} DESC)": ordered.running_max("rare", backward=True),
-    f"min(rare) OVER ({ROWS} DESC)": ordered.running_min("rare", backward=True),
-    f"first(id) OVER ({ROWS})": ordered.first_value("id"),
-    f"lag(id) OVER ({ROWS})": ordered.previous("id"),
-    f"lead(id) OVER ({ROWS})": ordered.following("id"),
-}
+
+
+@pytest.fixture
+def windows(spark) -> dict[str, ordered.Scan]:
+    """Plain window functions, and the scans that must equal them."""
+    return {
+        f"bigint(row_number() OVER ({ROWS}))": ordered.row_number(),
+        f"sum(id) OVER ({ROWS})": ordered.running_sum("id"),
+        "count(*) OVER (PARTITION BY key)": ordered.group_size(),
+        f"max(rare) OVER ({ROWS})": ordered.running_max("rare"),
+        f"max(rare) OVER ({ROWS} DESC)": ordered.running_max("rare", backward=True),
+        f"min(rare) OVER ({ROWS} DESC)": ordered.running_min("rare", backward=True),
+        f"first(id) OVER ({ROWS})": ordered.first_value("id"),
+        f"lag(id) OVER ({ROWS})": ordered.previous("id"),
+        f"lead(id) OVER ({ROWS})": ordered.following("id"),
+    }
 
 
 @pytest.fixture
@@ -40,15 +46,15 @@ def largest_partition(rows) -> int:
     return max(bag(rows.select(F.spark_partition_id())).values())
 
 
-def test_scans_equal_plain_windows(skewed):
-    scans = {f"scan_{index}": scan for index, scan in enumerate(SCANS.values())}
-    assert bag(ordered.scan_groups(skewed, ["key"], ["id"], **scans)) == bag(skewed.selectExpr("*", *SCANS))
+def test_scans_equal_plain_windows(skewed, windows):
+    scans = {f"scan_{index}": scan for index, scan in enumerate(windows.values())}
+    assert bag(ordered.scan_groups(skewed, ["key"], ["id"], **scans)) == bag(skewed.selectExpr("*", *windows))
 
 
-def test_scans_skip_the_slices_that_a_filter_empties(skewed):
-    scans = {f"scan_{index}": scan for index, scan in enumerate(SCANS.values())}
-    groups = ordered.OrderedGroups.of(skewed, ["key"], ["id"]).where("id % 1400 < 9")
-    assert bag(groups.scan(**scans).rows) == bag(skewed.where("id % 1400 < 9").selectExpr("*", *SCANS))
+def test_scans_skip_the_slices_that_a_filter_empties(skewed, windows):
+    scans = {f"scan_{index}": scan for index, scan in enumerate(windows.values())}
+    groups = ordered.OrderedGroups.of(skewed, ["key"], ["id"]).where(F.col("id") % 1400 < 9)
+    assert bag(groups.scan(**scans).rows) == bag(skewed.where("id % 1400 < 9").selectExpr("*", *windows))
 
 
 def test_running_moments_keep_their_precision_far_from_zero(skewed):
@@ -64,6 +70,30 @@ def test_a_hot_group_is_shared_between_tasks(skewed):
     assert largest_partition(ordered.OrderedGroups.of(skewed, ["key"], ["id"]).rows) < 500
 
 
+@pytest.mark.parametrize("max_listed_rows", [0, 100, 3000])
+def test_quantiles_are_exact_whether_groups_are_listed_or_ranked(skewed, max_listed_rows):
+    rows = skewed.selectExpr("coalesce(key, '') AS key", "id % 13 / 7 AS tied", "rare / 1e6 AS sparse")
+    shares = {"least": 0.0, "low": 0.025, "median": 0.5, "greatest": 1.0}
+    percentiles = [F.percentile("value", share) for share in shares.values()]
+    expected = (
+        rows.unpivot("key", ["tied", "sparse"], "measure", "value")
+        .dropna()
+        .groupBy("key", "measure")
+        .agg(F.count("*"), F.avg("value"), F.stddev("value"), *percentiles)
+    )
+    described = describe_groups(rows, ["key"], ["tied", "sparse"], shares, max_listed_rows)
+    assert_same_rows(described.collect(), expected.collect())
+
+
+def test_a_range_of_keys_is_pushed_down_to_the_files(spark, tmp_path):
+    spark.range(100).write.parquet(f"{tmp_path}/t")
+    stored = spark.read.parquet(f"{tmp_path}/t")
+    nearby = within_range_of(stored, spark.range(40, 50, 3), "id")
+    assert nearby.count() == 10
+    assert "GreaterThanOrEqual(id,40), LessThanOrEqual(id,49)" in final_plan(nearby)
+    assert within_range_of(stored, spark.range(0), "id").isEmpty()
+
+
 def test_a_lookup_in_an_aggregate_has_its_hot_key_split(spark, configure):
     configure(
         {
@@ -73,7 +103,8 @@ def test_a_lookup_in_an_aggregate_has_its_hot_key_split(spark, configure):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "sha2(string(id), 512)")
+    numbers = spark.range(60_000, numPartitions=8)
+    rows = numbers.selectExpr("if(id % 3 = 0, 0, id) AS key", "sha2(string(id), 512)")
     joined = lookup(rows, rows.groupBy("key").count(), ["key"])
     assert "skew=true" in final_plan(joined.groupBy("key").agg(F.max(F.hash("*"))))
 
@@ -87,7 +118,8 @@ def test_only_a_measured_small_table_is_broadcast(spark, configure):
 
 def test_one_huge_count_is_expanded_by_all_tasks(spark):
     total = 40 * CHUNK_ROWS + 1
-    numbers = count_up(frame(spark, "id INT, n BIGINT", [(1, total), (2, 0), (3, None)]), "id", "n", "number")
+    counts = frame(spark, "id INT, n BIGINT", [(1, total), (2, 0), (3, None)])
+    numbers = count_up(counts, key="id", count=F.col("n"), name="number")
     summary = numbers.selectExpr("count(*)", "count(DISTINCT number)", "min(number)", "max(number)")
     assert tuple(summary.first()) == (total, total, 1, total)
     assert largest_partition(numbers) < total / 2
@@ -96,7 +128,9 @@ def test_one_huge_count_is_expanded_by_all_tasks(spark):
 def test_points_meet_exactly_the_intervals_that_contain_them(spark):
     rng = random.Random(3)
     lows = [rng.randrange(-300, 300) for _ in range(150)]
-    spans = [(rng.choice("ab"), low, low + rng.randrange(2 ** rng.randrange(9)), n) for n, low in enumerate(lows)]
+    spans = [
+        (rng.choice("ab"), low, low + rng.randrange(2 ** rng.randrange(9)), n) for n, low in enumerate(lows)
+    ]
     spans.append(("b", -(2**50), 2**50, -1))
     spots = [(key, at) for key in "abc" for at in range(-320, 320)]
     covering = {

@@ -10,7 +10,13 @@ from tests import awkward_tables
 from tests.helpers import bag, frame
 from tests.rows import event, launch, model_folder
 
-ODD_NAMES = [".hidden", "_SUCCESS", "a b%20+:[c]", "\N{LATIN SMALL LETTER E WITH ACUTE}", "e\N{COMBINING ACUTE ACCENT}"]
+ODD_NAMES = [
+    ".hidden",
+    "_SUCCESS",
+    "a b%20+:[c]",
+    "\N{LATIN SMALL LETTER E WITH ACUTE}",
+    "e\N{COMBINING ACUTE ACCENT}",
+]
 
 
 @pytest.fixture

@@ -29,7 +29,8 @@ def test_new_entries_are_listed_in_code_point_order_without_logs(spark, tmp_path
     listed = [".hidden", "LOGS", "logs_old", "notes.txt", "run_10", "run_2", "～", "📈"]
     after = [*listed[::-1], "run_2/a/b", "run_1/old", "run_1/new", "logs/a", "run_logs/a", "catalogs"]
     inventory = snapshot(1, "before", "run_1/old", "gone/a") + snapshot(1, "after", *after)
-    lines = cataloguing.catalog_new_outputs(spark, awkward_tables.write({"file_inventory": inventory}, tmp_path))
+    data = awkward_tables.write({"file_inventory": inventory}, tmp_path)
+    lines = cataloguing.catalog_new_outputs(spark, data)
     assert bag(lines, "line_no", "path") == Counter(enumerate((f"m/output/{name}" for name in listed), 1))
 
 
@@ -84,6 +85,7 @@ def test_a_file_of_many_blocks_keeps_its_order(spark, tmp_path):
 
 
 def test_rendered_parts_add_up_to_the_text(spark):
-    lines = frame(spark, "scenario STRING, line_no BIGINT, path STRING", [("a", n, f"p{n}") for n in (3, 1, 2)])
+    rows = [("a", line_no, f"p{line_no}") for line_no in (3, 1, 2)]
+    lines = frame(spark, "scenario STRING, line_no BIGINT, path STRING", rows)
     parts = manifests.render_manifests(lines, frame(spark, "scenario STRING", [("a",), ("idle",)]), 2)
     assert bag(parts) == Counter([("a", 1, "p1\np2\n"), ("a", 2, "p3\n"), ("idle", 1, "")])

@@ -5,10 +5,9 @@ from itertools import product
 from statistics import fmean
 
 import pytest
-from pyspark.ml.regression import GeneralizedLinearRegressionModel
 
 from runledger.ledger import Ledger
-from runledger.models.launch_models import BATCH_SECONDS, FAILURE_RISK
+from runledger.models.launch_models import BatchDuration, FailureRisk
 from runledger.plans.analysis import flag_unusual_runs
 from runledger.plans.forecasts import predict_batch_seconds, predict_launch_failure, split_launches_to_limit
 from tests import awkward_tables
@@ -22,7 +21,8 @@ def history(folder, hours_taken: dict[int, float], finished=()) -> str:
     events = [event(number, "finish", 99) for number in finished]
     for number, hours in hours_taken.items():
         events += [event(number, "batch_start", 0, 1), event(number, "batch_exit", hours, 1, exit_code=0)]
-    return awkward_tables.write({"launches": launches, "run_events": events, "path_catalog": model_folder()}, folder)
+    tables = {"launches": launches, "run_events": events, "path_catalog": model_folder()}
+    return awkward_tables.write(tables, folder)
 
 
 def test_durations_are_forecast_with_under_half_the_error_of_a_constant(spark, sample_dir):
@@ -30,7 +30,8 @@ def test_durations_are_forecast_with_under_half_the_error_of_a_constant(spark, s
     assert len(held_out) > 200 and all(row.launch_id % 5 == 0 for row in held_out)
     constant = fmean(math.log(row.actual_seconds) for row in held_out)
     constant_error = fmean(abs(math.log(row.actual_seconds) - constant) for row in held_out)
-    assert fmean(abs(math.log(row.predicted_seconds / row.actual_seconds)) for row in held_out) < constant_error / 2
+    error = fmean(abs(math.log(row.predicted_seconds / row.actual_seconds)) for row in held_out)
+    assert error < constant_error / 2
 
 
 def test_unfinished_launches_get_the_higher_risks(spark):
@@ -55,7 +56,8 @@ def test_forecasts_are_null_when_nothing_trains(spark, tmp_path, job):
 
 
 def test_a_single_example_is_enough_for_a_duration(spark, tmp_path):
-    assert predict_batch_seconds(spark, history(tmp_path, {1: 2.0, 5: 1.0})).first()[-1] == pytest.approx(7200)
+    scored = predict_batch_seconds(spark, history(tmp_path, {1: 2.0, 5: 1.0}))
+    assert scored.first().predicted_seconds == pytest.approx(7200)
 
 
 @pytest.mark.parametrize("finished, risk", [([], 1), ([1, 2, 3], 0)])
@@ -67,16 +69,18 @@ def test_training_on_one_class_gives_that_class(spark, tmp_path, finished, risk)
 @pytest.mark.parametrize(
     "job, model, folder, upper",
     [
-        (predict_batch_seconds, BATCH_SECONDS, "batch_seconds_model", 1e300),
-        (predict_launch_failure, FAILURE_RISK, "failure_risk_model", 1),
+        (predict_batch_seconds, BatchDuration, "batch_seconds_model", 1e300),
+        (predict_launch_failure, FailureRisk, "failure_risk_model", 1),
     ],
 )
-def test_a_stored_model_scores_absurd_launches_within_bounds(spark, awkward_dir, tmp_path, job, model, folder, upper):
+def test_a_stored_model_scores_absurd_launches_within_bounds(
+    spark, awkward_dir, tmp_path, job, model, folder, upper
+):
     job(spark, awkward_dir, str(tmp_path))
     extremes = product(["0", str(2**63 - 1), str(1 - 2**63)], repeat=4)
     names = ("population", "first_year", "runs_per_batch", "batches")
     launches = typed_launches(spark, *(launch(site="moon", **dict(zip(names, row))) for row in extremes))
-    scored = model.predict(GeneralizedLinearRegressionModel.load(f"{tmp_path}/{folder}"), launches)
+    scored = model.load(f"{tmp_path}/{folder}").predict(launches)
     assert all(0 < row[-1] <= upper for row in scored.collect())
 
 

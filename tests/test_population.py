@@ -42,11 +42,13 @@ def test_lines_become_records_or_go_to_quarantine_once(spark, tmp_path):
 
 
 def test_only_matching_names_directly_in_the_folder_are_read(spark, tmp_path):
-    for name in ["p_.csv", "p_1.csv", "P_1.csv", "p_1.csv.bak", "old/p_1.csv", "k=1/p_1.csv", "p_d.csv/p_1.csv"]:
+    matching = ["p_.csv", "p_1.csv"]
+    for name in [*matching, "P_1.csv", "p_1.csv.bak", "old/p_1.csv", "k=1/p_1.csv", "p_d.csv/p_1.csv"]:
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text("n\n1\n")
     schema = StructType.fromDDL("n INT")
-    assert bag(scan_csv_family(spark, f"{tmp_path}/", "p_*.csv", schema)) == Counter([("p_.csv", 1), ("p_1.csv", 1)])
+    records = scan_csv_family(spark, f"{tmp_path}/", "p_*.csv", schema)
+    assert bag(records) == Counter((name, 1) for name in matching)
     nothing = scan_csv_family(spark, str(tmp_path), "q_*.csv", schema)
     assert (nothing.columns, nothing.count()) == (["source_file", "n"], 0)
 

@@ -37,13 +37,14 @@ def assert_quantile(estimate, values, share, slack):
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
     exact = {scenario: counts for scenario, *counts in query(EXACT_DISTINCT_FILES, data_dir)[1]}
     estimated = {scenario: counts for scenario, *counts in approx_distinct_files(spark, data_dir).collect()}
-    assert estimated == {scenario: pytest.approx(counts, rel=0.05, abs=2) for scenario, counts in exact.items()}
+    assert estimated == {name: pytest.approx(counts, rel=0.05, abs=2) for name, counts in exact.items()}
 
 
 def test_size_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
     sizes = dict(query(SIZES_PER_FILE_NAME, data_dir)[1])
     estimates = approx_file_size_quantiles(spark, data_dir).collect()
-    assert {row.leaf_name: row.observations for row in estimates} == {name: len(sizes[name]) for name in sizes}
+    observations = {row.leaf_name: row.observations for row in estimates}
+    assert observations == {name: len(sizes[name]) for name in sizes}
     for name, _, *quantiles in estimates:
         for estimate, share in zip(quantiles, (0.5, 0.9, 0.99), strict=True):
             assert_quantile(estimate, sizes[name], share, slack=0.005)

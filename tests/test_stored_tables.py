@@ -1,50 +1,63 @@
 from collections import Counter
+from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from runledger.definitions import sql_definition
 from runledger.plans.cataloguing import replace_manifest_table
 from runledger.plans.design import merge_scenario_registry
 from runledger.sinks.bucketed import BucketedTable, ScenarioTable
+from runledger.sinks.live_table import MIN_PARTS_TO_COMPACT, LiveTable
 from tests.helpers import assert_matches_sql, bag, frame
 
 SCORES = "key BIGINT, score BIGINT"
 LINES = "scenario STRING, line BIGINT"
+FIRST_SCORES = dict.fromkeys(range(20), 1)
 
 
-def upsert(spark, path, rows, buckets=4) -> Counter:
-    table = BucketedTable(spark, str(path), SCORES, "key", ["key"], buckets)
-    table.upsert(frame(spark, SCORES, rows), lambda both: both.groupBy("key").max("score").toDF("key", "score"))
+def upsert(spark, path, scores: dict[int, int], buckets=4) -> Counter:
+    table = BucketedTable(spark, str(path), SCORES, "key", buckets)
+    load = frame(spark, SCORES, scores.items())
+    table.upsert(load, lambda both: both.groupBy("key").agg(F.max("score").alias("score")))
     return bag(table.read())
 
 
+def partition_of(spark, path: Path, condition: str) -> Path:
+    return path / f"bucket={spark.read.parquet(str(path)).where(condition).first().bucket}"
+
+
 def replace(spark, table, lines: dict[str, list[int]]) -> None:
     rows = [(scenario, line) for scenario, numbers in lines.items() for line in numbers]
     table.replace(frame(spark, LINES, rows), frame(spark, "scenario STRING", [(name,) for name in lines]))
 
 
 def test_a_load_rewrites_only_the_partitions_it_touches(spark, tmp_path):
-    upsert(spark, tmp_path / "t", [(0, 1), (1, 1), (5, 1)])
-    untouched = set((tmp_path / "t/bucket=0").iterdir())
-    assert upsert(spark, tmp_path / "t", [(1, 2), (5, 0)]) == Counter([(0, 1), (1, 2), (5, 1)])
-    assert set((tmp_path / "t/bucket=0").iterdir()) == untouched
+    table = tmp_path / "t"
+    upsert(spark, table, FIRST_SCORES)
+    files_before = set(table.glob("*/*.parquet"))
+    assert upsert(spark, table, {1: 2, 5: 0}) == Counter((FIRST_SCORES | {1: 2}).items())
+    rewritten = {file.parent for file in files_before ^ set(table.glob("*/*.parquet"))}
+    assert rewritten == {partition_of(spark, table, f"key = {key}") for key in (1, 5)}
 
 
 def test_a_table_keeps_the_bucket_count_it_was_made_with(spark, tmp_path):
-    upsert(spark, tmp_path / "t", [(7, 1)], buckets=4)
-    assert upsert(spark, tmp_path / "t", [(7, 2)], buckets=5) == Counter([(7, 2)])
+    upsert(spark, tmp_path / "t", FIRST_SCORES, buckets=4)
+    assert upsert(spark, tmp_path / "t", {7: 2}, buckets=997) == Counter((FIRST_SCORES | {7: 2}).items())
 
 
 def test_a_stop_in_the_middle_of_an_overwrite_loses_nothing(spark, tmp_path, monkeypatch):
     def lose_the_partition_and_stop(*_):
-        frame(spark, SCORES, []).write.mode("overwrite").parquet(f"{tmp_path}/t/bucket=1")
+        frame(spark, SCORES, []).write.mode("overwrite").parquet(str(partition_of(spark, table, "key = 1")))
         raise InterruptedError
 
-    upsert(spark, tmp_path / "t", [(1, 1), (5, 1)])
+    table = tmp_path / "t"
+    upsert(spark, table, FIRST_SCORES)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(BucketedTable, "_overwrite", lose_the_partition_and_stop)
-        upsert(spark, tmp_path / "t", [(1, 2)])
-    assert upsert(spark, tmp_path / "t", [(1, 2)]) == Counter([(1, 2), (5, 1)])
+        upsert(spark, table, {1: 2})
+    assert upsert(spark, table, {1: 2}) == Counter((FIRST_SCORES | {1: 2}).items())
 
 
 def test_replacing_a_scenario_leaves_those_in_its_partition_alone(spark, tmp_path):
@@ -59,9 +72,9 @@ def test_replacing_a_scenario_leaves_those_in_its_partition_alone(spark, tmp_pat
 def test_one_scenario_is_read_without_opening_other_partitions(spark, tmp_path):
     table = ScenarioTable(spark, f"{tmp_path}/t", LINES, buckets=8)
     replace(spark, table, {f"s'{number}": [number] for number in range(40)})
-    own = spark.read.parquet(f"{tmp_path}/t").where("line = 3").first().bucket
+    own = partition_of(spark, tmp_path / "t", "line = 3")
     for file in tmp_path.glob("t/*/*.parquet"):
-        if file.parent.name != f"bucket={own}":
+        if file.parent != own:
             file.write_text("corrupted on purpose")
     assert bag(table.read_scenario("s'3")) == Counter([("s'3", 3)])
 
@@ -69,4 +82,31 @@ def test_one_scenario_is_read_without_opening_other_partitions(spark, tmp_path):
 @pytest.mark.parametrize("job", [merge_scenario_registry, replace_manifest_table])
 def test_loads_can_be_cut_anywhere_and_applied_again(spark, awkward_dir, tmp_path, job):
     job(spark, awkward_dir, str(tmp_path), loads=1)
-    assert_matches_sql(job(spark, awkward_dir, str(tmp_path), loads=3), sql_definition(job.__name__), awkward_dir)
+    again = job(spark, awkward_dir, str(tmp_path), loads=3)
+    assert_matches_sql(again, sql_definition(job.__name__), awkward_dir)
+
+
+def test_a_live_table_keeps_the_latest_row_of_each_key_through_compactions(spark, tmp_path):
+    table, expected = LiveTable(spark, str(tmp_path), SCORES, ["key"]), {}
+    assert table.read().isEmpty()
+    for delivery_id in range(MIN_PARTS_TO_COMPACT + 3):
+        changes = {delivery_id % 3: delivery_id, 100 + delivery_id: 1, 99 + delivery_id: None}
+        expected |= changes
+        for _ in range(2):
+            table.upsert(frame(spark, SCORES, changes.items()).coalesce(1), delivery_id)
+    assert bag(table.read()) == Counter(expected.items())
+    assert 1 < len({Path(file).parent for file in table.read().inputFiles()}) < MIN_PARTS_TO_COMPACT
+
+
+def test_a_live_table_ignores_parts_that_were_not_completed(spark, tmp_path):
+    table = LiveTable(spark, str(tmp_path), SCORES, ["key"])
+    table.upsert(frame(spark, SCORES, [(1, 1)]), 0)
+    failing = spark.range(4).selectExpr("id AS key", "if(id = 3, raise_error('stop'), 2L) AS score")
+    with pytest.raises(PySparkException):
+        table.upsert(failing, 1)
+    for unfinished in (tmp_path / "generation-0/delivery-1", tmp_path / "generation-1/delivery-0"):
+        unfinished.mkdir(parents=True, exist_ok=True)
+        (unfinished / "part-0.parquet").write_text("corrupted on purpose")
+    assert bag(table.read()) == {(1, 1): 1}
+    table.upsert(frame(spark, SCORES, [(2, 2)]), 1)
+    assert bag(table.read()) == {(1, 1): 1, (2, 2): 1}

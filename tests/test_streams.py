@@ -39,8 +39,8 @@ def deliver(spark, tmp_path):
 @pytest.mark.parametrize("stream", DEFINITIONS)
 def test_a_delivery_that_was_stored_but_not_recorded_is_not_doubled(spark, awkward_dir, tmp_path, stream):
     class Stopping(stream):
-        def apply(self, delivery, delivery_id):
-            super().apply(delivery, delivery_id)
+        def store(self, delivery, delivery_id):
+            super().store(delivery, delivery_id)
             if delivery_id == 1:
                 raise InterruptedError
 
@@ -54,8 +54,10 @@ def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path):
     table = tmp_path / "run_events.parquet"
     table.mkdir()
     for number in range(4):
-        awkward_tables.write_file("run_events", [event(1, "batch_start", 1, number)], table / f"{number}.parquet")
-    assert bag(LaunchProgress(spark, str(tmp_path), f"{tmp_path}/out").replay(), "batches_started") == {(4,): 1}
+        started = event(1, "batch_start", 1, number)
+        awkward_tables.write_file("run_events", [started], table / f"{number}.parquet")
+    status = LaunchProgress(spark, str(tmp_path), f"{tmp_path}/out").replay()
+    assert bag(status, "batches_started") == {(4,): 1}
     assert not list(tmp_path.glob("out/*.inbox"))
 
 
@@ -82,3 +84,30 @@ def test_a_completed_batch_follows_its_earliest_reports(deliver):
     completed = deliver(CompletedBatches, event(1, "batch_start", 24, batch=1))
     assert completed == Counter([(1, 1, at(24), at(27), 0, 3 * 3600.0)])
     assert not deliver(CompletedBatches, event(1, "batch_exit", 23, batch=1, exit_code=1))
+
+
+def test_a_batch_counts_once_although_its_reports_span_deliveries(deliver):
+    deliver(LaunchProgress, event(1, "batch_exit", 2, batch=1, exit_code=0))
+    again = [event(1, "batch_exit", 3, batch=1, exit_code=0), event(1, "batch_start", 1, batch=1)]
+    assert deliver(LaunchProgress, *again) == Counter([(1, "open", 1, 1, at(1), at(3))])
+    assert deliver(LaunchProgress, event(1, "finish", 2.5)) == Counter([(1, "finished", 1, 1, at(1), at(3))])
+
+
+def test_a_failure_that_arrives_a_year_late_still_corrects_its_windows(deliver):
+    deliver(NodeFailureRates, event(1, "batch_exit", 0, batch=1, exit_code=0))
+    deliver(NodeFailureRates, event(2, "batch_exit", 24 * 365, batch=1, exit_code=0, node="other"))
+    rates = deliver(NodeFailureRates, event(1, "batch_exit", 1, batch=1, exit_code=1))
+    assert {row for row in rates if row[0] == "n1"} == {("n1", at(-6 * back), 1, 1, 1.0) for back in range(4)}
+
+
+def test_a_delivery_stores_only_the_rows_that_it_changes(spark, deliver, tmp_path):
+    deliver(LaunchProgress, *(event(launch_id, "start", 0) for launch_id in range(50)))
+    assert len(deliver(LaunchProgress, event(7, "finish", 1))) == 50
+    added = spark.read.parquet(f"{tmp_path}/out/launch_progress/generation-0/delivery-1")
+    assert bag(added, "launch_id", "state") == {(7, "finished"): 1}
+
+
+def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, deliver, tmp_path):
+    deliver(LaunchProgress, event(1, "start", 0))
+    assert "RocksDB" in (tmp_path / "out/launch_progress.progress/offsets/0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")

@@ -1,7 +1,8 @@
-"""The command line: list the jobs, run some of them, or keep a stream going."""
+"""The command line: look the jobs up, run some of them, or keep a stream going."""
 
 import argparse
 import inspect
+import json
 from collections.abc import Sequence
 
 from runledger.jobs import JOBS, STREAMS
@@ -22,18 +23,32 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="runledger", description="Plan, catalogue and audit seeded runs.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    commands.add_parser("list", help="describe the jobs and streams").set_defaults(command=_list)
+    commands.add_parser("list", help="name the jobs and streams").set_defaults(command=_list)
+
+    describe = commands.add_parser("describe", help="tell what one job or stream does, and why")
+    describe.add_argument("name", choices=JOBS | STREAMS, metavar="NAME", help="a name that 'list' gives")
+    describe.set_defaults(command=_describe)
 
     run = commands.add_parser("run", parents=[folders], help="run jobs, one after the other")
     run.add_argument("jobs", nargs="+", choices=JOBS, metavar="JOB", help="a job that 'list' names")
     run.add_argument("--show", type=int, metavar="ROWS", help="also print the first rows of each result")
+    run.add_argument(
+        "--set",
+        type=_named_number,
+        action="append",
+        default=[],
+        metavar="NAME=NUMBER",
+        help="change a parameter that 'describe' shows",
+    )
     run.set_defaults(command=_run)
 
     watch = commands.add_parser("watch", parents=[folders], help="apply the new files of an inbox")
     watch.add_argument("stream", choices=STREAMS, metavar="STREAM", help="a stream that 'list' names")
     watch.add_argument("--inbox", required=True, help="folder in which new files arrive")
-    watch.add_argument("--follow", action="store_true", help="keep watching after catching up")
     watch.add_argument("--max-files", type=int, metavar="N", help="take at most N files at a time")
+    afterwards = watch.add_mutually_exclusive_group()
+    afterwards.add_argument("--follow", action="store_true", help="keep watching after catching up")
+    afterwards.add_argument("--export", action="store_true", help="then copy the result to plain Parquet")
     watch.set_defaults(command=_watch)
     return parser
 
@@ -45,15 +60,25 @@ def _list(options: argparse.Namespace) -> None:
             print(f"  {name:<30}{inspect.getdoc(member).splitlines()[0]}")
 
 
+def _describe(options: argparse.Namespace) -> None:
+    print(inspect.getdoc((JOBS | STREAMS)[options.name]))
+    if options.name in JOBS and (defaults := _parameters(options.name)):
+        print("\nParameters:", ", ".join(f"{name}={value}" for name, value in defaults.items()))
+
+
 def _run(options: argparse.Namespace) -> None:
     """Run each job. A report, which stores nothing itself, is stored under its own name."""
+    changed = dict(options.set)
+    if unknown := set(changed).difference(*map(_parameters, options.jobs)):
+        raise SystemExit(f"None of these jobs has the parameter {', '.join(sorted(unknown))}")
     spark = build_session()
     for name in options.jobs:
         job = JOBS[name]
+        parameters = {key: changed.get(key, default) for key, default in _parameters(name).items()}
         if "out_dir" in inspect.signature(job).parameters:
-            result = job(spark, options.data, options.out)
+            result = job(spark, options.data, options.out, **parameters)
         else:
-            result = Outputs(spark, options.out).store(name, job(spark, options.data))
+            result = Outputs(spark, options.out).store(name, job(spark, options.data, **parameters))
         print(f"{name}: done, output is in {options.out}")
         if options.show:
             result.show(options.show, truncate=60)
@@ -63,3 +88,18 @@ def _watch(options: argparse.Namespace) -> None:
     stream = STREAMS[options.stream](build_session(), options.data, options.out)
     stream.start(options.inbox, options.follow, options.max_files).awaitTermination()
     print(f"{stream.name}: caught up with {options.inbox}")
+    if options.export:
+        table = f"{stream.name}_export"
+        stream.out.store(table, stream.result())
+        print(f"{stream.name}: exported to {stream.out.path(table)}")
+
+
+def _parameters(job_name: str) -> dict[str, float]:
+    """Return the numbers by which a job can be tuned, with their defaults."""
+    parameters = inspect.signature(JOBS[job_name]).parameters.values()
+    return {each.name: each.default for each in parameters if isinstance(each.default, int | float)}
+
+
+def _named_number(text: str) -> tuple[str, float]:
+    name, _, number = text.partition("=")
+    return name, json.loads(number)

@@ -1,18 +1,21 @@
 """Matching points in time to intervals, without pairing everything that shares a key.
 
-An interval is filed on the grid whose cells are about as long as itself: `_level` n has cells of
-2^n units, and the interval touches at most three of them. A point looks in its own cell on each
+An interval is filed on the coarsest grid whose cells are no longer than itself: `_level` n has cells
+of 4^n units, and the interval touches at most five of them. A point looks in its own cell on each
 level that its key uses. Short and long intervals can thus mix freely, with no cell size to tune.
 
 Intervals have the bigint columns `low` and `high`, both inclusive, with `low <= high`. Points
 have the bigint column `at`.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger.distributed.joins import lookup
-from runledger.distributed.ordered import running_max, scan_groups
+from runledger.distributed.ordered import running_max, running_sum, scan_groups
+from runledger.functions.numbers import exact
 
 # At one instant, intervals open before points are looked up, and close afterwards.
 _OPENS, _POINT, _CLOSES = 0, 1, 2
@@ -45,12 +48,11 @@ def greatest_covering(points: DataFrame, intervals: DataFrame, key: str, value:
         F.col(value).alias("_candidate"),
     )
     probes = _probes(points, intervals, key).withColumn("_role", F.lit(_POINT))
-    tie_breakers = [column for column in points.columns if column not in (key, "at")]
     role, candidate = F.col("_role"), F.col("_candidate")
     swept = scan_groups(
         probes.unionByName(edges, allowMissingColumns=True),
         keys=[key, "_level", "_cell"],
-        order=["at", "_role", "_candidate", *tie_breakers],
+        order=["at", "_role", "_candidate", *_tie_breakers(points, key)],
         _opened=running_max(F.when(role == _OPENS, candidate)),
         _closing=running_max(F.when(role == _CLOSES, candidate), backward=True),
     )
@@ -61,13 +63,41 @@ def greatest_covering(points: DataFrame, intervals: DataFrame, key: str, value:
     )
 
 
+def sole_covering(points: DataFrame, intervals: DataFrame, key: str, ids: Sequence[str]) -> DataFrame:
+    """Keep the points that exactly one interval contains, and add that interval's bigint `ids`.
+
+    Sweeps along each key, adding an interval's ids where it opens and subtracting them where it
+    closes. While just one interval is open, the sums are its ids. This needs no grid.
+    """
+    ends = intervals.unpivot([key, *ids], ["low", "high"], "_end", "at")
+    opens = F.col("_end") == "low"
+    sign = F.when(opens, 1).when(~opens, -1).otherwise(0)
+    role = F.when(opens, _OPENS).when(~opens, _CLOSES).otherwise(_POINT)
+    sums = {f"_{name}": running_sum(sign * exact(F.coalesce(name, F.lit(0)))) for name in ids}
+    swept = scan_groups(
+        points.unionByName(ends, allowMissingColumns=True).withColumn("_role", role),
+        keys=[key],
+        order=["at", "_role", *ids, *_tie_breakers(points, key)],
+        _open=running_sum(sign),
+        **sums,
+    )
+    covered = swept.where((F.col("_role") == _POINT) & (F.col("_open") == 1))
+    return covered.select(*points.columns, *(F.col(f"_{name}").cast("bigint").alias(name) for name in ids))
+
+
+def _tie_breakers(points: DataFrame, key: str) -> list[str]:
+    """Name the columns by which the points of one instant can be shared between tasks."""
+    return [column for column in points.columns if column not in (key, "at")]
+
+
 def _level() -> Column:
-    """Give the exponent of the greatest power of two that an interval's length reaches."""
-    return F.length(F.bin(F.col("high") - F.col("low") + 1)) - 1
+    """Give the exponent of the greatest power of four that an interval's length reaches."""
+    binary_digits = F.length(F.bin(F.col("high") - F.col("low") + 1))
+    return F.shiftright(binary_digits - 1, 1)
 
 
 def _cell(instant: Column | str) -> Column:
-    return F.call_function("shiftright", instant, "_level")
+    return F.call_function("shiftright", instant, 2 * F.col("_level"))
 
 
 def _cells(intervals: DataFrame) -> DataFrame:
@@ -77,7 +107,7 @@ def _cells(intervals: DataFrame) -> DataFrame:
 
 
 def _probes(points: DataFrame, intervals: DataFrame, key: str) -> DataFrame:
-    """Repeat each point per level of its key, at most 63; once, with nulls, if there is none."""
+    """Repeat each point per level of its key, at most 32; once, with nulls, if there is none."""
     levels = intervals.groupBy(key).agg(F.collect_set(_level()).alias("_level"))
     return (
         lookup(points, levels, [key], "left")

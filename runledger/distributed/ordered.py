@@ -41,7 +41,7 @@ class Scan:
 
 
 def scan_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Scan) -> DataFrame:
-    """Add one column per scan, computed over the groups of `keys` in `order`."""
+    """Add one column per scan, computed in `order` over the groups of `keys`, if any, or all rows."""
     return OrderedGroups.of(rows, keys, order).scan(**scans).rows
 
 
@@ -66,7 +66,7 @@ class OrderedGroups:
             .sortWithinPartitions(*keys, *order)
             .select(
                 "*",
-                F.xxhash64(*keys).alias("_group"),
+                F.xxhash64(F.struct(*keys)).alias("_group"),
                 F.spark_partition_id().alias("_slice"),
                 F.monotonically_increasing_id().alias("_position"),
             )
@@ -103,14 +103,14 @@ class OrderedGroups:
 
     def _carries(self, scans: dict[str, Scan]) -> DataFrame:
         """Give one row per slice of a cut group, which is fewer than two rows per partition."""
-        one_group = Window.partitionBy(*self._keys)
+        one_group = Window.partitionBy("_group", *self._keys)
         carries = [
             scan.carry(F.col(name), _ordered(one_group, "_slice", scan)).alias(name)
             for name, scan in scans.items()
         ]
         return (
             self._sliced.where(f"_group IN ({', '.join(map(str, self._cut_groups))})")
-            .groupBy(*self._keys, "_slice")
+            .groupBy("_group", *self._keys, "_slice")
             .agg(*(scan.summary.alias(name) for name, scan in scans.items()))
             .select(F.struct(*self._keys, "_slice").alias("_carried_to"), F.struct(*carries).alias("_carry"))
         )

@@ -7,34 +7,32 @@ from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType, St
 from runledger.functions.numbers import finite
 from runledger.functions.text import fullmatch
 
-# One RFC 4180 field: quoted, with inner quotes doubled, or bare, without quotes and commas.
-_ANY_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+# One RFC 4180 field is either quoted, with inner quotes doubled, or bare, without quotes and commas.
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_BARE = r'[^",]*+'
+_ANY_FIELD = f'(?:"{_INSIDE_QUOTES}"|{_BARE})'
+_CONTENT_AND_COMMA = f'"?+((?<="){_INSIDE_QUOTES}|{_BARE})"?,'
 _INTEGER = "-?[0-9]++"
 _DECIMAL = r"-?[0-9]++(?:\.[0-9]++)?"
-_QUOTE = '"'
 
 
 def split_fields(line: Column, schema: StructType) -> Column:
-    """Give the line's fields, still quoted; null unless they are spelled as `schema` requires."""
+    """Give the line's fields without their outer quotes; null unless spelled as `schema` requires."""
     well_formed = fullmatch(line, ",".join(_field_pattern(field.dataType) for field in schema))
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_ANY_FIELD}),"))
-    return F.when(well_formed, F.when(line.contains(_QUOTE), quoted_fields).otherwise(F.split(line, ",")))
-
-
-def is_filled(field: Column) -> Column:
-    """Test that a field holds something, inside its quotes if it has any."""
-    return ~field.isin("", 2 * _QUOTE)
+    contents = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CONTENT_AND_COMMA))
+    return F.when(well_formed, F.when(line.contains('"'), contents).otherwise(F.split(line, ",")))
 
 
 def field_value(field: Column, data_type: DataType) -> Column:
-    """Unquote and convert one of `split_fields`; null if it is empty or does not fit `data_type`."""
+    """Convert one of `split_fields`; null if it is empty or does not fit `data_type`."""
     if isinstance(data_type, StringType):
-        inner = F.substring(field, 2, F.length(field) - 2)
-        unquoted = F.replace(inner, F.lit(2 * _QUOTE), F.lit(_QUOTE))
-        value = F.when(field.startswith(_QUOTE), unquoted).otherwise(field)
-    else:
-        value = F.btrim(field, F.lit(_QUOTE)).try_cast(data_type.simpleString())
-    return F.when(is_filled(field), finite(value) if isinstance(data_type, DoubleType) else value)
+        return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
+    return F.when(field != "", field.try_cast(data_type.simpleString()))
+
+
+def overflowed(field: Column, number: Column) -> Column:
+    """Test that a well-spelled `field` was too large for the `number` it was converted to."""
+    return (field != "") & finite(number.cast("double")).isNull()
 
 
 def _field_pattern(data_type: DataType) -> str:

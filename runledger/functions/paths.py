@@ -33,8 +33,8 @@ def without_last_segments(path: Column | str, count: int = 1) -> Column:
 def ancestors(path: Column | str) -> Column:
     """List the folders above a relative path, each once, beginning with '' for the top."""
     depths = F.sequence(F.lit(0), F.length(path) - F.length(F.replace(path, F.lit("/"))))
-    segments = F.split(path, "/")
-    return F.array_distinct(F.transform(depths, lambda depth: F.array_join(F.slice(segments, 1, depth), "/")))
+    folders = F.transform(depths, lambda depth: F.call_function("substring_index", path, F.lit("/"), depth))
+    return F.array_distinct(folders)
 
 
 def matches_glob(path: Column, *globs: str) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from runledger.distributed.intervals import greatest_covering
 from runledger.distributed.joins import lookup
 from runledger.distributed.ordered import running_sum, scan_groups
+from runledger.functions.numbers import exact
 from runledger.functions.times import SECONDS_PER_HOUR, epoch_micros, exact_seconds, in_seconds
 from runledger.operators.batches import batch_seed
 from runledger.operators.entries import LAUNCH, new_outputs
@@ -75,6 +76,33 @@ def estimate_batch_times(attempts: DataFrame, accepted: DataFrame) -> DataFrame:
     )
 
 
+def node_speeds(attempts: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Give each node's `slowdown`: how many times longer than usual its batches take.
+
+    Usual is the geometric mean over all nodes for batches of the same people, runs and years. A
+    size that only one node has run says nothing about it and is left out.
+    """
+    size = ["population", "runs_per_batch", "years"]
+    per_node = (
+        timed_successes(attempts, accepted)
+        .where((F.col("seconds") > 0) & F.isnotnull("node"))
+        .withColumn("years", exact(F.col("last_year")) - F.col("first_year"))
+        .groupBy(*size, "node")
+        .agg(F.count("*").alias("batches"), F.sum(F.ln("seconds")).alias("log_seconds"))
+    )
+    usual = (
+        per_node.groupBy(*size)
+        .agg((F.sum("log_seconds") / F.sum("batches")).alias("usual"), F.count("*").alias("nodes"))
+        .where(F.col("nodes") > 1)
+    )
+    excess = F.col("log_seconds") - F.col("batches") * F.col("usual")
+    return (
+        lookup(per_node, usual, size)
+        .groupBy("node")
+        .agg(F.sum("batches").alias("batches"), F.exp(F.sum(excess) / F.sum("batches")).alias("slowdown"))
+    )
+
+
 def daily_load(attempts: DataFrame) -> DataFrame:
     """Count per day the batches that ran, their hours, and the most that ran at one instant.
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runledger.conventions import LOG_SUFFIX
+from runledger.conventions import LOG_SUFFIX, OUTPUT_FOLDER
 from runledger.distributed.ordered import row_number, scan_groups
 from runledger.functions.numbers import total
 from runledger.functions.paths import first_segment, joined
@@ -16,6 +16,11 @@ from runledger.functions.paths import first_segment, joined
 LAUNCH = ("scenario", "launch_id")
 
 
+def output_root() -> Column:
+    """Give the `root` that a launch writes to: the output folder inside its `model_path`."""
+    return joined("model_path", F.lit(OUTPUT_FOLDER)).alias("root")
+
+
 def entry_path() -> Column:
     """Give the `path` of an entry."""
     return joined("root", "name").alias("path")

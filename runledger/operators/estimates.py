@@ -59,14 +59,9 @@ def contrast(folders: DataFrame, results: DataFrame, baseline: str = BASELINE) -
 def convergence(labelled: DataFrame, measure: str = MEASURES[0]) -> DataFrame:
     """Follow each scenario's yearly mean and its standard error as seeds are added in order.
 
-    `labelled` holds distinct results with their `scenario`. A seed that was run in several folders
-    counts once, with the mean of their values.
+    `labelled` holds distinct results with their `scenario`.
     """
-    per_seed = (
-        labelled.where(F.isnotnull(measure))
-        .groupBy("scenario", "sim_year", "run_seed")
-        .agg(F.avg(measure).alias("value"))
-    )
+    per_seed = _value_per_seed(labelled, measure)
     scanned = scan_groups(per_seed, ["scenario", "sim_year"], ["run_seed"], so_far=running_moments("value"))
     seeds = F.col("so_far.n")
     return scanned.select(
@@ -77,3 +72,36 @@ def convergence(labelled: DataFrame, measure: str = MEASURES[0]) -> DataFrame:
         F.col("so_far.mean").alias("running_mean"),
         F.sqrt(F.try_divide("so_far.m2", seeds - 1) / seeds).alias("std_error"),
     )
+
+
+def missing_runs(labelled: DataFrame, target_error: float, measure: str = MEASURES[0]) -> DataFrame:
+    """Give the `more_runs` that bring each scenario's standard error down to the target in all years.
+
+    The error falls with the root of the number of seeds. The year that lacks the most is named.
+    Scenarios that need nothing are left out, and so are years with one seed, which show no spread.
+    """
+    seeds, variance = F.count("*"), F.var_samp("value")
+    yearly = (
+        _value_per_seed(labelled, measure)
+        .groupBy("scenario", "sim_year")
+        .agg(
+            seeds.alias("seeds"),
+            F.sqrt(variance / seeds).alias("std_error"),
+            (F.ceil(variance / target_error**2) - seeds).alias("more_runs"),
+        )
+    )
+    return (
+        yearly.where(F.col("more_runs") > 0)
+        .groupBy("scenario")
+        .agg(F.max(F.struct("more_runs", "sim_year", "seeds", "std_error")).alias("worst"))
+        .select("scenario", "worst.sim_year", "worst.seeds", "worst.std_error", "worst.more_runs")
+    )
+
+
+def _value_per_seed(labelled: DataFrame, measure: str) -> DataFrame:
+    """Let a seed that was run in several folders count once, with the mean of their values."""
+    return (
+        labelled.where(F.isnotnull(measure))
+        .groupBy("scenario", "sim_year", "run_seed")
+        .agg(F.avg(measure).alias("value"))
+    )

@@ -1,6 +1,6 @@
 """The starting populations: CSV files with one line per person."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -70,3 +70,28 @@ def profile_files(lines: DataFrame) -> DataFrame:
         F.sum(F.when(is_record, F.col("weight"))).alias("total_weight"),
     )
     return lines.select("source_file").distinct().join(profiles, "source_file", "left").fillna(0)
+
+
+def employment_by_region(records: DataFrame, youngest: int, oldest: int) -> DataFrame:
+    """Give the weighted employment and pay of one age group, per file and region.
+
+    Only records with a positive weight count, and the shares are of those whose activity is known.
+    `neet_share` is the share that is neither in employment nor in education.
+    """
+    weight, activity = F.col("weight"), F.col("activity")
+
+    def weighted_mean(value: Column) -> Column:
+        return F.sum(weight * value.cast("double")) / F.sum(F.when(value.isNotNull(), weight))
+
+    return (
+        records.where(F.col("age").between(youngest, oldest) & (weight > 0))
+        .fillna({"region": "unknown"})
+        .groupBy("source_file", "region")
+        .agg(
+            F.count("*").alias("records"),
+            F.sum(weight).alias("people"),
+            weighted_mean(activity == "employed").alias("employed_share"),
+            weighted_mean(~activity.isin("employed", "student")).alias("neet_share"),
+            weighted_mean(F.col("hourly_pay")).alias("mean_pay"),
+        )
+    )

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from runledger.conventions import TIME_LIMIT_HOURS
 from runledger.distributed.joins import lookup
 from runledger.functions.times import hours
-from runledger.operators.reports import is_about_a_batch, is_batch_success, is_failure, is_kind, time_if
+from runledger.operators.reports import (
+    is_about_a_batch,
+    is_batch_success,
+    is_ending,
+    is_failure,
+    is_kind,
+    time_if,
+)
 
 
 def launch_progress(events: DataFrame) -> DataFrame:
@@ -55,18 +62,30 @@ def node_failure_rates(events: DataFrame, length: str = "24 hours", slide: str =
     )
 
 
+def possibly_running(events: DataFrame, limit_hours: int = TIME_LIMIT_HOURS) -> DataFrame:
+    """List the launches that have neither ended nor been silent for longer than the time limit.
+
+    The present is the latest time that any report bears.
+    """
+    per_launch = events.groupBy("launch_id").agg(
+        F.count_if(is_ending()).alias("endings"), F.max("event_time").alias("last_event_at")
+    )
+    present = events.select(F.max("event_time")).scalar()
+    reported_lately = F.col("last_event_at") + hours(limit_hours) >= present
+    return per_launch.where((F.col("endings") == 0) & reported_lately).select("launch_id")
+
+
 def milestone_facts(events: DataFrame) -> DataFrame:
     """Turn the reports that bear on a launch's time limit into the times of its milestones.
 
     `batch` is set on the rows that tell when a batch began, and null on the launch's own.
     """
-    is_ending = is_kind("finish") | is_failure()
-    return events.where(is_kind("start", "batch_start") | is_ending).select(
+    return events.where(is_kind("start", "batch_start") | is_ending()).select(
         "launch_id",
         F.when(is_kind("batch_start"), F.col("batch")).alias("batch"),
         time_if(is_kind("start")).alias("started_at"),
         time_if(is_kind("batch_start")).alias("batch_started_at"),
-        time_if(is_ending).alias("ended_at"),
+        time_if(is_ending()).alias("ended_at"),
     )
 
 

@@ -1,12 +1,19 @@
-"""What became of a scenario after one of its launches failed."""
+"""After a launch has failed: what can be saved of it, and what became of its scenario."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runledger.conventions import TIME_LIMIT_HOURS
+from runledger.distributed.intervals import sole_covering
+from runledger.distributed.joins import lookup
 from runledger.distributed.ordered import running_min, scan_groups
-from runledger.functions.times import in_hours
-from runledger.operators.reports import is_failure, is_kind, time_if
+from runledger.functions.times import epoch_micros, hours, in_hours
+from runledger.operators.attempts import batch_attempts
+from runledger.operators.batches import batch_seed
+from runledger.operators.entries import LAUNCH, entry_path, exclude_suffix, output_root, with_entry_name
+from runledger.operators.reports import finishes, is_ending, is_failure, is_kind, time_if
 from runledger.operators.scenarios import changed_settings, defining_settings
+from runledger.session import checkpoint
 
 
 def recoveries(accepted: DataFrame, events: DataFrame) -> DataFrame:
@@ -16,7 +23,7 @@ def recoveries(accepted: DataFrame, events: DataFrame) -> DataFrame:
     changed to get there. All three are null while the scenario is still waiting.
     """
     endings = (
-        events.where(is_kind("finish") | is_failure())
+        events.where(is_ending())
         .groupBy("launch_id")
         .agg(
             F.max(time_if(is_kind("finish"))).alias("finished_at"),
@@ -41,3 +48,36 @@ def recoveries(accepted: DataFrame, events: DataFrame) -> DataFrame:
         in_hours(retry["finished_at"] - F.col("failed_at")).alias("hours_lost"),
         F.when(retry.isNotNull(), changed_settings(F.col("settings"), retry["settings"])).alias("changed"),
     )
+
+
+def salvageable_entries(
+    listing: DataFrame, outputs: DataFrame, accepted: DataFrame, events: DataFrame
+) -> DataFrame:
+    """List the entries that no launch claims and that a successful batch of an unfinished launch wrote.
+
+    An entry of the latest `listing` is credited to a batch only if that was the one batch running
+    in its folder when it was first written. A batch without an exit may have run for as long as
+    the time limit, and is taken to have.
+    """
+    accepted, attempts = checkpoint(accepted), checkpoint(batch_attempts(events))
+    unclaimed = (
+        exclude_suffix(with_entry_name(listing))
+        .groupBy("root", entry_path())
+        .agg(F.min("modified_at").alias("written_at"))
+        .join(outputs.select("path").distinct(), "path", "left_anti")
+        .withColumn("at", epoch_micros(F.col("written_at")))
+    )
+    began = F.col("started_at")
+    ended = F.coalesce("ended_at", began + hours(TIME_LIMIT_HOURS))
+    running = (
+        lookup(attempts, accepted.select("launch_id", output_root()), ["launch_id"])
+        .where(began <= ended)
+        .withColumns({"low": epoch_micros(began), "high": epoch_micros(ended)})
+    )
+    one_batch = ["launch_id", "batch"]
+    credited = sole_covering(unclaimed, running, key="root", ids=one_batch)
+    complete = lookup(credited, attempts.where(F.col("outcome") == "succeeded"), one_batch, "left_semi")
+    unfinished = accepted.join(finishes(events), "launch_id", "left_anti")
+    return lookup(complete, unfinished, ["launch_id"]).select(
+        *LAUNCH, "batch", batch_seed(F.col("batch")).alias("batch_seed"), "path", "written_at"
+    )

@@ -28,6 +28,11 @@ def is_failure() -> Column:
     return is_kind("setup_exit", "batch_exit") & (F.col("exit_code") != 0)
 
 
+def is_ending() -> Column:
+    """Test that a report is the last of its launch: its finish or its failure."""
+    return is_kind("finish") | is_failure()
+
+
 def time_if(condition: Column) -> Column:
     """Give the time of a report that meets `condition`, else null."""
     return F.when(condition, F.col("event_time"))

@@ -19,6 +19,12 @@ def seed_spans(accepted: DataFrame) -> DataFrame:
     return with_runs.withColumn("last_seed", F.least(last_seed, F.lit(MAX_BIGINT)).cast("bigint"))
 
 
+def next_free_seeds(accepted: DataFrame) -> DataFrame:
+    """Give each scenario the `next_seed` above all that it has planned; null if there is none left."""
+    next_seed = F.try_add(F.max("last_seed"), F.lit(1))
+    return seed_spans(accepted).groupBy("scenario").agg(next_seed.alias("next_seed"))
+
+
 def planned_runs(accepted: DataFrame) -> DataFrame:
     """Give one row per run that a launch plans, with its batch, its place in that and its seed."""
     runs = F.col("last_seed") - F.col("starting_seed") + 1

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runledger.distributed.joins import broadcast_if_small, lookup
+from runledger.distributed.ordered import previous, running_sum, scan_groups
 from runledger.functions.numbers import total
 from runledger.functions.paths import ancestors, joined, last_segments
 from runledger.operators.entries import (
@@ -59,6 +60,32 @@ def directory_sizes(listing: DataFrame) -> DataFrame:
     )
 
 
+def daily_use(inventory: DataFrame) -> DataFrame:
+    """Give the bytes in all output folders together at the end of each day on which one was listed.
+
+    A folder keeps the size of its last listing until the next. Only the changes are added up, so
+    no folder needs a row for the days in between.
+    """
+    dated = inventory.withColumn("listed_on", F.col("listed_at").cast("date"))
+    last_of_day = dated.groupBy("root", "listed_on").agg(F.max("listed_at").alias("listed_at"))
+    sizes = (
+        lookup(dated, broadcast_if_small(last_of_day.drop("listed_on")), ["root", "listed_at"], "left_semi")
+        .groupBy("root", "listed_on", "rel_path")
+        .agg(F.max(_file_size()).alias("size_bytes"))
+        .groupBy("root", "listed_on")
+        .agg(total("size_bytes").alias("size"))
+    )
+    days = (
+        scan_groups(sizes, ["root"], ["listed_on"], size_before=previous("size"))
+        .groupBy("listed_on")
+        .agg(
+            F.count("*").alias("folders_listed"),
+            (F.sum("size") - total("size_before")).alias("growth_bytes"),
+        )
+    )
+    return scan_groups(days, [], ["listed_on"], total_bytes=running_sum("growth_bytes"))
+
+
 def orphans(listing: DataFrame, outputs: DataFrame, current: DataFrame) -> DataFrame:
     """List the entries, logs aside, that none of the `current` launches has among its outputs.
 
@@ -134,16 +161,17 @@ def incomplete_folders(listing: DataFrame) -> DataFrame:
     )
     folder_counts = files.groupBy("root").agg(F.count_distinct("name").alias("folders"))
     holder_counts = files.groupBy("root", "inner_path").agg(F.count("*").alias("holders"))
-    expected = (
+    expected = broadcast_if_small(
         lookup(holder_counts, folder_counts, ["root"])
         .where((holders >= 2) & (holders * 2 > F.col("folders")))
         .select("root", "inner_path")
     )
-    run_folders = lookup(files, expected, ["root", "inner_path"]).select("root", "name").distinct()
+    present = lookup(files, expected, ["root", "inner_path"])
+    run_folders = present.select("root", "name").distinct()
     problem = F.when(is_empty.isNull(), "missing").when(is_empty, "empty")
     return (
         lookup(run_folders, expected, ["root"])
-        .join(files, ["root", "name", "inner_path"], "left")
+        .join(present, ["root", "name", "inner_path"], "left")
         .select("root", "name", "inner_path", problem.alias("problem"))
         .where(F.isnotnull("problem"))
     )

@@ -22,9 +22,11 @@ def coerce_integers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     A number is read as a double and cut toward zero, so '2.5e4' is 25000 and '-2.9' is -2.
     """
-    typed = rows.withColumns({column: truncated(to_double(rows[column])) for column in columns})
-    invalid = [F.when(F.isnull(column), column) for column in columns]
-    return typed.withColumn("invalid_field", F.coalesce(*invalid))
+    return (
+        rows.withColumns({column: to_double(F.col(column)) for column in columns})
+        .withColumns({column: truncated(F.col(column)) for column in columns})
+        .withColumn("invalid_field", F.coalesce(*(F.when(F.isnull(column), column) for column in columns)))
+    )
 
 
 def check_required_paths(rows: DataFrame, catalog: DataFrame, required_file: str = PROGRAM_FILE) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runledger.ledger import Ledger
 from runledger.models import unusual_runs
-from runledger.operators import estimates, manifests, reports, results
+from runledger.operators import estimates, manifests, reports, results, seeds
 from runledger.session import checkpoint
 from runledger.sinks.bucketed import ScenarioTable
 from runledger.sinks.outputs import Outputs
@@ -79,9 +79,18 @@ def result_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     Gives one row per scenario, year and seed, with the mean and standard error of the seeds up to
     it. While the error is still large, the scenario needs more batches.
     """
+    return estimates.convergence(_cumulative_results(Ledger(spark, data_dir)))
+
+
+def plan_top_up_runs(spark: SparkSession, data_dir: str, target_error: float = 0.003) -> DataFrame:
+    """Work out how many more runs each scenario needs for a precise enough employed share.
+
+    Gives one row per scenario whose standard error exceeds `target_error` in some year, with the
+    runs to add and the `next_seed` from which a launch repeats none of the scenario's seeds.
+    """
     ledger = Ledger(spark, data_dir)
-    folders = ledger.outputs.select("scenario", "path").distinct()
-    return estimates.convergence(results.results_in(folders, ledger["run_results"]))
+    missing = estimates.missing_runs(_cumulative_results(ledger), target_error)
+    return missing.join(seeds.next_free_seeds(ledger.accepted), "scenario", "left")
 
 
 def flag_unusual_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -98,3 +107,7 @@ def flag_unusual_runs(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def _results_of(ledger: Ledger, launches: DataFrame) -> DataFrame:
     return results.results_in(manifests.outputs_of(ledger.outputs, launches), ledger["run_results"])
+
+
+def _cumulative_results(ledger: Ledger) -> DataFrame:
+    return results.results_in(ledger.outputs.select("scenario", "path").distinct(), ledger["run_results"])

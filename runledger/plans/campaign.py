@@ -7,15 +7,15 @@ the snapshots themselves, on either side of whatever scheduler runs the simulato
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger.conventions import OUTPUT_FOLDER
+from runledger.conventions import PROGRAM_FILE
 from runledger.distributed.joins import broadcast_if_small, lookup
 from runledger.functions.paths import joined
 from runledger.ledger import Ledger
-from runledger.operators import batches, entries, manifests, validation
+from runledger.operators import batches, entries, manifests, model_folders, validation
 from runledger.session import checkpoint
 from runledger.sinks.manifest_files import write_manifest_files
 from runledger.sinks.outputs import Outputs
-from runledger.sources.folders import take_snapshot
+from runledger.sources.folders import probe_paths, take_snapshot
 
 
 def run_scenarios(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -45,11 +45,12 @@ def run_scenarios(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def prepare_launches(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Validate launches that are about to run, list their output folders, and plan their calls.
 
+    Reads only the table `launches`; their model folders are checked on disk, by the executors.
     Stores `accepted_launches`, `rejected_launches`, `entries_before` and `simulator_calls`, and
     returns the last of these.
     """
-    out = Outputs(spark, out_dir)
-    validated = checkpoint(Ledger(spark, data_dir).validated)
+    launches, out = Ledger(spark, data_dir)["launches"], Outputs(spark, out_dir)
+    validated = checkpoint(validation.validate_launches(launches, probe_paths(_required_paths(launches))))
     out.store("rejected_launches", validation.rejected(validated))
     accepted = out.store("accepted_launches", validation.accepted(validated))
     take_snapshot(_output_folders(accepted), out, "entries_before")
@@ -70,15 +71,16 @@ def complete_launches(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
     before = spark.read.parquet(out.path("entries_before"))
     after = take_snapshot(_output_folders(current), out, "entries_after")
     added = entries.exclude_suffix(entries.new_entries(after, before, keys=[]))
-    outputs = lookup(added, _with_root(current).select(*entries.LAUNCH, "root"), ["root"])
+    outputs = lookup(added, current.select(*entries.LAUNCH, entries.output_root()), ["root"])
 
     write_manifest_files(outputs, current, out.path("results"))
     return manifests.manifest_lines(outputs, current)
 
 
-def _with_root(launches: DataFrame) -> DataFrame:
-    return launches.withColumn("root", joined("model_path", F.lit(OUTPUT_FOLDER)))
+def _output_folders(launches: DataFrame) -> DataFrame:
+    return launches.select(entries.output_root()).distinct().withColumn("location", F.col("root"))
 
 
-def _output_folders(launches: DataFrame) -> DataFrame:
-    return _with_root(launches).select("root", F.col("root").alias("location")).distinct()
+def _required_paths(launches: DataFrame) -> DataFrame:
+    folder_and_program = F.array("model_path", joined("model_path", F.lit(PROGRAM_FILE)))
+    return model_folders.folders_in_use(launches).select(F.explode(folder_and_program).alias("path"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from runledger.ledger import Ledger
-from runledger.operators import entries, interference, manifests
+from runledger.operators import entries, interference, manifests, recovery
 from runledger.session import checkpoint
 from runledger.sinks.bucketed import ScenarioTable
 from runledger.sinks.manifest_files import read_manifest_files, write_manifest_files
@@ -76,6 +76,17 @@ def cumulative_manifests(spark: SparkSession, data_dir: str, out_dir: str | None
     return table.read()
 
 
+def salvage_stopped_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the complete run folders that failed or killed launches left outside every manifest.
+
+    A stopped launch takes no second snapshot, and to its retry its folders are no longer new. Gives
+    one row per entry that one of its successful batches must have written, with batch and seed.
+    These are the results that `resume_stopped_launches` does not run again.
+    """
+    ledger = Ledger(spark, data_dir)
+    return recovery.salvageable_entries(ledger.listing, ledger.outputs, ledger.accepted, ledger["run_events"])
+
+
 def dangling_manifest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the current manifest lines that point to output which no longer exists.
 

@@ -42,6 +42,14 @@ def directory_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.directory_sizes(Ledger(spark, data_dir).listing)
 
 
+def daily_storage_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the space that all output folders take from day to day, to see a quota coming.
+
+    Gives one row per day on which a folder was listed, with the day's net growth and the total.
+    """
+    return storage.daily_use(Ledger(spark, data_dir)["file_inventory"])
+
+
 def orphaned_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find output that takes up space but is in no current manifest.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runledger.conventions import POPULATION_GLOB
 from runledger.ledger import Ledger
-from runledger.operators import model_folders, population
+from runledger.operators import model_folders, population, progress
 from runledger.sinks.outputs import Outputs
 from runledger.sources import csv_family
 
@@ -31,6 +31,18 @@ def check_model_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_folders.folder_health(ledger["launches"], ledger["path_catalog"])
 
 
+def plan_database_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the heavy database files left in model folders, and which of them can safely go.
+
+    A launch removes them as it ends, unless it is killed. Gives one row per file. Its `action` is
+    'keep' while a launch may still be running in the folder, also through a link, and otherwise
+    'delete'. Nothing is deleted.
+    """
+    ledger = Ledger(spark, data_dir)
+    running = progress.possibly_running(ledger["run_events"])
+    return model_folders.cleanup_list(ledger["launches"], running, ledger["path_catalog"])
+
+
 def resolve_path_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow symbolic links to the real model folders, and expose broken links and loops.
 
@@ -61,3 +73,16 @@ def profile_population_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = population.family_lines(Ledger(spark, data_dir)["population_lines"])
     return population.profile_files(lines)
+
+
+def youth_employment_at_start(
+    spark: SparkSession, data_dir: str, youngest: int = 16, oldest: int = 24
+) -> DataFrame:
+    """Describe the young people in each starting population, on whom the policies are meant to act.
+
+    Gives one row per file and region with their weighted number, employment and hourly pay. These
+    can be held against published statistics before any compute time is spent on the file.
+    """
+    lines = population.family_lines(Ledger(spark, data_dir)["population_lines"])
+    records = csv_family.well_formed(population.parse_population(lines))
+    return population.employment_by_region(records, youngest, oldest)

@@ -54,6 +54,16 @@ def approx_batch_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     return attempts.estimate_batch_times(ledger.attempts, ledger.accepted)
 
 
+def compare_node_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate each machine by how long it takes for the same work, to keep long launches off slow ones.
+
+    Gives one row per machine. A `slowdown` of 1.3 means that its successful batches took 30% longer
+    than batches of their size usually do.
+    """
+    ledger = Ledger(spark, data_dir)
+    return attempts.node_speeds(ledger.attempts, ledger.accepted)
+
+
 def parse_console_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover each launch's scenario, start, finish and progress from what it printed.
 

@@ -9,28 +9,43 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# No result depends on these settings; they only make the jobs faster.
+# Settings that can only be made before a session starts. The jobs share most of their plans, and
+# so can share the code that is generated for them.
+_STARTUP_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+# No result depends on these. Adaptive execution sizes every shuffle and splits the hot keys of
+# joins. The sizes are below Spark's own because paths compress some twenty times.
 RECOMMENDED_SETTINGS = {
-    # Adaptive execution sizes every shuffle and splits the hot keys of joins.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Paths compress some twenty times, so file sizes understate the work and the memory.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+    "spark.sql.autoBroadcastJoinThreshold": "512k",
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
-    "spark.sql.autoBroadcastJoinThreshold": "512k",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
-    # The jobs share most of their plans, and so can share the code generated for them.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session with the recommended settings, overridden by `settings`."""
-    chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("runledger").config(map=chosen).getOrCreate()
+    """Return a session with `settings`, and the recommended ones where nobody has chosen others."""
+    builder = SparkSession.builder.appName("runledger").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = builder.getOrCreate()
+    set_defaults(spark, RECOMMENDED_SETTINGS)
+    return spark
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of `settings` that the session leaves open, and return their names."""
+    left_open = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in left_open:
+        spark.conf.set(name, settings[name])
+    return left_open
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -4,13 +4,14 @@ import operator
 import re
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from runledger.filesystem import HadoopPath
-from runledger.functions.csv_fields import field_value, is_filled, split_fields
+from runledger.functions.csv_fields import field_value, overflowed, split_fields
+from runledger.functions.text import fullmatch
 
 # Hadoop's checksumming local file system cannot open a name that contains ':'.
 _PLAIN_LOCAL_FILES = {
@@ -28,15 +29,14 @@ def read_lines(
     and then cut to one depth, as Spark would otherwise take a subfolder like 'year=2020' for a
     partition and read it.
     """
-    depth = len(re.split("/+", HadoopPath(spark, folder).qualified().rstrip("/"))) + 1
-    # Spark reports file names URL-encoded, but leaves '+' as it is.
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    depth = len(re.split("/+", HadoopPath(spark, folder).qualified().rstrip("/")))
+    is_directly_inside = fullmatch(F.col("_metadata.file_path"), "[^/]++/++" * depth + "[^/]++")
     reader = stream_reader or spark.read
     return (
         reader.options(**_PLAIN_LOCAL_FILES)
         .text(folder, lineSep="\n", pathGlobFilter=glob, recursiveFileLookup=True)
-        .where(F.size(F.split("_metadata.file_path", "/+")) == depth)
-        .select(file_name.alias("source_file"), F.col("value").alias("line"))
+        .where(is_directly_inside)
+        .select(_file_name().alias("source_file"), F.col("value").alias("line"))
     )
 
 
@@ -50,12 +50,17 @@ def parse_lines(lines: DataFrame, schema: StructType, header: bool = True) -> Da
     lines = lines.where(F.trim(line) != "")
     if header:
         lines = lines.where(line != ",".join(schema.names))
-    values = {field.name: field_value(fields[index], field.dataType) for index, field in enumerate(schema)}
-    too_large = [F.isnull(f"`{name}`") & is_filled(fields[index]) for index, name in enumerate(schema.names)]
+    texts = {field: F.get(fields, index) for index, field in enumerate(schema)}
+    record = F.struct(*(field_value(text, field.dataType).alias(field.name) for field, text in texts.items()))
+    too_large = [
+        overflowed(text, F.col(f"`{field.name}`"))
+        for field, text in texts.items()
+        if isinstance(field.dataType, NumericType)
+    ]
     # No filter can pass a generator. Without one, a filter would split the line again for each field.
     return (
-        lines.withColumn("_fields", F.explode(F.array(split_fields(line, schema))))
-        .withColumns(values)
+        lines.withColumn("_fields", split_fields(line, schema))
+        .select("*", F.inline(F.array(record)))
         .withColumn("malformed", reduce(operator.or_, too_large, fields.isNull()))
         .drop("_fields")
     )
@@ -76,3 +81,10 @@ def scan_csv_family(
 ) -> DataFrame:
     """Read the well-formed records of the files that match `glob`; no match gives no rows."""
     return well_formed(parse_lines(read_lines(spark, folder, glob), schema, header))
+
+
+def _file_name() -> Column:
+    """Give the name of a row's file. Spark reports it URL-encoded, but leaves '+' as it is."""
+    reported = F.col("_metadata.file_name")
+    decoded = F.url_decode(F.replace(reported, F.lit("+"), F.lit("%2B")))
+    return F.when(reported.contains("%"), decoded).otherwise(reported)

@@ -2,8 +2,7 @@
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from runledger.filesystem import HadoopPath
 from runledger.ledger import Ledger
+from runledger.session import set_defaults
 from runledger.sinks.outputs import Outputs
 from runledger.sources.tables import SCHEMAS, read_stored, table_path
 
@@ -69,8 +69,13 @@ class StreamJob(ABC):
         writer = changes.writeStream.outputMode("update").foreachBatch(self.store)
         if not follow:
             writer = writer.trigger(availableNow=True)
-        with _unless_set(self.spark, _STATE_SETTINGS):
+        # A query copies the session's settings as it starts, so they need not outlast that.
+        added_settings = set_defaults(self.spark, _STATE_SETTINGS)
+        try:
             return writer.start(checkpointLocation=self.out.path(f"{self.name}.progress"))
+        finally:
+            for name in added_settings:
+                self.spark.conf.unset(name)
 
     def catch_up(self, inbox: str, max_files: int | None = None) -> DataFrame:
         """Apply all files in `inbox` that are new, and return the result."""
@@ -110,16 +115,3 @@ class TableStream(StreamJob):
                 writer.option("maxRecordsPerFile", rows_per_file).parquet(inbox)
             recorded = self.spark.read.schema(recorded.schema).parquet(inbox)
         return self.catch_up(inbox, max_files=max(math.ceil(len(recorded.inputFiles()) / deliveries), 1))
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the `settings` that the session leaves open, for as long as a query needs to copy them."""
-    left_open = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in left_open:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in left_open:
-            spark.conf.unset(name)

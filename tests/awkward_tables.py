@@ -36,6 +36,7 @@ NAMES = [
 ]
 INNER_PATHS = ["", "/a.csv", "/a.csv", "/b.csv", "/csv", "/csv/c.csv", "/", "//d", "/output/run_1/a.csv"]
 HEADER = "person_id,household_id,age,sex,region,activity,hourly_pay,weight"
+ACTIVITIES = ["employed", '"employed"', "Employed", "student", "seeking", ""]
 POPULATIONS = "input/InitialPopulations"
 STAGED = [
     *["multirun.jar", "singlerun.jar", "lib/multirun.jar", "input/input.mv.db", "input/input.mv.db.lock"],
@@ -48,7 +49,7 @@ def generate(seed: int) -> dict[str, list[tuple]]:
     rng = random.Random(seed)
     launches = [_launch(rng, launch_id) for launch_id in LAUNCH_IDS if rng.random() < 0.95]
     inventory = _with_copies(rng, _inventory(rng, launches), key=(0, 1, 5))
-    return {
+    tables = {
         "launches": launches,
         "path_catalog": _with_copies(rng, _catalog(rng), key=(0,)),
         "master_files": [
@@ -60,6 +61,9 @@ def generate(seed: int) -> dict[str, list[tuple]]:
         "population_lines": list(_population(rng)),
         "run_results": _with_copies(rng, _results(rng, inventory), key=(0, 1, 2)),
     }
+    for table, row in _quiet_folders(rng):
+        tables[table].append(row)
+    return tables
 
 
 def write(tables: dict[str, list], folder: Path) -> str:
@@ -165,6 +169,24 @@ def _events(rng):
         )
 
 
+def _quiet_folders(rng):
+    """Add folders that only two short launches each have used, so that batches sometimes run alone."""
+    for launch_id in range(200, 240):
+        model, began = f"/quiet{launch_id // 2}", _time(rng)
+        ended = began + timedelta(hours=rng.choice([0, 6, 24]))
+        settings = rng.choice(SCENARIOS), "2020", "2021", "100", "5", "2", "2", model
+        yield "launches", (launch_id, began, "local", *settings)
+        yield "path_catalog", (model, True, None, None, None)
+        yield "path_catalog", (f"{model}/multirun.jar", False, 1, "a", None)
+        reports = [("batch_start", began), ("batch_exit", ended), ("finish", ended)]
+        for number, (kind, time) in enumerate(reports[: rng.choice([1, 2, 2, 2, 3])]):
+            exit_code = rng.choice([0, 0, 0, 1])
+            yield "run_events", (launch_id * 10 + number, launch_id, kind, 2, exit_code, "n3", time, time)
+        for number, written_at in enumerate([began, ended, _time(rng), None]):
+            file = f"run_{launch_id}_{number}/a.csv", False, 7, written_at, None
+            yield "file_inventory", (launch_id, "before", at(200), "retry", f"{model}/output", *file)
+
+
 def _console(rng):
     times = [
         *["Mon Mar 03 09:05:00 2025", "Fri Mar 30 01:30:00 2025", "Sun Feb 29 23:59:59 2024"] * 3,
@@ -195,6 +217,8 @@ def _population(rng):
         for line_no in range(1, 120):
             yield file_name, line_no, line
             fields = rng.choices(integers, k=3) + rng.choices(texts, k=3) + rng.choices(doubles, k=2)
+            if rng.random() < 0.3:
+                fields[2], fields[5] = rng.choice(["15", "16", "24", "25"]), rng.choice(ACTIVITIES)
             record = ",".join([rng.choice([fields[0], str(line_no)]), *fields[1:]])
             oddities = [line, line, HEADER, "", "  ", "\t", record + ",", ",,,,,,,", "1,2"]
             line = rng.choice([record] * 12 + oddities)

@@ -12,6 +12,20 @@ def test_list_describes_every_job_and_stream(capsys):
     assert [name for name, _ in described] == [*JOBS, *STREAMS]
 
 
+def test_describe_explains_a_job_and_its_parameters(capsys):
+    main(["describe", "youth_employment_at_start"])
+    printed = capsys.readouterr().out
+    assert "one row per file and region" in printed and "youngest=16, oldest=24" in printed
+
+
+def test_run_hands_changed_parameters_to_the_job(spark, tmp_path):
+    # This person is made up.
+    lines = [("population_initial_UK_1.csv", 1, "1,1,29,F,North,employed,10,5")]
+    data = awkward_tables.write({"population_lines": lines}, tmp_path / "data")
+    main(["run", "youth_employment_at_start", "--set", "oldest=29", "--data", data, "--out", str(tmp_path)])
+    assert spark.read.parquet(f"{tmp_path}/youth_employment_at_start").first().people == 5
+
+
 def test_run_stores_tables_and_reports_in_the_output_folder(spark, tmp_path, capsys):
     data = awkward_tables.write({"launches": [launch()], "path_catalog": model_folder()}, tmp_path / "data")
     jobs = ["plan_batches", "seed_coverage_ranges"]
@@ -25,12 +39,15 @@ def test_watch_catches_up_with_an_inbox(spark, tmp_path):
     data = awkward_tables.write({"path_catalog": model_folder()}, tmp_path / "data")
     (tmp_path / "in").mkdir()
     awkward_tables.write_file("launches", [launch(1), launch(2, batches="")], tmp_path / "in/a.parquet")
-    main(["watch", "work_list", "--inbox", f"{tmp_path}/in", "--data", data, "--out", str(tmp_path)])
+    folders = ["--inbox", f"{tmp_path}/in", "--data", data, "--out", str(tmp_path)]
+    main(["watch", "work_list", *folders, "--export"])
+    assert spark.read.parquet(f"{tmp_path}/work_list_export").count() == 10
     assert spark.read.parquet(f"{tmp_path}/work_list").count() == 10
     assert spark.read.parquet(f"{tmp_path}/work_list_quarantine").first().error_field == "batches"
 
 
-def test_an_unknown_job_is_refused_before_anything_runs(tmp_path):
+@pytest.mark.parametrize("mistake", [["no_such_job"], ["--set", "loads=3"], ["--set", "loads=many"]])
+def test_a_mistake_is_refused_before_anything_runs(tmp_path, mistake):
     with pytest.raises(SystemExit):
-        main(["run", "plan_batches", "no_such_job", "--data", "d", "--out", str(tmp_path)])
+        main(["run", "plan_batches", *mistake, "--data", "d", "--out", str(tmp_path)])
     assert not list(tmp_path.iterdir())

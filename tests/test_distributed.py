@@ -13,6 +13,10 @@ from runledger.distributed.ranges import CHUNK_ROWS, count_up
 from tests.helpers import assert_same_rows, bag, final_plan, frame
 
 ROWS = "PARTITION BY key ORDER BY id"
+NO_AUTOMATIC_BROADCASTS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+}
 
 
 @pytest.fixture
@@ -57,6 +61,11 @@ def test_scans_skip_the_slices_that_a_filter_empties(skewed, windows):
     assert bag(groups.scan(**scans).rows) == bag(skewed.where("id % 1400 < 9").selectExpr("*", *windows))
 
 
+def test_without_keys_all_rows_form_one_group(skewed):
+    numbered = ordered.scan_groups(skewed, [], ["id"], place=ordered.row_number())
+    assert bag(numbered, "id", "place") == Counter((number, number + 1) for number in range(3000))
+
+
 def test_running_moments_keep_their_precision_far_from_zero(skewed):
     values = skewed.selectExpr("id", "key", "1e4 + id % 7 / 1000 AS value")
     scanned = ordered.scan_groups(values, ["key"], ["id"], so_far=ordered.running_moments("value"))
@@ -97,7 +106,7 @@ def test_a_range_of_keys_is_pushed_down_to_the_files(spark, tmp_path):
 def test_a_lookup_in_an_aggregate_has_its_hot_key_split(spark, configure):
     configure(
         {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            **NO_AUTOMATIC_BROADCASTS,
             "spark.sql.shuffle.partitions": "24",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
@@ -110,7 +119,7 @@ def test_a_lookup_in_an_aggregate_has_its_hot_key_split(spark, configure):
 
 
 def test_only_a_measured_small_table_is_broadcast(spark, configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure(NO_AUTOMATIC_BROADCASTS)
     rows, table = spark.range(100), spark.range(50)
     assert "Broadcast" in final_plan(lookup(rows, broadcast_if_small(table), ["id"]))
     assert "Broadcast" not in final_plan(lookup(rows, broadcast_if_small(table, max_bytes=100), ["id"]))
@@ -143,6 +152,8 @@ def test_points_meet_exactly_the_intervals_that_contain_them(spark):
     assert bag(pairs, "key", "at", "n") == Counter((*spot, n) for spot in spots for n in covering[spot])
     greatest = intervals.greatest_covering(points, ranges, "key", "n")
     assert bag(greatest) == Counter((*spot, max(covering[spot], default=None)) for spot in spots)
+    sole = intervals.sole_covering(points, ranges, "key", ["n"])
+    assert bag(sole) == Counter((*spot, *covering[spot]) for spot in spots if len(covering[spot]) == 1)
 
 
 def test_chains_end_or_loop(spark):

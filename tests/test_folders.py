@@ -8,7 +8,7 @@ from runledger.sinks.outputs import Outputs
 from runledger.sources import folders
 from tests import awkward_tables
 from tests.helpers import bag, frame
-from tests.rows import event, launch, model_folder
+from tests.rows import event, launch
 
 ODD_NAMES = [
     ".hidden",
@@ -66,12 +66,29 @@ def test_stores_that_are_not_mounted_are_listed_through_arrow(output):
     assert not [*folders.children(store, "absent"), *folders.children(store, ".hidden")]
 
 
+def test_model_folders_are_checked_on_disk_and_no_bad_one_stops_the_job(spark, output, tmp_path):
+    (output / "run_1/multirun.jar").mkdir()
+    errors = {
+        f"{output}/empty": "missing_file",
+        f"{output}/run_1": "missing_file",
+        f"{output}/up": "missing_file",
+        "nowhere://host/model": "not_a_directory",
+    }
+    for name in ("absent", ".hidden", "broken", "loop", "n" * 300, "a\0b"):
+        errors[f"{output}/{name}"] = "not_a_directory"
+    launches = [launch(number, model_path=path) for number, path in enumerate(errors)]
+    data = awkward_tables.write({"launches": launches}, tmp_path / "data")
+    assert prepare_launches(spark, data, f"{tmp_path}/out").isEmpty()
+    rejected = spark.read.parquet(f"{tmp_path}/out/rejected_launches")
+    assert bag(rejected, "model_path", "error") == Counter(errors.items())
+
+
 def test_launches_are_carried_from_settings_to_manifest_around_a_real_folder(spark, tmp_path):
     model, out = tmp_path / "model", tmp_path / "out"
     (model / "output/earlier").mkdir(parents=True)
+    (model / "multirun.jar").touch()
     tables = {
         "launches": [launch(1, model_path=str(model)), launch(2, scenario="stuck", model_path=str(model))],
-        "path_catalog": model_folder(str(model)),
         "run_events": [event(1, "finish", 5), event(2, "start", 6)],
     }
     data = awkward_tables.write(tables, tmp_path / "data")

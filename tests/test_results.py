@@ -55,3 +55,10 @@ def test_an_effect_is_measured_against_the_baseline_run_with_the_same_seed(spark
     labelled = folders(spark, base="baseline", new="policy")
     [effect] = estimates.contrast(labelled, employed_shares(spark, baseline + policy)).collect()
     assert (effect.pairs, effect.mean_effect, effect.std_error) == pytest.approx((2, 0.2, 0.1))
+
+
+def test_halving_the_error_takes_four_times_the_seeds(spark):
+    values = [("wide", 1, 2020, 0.0), ("wide", 2, 2020, 1.0), ("wide", 1, 2021, 0.5), ("wide", 2, 2021, 0.6)]
+    values += [("settled", 1, 2020, 0.5), ("settled", 2, 2020, 0.5), ("single", 1, 2020, 0.5)]
+    labelled = employed_shares(spark, values).withColumnRenamed("path", "scenario")
+    assert bag(estimates.missing_runs(labelled, target_error=0.25)) == {("wide", 2020, 2, 0.5, 6): 1}

@@ -2,7 +2,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from runledger.session import SHARED_FOLDER_SETTING, shared_folder
+from runledger.session import SHARED_FOLDER_SETTING, build_session, shared_folder
 
 
 def session(master: str, settings: dict[str, str]) -> Mock:
@@ -24,3 +24,8 @@ def test_one_machine_gets_a_temporary_folder():
     spark = session("local[2]", {})
     folder = shared_folder(spark)
     spark.sparkContext.setCheckpointDir.assert_called_once_with(folder)
+
+
+def test_recommended_settings_give_way_to_the_clusters_own(spark, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1g"})
+    assert build_session().conf.get("spark.sql.files.maxPartitionBytes") == "1g"

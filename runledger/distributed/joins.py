@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger.session import checkpoint_and_measure
@@ -34,11 +34,11 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -
     return F.broadcast(stored) if (size or 0) <= max_bytes else stored
 
 
-def within_range_of(stored: DataFrame, keys: DataFrame, column: str) -> DataFrame:
-    """Keep the `stored` rows whose numeric `column` lies between its least and greatest in `keys`.
+def in_range_of(keys: DataFrame, column: str) -> Column:
+    """Test that a numeric `column` lies between its least and its greatest value in `keys`.
 
-    Unlike a join, this filter reaches the files. Launches that run at one time have neighbouring
-    ids, so the files and row groups of all others are skipped unread.
+    Unlike a join with `keys`, this filter reaches the files. Launches that run at one time have
+    neighbouring ids, so the files and row groups of all others are skipped unread.
     """
     least, greatest = keys.select(F.min(column), F.max(column)).first()
-    return stored.where(F.col(column).between(least, greatest))
+    return F.col(column).between(least, greatest)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from runledger.conventions import NUMBER_SETTINGS, PROGRAM_FILE, SETTINGS
 from runledger.distributed.joins import lookup
 from runledger.functions.numbers import FIRST_INEXACT_DOUBLE, to_double, truncated
-from runledger.functions.paths import without_last_segments
+from runledger.functions.paths import joined, without_last_segments
 
 
 def require_fields(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -29,6 +29,13 @@ def coerce_integers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def required_paths(launches: DataFrame, required_file: str = PROGRAM_FILE) -> DataFrame:
+    """List each `path` that a catalog must cover for these launches to be validated."""
+    folders = launches.where(F.col("model_path") != "")
+    folder_and_file = F.array("model_path", joined("model_path", F.lit(required_file)))
+    return folders.select(F.explode(folder_and_file).alias("path")).distinct()
+
+
 def check_required_paths(rows: DataFrame, catalog: DataFrame, required_file: str = PROGRAM_FILE) -> DataFrame:
     """Add `path_error`: null if `model_path` is a directory that holds the file `required_file`.
 

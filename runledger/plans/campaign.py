@@ -7,11 +7,9 @@ the snapshots themselves, on either side of whatever scheduler runs the simulato
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger.conventions import PROGRAM_FILE
 from runledger.distributed.joins import broadcast_if_small, lookup
-from runledger.functions.paths import joined
 from runledger.ledger import Ledger
-from runledger.operators import batches, entries, manifests, model_folders, validation
+from runledger.operators import batches, entries, manifests, validation
 from runledger.session import checkpoint
 from runledger.sinks.manifest_files import write_manifest_files
 from runledger.sinks.outputs import Outputs
@@ -50,7 +48,8 @@ def prepare_launches(spark: SparkSession, data_dir: str, out_dir: str) -> DataFr
     returns the last of these.
     """
     launches, out = Ledger(spark, data_dir)["launches"], Outputs(spark, out_dir)
-    validated = checkpoint(validation.validate_launches(launches, probe_paths(_required_paths(launches))))
+    catalog = probe_paths(validation.required_paths(launches))
+    validated = checkpoint(validation.validate_launches(launches, catalog))
     out.store("rejected_launches", validation.rejected(validated))
     accepted = out.store("accepted_launches", validation.accepted(validated))
     take_snapshot(_output_folders(accepted), out, "entries_before")
@@ -79,8 +78,3 @@ def complete_launches(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
 
 def _output_folders(launches: DataFrame) -> DataFrame:
     return launches.select(entries.output_root()).distinct().withColumn("location", F.col("root"))
-
-
-def _required_paths(launches: DataFrame) -> DataFrame:
-    folder_and_program = F.array("model_path", joined("model_path", F.lit(PROGRAM_FILE)))
-    return model_folders.folders_in_use(launches).select(F.explode(folder_and_program).alias("path"))

@@ -9,6 +9,7 @@ from runledger.session import checkpoint
 from runledger.sinks.bucketed import ScenarioTable
 
 LINE_SCHEMA = "scenario STRING, line_no BIGINT, launch_id BIGINT, path STRING"
+MARKED_LINE_SCHEMA = f"{LINE_SCHEMA}, finished_at TIMESTAMP_NTZ"
 
 
 class ManifestTable:
@@ -19,7 +20,7 @@ class ManifestTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
-        self._table = ScenarioTable(spark, path, f"{LINE_SCHEMA}, finished_at TIMESTAMP_NTZ", buckets)
+        self._table = ScenarioTable(spark, path, MARKED_LINE_SCHEMA, buckets)
 
     def load(self, finished: DataFrame, lines: DataFrame) -> None:
         """Let each of the `finished` launches take over its scenario, unless a later one has it.

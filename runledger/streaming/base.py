@@ -24,6 +24,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Spark would silently skip a file whose modification time is a week older than the newest one's.
+_MAX_FILE_AGE = "100000d"
+
 
 class StreamJob(ABC):
     """Reads new files from an inbox, transforms them as a stream and stores each delivery's output.
@@ -60,9 +63,10 @@ class StreamJob(ABC):
     def start(self, inbox: str, follow: bool = False, max_files: int | None = None) -> StreamingQuery:
         """Work through the files in `inbox` that are new, then stop or, if `follow`, keep watching.
 
-        A delivery holds at most `max_files` files.
+        A delivery holds at most `max_files` files. The first start fixes the number of partitions
+        of the state: `spark.sql.shuffle.partitions` if that is set, and else one for each core.
         """
-        reader = self.spark.readStream
+        reader = self.spark.readStream.option("maxFileAge", _MAX_FILE_AGE)
         if max_files is not None:
             reader = reader.option("maxFilesPerTrigger", max_files)
         changes = self.transform(self.watch(reader, inbox))
@@ -70,7 +74,8 @@ class StreamJob(ABC):
         if not follow:
             writer = writer.trigger(availableNow=True)
         # A query copies the session's settings as it starts, so they need not outlast that.
-        added_settings = set_defaults(self.spark, _STATE_SETTINGS)
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        added_settings = set_defaults(self.spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": cores})
         try:
             return writer.start(checkpointLocation=self.out.path(f"{self.name}.progress"))
         finally:

@@ -3,13 +3,14 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from runledger.distributed.joins import within_range_of
+from runledger.distributed.joins import broadcast_if_small, in_range_of, lookup
 from runledger.ledger import Ledger
-from runledger.operators import entries, manifests, snapshots
+from runledger.operators import entries, manifests, reports, snapshots
 from runledger.session import checkpoint
 from runledger.sinks.live_table import LiveTable
-from runledger.sinks.manifest_table import ManifestTable
+from runledger.sinks.manifest_table import MARKED_LINE_SCHEMA
 from runledger.streaming.base import TableStream
 
 _REGISTER_SCHEMA = """
@@ -46,6 +47,10 @@ class EntryRegister(TableStream):
 class LiveManifests(TableStream):
     """Replace a scenario's stored manifest lines as soon as one of its launches has finished.
 
+    A delivery stores only the scenarios it affects: their new lines, and a row without a line that
+    marks the finish. The newest mark decides a scenario's lines, so an empty manifest removes the
+    old ones, and an older finish that arrives late displaces nothing.
+
     A launch and its snapshots must be in the data folder by the time its finish arrives. Each
     delivery compares the snapshots of its own launches, unless their numbered outputs are already
     `catalogued`.
@@ -64,20 +69,26 @@ class LiveManifests(TableStream):
     ):
         super().__init__(spark, data_dir, out_dir)
         self._catalogued = catalogued
-        self._table = ManifestTable(spark, self.out.path(self.name))
+        self._table = LiveTable(
+            spark, self.out.path(self.name), MARKED_LINE_SCHEMA, ["scenario", "line_no"], _newest_manifests
+        )
+
+    def transform(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals.where(reports.is_kind("finish"))
 
     def store(self, delivery: DataFrame, delivery_id: int) -> None:
-        finished = manifests.finished_launches(self.ledger["launches"], delivery)
-        self._table.load(finished, self._lines_of(finished))
+        is_nearby = in_range_of(delivery, "launch_id")
+        finished = manifests.finished_launches(self.ledger["launches"].where(is_nearby), delivery)
+        marks = broadcast_if_small(manifests.current_launches(finished))
+        if self._catalogued is None:
+            outputs = entries.new_outputs(self.ledger["file_inventory"].where(is_nearby))
+            lines = entries.order_entries(lookup(outputs, marks, entries.LAUNCH))
+        else:
+            lines = lookup(self._catalogued.where(is_nearby), marks, entries.LAUNCH)
+        self._table.upsert(lines.unionByName(marks, allowMissingColumns=True), delivery_id)
 
     def result(self) -> DataFrame:
-        return self._table.read()
-
-    def _lines_of(self, finished: DataFrame) -> DataFrame:
-        if self._catalogued is not None:
-            return self._catalogued
-        inventory = within_range_of(self.ledger["file_inventory"], finished, "launch_id")
-        return entries.order_entries(manifests.outputs_of(entries.new_outputs(inventory), finished))
+        return self._table.read().where(F.isnotnull("line_no")).drop("finished_at")
 
 
 def stream_first_seen_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -97,3 +108,10 @@ def stream_manifest_table(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     catalogued = checkpoint(entries.order_entries(Ledger(spark, data_dir).outputs))
     return LiveManifests(spark, data_dir, out_dir, catalogued).replay()
+
+
+def _newest_manifests(stored: DataFrame) -> DataFrame:
+    """Keep the rows of each scenario's latest finish, as the last delivery to report it stored them."""
+    version = F.struct("finished_at", "launch_id", "delivery")
+    newest = stored.where(F.isnull("line_no")).groupBy("scenario").agg(F.max(version).alias("newest"))
+    return lookup(stored, newest, ["scenario"]).where(version == F.col("newest"))

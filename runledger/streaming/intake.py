@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from runledger.conventions import POPULATION_GLOB
+from runledger.distributed.joins import broadcast_if_small, lookup
 from runledger.operators import batches, population, validation
 from runledger.session import checkpoint
 from runledger.sources import csv_family
@@ -17,15 +18,17 @@ _BATCH_SCHEMA = """
 class WorkList(TableStream):
     """Validate launches as they are submitted, and append their batches to the work list.
 
-    Rejected launches go to `work_list_quarantine` with their reason. Every delivery reads the
-    catalog of paths anew, so model folders can be added while the stream runs.
+    Rejected launches go to `work_list_quarantine` with their reason. Every delivery picks its own
+    paths from the catalog anew, so model folders can be added while the stream runs.
     """
 
     name = "work_list"
     source = "launches"
 
     def store(self, delivery: DataFrame, delivery_id: int) -> None:
-        validated = checkpoint(validation.validate_launches(delivery, self.ledger["path_catalog"]))
+        needed = broadcast_if_small(validation.required_paths(delivery))
+        catalog = lookup(self.ledger["path_catalog"], needed, ["path"], "left_semi")
+        validated = checkpoint(validation.validate_launches(delivery, catalog))
         self._append(f"{self.name}_quarantine", validation.rejected(validated), delivery_id)
         self._append(self.name, batches.expand_batches(validation.accepted(validated)), delivery_id)
 

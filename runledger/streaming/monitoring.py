@@ -7,7 +7,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger.distributed.joins import lookup, within_range_of
+from runledger.distributed.joins import in_range_of, lookup
 from runledger.operators import attempts, progress
 from runledger.sinks.live_table import LiveTable, latest_rows
 from runledger.streaming.base import TableStream
@@ -108,7 +108,7 @@ class OverdueLaunches(TableStream):
         self._clock.upsert(_latest_time(delivery), delivery_id)
         self._milestones.upsert(progress.fold_milestones(facts), delivery_id)
 
-        nearby = within_range_of(self._milestones.read(), facts, "launch_id")
+        nearby = self._milestones.read().where(in_range_of(facts, "launch_id"))
         affected = lookup(nearby, facts.select("launch_id").distinct(), ["launch_id"], "left_semi")
         self._watch_list.upsert(progress.deadlines(affected), delivery_id)
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from runledger.distributed import graphs, intervals, ordered
-from runledger.distributed.joins import broadcast_if_small, lookup, within_range_of
+from runledger.distributed.joins import broadcast_if_small, in_range_of, lookup
 from runledger.distributed.quantiles import describe_groups
 from runledger.distributed.ranges import CHUNK_ROWS, count_up
 from tests.helpers import assert_same_rows, bag, final_plan, frame
@@ -97,10 +97,10 @@ def test_quantiles_are_exact_whether_groups_are_listed_or_ranked(skewed, max_lis
 def test_a_range_of_keys_is_pushed_down_to_the_files(spark, tmp_path):
     spark.range(100).write.parquet(f"{tmp_path}/t")
     stored = spark.read.parquet(f"{tmp_path}/t")
-    nearby = within_range_of(stored, spark.range(40, 50, 3), "id")
+    nearby = stored.where(in_range_of(spark.range(40, 50, 3), "id"))
     assert nearby.count() == 10
     assert "GreaterThanOrEqual(id,40), LessThanOrEqual(id,49)" in final_plan(nearby)
-    assert within_range_of(stored, spark.range(0), "id").isEmpty()
+    assert stored.where(in_range_of(spark.range(0), "id")).isEmpty()
 
 
 def test_a_lookup_in_an_aggregate_has_its_hot_key_split(spark, configure):

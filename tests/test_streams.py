@@ -1,3 +1,4 @@
+import os
 from collections import Counter
 from itertools import count
 
@@ -5,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from runledger.definitions import sql_definition
+from runledger.sinks.live_table import MIN_PARTS_TO_COMPACT
 from runledger.streaming.cataloguing import EntryRegister, LiveManifests
 from runledger.streaming.intake import WorkList
 from runledger.streaming.monitoring import CompletedBatches, LaunchProgress, NodeFailureRates, OverdueLaunches
@@ -50,6 +52,13 @@ def test_a_delivery_that_was_stored_but_not_recorded_is_not_doubled(spark, awkwa
     assert_matches_sql(resumed, sql_definition(DEFINITIONS[stream]), awkward_dir)
 
 
+@pytest.mark.parametrize("stream", [EntryRegister, LiveManifests, CompletedBatches, OverdueLaunches])
+def test_results_survive_the_compaction_of_their_tables(spark, awkward_dir, tmp_path, stream):
+    result = stream(spark, awkward_dir, str(tmp_path)).replay(deliveries=MIN_PARTS_TO_COMPACT + 2)
+    assert list(tmp_path.glob(f"*/generation-{MIN_PARTS_TO_COMPACT}"))
+    assert_matches_sql(result, sql_definition(DEFINITIONS[stream]), awkward_dir)
+
+
 def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path):
     table = tmp_path / "run_events.parquet"
     table.mkdir()
@@ -65,7 +74,8 @@ def test_a_late_older_finish_does_not_refill_an_emptied_manifest(deliver, tmp_pa
     inventory = snapshot(1, "after", "r1") + snapshot(2, "after", "r2")
     launches = [launch(1), launch(2), launch(3)]
     awkward_tables.write({"launches": launches, "file_inventory": inventory}, tmp_path / "data")
-    assert deliver(LiveManifests, event(1, "finish", 1)) == Counter([("baseline", 1, 1, "m/output/r1")])
+    for _ in range(2):
+        assert deliver(LiveManifests, event(1, "finish", 1)) == Counter([("baseline", 1, 1, "m/output/r1")])
     assert not deliver(LiveManifests, event(3, "finish", 3))
     assert not deliver(LiveManifests, event(2, "finish", 2))
 
@@ -111,3 +121,18 @@ def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, deliver, t
     deliver(LaunchProgress, event(1, "start", 0))
     assert "RocksDB" in (tmp_path / "out/launch_progress.progress/offsets/0").read_text()
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_a_file_counts_although_it_was_written_long_before_it_arrived(spark, deliver, tmp_path):
+    deliver(LaunchProgress, event(1, "start", 0))
+    awkward_tables.write_file("run_events", [event(2, "start", 0)], tmp_path / "in/old.parquet")
+    os.utime(tmp_path / "in/old.parquet", (1, 1))
+    assert len(deliver(LaunchProgress)) == 2
+
+
+def test_a_backfilled_stream_carries_on_with_a_live_inbox(spark, deliver, tmp_path):
+    history = [event(1, "batch_start", number, batch=number) for number in range(1, 4)]
+    data = awkward_tables.write({"run_events": history}, tmp_path / "data")
+    LaunchProgress(spark, data, f"{tmp_path}/out").replay()
+    status = deliver(LaunchProgress, history[0], event(1, "batch_start", 4, batch=4))
+    assert status == Counter([(1, "open", 4, 0, at(1), at(4))])

@@ -4,8 +4,12 @@ import argparse
 import inspect
 import json
 from collections.abc import Sequence
+from contextlib import nullcontext
+
+from pyspark.sql import DataFrame, SparkSession
 
 from runledger.jobs import JOBS, STREAMS
+from runledger.ledger import Ledger
 from runledger.session import build_session
 from runledger.sinks.outputs import Outputs
 
@@ -67,21 +71,24 @@ def _describe(options: argparse.Namespace) -> None:
 
 
 def _run(options: argparse.Namespace) -> None:
-    """Run each job. A report, which stores nothing itself, is stored under its own name."""
-    changed = dict(options.set)
-    if unknown := set(changed).difference(*map(_parameters, options.jobs)):
+    if unknown := set(dict(options.set)).difference(*map(_parameters, options.jobs)):
         raise SystemExit(f"None of these jobs has the parameter {', '.join(sorted(unknown))}")
     spark = build_session()
-    for name in options.jobs:
-        job = JOBS[name]
-        parameters = {key: changed.get(key, default) for key, default in _parameters(name).items()}
-        if "out_dir" in inspect.signature(job).parameters:
-            result = job(spark, options.data, options.out, **parameters)
-        else:
-            result = Outputs(spark, options.out).store(name, job(spark, options.data, **parameters))
-        print(f"{name}: done, output is in {options.out}")
-        if options.show:
-            result.show(options.show, truncate=60)
+    with Ledger(spark, options.data).shared_views() if len(options.jobs) > 1 else nullcontext():
+        for name in options.jobs:
+            result = _run_one(spark, name, options)
+            print(f"{name}: done, output is in {options.out}")
+            if options.show:
+                result.show(options.show, truncate=60)
+
+
+def _run_one(spark: SparkSession, name: str, options: argparse.Namespace) -> DataFrame:
+    """Run a job. A report, which stores nothing itself, is stored under its own name."""
+    job, changed = JOBS[name], dict(options.set)
+    parameters = {key: changed.get(key, default) for key, default in _parameters(name).items()}
+    if "out_dir" in inspect.signature(job).parameters:
+        return job(spark, options.data, options.out, **parameters)
+    return Outputs(spark, options.out).store(name, job(spark, options.data, **parameters))
 
 
 def _watch(options: argparse.Namespace) -> None:

@@ -184,7 +184,7 @@ def running_moments(value: Column | str) -> Scan:
         within=lambda rows: _moments(*(aggregate.over(_so_far(rows)) for aggregate in aggregates)),
         summary=_moments(*aggregates),
         carry=lambda each, slices: F.reduce(F.collect_list(each).over(_before(slices)), no_values, _pooled),
-        combine=lambda within, carry: F.when(carry.isNull(), within).otherwise(_pooled(carry, within)),
+        combine=lambda within, carry: _pooled(F.coalesce(carry, no_values), within),
     )
 
 

@@ -44,15 +44,13 @@ def _from_lists(
         above = F.get("values", F.ceil(position).cast("int"))
         return below + (above - below) * (position % 1)
 
-    summaries = [
-        F.struct(*_moments(measure), F.sort_array(F.collect_list(measure)).alias("values")).alias(measure)
-        for measure in measures
-    ]
+    def summary(measure: str) -> Column:
+        values = F.sort_array(F.collect_list(measure))
+        return F.struct(F.lit(measure).alias("measure"), *_moments(measure), values.alias("values"))
+
     return (
         rows.groupBy(*keys)
-        .agg(*summaries)
-        .unpivot(keys, measures, "measure", "summary")
-        .select(*keys, "measure", "summary.*")
+        .agg(F.inline(F.array(*map(summary, measures))))
         .where(F.col("count") > 0)
         .withColumns({name: quantile(share) for name, share in quantiles.items()})
         .drop("values")

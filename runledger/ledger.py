@@ -1,12 +1,16 @@
 """A data folder's recorded tables, and the views of them that many jobs start from."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from runledger.filesystem import HadoopPath
 from runledger.operators import attempts, entries, manifests, storage, validation
-from runledger.sources.tables import read_table
+from runledger.sources.tables import read_table, table_path
 
 
 @dataclass
@@ -19,6 +23,27 @@ class Ledger:
     def __getitem__(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def __contains__(self, name: str) -> bool:
+        return HadoopPath(self.spark, table_path(self.data_dir, name)).exists()
+
+    @contextmanager
+    def shared_views(self) -> Iterator[None]:
+        """Let all jobs that run inside the block reduce the two large tables only once.
+
+        Spark recognises a persisted view in any later plan. A view is computed when the first job
+        needs it, and a part that is lost with an executor is computed again.
+        """
+        views = []
+        if "file_inventory" in self:
+            views.append(self.outputs.persist(StorageLevel.DISK_ONLY))
+        if "run_events" in self:
+            views.append(self.attempts.persist(StorageLevel.DISK_ONLY))
+        try:
+            yield
+        finally:
+            for view in views:
+                view.unpersist()
+
     @cached_property
     def validated(self) -> DataFrame:
         """Every launch with typed settings and its first failure, if any."""

@@ -9,6 +9,7 @@ from runledger.conventions import NUMBER_SETTINGS, PROGRAM_FILE, SETTINGS
 from runledger.distributed.joins import lookup
 from runledger.functions.numbers import FIRST_INEXACT_DOUBLE, to_double, truncated
 from runledger.functions.paths import joined, without_last_segments
+from runledger.functions.projections import computed_once
 
 
 def require_fields(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -22,10 +23,12 @@ def coerce_integers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     A number is read as a double and cut toward zero, so '2.5e4' is 25000 and '-2.9' is -2.
     """
+    others = [column for column in rows.columns if column not in columns]
+    invalid = [F.when(F.isnull(column), column) for column in columns]
     return (
         rows.withColumns({column: to_double(F.col(column)) for column in columns})
-        .withColumns({column: truncated(F.col(column)) for column in columns})
-        .withColumn("invalid_field", F.coalesce(*(F.when(F.isnull(column), column) for column in columns)))
+        .select(*others, computed_once({column: truncated(F.col(column)) for column in columns}))
+        .select(*rows.columns, F.coalesce(*invalid).alias("invalid_field"))
     )
 
 

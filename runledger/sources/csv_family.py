@@ -11,6 +11,7 @@ from pyspark.sql.types import NumericType, StructType
 
 from runledger.filesystem import HadoopPath
 from runledger.functions.csv_fields import field_value, overflowed, split_fields
+from runledger.functions.projections import computed_once
 from runledger.functions.text import fullmatch
 
 # Hadoop's checksumming local file system cannot open a name that contains ':'.
@@ -51,16 +52,15 @@ def parse_lines(lines: DataFrame, schema: StructType, header: bool = True) -> Da
     if header:
         lines = lines.where(line != ",".join(schema.names))
     texts = {field: F.get(fields, index) for index, field in enumerate(schema)}
-    record = F.struct(*(field_value(text, field.dataType).alias(field.name) for field, text in texts.items()))
+    values = {field.name: field_value(text, field.dataType) for field, text in texts.items()}
     too_large = [
         overflowed(text, F.col(f"`{field.name}`"))
         for field, text in texts.items()
         if isinstance(field.dataType, NumericType)
     ]
-    # No filter can pass a generator. Without one, a filter would split the line again for each field.
     return (
         lines.withColumn("_fields", split_fields(line, schema))
-        .select("*", F.inline(F.array(record)))
+        .select("*", computed_once(values))
         .withColumn("malformed", reduce(operator.or_, too_large, fields.isNull()))
         .drop("_fields")
     )

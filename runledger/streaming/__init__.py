@@ -2,5 +2,5 @@
 
 A row counts however late it arrives, so no stream has a watermark, which would drop it. What a
 stream must remember lives on disk instead, in RocksDB state or in its own tables, and a delivery
-writes only the rows that it changes.
+adds to these only the rows that it changes.
 """

@@ -9,13 +9,14 @@ from tests import awkward_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session that behaves like a large one: small shuffles stay split, and the clocks change."""
+    """A strict session: small shuffles stay split, generated code must compile, and clocks change."""
     session = build_session(
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.codegen.fallback": "false",
             "spark.sql.session.timeZone": "Europe/London",
             "spark.ui.showConsoleProgress": "false",
         }

@@ -5,6 +5,7 @@ import math
 from collections import Counter
 from contextlib import redirect_stdout
 from datetime import datetime, timedelta
+from itertools import product
 
 import duckdb
 import pyarrow as pa
@@ -22,6 +23,11 @@ def at(hours: float) -> datetime:
     return datetime(2025, 3, 29) + timedelta(hours=hours)
 
 
+def all_texts(characters: str, longest: int) -> list[str]:
+    """List every text of at most `longest` of these characters, the empty one included."""
+    return ["".join(text) for length in range(longest + 1) for text in product(characters, repeat=length)]
+
+
 def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
     """Build a DataFrame from tuples, or from dicts in which absent columns are null."""
     fields = StructType.fromDDL(schema)

@@ -4,10 +4,10 @@ import pytest
 from pyspark.sql.types import StructType
 
 from runledger.plans.inputs import ingest_population_folder
-from runledger.sources.csv_family import scan_csv_family
+from runledger.sources.csv_family import parse_lines, scan_csv_family
 from runledger.streaming.intake import PopulationIntake
 from tests.awkward_tables import HEADER
-from tests.helpers import bag
+from tests.helpers import all_texts, bag, frame
 
 # These people are made up, and the malformed lines are corrupted on purpose.
 RECORDS = {
@@ -41,6 +41,21 @@ def test_lines_become_records_or_go_to_quarantine_once(spark, tmp_path):
     assert bag(quarantine) == Counter((NAME, line) for line in MALFORMED)
 
 
+def test_exactly_the_lines_that_a_correct_writer_can_produce_are_read_back(spark):
+    def spellings(value: str) -> list[str]:
+        quoted = '"' + value.replace('"', '""') + '"'
+        return [quoted] if '"' in value or "," in value else [quoted, value]
+
+    characters, longest = 'a ",', 7
+    values = all_texts(characters, longest - 1)
+    fields = {text: value or None for value in values for text in spellings(value) if len(text) < longest}
+    records = [(f"{left},{right}", fields[left], fields[right]) for left in fields for right in fields]
+
+    lines = frame(spark, "line STRING", [(line,) for line in all_texts(characters, longest)])
+    parsed = parse_lines(lines, StructType.fromDDL("first STRING, second STRING")).where("NOT malformed")
+    assert bag(parsed, "line", "first", "second") == Counter(row for row in records if len(row[0]) <= longest)
+
+
 def test_only_matching_names_directly_in_the_folder_are_read(spark, tmp_path):
     matching = ["p_.csv", "p_1.csv"]
     for name in [*matching, "P_1.csv", "p_1.csv.bak", "old/p_1.csv", "k=1/p_1.csv", "p_d.csv/p_1.csv"]:

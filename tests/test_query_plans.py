@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from runledger.conventions import NUMBER_SETTINGS
 from runledger.jobs import JOBS
 from runledger.ledger import Ledger
 from tests.helpers import final_plan
@@ -18,6 +19,23 @@ def test_new_outputs_take_one_pruned_scan_and_one_shuffle(spark, sample_dir):
     assert plan.count("Exchange") == 1
 
 
+def test_jobs_that_share_views_do_not_reduce_the_large_tables_again(spark, sample_dir):
+    with Ledger(spark, sample_dir).shared_views():
+        for name in ("contested_entries", "approx_batch_time_quantiles"):
+            assert "InMemoryTableScan" in final_plan(JOBS[name](spark, sample_dir))
+    assert "InMemoryTableScan" not in final_plan(JOBS["contested_entries"](spark, sample_dir))
+
+
+def test_views_are_shared_only_for_the_tables_that_exist(spark, tmp_path):
+    with Ledger(spark, str(tmp_path)).shared_views():
+        assert "file_inventory" not in Ledger(spark, str(tmp_path))
+
+
+def test_a_filter_on_parsed_numbers_does_not_parse_them_again(spark, sample_dir):
+    large = Ledger(spark, sample_dir).accepted.where("batches > 5 AND population > batches")
+    assert final_plan(large).count("regexp_extract") == len(NUMBER_SETTINGS)
+
+
 def test_largest_files_are_cut_down_before_their_shuffle(spark, sample_dir):
     plan = final_plan(JOBS["largest_files_per_scenario"](spark, sample_dir))
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)

@@ -4,7 +4,7 @@ from runledger.operators import validation
 from runledger.plans.design import validate_scenarios
 from runledger.sources.tables import SCHEMAS
 from tests import awkward_tables
-from tests.helpers import bag, frame
+from tests.helpers import all_texts, bag, frame
 from tests.rows import launch, model_folder
 
 NUMBERS = {
@@ -36,6 +36,19 @@ def test_numbers_pass_through_a_double_and_are_cut_toward_zero(spark):
     assert dict(validation.coerce_integers(rows, ["number"]).select("raw", "number").collect()) == expected
 
 
+def test_every_short_text_is_read_as_python_reads_it(spark):
+    def python_reading(text: str) -> int | None:
+        try:
+            number = float(text)
+        except ValueError:
+            return None
+        return int(number) if abs(number) < 2**63 else None
+
+    expected = {text: python_reading(text) for text in all_texts("07_.e+- ", longest=5)}
+    rows = frame(spark, "raw STRING, number STRING", [(text, text) for text in expected])
+    assert dict(validation.coerce_integers(rows, ["number"]).select("raw", "number").collect()) == expected
+
+
 def test_the_first_failure_wins(spark):
     cases = [
         ({}, (None, None)),

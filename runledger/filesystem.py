@@ -3,14 +3,8 @@
 import re
 
 from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-import runledger
-
-# Task functions travel with their code, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(runledger)
-
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9]*):(?://(?P<host>[^/]*))?(?P<path>/.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 

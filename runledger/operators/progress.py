@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger.conventions import TIME_LIMIT_HOURS
+from runledger.distributed.duplicates import distinct_rows
 from runledger.distributed.joins import lookup
 from runledger.functions.times import hours
 from runledger.operators.reports import (
@@ -25,11 +26,8 @@ def launch_progress(events: DataFrame) -> DataFrame:
     A stream cannot count distinct values, and a set of batches per launch could grow without
     bound. So each step of a batch is let through only once, and those rows are counted.
     """
-    first_time_steps = (
-        events.where(is_about_a_batch() & (is_kind("batch_start") | is_batch_success()))
-        .select("launch_id", "batch", F.col("kind").alias("step"))
-        .dropDuplicates()
-    )
+    steps = events.where(is_about_a_batch() & (is_kind("batch_start") | is_batch_success()))
+    first_time_steps = distinct_rows(steps.select("launch_id", "batch", F.col("kind").alias("step")))
     state = F.when(F.bool_or(is_kind("finish")), "finished").when(F.bool_or(is_failure()), "failed")
     return (
         events.unionByName(first_time_steps, allowMissingColumns=True)
@@ -47,18 +45,19 @@ def launch_progress(events: DataFrame) -> DataFrame:
 def node_failure_rates(events: DataFrame, length: str = "24 hours", slide: str = "6 hours") -> DataFrame:
     """Give the batches that exited, those that failed and their ratio, per node and sliding window.
 
-    A batch counts once in a window, however often its exit was reported there.
+    However often its exit was reported in a window, a batch is tallied there once as an exit and,
+    if any of the reports says so, once as a failure.
     """
-    exits, failures = F.count_if(~F.col("as_failure")), F.count_if("as_failure")
-    return (
+    tallies = distinct_rows(
         events.where(is_kind("batch_exit") & F.isnotnull("batch") & F.isnotnull("exit_code"))
         .fillna({"node": "unknown"})
         .withColumn("window_start", F.window("event_time", length, slide)["start"])
         .withColumn("as_failure", F.explode(F.array_distinct(F.array(F.lit(False), is_failure()))))
         .select("node", "window_start", "launch_id", "batch", "as_failure")
-        .dropDuplicates()
-        .groupBy("node", "window_start")
-        .agg(exits.alias("exits"), failures.alias("failures"), (failures / exits).alias("failure_rate"))
+    )
+    exits, failures = F.count_if(~F.col("as_failure")), F.count_if("as_failure")
+    return tallies.groupBy("node", "window_start").agg(
+        exits.alias("exits"), failures.alias("failures"), (failures / exits).alias("failure_rate")
     )
 
 

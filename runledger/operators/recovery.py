@@ -64,7 +64,9 @@ def salvageable_entries(
         exclude_suffix(with_entry_name(listing))
         .groupBy("root", entry_path())
         .agg(F.min("modified_at").alias("written_at"))
-        .join(outputs.select("path").distinct(), "path", "left_anti")
+        .join(outputs.groupBy("path").agg(F.count("*").alias("claims")), "path", "left")
+        .where(F.isnull("claims"))
+        .drop("claims")
         .withColumn("at", epoch_micros(F.col("written_at")))
     )
     began = F.col("started_at")

@@ -16,14 +16,14 @@ RUN_DESIGN = ("model_path", "population", "first_year")
 _YEAR_BITS = 6
 
 
-def finite_results(results: DataFrame) -> DataFrame:
-    """Turn the measures that are NaN or infinite into nulls."""
-    return results.withColumns({measure: finite(F.col(measure)) for measure in MEASURES})
+def clean_results(results: DataFrame) -> DataFrame:
+    """Drop repeated rows, and turn the measures that are NaN or infinite into nulls."""
+    return results.withColumns({measure: finite(F.col(measure)) for measure in MEASURES}).distinct()
 
 
 def results_in(folders: DataFrame, results: DataFrame) -> DataFrame:
-    """Join each row of `folders` to the distinct results in its `path`, with only finite measures."""
-    return lookup(finite_results(results), broadcast_if_small(folders), ["path"]).distinct()
+    """Join each of the distinct rows of `folders` to the clean results in its `path`."""
+    return lookup(clean_results(results), broadcast_if_small(folders), ["path"])
 
 
 def uncontested_folders(accepted: DataFrame, outputs: DataFrame) -> DataFrame:
@@ -64,24 +64,20 @@ def compare_reruns(folders: DataFrame, results: DataFrame) -> DataFrame:
     """Tell for each run that lies in several `uncontested_folders` if they agree, value by value.
 
     A cell is one year and measure. It is compared if at least two folders have a value for it.
-    Only minima and maxima are taken, so repeated rows need not be removed first.
     """
     run = ["scenario", *RUN_DESIGN, "run_seed"]
-    folder_no = F.col("folder_no")
-    numbered = broadcast_if_small(folders.withColumn("folder_no", F.monotonically_increasing_id()))
-    compared = sum(_varies(F.when(F.isnotnull(measure), folder_no)) for measure in MEASURES)
-    differing = sum(_varies(F.col(measure)) for measure in MEASURES)
+    compared = sum(F.when(F.count(measure) > 1, 1).otherwise(0) for measure in MEASURES)
+    differing = sum(F.when(F.min(measure) < F.max(measure), 1).otherwise(0) for measure in MEASURES)
     per_year_and_per_folder = (
-        lookup(finite_results(results), numbered, ["path"])
-        .withColumn("folder", folder_no)
-        .groupingSets([[*run, "sim_year"], [*run, "folder"]], *run, "sim_year", "folder")
+        results_in(folders, results)
+        .groupingSets([[*run, "sim_year"], [*run, "path"]], *run, "sim_year", "path")
         .agg(compared.alias("compared"), differing.alias("differing"))
     )
-    is_a_year = F.isnull("folder")
+    is_a_year = F.isnull("path")
     return (
         per_year_and_per_folder.groupBy(*run)
         .agg(
-            F.count("folder").alias("folders"),
+            F.count("path").alias("folders"),
             F.sum(F.when(is_a_year, F.col("compared"))).alias("compared_cells"),
             F.sum(F.when(is_a_year, F.col("differing"))).alias("differing_cells"),
         )
@@ -90,11 +86,6 @@ def compare_reruns(folders: DataFrame, results: DataFrame) -> DataFrame:
     )
 
 
-def _varies(value: Column) -> Column:
-    """Aggregate a group to 1 if it holds two different known values, else to 0."""
-    return F.when(F.min(value) < F.max(value), 1).otherwise(0)
-
-
 def _delivered_runs(accepted: DataFrame, outputs: DataFrame, results: DataFrame) -> DataFrame:
     """Count per launch and seed the `folders` that hold it and the planned years found in them.
 

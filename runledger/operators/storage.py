@@ -132,15 +132,17 @@ def largest_added_files(inventory: DataFrame, top: int = 10) -> DataFrame:
 
 def duplicate_files(listing: DataFrame) -> DataFrame:
     """List the contents stored under several paths, one path to keep and the bytes to be freed."""
-    copies = F.col("copies")
+    copies, is_path = F.col("copies"), F.col("level") == "path"
     return (
         listing.where(~F.col("is_dir") & F.isnotnull("checksum") & (F.col("size_bytes") > 0))
         .withColumn("path", _file_path())
+        .unpivot(["checksum", "size_bytes"], ["path", "root"], "level", "place")
+        .distinct()
         .groupBy("checksum", "size_bytes")
         .agg(
-            F.count_distinct("path").alias("copies"),
-            F.count_distinct("root").alias("roots"),
-            F.min("path").alias("keep_path"),
+            F.count_if(is_path).alias("copies"),
+            F.count_if(~is_path).alias("roots"),
+            F.min(F.when(is_path, F.col("place"))).alias("keep_path"),
         )
         .where(copies > 1)
         .withColumn("spare_bytes", F.try_multiply(copies - 1, "size_bytes"))

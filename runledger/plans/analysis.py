@@ -100,7 +100,7 @@ def flag_unusual_runs(spark: SparkSession, data_dir: str, out_dir: str | None =
     `unusual` runs can be inspected before results are pooled. What is usual is stored as
     `result_norms`, for scoring later runs.
     """
-    reported = checkpoint(results.finite_results(Ledger(spark, data_dir)["run_results"]).distinct())
+    reported = checkpoint(results.clean_results(Ledger(spark, data_dir)["run_results"]))
     norms = Outputs(spark, out_dir).store("result_norms", unusual_runs.learn_norms(reported))
     return unusual_runs.score_runs(reported, norms)
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from runledger.distributed import graphs, intervals, ordered
+from runledger.distributed.duplicates import distinct_rows
 from runledger.distributed.joins import broadcast_if_small, in_range_of, lookup
 from runledger.distributed.quantiles import describe_groups
 from runledger.distributed.ranges import CHUNK_ROWS, count_up
@@ -125,6 +126,17 @@ def test_only_a_measured_small_table_is_broadcast(spark, configure):
     assert "Broadcast" not in final_plan(lookup(rows, broadcast_if_small(table, max_bytes=100), ["id"]))
 
 
+def test_a_streams_copies_are_mostly_dropped_before_they_meet_in_one_task(spark, tmp_path):
+    rows = spark.range(90_000).selectExpr("if(id % 3 = 0, NULL, id) AS key", "if(id = 3, 'x', NULL) AS text")
+    rows.write.parquet(f"{tmp_path}/in")
+    arrivals = spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/in")
+    writer = distinct_rows(arrivals).writeStream.trigger(availableNow=True)
+    query = writer.start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/progress")
+    query.awaitTermination()
+    assert bag(spark.read.parquet(f"{tmp_path}/out")) == bag(distinct_rows(rows)) == bag(rows.distinct())
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 100
+
+
 def test_one_huge_count_is_expanded_by_all_tasks(spark):
     total = 40 * CHUNK_ROWS + 1
     counts = frame(spark, "id INT, n BIGINT", [(1, total), (2, 0), (3, None)])

@@ -3,8 +3,10 @@
 from abc import ABC, abstractmethod
 from typing import ClassVar, Self
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import VarianceThresholdSelector
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +23,8 @@ class LaunchModel(ABC):
     family: ClassVar[str]
     penalty: ClassVar[float]
 
-    def __init__(self, fitted: GeneralizedLinearRegressionModel | None):
-        self._fitted = fitted
+    def __init__(self, fitted: PipelineModel | None):
+        self.fitted = fitted
 
     @staticmethod
     @abstractmethod
@@ -45,6 +47,7 @@ class LaunchModel(ABC):
 
         Examples with equal features are merged into one weighted row, which gives the same fit.
         The examples are thus read once, and the solver iterates over the distinct settings.
+        Features that never vary are dropped, because they would keep it from converging.
         """
         weighted = examples.groupBy(cls._feature_array().alias("features")).agg(
             F.avg(cls.label()).alias("label"), F.count("*").alias("weight")
@@ -52,28 +55,29 @@ class LaunchModel(ABC):
         weighted, size = checkpoint_and_measure(weighted, F.count("*"))
         if not size:
             return cls(None)
-        estimator = GeneralizedLinearRegression(
-            family=cls.family, regParam=cls.penalty, weightCol="weight", tol=1e-4
+        regression = GeneralizedLinearRegression(
+            featuresCol="varying", weightCol="weight", family=cls.family, regParam=cls.penalty, tol=1e-4
         )
+        estimator = Pipeline(stages=[VarianceThresholdSelector(outputCol="varying"), regression])
         return cls(estimator.fit(weighted.withColumn("features", array_to_vector("features"))))
 
     @classmethod
     def load(cls, path: str) -> Self:
         """Read a model that `save` has stored."""
-        return cls(GeneralizedLinearRegressionModel.load(path))
+        return cls(PipelineModel.load(path))
 
     def save(self, path: str) -> None:
         """Store the model in place of an earlier one, unless it had nothing to learn from."""
-        if self._fitted is not None:
-            self._fitted.write().overwrite().save(path)
+        if self.fitted is not None:
+            self.fitted.write().overwrite().save(path)
 
     def predict(self, accepted: DataFrame) -> DataFrame:
         """Add the forecast to rows that have the settings and the site of an accepted launch."""
-        if self._fitted is None:
+        if self.fitted is None:
             scored = accepted.withColumn("prediction", F.lit(None).cast("double"))
         else:
             features = array_to_vector(self._feature_array())
-            scored = self._fitted.transform(accepted.withColumn("features", features))
+            scored = self.fitted.transform(accepted.withColumn("features", features))
         return scored.select(*accepted.columns, self.forecast(F.col("prediction")))
 
     @classmethod

@@ -8,6 +8,7 @@ import pytest
 
 from runledger.ledger import Ledger
 from runledger.models.launch_models import BatchDuration, FailureRisk
+from runledger.operators.reports import launch_outcomes
 from runledger.plans.analysis import flag_unusual_runs
 from runledger.plans.forecasts import predict_batch_seconds, predict_launch_failure, split_launches_to_limit
 from tests import awkward_tables
@@ -42,6 +43,13 @@ def test_unfinished_launches_get_the_higher_risks(spark):
     assert fmean((bad > good) + (bad == good) / 2 for bad, good in product(unfinished, finished)) > 0.7
 
 
+def test_the_solver_converges_although_no_launch_reaches_the_upper_bends(spark, sample_dir):
+    ledger = Ledger(spark, sample_dir)
+    begun = ledger.accepted.join(launch_outcomes(ledger["run_events"]), "launch_id")
+    regression = FailureRisk.fit(begun.selectExpr("*", "NOT finished AS unfinished")).fitted.stages[-1]
+    assert regression.summary.numIterations < regression.getMaxIter()
+
+
 @pytest.mark.parametrize("job", [predict_batch_seconds, predict_launch_failure])
 def test_held_out_launches_do_not_influence_the_model(spark, tmp_path, job):
     training = {1: 1.0, 2: 2.1, 3: 2.9, 4: 4.2}

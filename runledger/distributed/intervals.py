@@ -13,9 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runledger.distributed.joins import lookup
+from runledger.distributed.joins import large_groups, lookup
 from runledger.distributed.ordered import running_max, running_sum, scan_groups
 from runledger.functions.numbers import exact
+from runledger.session import checkpoint
+
+MAX_LISTED_INTERVALS = 1000
 
 # At one instant, intervals open before points are looked up, and close afterwards.
 _OPENS, _POINT, _CLOSES = 0, 1, 2
@@ -30,13 +33,59 @@ def covering_pairs(points: DataFrame, intervals: DataFrame, key: str) -> DataFra
     )
 
 
-def greatest_covering(points: DataFrame, intervals: DataFrame, key: str, value: str) -> DataFrame:
-    """Add to each distinct point the greatest `value` of the intervals that contain it, or null.
+def greatest_covering(
+    points: DataFrame, intervals: DataFrame, key: str, value: str, max_listed: int = MAX_LISTED_INTERVALS
+) -> DataFrame:
+    """Add to each of the distinct `points` the greatest `value` of the intervals around it, or null.
 
-    No pairs are formed, however many intervals overlap. Inside a cell, an interval either lasts
-    to the cell's end and covers every point after its `low`, or was there from the cell's
-    beginning and covers every point before its `high`. One running maximum in each direction
-    answers all the cell's points.
+    The intervals are counted first. A key with at most `max_listed` hands them to its points as a
+    list, which takes one join. Only the keys with more are put on the grid and swept.
+    """
+    intervals = checkpoint(intervals)
+    crowded = large_groups(intervals, [key], max_listed)
+    if crowded.isEmpty():
+        return _greatest_from_lists(points, intervals, key, value)
+    sides = checkpoint(points), intervals
+    listed = _greatest_from_lists(*(lookup(side, crowded, [key], "left_anti") for side in sides), key, value)
+    swept = _greatest_from_sweep(*(lookup(side, crowded, [key], "left_semi") for side in sides), key, value)
+    return listed.unionByName(swept)
+
+
+def sole_covering(points: DataFrame, intervals: DataFrame, key: str, ids: Sequence[str]) -> DataFrame:
+    """Keep the points that exactly one interval contains, and add that interval's bigint `ids`.
+
+    Sweeps along each key, adding an interval's ids where it opens and subtracting them where it
+    closes. While just one interval is open, the sums are its ids. This needs no grid.
+    """
+    ends = intervals.unpivot([key, *ids], ["low", "high"], "_end", "at")
+    opens = F.col("_end") == "low"
+    sign = F.when(opens, 1).when(~opens, -1).otherwise(0)
+    role = F.when(opens, _OPENS).when(~opens, _CLOSES).otherwise(_POINT)
+    sums = {f"_{name}": running_sum(sign * exact(F.coalesce(name, F.lit(0)))) for name in ids}
+    swept = scan_groups(
+        points.unionByName(ends, allowMissingColumns=True).withColumn("_role", role),
+        keys=[key],
+        order=["at", "_role", *ids, *_tie_breakers(points, key)],
+        _open=running_sum(sign),
+        **sums,
+    )
+    covered = swept.where((F.col("_role") == _POINT) & (F.col("_open") == 1))
+    return covered.select(*points.columns, *(F.col(f"_{name}").cast("bigint").alias(name) for name in ids))
+
+
+def _greatest_from_lists(points: DataFrame, intervals: DataFrame, key: str, value: str) -> DataFrame:
+    lists = intervals.groupBy(key).agg(F.collect_list(F.struct("low", "high", value)).alias("_intervals"))
+    around = F.filter("_intervals", lambda interval: F.col("at").between(interval["low"], interval["high"]))
+    greatest = F.array_max(around[value]).alias(value)
+    return lookup(points, lists, [key], "left").select(*points.columns, greatest)
+
+
+def _greatest_from_sweep(points: DataFrame, intervals: DataFrame, key: str, value: str) -> DataFrame:
+    """Answer the points without forming pairs, however many intervals overlap.
+
+    Inside a cell, an interval either lasts to the cell's end and covers every point after its
+    `low`, or was there from the cell's beginning and covers every point before its `high`. One
+    running maximum in each direction answers all the cell's points.
     """
     lasts_to_end = _cell(F.col("high") + 1) > F.col("_cell")
     edges = _cells(intervals).select(
@@ -63,28 +112,6 @@ def greatest_covering(points: DataFrame, intervals: DataFrame, key: str, value:
     )
 
 
-def sole_covering(points: DataFrame, intervals: DataFrame, key: str, ids: Sequence[str]) -> DataFrame:
-    """Keep the points that exactly one interval contains, and add that interval's bigint `ids`.
-
-    Sweeps along each key, adding an interval's ids where it opens and subtracting them where it
-    closes. While just one interval is open, the sums are its ids. This needs no grid.
-    """
-    ends = intervals.unpivot([key, *ids], ["low", "high"], "_end", "at")
-    opens = F.col("_end") == "low"
-    sign = F.when(opens, 1).when(~opens, -1).otherwise(0)
-    role = F.when(opens, _OPENS).when(~opens, _CLOSES).otherwise(_POINT)
-    sums = {f"_{name}": running_sum(sign * exact(F.coalesce(name, F.lit(0)))) for name in ids}
-    swept = scan_groups(
-        points.unionByName(ends, allowMissingColumns=True).withColumn("_role", role),
-        keys=[key],
-        order=["at", "_role", *ids, *_tie_breakers(points, key)],
-        _open=running_sum(sign),
-        **sums,
-    )
-    covered = swept.where((F.col("_role") == _POINT) & (F.col("_open") == 1))
-    return covered.select(*points.columns, *(F.col(f"_{name}").cast("bigint").alias(name) for name in ids))
-
-
 def _tie_breakers(points: DataFrame, key: str) -> list[str]:
     """Name the columns by which the points of one instant can be shared between tasks."""
     return [column for column in points.columns if column not in (key, "at")]

@@ -34,6 +34,12 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -
     return F.broadcast(stored) if (size or 0) <= max_bytes else stored
 
 
+def large_groups(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:
+    """List the `keys` that have more than `max_rows` rows, ready for a join that sets them apart."""
+    sizes = rows.groupBy(*keys).count()
+    return broadcast_if_small(sizes.where(F.col("count") > max_rows).drop("count"))
+
+
 def in_range_of(keys: DataFrame, column: str) -> Column:
     """Test that a numeric `column` lies between its least and its greatest value in `keys`.
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runledger.distributed.joins import broadcast_if_small, lookup
+from runledger.distributed.joins import large_groups, lookup
 from runledger.distributed.ordered import group_size, row_number, scan_groups
 from runledger.session import checkpoint
 
@@ -26,8 +26,7 @@ def describe_groups(
     `max_listed_rows` is sorted as a list, which is cheap; a larger one is ranked across tasks.
     """
     rows = checkpoint(rows.select(*keys, *measures, F.monotonically_increasing_id().alias("_row")))
-    sizes = rows.groupBy(*keys).count()
-    large = broadcast_if_small(sizes.where(F.col("count") > max_listed_rows).drop("count"))
+    large = large_groups(rows, keys, max_listed_rows)
     if large.isEmpty():
         return _from_lists(rows, keys, measures, quantiles)
     listed = _from_lists(lookup(rows, large, keys, "left_anti"), keys, measures, quantiles)

@@ -30,11 +30,14 @@ def without_last_segments(path: Column | str, count: int = 1) -> Column:
     return F.left(path, F.length(path) - F.length(last_segments(path, count)) - 1)
 
 
-def ancestors(path: Column | str) -> Column:
-    """List the folders above a relative path, each once, beginning with '' for the top."""
-    depths = F.sequence(F.lit(0), F.length(path) - F.length(F.replace(path, F.lit("/"))))
-    folders = F.transform(depths, lambda depth: F.call_function("substring_index", path, F.lit("/"), depth))
-    return F.array_distinct(folders)
+def depth_of(path: Column | str) -> Column:
+    """Count the folders that a relative path leads through."""
+    return F.octet_length(path) - F.octet_length(F.replace(path, F.lit("/")))
+
+
+def first_segments(path: Column | str, count: Column) -> Column:
+    """Give the first `count` segments, which for 0 is '', the top."""
+    return F.call_function("substring_index", path, F.lit("/"), count)
 
 
 def matches_glob(path: Column, *globs: str) -> Column:

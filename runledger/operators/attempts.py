@@ -14,7 +14,6 @@ from runledger.functions.times import SECONDS_PER_HOUR, epoch_micros, exact_seco
 from runledger.operators.batches import batch_seed
 from runledger.operators.entries import LAUNCH, new_outputs
 from runledger.operators.reports import is_about_a_batch, is_kind
-from runledger.session import checkpoint
 
 # A quantile's rank is off by 1/1000 at most.
 _QUANTILE_ACCURACY = 1000
@@ -138,10 +137,8 @@ def attribute_outputs(inventory: DataFrame, attempts: DataFrame, accepted: DataF
     """
     started_at, ended_at, batch = F.col("started_at"), F.col("ended_at"), F.col("batch")
     outputs = new_outputs(inventory, F.min("modified_at").alias("written_at"))
-    running = checkpoint(
-        attempts.where(started_at <= ended_at).select(
-            "launch_id", batch, epoch_micros(started_at).alias("low"), epoch_micros(ended_at).alias("high")
-        )
+    running = attempts.where(started_at <= ended_at).select(
+        "launch_id", batch, epoch_micros(started_at).alias("low"), epoch_micros(ended_at).alias("high")
     )
     attributed = greatest_covering(
         outputs.withColumn("at", epoch_micros(F.col("written_at"))), running, key="launch_id", value="batch"

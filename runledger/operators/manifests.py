@@ -95,7 +95,7 @@ def launch_status(
 def dangling_lines(lines: DataFrame, inventory: DataFrame) -> DataFrame:
     """Keep the manifest lines whose entry is not in its folder's latest listing any more."""
     entries = with_entry_name(inventory).groupBy("root", "name").agg(F.max("listed_at").alias("last_seen_at"))
-    folders = entries.groupBy("root").agg(F.max("last_seen_at").alias("last_listed_at"))
+    folders = inventory.groupBy("root").agg(F.max("listed_at").alias("last_listed_at"))
     gone = (
         lookup(entries, folders, ["root"])
         .where(F.col("last_seen_at") < F.col("last_listed_at"))

@@ -13,7 +13,7 @@ from runledger.operators.batches import batch_seed
 from runledger.operators.entries import LAUNCH, entry_path, exclude_suffix, output_root, with_entry_name
 from runledger.operators.reports import finishes, is_ending, is_failure, is_kind, time_if
 from runledger.operators.scenarios import changed_settings, defining_settings
-from runledger.session import checkpoint
+from runledger.session import checkpoint_all
 
 
 def recoveries(accepted: DataFrame, events: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def salvageable_entries(
     in its folder when it was first written. A batch without an exit may have run for as long as
     the time limit, and is taken to have.
     """
-    accepted, attempts = checkpoint(accepted), checkpoint(batch_attempts(events))
+    accepted, attempts = checkpoint_all(accepted, batch_attempts(events))
     unclaimed = (
         exclude_suffix(with_entry_name(listing))
         .groupBy("root", entry_path())

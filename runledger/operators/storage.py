@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from runledger.distributed.joins import broadcast_if_small, lookup
 from runledger.distributed.ordered import previous, running_sum, scan_groups
 from runledger.functions.numbers import total
-from runledger.functions.paths import ancestors, joined, last_segments
+from runledger.functions.paths import depth_of, first_segments, joined, last_segments
 from runledger.operators.entries import (
     LAUNCH,
     entry_path,
@@ -46,12 +46,15 @@ def listed_paths(listing: DataFrame) -> DataFrame:
 
 def directory_sizes(listing: DataFrame) -> DataFrame:
     """Total the files and bytes below every directory; '' is the output folder itself."""
-    rel_path, dir_path = F.col("rel_path"), F.col("dir_path")
-    itself_if_directory = F.array(F.when(F.col("is_dir"), rel_path).otherwise(""))
-    is_file_inside = F.col("is_file") & ((dir_path != rel_path) | (dir_path == ""))
+    rel_path, depth = F.col("rel_path"), F.col("depth")
+    deepest = depth_of(rel_path) + F.col("is_dir").cast("int")
+    is_file_inside = F.col("is_file") & (depth <= depth_of(rel_path))
     return (
         listed_paths(listing)
-        .withColumn("dir_path", F.explode(F.array_union(ancestors(rel_path), itself_if_directory)))
+        .withColumn("depth", F.explode(F.sequence(F.lit(0), deepest)))
+        .withColumn("dir_path", first_segments(rel_path, depth))
+        # A path that begins with '/' would name the top twice.
+        .where((depth == 0) | (F.col("dir_path") != ""))
         .groupBy("root", "dir_path")
         .agg(
             F.count_if(is_file_inside).alias("files"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from runledger.distributed.joins import broadcast_if_small, lookup
 from runledger.ledger import Ledger
 from runledger.operators import batches, entries, manifests, validation
-from runledger.session import checkpoint
+from runledger.session import checkpoint, checkpoint_all
 from runledger.sinks.manifest_files import write_manifest_files
 from runledger.sinks.outputs import Outputs
 from runledger.sources.folders import probe_paths, take_snapshot
@@ -29,12 +29,10 @@ def run_scenarios(spark: SparkSession, data_dir: str, out_dir: str | None = None
     ledger, out = Ledger(spark, data_dir), Outputs(spark, out_dir)
     events = ledger["run_events"]
 
-    validated = checkpoint(ledger.validated)
+    validated, outputs = checkpoint_all(ledger.validated, ledger.outputs)
     accepted = validation.accepted(validated)
-    out.store("rejected_launches", validation.rejected(validated))
-    out.store("batches", batches.expand_batches(accepted))
+    out.store_all(rejected_launches=validation.rejected(validated), batches=batches.expand_batches(accepted))
 
-    outputs = checkpoint(ledger.outputs)
     current = broadcast_if_small(manifests.current_launches(manifests.finished_launches(accepted, events)))
     write_manifest_files(manifests.outputs_of(outputs, current), current, out.path("results"))
     return out.store("launch_status", manifests.launch_status(validated, events, outputs, current))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from runledger.ledger import Ledger
 from runledger.operators import entries, interference, manifests, recovery
-from runledger.session import checkpoint
+from runledger.session import checkpoint, checkpoint_all
 from runledger.sinks.bucketed import ScenarioTable
 from runledger.sinks.manifest_files import read_manifest_files, write_manifest_files
 from runledger.sinks.manifest_table import ManifestTable
@@ -57,9 +57,9 @@ def replace_manifest_table(
     """
     ledger = Ledger(spark, data_dir)
     table = ManifestTable(spark, Outputs(spark, out_dir).path("manifest_lines"))
-    lines = checkpoint(entries.order_entries(ledger.outputs))
-    for finished in successive_loads(checkpoint(ledger.finished), "finished_at", loads):
-        table.load(finished, lines)
+    lines, finished = checkpoint_all(entries.order_entries(ledger.outputs), ledger.finished)
+    for load in successive_loads(finished, "finished_at", loads):
+        table.load(load, lines)
     return table.read()
 
 

@@ -22,8 +22,8 @@ def validate_scenarios(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     out = Outputs(spark, out_dir)
     validated = checkpoint(Ledger(spark, data_dir).validated)
-    out.store("accepted_launches", validation.accepted(validated))
-    out.store("rejected_launches", validation.rejected(validated))
+    accepted, rejected = validation.accepted(validated), validation.rejected(validated)
+    out.store_all(accepted_launches=accepted, rejected_launches=rejected)
     return validated.select("launch_id", *SETTINGS, "error", "error_field")
 
 

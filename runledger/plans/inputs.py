@@ -61,8 +61,8 @@ def ingest_population_folder(spark: SparkSession, data_dir: str, out_dir: str |
     """
     out = Outputs(spark, out_dir)
     parsed = population.parse_population(csv_family.read_lines(spark, data_dir, POPULATION_GLOB))
-    out.store("population_quarantine", csv_family.quarantined(parsed))
-    return out.store("population", csv_family.well_formed(parsed))
+    records, malformed = csv_family.well_formed(parsed), csv_family.quarantined(parsed)
+    return out.store_all(population=records, population_quarantine=malformed)["population"]
 
 
 def profile_population_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -48,6 +50,18 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     return left_open
 
 
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at the same time, and return their results in order.
+
+    One job alone leaves most executors idle while its last tasks end and its files are committed.
+    The actions stay in the caller's job group, so they are cancelled with it. An error is raised
+    only when all have ended, so nothing is still writing when the caller tries again.
+    """
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in started]
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
@@ -75,6 +89,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_all(*tables: DataFrame) -> list[DataFrame]:
+    """Checkpoint independent `tables` side by side."""
+    spark = tables[0].sparkSession
+    shared_folder(spark)
+    return side_by_side(spark, *(rows.checkpoint for rows in tables))
+
+
 def checkpoint_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
     """Checkpoint `rows`, and take one small `aggregate` of them in the same pass."""
     observation = Observation()

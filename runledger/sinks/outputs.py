@@ -1,8 +1,10 @@
 """The folder into which a job writes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from runledger.session import scratch_folder
+from runledger.session import scratch_folder, side_by_side
 
 
 class Outputs:
@@ -12,6 +14,7 @@ class Outputs:
     """
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
+        self._spark = spark
         self.folder = out_dir or scratch_folder(spark)
 
     def path(self, name: str) -> str:
@@ -22,3 +25,8 @@ class Outputs:
         """Write `rows` as the Parquet table `name`, in place of its earlier rows; read it back."""
         rows.write.mode("overwrite").parquet(self.path(name))
         return rows.sparkSession.read.schema(rows.schema).parquet(self.path(name))
+
+    def store_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
+        """Store independent `tables` side by side, each under its name; read them back."""
+        writes = (partial(self.store, name, rows) for name, rows in tables.items())
+        return dict(zip(tables, side_by_side(self._spark, *writes), strict=True))

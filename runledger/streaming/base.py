@@ -87,9 +87,10 @@ class StreamJob(ABC):
         self.start(inbox, max_files=max_files).awaitTermination()
         return self.result()
 
-    def _append(self, table: str, rows: DataFrame, delivery_id: int) -> None:
-        """Add a delivery's rows as a partition of their own, which a repeat overwrites."""
-        rows.write.mode("overwrite").parquet(self.out.path(f"{table}/delivery={delivery_id}"))
+    def _append(self, rows: DataFrame, quarantined: DataFrame, delivery_id: int) -> None:
+        """Add a delivery's good and bad rows as partitions of their own, which a repeat overwrites."""
+        tables = {self.name: rows, f"{self.name}_quarantine": quarantined}
+        self.out.store_all(**{f"{table}/delivery={delivery_id}": part for table, part in tables.items()})
 
     def _read(self, table: str, schema: str) -> DataFrame:
         return read_stored(self.spark, self.out.path(table), StructType.fromDDL(schema))

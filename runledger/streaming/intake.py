@@ -29,8 +29,8 @@ class WorkList(TableStream):
         needed = broadcast_if_small(validation.required_paths(delivery))
         catalog = lookup(self.ledger["path_catalog"], needed, ["path"], "left_semi")
         validated = checkpoint(validation.validate_launches(delivery, catalog))
-        self._append(f"{self.name}_quarantine", validation.rejected(validated), delivery_id)
-        self._append(self.name, batches.expand_batches(validation.accepted(validated)), delivery_id)
+        planned = batches.expand_batches(validation.accepted(validated))
+        self._append(planned, validation.rejected(validated), delivery_id)
 
     def result(self) -> DataFrame:
         return self._read(self.name, _BATCH_SCHEMA)
@@ -51,8 +51,7 @@ class PopulationIntake(StreamJob):
         return population.parse_population(arrivals)
 
     def store(self, delivery: DataFrame, delivery_id: int) -> None:
-        self._append(f"{self.name}_quarantine", csv_family.quarantined(delivery), delivery_id)
-        self._append(self.name, csv_family.well_formed(delivery), delivery_id)
+        self._append(csv_family.well_formed(delivery), csv_family.quarantined(delivery), delivery_id)
 
     def result(self) -> DataFrame:
         return self._read(self.name, f"source_file STRING, {population.POPULATION_SCHEMA.toDDL()}")

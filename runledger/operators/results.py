@@ -8,6 +8,7 @@ from runledger.distributed.joins import broadcast_if_small, lookup
 from runledger.functions.numbers import exact, finite, total
 from runledger.operators.entries import LAUNCH
 from runledger.operators.seeds import planned_runs
+from runledger.session import checkpoint
 
 # Runs that agree in these settings and in their seed draw the same random numbers.
 RUN_DESIGN = ("model_path", "population", "first_year")
@@ -63,25 +64,28 @@ def reconcile_runs(accepted: DataFrame, outputs: DataFrame, results: DataFrame)
 def compare_reruns(folders: DataFrame, results: DataFrame) -> DataFrame:
     """Tell for each run that lies in several `uncontested_folders` if they agree, value by value.
 
-    A cell is one year and measure. It is compared if at least two folders have a value for it.
+    A cell is one year and measure. It is compared if at least two folders have a value for it. Most
+    runs lie in one folder and are set aside before any measure is read. The others are judged by
+    minima and maxima alone, which repeated rows cannot change.
     """
+
+    def varies(value: Column) -> Column:
+        return F.when(F.min(value) < F.max(value), 1).otherwise(0)
+
     run = ["scenario", *RUN_DESIGN, "run_seed"]
-    compared = sum(F.when(F.count(measure) > 1, 1).otherwise(0) for measure in MEASURES)
-    differing = sum(F.when(F.min(measure) < F.max(measure), 1).otherwise(0) for measure in MEASURES)
-    per_year_and_per_folder = (
-        results_in(folders, results)
-        .groupingSets([[*run, "sim_year"], [*run, "path"]], *run, "sim_year", "path")
-        .agg(compared.alias("compared"), differing.alias("differing"))
-    )
-    is_a_year = F.isnull("path")
+    located = lookup(results.select("path", "run_seed").distinct(), folders, ["path"])
+    located = checkpoint(located.withColumn("folder_no", F.monotonically_increasing_id()))
+    repeated = located.groupBy(*run).agg(F.count("*").alias("folders")).where(F.col("folders") > 1)
+    reruns = broadcast_if_small(lookup(located, repeated, run))
+
+    values = [finite(F.col(measure)) for measure in MEASURES]
+    compared = sum(varies(F.when(value.isNotNull(), F.col("folder_no"))) for value in values)
     return (
-        per_year_and_per_folder.groupBy(*run)
-        .agg(
-            F.count("path").alias("folders"),
-            F.sum(F.when(is_a_year, F.col("compared"))).alias("compared_cells"),
-            F.sum(F.when(is_a_year, F.col("differing"))).alias("differing_cells"),
-        )
-        .where(F.col("folders") > 1)
+        lookup(results, reruns, ["path", "run_seed"])
+        .groupBy(*run, "folders", "sim_year")
+        .agg(compared.alias("compared"), sum(map(varies, values)).alias("differing"))
+        .groupBy(*run, "folders")
+        .agg(F.sum("compared").alias("compared_cells"), F.sum("differing").alias("differing_cells"))
         .withColumn("reproducible", F.when(F.col("compared_cells") > 0, F.col("differing_cells") == 0))
     )
 

@@ -162,8 +162,10 @@ def test_points_meet_exactly_the_intervals_that_contain_them(spark):
 
     pairs = intervals.covering_pairs(points, ranges, "key")
     assert bag(pairs, "key", "at", "n") == Counter((*spot, n) for spot in spots for n in covering[spot])
-    greatest = intervals.greatest_covering(points, ranges, "key", "n")
-    assert bag(greatest) == Counter((*spot, max(covering[spot], default=None)) for spot in spots)
+    only_the_smaller_key = min(Counter(key for key, *_ in spans).values())
+    for max_listed in (0, only_the_smaller_key, len(spans)):
+        greatest = intervals.greatest_covering(points, ranges, "key", "n", max_listed)
+        assert bag(greatest) == Counter((*spot, max(covering[spot], default=None)) for spot in spots)
     sole = intervals.sole_covering(points, ranges, "key", ["n"])
     assert bag(sole) == Counter((*spot, *covering[spot]) for spot in spots if len(covering[spot]) == 1)
 

@@ -1,8 +1,10 @@
+import time
+from threading import Barrier
 from unittest.mock import Mock
 
 import pytest
 
-from runledger.session import SHARED_FOLDER_SETTING, build_session, shared_folder
+from runledger.session import SHARED_FOLDER_SETTING, build_session, shared_folder, side_by_side
 
 
 def session(master: str, settings: dict[str, str]) -> Mock:
@@ -29,3 +31,24 @@ def test_one_machine_gets_a_temporary_folder():
 def test_recommended_settings_give_way_to_the_clusters_own(spark, configure):
     configure({"spark.sql.files.maxPartitionBytes": "1g"})
     assert build_session().conf.get("spark.sql.files.maxPartitionBytes") == "1g"
+
+
+def test_actions_side_by_side_run_at_once_and_inherit_the_callers_properties(spark):
+    context, both_running = spark.sparkContext, Barrier(2, timeout=30)
+
+    def owner() -> str:
+        both_running.wait()
+        return context.getLocalProperty("owner")
+
+    context.setLocalProperty("owner", "caller")
+    try:
+        assert side_by_side(spark, owner, lambda: owner().upper()) == ["caller", "CALLER"]
+    finally:
+        context.setLocalProperty("owner", None)
+
+
+def test_a_failed_action_is_reported_only_when_the_others_have_ended(spark):
+    ended = []
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1 / 0, lambda: ended.append(time.sleep(0.2)))
+    assert ended

@@ -102,6 +102,33 @@ def node_speeds(attempts: DataFrame, accepted: DataFrame) -> DataFrame:
     )
 
 
+def hours_by_fate(
+    attempts: DataFrame, launches: DataFrame, finished: DataFrame, current: DataFrame
+) -> DataFrame:
+    """Total each scenario's batches of known duration, and their hours, by what became of their results."""
+    spent = (
+        attempts.where(F.isnotnull("seconds"))
+        .groupBy("launch_id", (F.col("outcome") == "succeeded").alias("succeeded"))
+        .agg(F.count("*").alias("batches"), F.sum("seconds").alias("seconds"))
+    )
+    fate = (
+        F.when(F.col("is_current"), "published")
+        .when(F.isnotnull("finished_at"), "superseded")
+        .when(F.col("succeeded"), "stranded")
+        .otherwise("failed")
+    )
+    return (
+        spent.join(launches.where(F.col("scenario") != ""), "launch_id")
+        .join(finished.select("launch_id", "finished_at"), "launch_id", "left")
+        .join(current.select("launch_id", F.lit(True).alias("is_current")), "launch_id", "left")
+        .groupBy("scenario", fate.alias("fate"))
+        .agg(
+            F.sum(spent["batches"]).alias("batch_count"),
+            (F.sum("seconds") / SECONDS_PER_HOUR).alias("batch_hours"),
+        )
+    )
+
+
 def daily_load(attempts: DataFrame) -> DataFrame:
     """Count per day the batches that ran, their hours, and the most that ran at one instant.
 

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from runledger.distributed.graphs import connected_components
 from runledger.distributed.intervals import covering_pairs
 from runledger.distributed.joins import lookup
+from runledger.distributed.ordered import OrderedGroups, following, running_sum
 from runledger.functions.times import epoch_micros
+from runledger.operators.model_folders import with_real_folder
 from runledger.session import checkpoint
 
 
@@ -68,15 +70,8 @@ def overlapping_pairs(launches: DataFrame, events: DataFrame) -> DataFrame:
     up among the spans around it. The work follows the overlaps, not a folder's number of launches.
     """
     began, ended = F.col("began"), F.col("ended")
-    activity = (
-        events.groupBy("launch_id")
-        .agg(F.min("event_time").alias("began"), F.max("event_time").alias("ended"))
-        .where(began < ended)
-    )
     spans = checkpoint(
-        launches.where(F.col("model_path") != "")
-        .join(activity, "launch_id")
-        .select(
+        _active_spans(launches, events).select(
             "model_path",
             F.struct(began, "launch_id", ended, "scenario").alias("earlier"),
             epoch_micros(began).alias("low"),
@@ -97,3 +92,45 @@ def overlapping_pairs(launches: DataFrame, events: DataFrame) -> DataFrame:
             (earlier["scenario"] == later["scenario"]).eqNullSafe(True).alias("same_scenario"),
         )
     )
+
+
+def shared_periods(launches: DataFrame, events: DataFrame, links: DataFrame) -> DataFrame:
+    """List the unbroken periods in which two or more launches were active in one real folder.
+
+    Sweeps over the instants at which launches come and go, so the work follows their number, however
+    many were active at once. `links` are those of `model_folders.resolve_links`.
+    """
+    comes, active = F.col("side") == "began", F.col("active")
+    instants = (
+        with_real_folder(_active_spans(launches, events), links)
+        .unpivot("real_folder", ["began", "ended"], "side", "instant")
+        .groupBy("real_folder", "instant")
+        .agg(F.count_if(comes).alias("arrivals"), (F.count_if(comes) - F.count_if(~comes)).alias("change"))
+    )
+    begins_a_period = active - F.col("change") < 2
+    swept = (
+        OrderedGroups.of(instants, ["real_folder"], ["instant"])
+        .scan(active=running_sum("change"), next_instant=following("instant"))
+        .where(active >= 2)
+        .scan(period_no=running_sum(begins_a_period.cast("int")))
+    )
+    return (
+        swept.rows.groupBy("real_folder", "period_no")
+        .agg(
+            F.min("instant").alias("shared_from"),
+            F.max("next_instant").alias("shared_until"),
+            F.sum(F.when(begins_a_period, active).otherwise(F.col("arrivals"))).alias("launch_count"),
+            F.max(active).alias("peak_launches"),
+        )
+        .drop("period_no")
+    )
+
+
+def _active_spans(launches: DataFrame, events: DataFrame) -> DataFrame:
+    """Add when each launch with a model folder `began` and `ended` reporting, if that took any time."""
+    activity = (
+        events.groupBy("launch_id")
+        .agg(F.min("event_time").alias("began"), F.max("event_time").alias("ended"))
+        .where(F.col("began") < F.col("ended"))
+    )
+    return launches.where(F.col("model_path") != "").join(activity, "launch_id")

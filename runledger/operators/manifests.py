@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger.distributed.joins import lookup
+from runledger.distributed.ordered import following, previous, row_number, scan_groups
 from runledger.functions.numbers import at_least_zero, quotient
 from runledger.functions.text import text_of_lines
 from runledger.operators import reports
@@ -66,6 +67,18 @@ def cumulative_lines(outputs: DataFrame) -> DataFrame:
     return lines.select("scenario", "line_no", "path", "first_launch_id", "launch_count")
 
 
+def manifest_versions(finished: DataFrame, outputs: DataFrame) -> DataFrame:
+    """Number the manifests that each scenario's `finished` launches wrote, one over the other."""
+    return scan_groups(
+        count_outputs(outputs, finished, "entries"),
+        keys=["scenario"],
+        order=["finished_at", "launch_id"],
+        version=row_number(),
+        replaced_at=following("finished_at"),
+        earlier_entries=previous("entries"),
+    ).select("scenario", "version", "launch_id", "finished_at", "replaced_at", "entries", "earlier_entries")
+
+
 def launch_status(
     validated: DataFrame, events: DataFrame, outputs: DataFrame, published: DataFrame
 ) -> DataFrame:

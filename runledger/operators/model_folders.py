@@ -80,25 +80,27 @@ def resolve_links(catalog: DataFrame) -> DataFrame:
     )
 
 
+def with_real_folder(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Add the `real_folder` to which each `model_path` leads, by the `links` of `resolve_links`."""
+    targets = links.select("path", "final_path").toDF("model_path", "real_folder")
+    followed = lookup(rows, targets, ["model_path"], "left")
+    return followed.withColumn("real_folder", F.coalesce("real_folder", "model_path"))
+
+
 def cleanup_list(launches: DataFrame, running: DataFrame, catalog: DataFrame) -> DataFrame:
     """List the database files in the model folders in use, and whether to 'delete' or 'keep' each.
 
     A file is kept while one of the `running` launches uses its folder, under whichever name.
     """
-    targets = resolve_links(catalog).select("path", "final_path").toDF("model_path", "target")
-
-    def with_real_folder(rows: DataFrame) -> DataFrame:
-        followed = lookup(rows, targets, ["model_path"], "left")
-        return followed.withColumn("real_folder", F.coalesce("target", "model_path"))
-
+    links = resolve_links(catalog)
     users = (
-        with_real_folder(folders_in_use(launches.join(running, "launch_id", "left_semi")))
+        with_real_folder(folders_in_use(launches.join(running, "launch_id", "left_semi")), links)
         .groupBy("real_folder")
         .agg(F.sum("launch_count").alias("running_launches"))
     )
     files = _files_in_folders(catalog, *DATABASE_FILES).join(folders_in_use(launches), "model_path")
     return (
-        lookup(with_real_folder(files), users, ["real_folder"], "left")
+        lookup(with_real_folder(files, links), users, ["real_folder"], "left")
         .select(joined("model_path", "rel_path").alias("path"), "size_bytes", "running_launches")
         .fillna({"running_launches": 0})
         .withColumn("action", F.when(F.col("running_launches") > 0, "keep").otherwise("delete"))

@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from runledger.conventions import POPULATION_GLOB
+from runledger.distributed.joins import lookup
+from runledger.functions.numbers import at_least_zero
 from runledger.functions.paths import matches_glob
+from runledger.session import checkpoint
 from runledger.sources.csv_family import parse_lines
 
 # The fields of a population file, in the order of its header.
@@ -21,6 +24,9 @@ POPULATION_SCHEMA = (
     .add("weight", "double")
 )
 
+# The traits by which the make-up of files is compared.
+_TRAITS = ("age_decade", "sex", "region", "activity")
+
 
 def family_lines(population_lines: DataFrame, glob: str = POPULATION_GLOB) -> DataFrame:
     """Pick `source_file` and `line` of the files that match `glob` from a table of their text."""
@@ -95,3 +101,31 @@ def employment_by_region(records: DataFrame, youngest: int, oldest: int) -> Data
             weighted_mean(F.col("hourly_pay")).alias("mean_pay"),
         )
     )
+
+
+def drift_from_family(records: DataFrame) -> DataFrame:
+    """Give the total variation `distance` of each file's weighted make-up from the mean of all files.
+
+    Every file has the same say in that mean, whatever its size. Only records with a positive weight
+    count, and an unknown value is a category of its own. What a file lacks in some categories it
+    has too much of in others, so only those that it holds need to be looked at.
+    """
+    one_trait, one_category = ["source_file", "trait"], ["trait", "category"]
+    people = checkpoint(
+        records.where(F.col("weight") > 0)
+        .withColumn("age_decade", F.floor(F.col("age") / 10).cast("string"))
+        .unpivot(["source_file", "weight"], _TRAITS, "trait", "category")
+        .fillna({"category": ""})
+        .groupBy(*one_trait, "category")
+        .agg(F.sum("weight").alias("people"))
+    )
+    totals = people.groupBy(*one_trait).agg(F.sum("people").alias("everyone"))
+    shares = lookup(people, totals, one_trait).withColumn("share", F.col("people") / F.col("everyone"))
+    pooled = shares.groupBy(*one_category).agg(F.sum("share").alias("all_shares"))
+    files = people.select(F.count_distinct("source_file")).scalar()
+    return (
+        lookup(shares, pooled, one_category)
+        .withColumn("excess", at_least_zero(F.col("share") - F.col("all_shares") / files))
+        .groupBy(*one_trait)
+        .agg(F.count("*").alias("categories"), F.sum("excess").alias("distance"))
+    )

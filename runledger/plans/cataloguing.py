@@ -76,6 +76,17 @@ def cumulative_manifests(spark: SparkSession, data_dir: str, out_dir: str | None
     return table.read()
 
 
+def manifest_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which launch stood behind each scenario's manifest at any time, to retrace an analysis.
+
+    A manifest file is overwritten without a trace. Gives one row per finished launch: the `version`
+    that it wrote, in force from `finished_at` until `replaced_at`. Fewer `entries` than
+    `earlier_entries` show a small trial that displaced a full set of runs.
+    """
+    ledger = Ledger(spark, data_dir)
+    return manifests.manifest_versions(ledger.finished, ledger.outputs)
+
+
 def salvage_stopped_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the complete run folders that failed or killed launches left outside every manifest.
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from runledger.conventions import TIME_LIMIT_HOURS
 from runledger.functions.times import SECONDS_PER_HOUR
 from runledger.ledger import Ledger
+from runledger.models import survival
 from runledger.models.launch_models import BatchDuration, FailureRisk, LaunchModel
 from runledger.operators import attempts, batches, reports
 from runledger.session import checkpoint
@@ -54,6 +55,17 @@ def split_launches_to_limit(spark: SparkSession, data_dir: str, headroom: float
     return batches.split_to_fit(model.predict(outstanding), budget_seconds)
 
 
+def launch_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate per site the chance that a launch runs for so many hours without a failure.
+
+    One failure costs a launch its manifest, so this tells how long a launch should be. A plain
+    failure rate would flatter long ones, as most launches finish before they could fail. Gives one
+    row per site and `hour` of running in which a launch ended; `survival` holds until the next.
+    """
+    ledger = Ledger(spark, data_dir)
+    return survival.survival_curves(survival.lifetimes(ledger["launches"], ledger["run_events"]), "site")
+
+
 def _timed_batches(batch_attempts: DataFrame, accepted: DataFrame) -> DataFrame:
     return attempts.timed_successes(batch_attempts, accepted).where(F.col("seconds") > 0)
 

@@ -83,6 +83,19 @@ def youth_employment_at_start(
     Gives one row per file and region with their weighted number, employment and hourly pay. These
     can be held against published statistics before any compute time is spent on the file.
     """
-    lines = population.family_lines(Ledger(spark, data_dir)["population_lines"])
-    records = csv_family.well_formed(population.parse_population(lines))
-    return population.employment_by_region(records, youngest, oldest)
+    return population.employment_by_region(_records(Ledger(spark, data_dir)), youngest, oldest)
+
+
+def compare_population_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each population file's make-up lies from that of the others, to catch a bad export.
+
+    A file can be well-formed and still lack a region or spell an activity anew. Gives one row per
+    file and `trait`: age, sex, region and activity. `distance` is the share of its people who would
+    have to change category for it to match the mean of all files.
+    """
+    return population.drift_from_family(_records(Ledger(spark, data_dir)))
+
+
+def _records(ledger: Ledger) -> DataFrame:
+    lines = population.family_lines(ledger["population_lines"])
+    return csv_family.well_formed(population.parse_population(lines))

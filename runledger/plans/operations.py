@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from runledger.ledger import Ledger
-from runledger.operators import attempts, console, interference, recovery
+from runledger.operators import attempts, console, interference, model_folders, recovery
 
 
 def batch_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +35,30 @@ def overlapping_launches(spark: SparkSession, data_dir: str) -> DataFrame:
     return interference.overlapping_pairs(ledger["launches"], ledger["run_events"])
 
 
+def shared_folder_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the periods in which a model folder had several users, whose output is then suspect.
+
+    Gives one row per folder and unbroken period, with the launches involved and the most at once.
+    Unlike `overlapping_launches` it follows links, so two names of one folder do not hide a
+    collision, and a thousand launches at once give one row instead of half a million.
+    """
+    ledger = Ledger(spark, data_dir)
+    links = model_folders.resolve_links(ledger["path_catalog"])
+    return interference.shared_periods(ledger["launches"], ledger["run_events"], links)
+
+
+def compute_hours_by_fate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each scenario's compute hours by what became of the results, to show where they are wasted.
+
+    Gives one row per scenario and `fate`. The batches of its current launch are 'published' and
+    those of earlier finished ones 'superseded'. In a launch without a finish, successful batches
+    are 'stranded', as no manifest lists them, and the others 'failed'. A batch that never reported
+    its exit has no known duration and is not counted.
+    """
+    ledger = Ledger(spark, data_dir)
+    return attempts.hours_by_fate(ledger.attempts, ledger["launches"], ledger.finished, ledger.current)
+
+
 def daily_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per day how many batches ran at once and for how long, to size the cluster request.
 

@@ -42,5 +42,8 @@ LOG_SUFFIX = "logs"
 BASELINE = "baseline"
 MEASURES = ("employed_share", "mean_pay", "hardship_share")
 
+# The measure whose precision decides how many runs a scenario needs.
+MAIN_MEASURE = "employed_share"
+
 # How long the cluster lets one launch run.
 TIME_LIMIT_HOURS = 48

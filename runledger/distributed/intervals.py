@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runledger.distributed.joins import large_groups, lookup
+from runledger.distributed.joins import broadcast_if_small, large_groups, lookup
 from runledger.distributed.ordered import running_max, running_sum, scan_groups
 from runledger.functions.numbers import exact
 from runledger.session import checkpoint
@@ -137,7 +137,7 @@ def _probes(points: DataFrame, intervals: DataFrame, key: str) -> DataFrame:
     """Repeat each point per level of its key, at most 32; once, with nulls, if there is none."""
     levels = intervals.groupBy(key).agg(F.collect_set(_level()).alias("_level"))
     return (
-        lookup(points, levels, [key], "left")
+        lookup(points, broadcast_if_small(levels), [key], "left")
         .withColumn("_level", F.explode_outer("_level"))
         .withColumn("_cell", _cell("at"))
     )

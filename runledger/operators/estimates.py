@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runledger.conventions import BASELINE, MEASURES
+from runledger.conventions import BASELINE, MAIN_MEASURE, MEASURES
 from runledger.distributed.joins import lookup
 from runledger.distributed.ordered import running_moments, scan_groups
 from runledger.distributed.quantiles import describe_groups
@@ -56,7 +56,7 @@ def contrast(folders: DataFrame, results: DataFrame, baseline: str = BASELINE) -
     )
 
 
-def convergence(labelled: DataFrame, measure: str = MEASURES[0]) -> DataFrame:
+def convergence(labelled: DataFrame, measure: str = MAIN_MEASURE) -> DataFrame:
     """Follow each scenario's yearly mean and its standard error as seeds are added in order.
 
     `labelled` holds distinct results with their `scenario`.
@@ -74,7 +74,7 @@ def convergence(labelled: DataFrame, measure: str = MEASURES[0]) -> DataFrame:
     )
 
 
-def missing_runs(labelled: DataFrame, target_error: float, measure: str = MEASURES[0]) -> DataFrame:
+def missing_runs(labelled: DataFrame, target_error: float, measure: str = MAIN_MEASURE) -> DataFrame:
     """Give the `more_runs` that bring each scenario's standard error down to the target in all years.
 
     The error falls with the root of the number of seeds. The year that lacks the most is named.

@@ -1,5 +1,7 @@
 """Tying the simulator's result rows, which only know their folder, to launches and scenarios."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,14 +19,15 @@ RUN_DESIGN = ("model_path", "population", "first_year")
 _YEAR_BITS = 6
 
 
-def clean_results(results: DataFrame) -> DataFrame:
-    """Drop repeated rows, and turn the measures that are NaN or infinite into nulls."""
-    return results.withColumns({measure: finite(F.col(measure)) for measure in MEASURES}).distinct()
+def clean_results(results: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """Drop repeated rows, and keep the `measures`, with nulls where they are NaN or infinite."""
+    values = (finite(F.col(measure)).alias(measure) for measure in measures)
+    return results.select("path", "run_seed", "sim_year", *values).distinct()
 
 
-def results_in(folders: DataFrame, results: DataFrame) -> DataFrame:
+def results_in(folders: DataFrame, results: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Join each of the distinct rows of `folders` to the clean results in its `path`."""
-    return lookup(clean_results(results), broadcast_if_small(folders), ["path"])
+    return lookup(clean_results(results, measures), broadcast_if_small(folders), ["path"])
 
 
 def uncontested_folders(accepted: DataFrame, outputs: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ Measures that are NaN or infinite count as unknown throughout.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from runledger.conventions import MAIN_MEASURE
 from runledger.ledger import Ledger
 from runledger.models import unusual_runs
 from runledger.operators import estimates, manifests, reports, results, seeds
@@ -110,4 +111,5 @@ def _results_of(ledger: Ledger, launches: DataFrame) -> DataFrame:
 
 
 def _cumulative_results(ledger: Ledger) -> DataFrame:
-    return results.results_in(ledger.outputs.select("scenario", "path").distinct(), ledger["run_results"])
+    folders = ledger.outputs.select("scenario", "path").distinct()
+    return results.results_in(folders, ledger["run_results"], [MAIN_MEASURE])

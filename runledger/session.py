@@ -21,7 +21,8 @@ _STARTUP_SETTINGS = {
 }
 
 # No result depends on these. Adaptive execution sizes every shuffle and splits the hot keys of
-# joins. The sizes are below Spark's own because paths compress some twenty times.
+# joins. The sizes are below Spark's own because paths compress some twenty times. Most keys are such
+# paths, for which the small first-level hash map of aggregations costs more than it saves.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -29,6 +30,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     "spark.sql.autoBroadcastJoinThreshold": "512k",
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
 }

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from runledger.distributed.joins import in_range_of, lookup
 from runledger.operators import attempts, progress
+from runledger.session import side_by_side
 from runledger.sinks.live_table import LiveTable, latest_rows
 from runledger.streaming.base import TableStream
 
@@ -105,10 +106,14 @@ class OverdueLaunches(TableStream):
 
     def store(self, delivery: DataFrame, delivery_id: int) -> None:
         facts = progress.milestone_facts(delivery)
-        self._clock.upsert(_latest_time(delivery), delivery_id)
-        self._milestones.upsert(progress.fold_milestones(facts), delivery_id)
+        is_nearby, *_ = side_by_side(
+            self.spark,
+            lambda: in_range_of(facts, "launch_id"),
+            lambda: self._clock.upsert(_latest_time(delivery), delivery_id),
+            lambda: self._milestones.upsert(progress.fold_milestones(facts), delivery_id),
+        )
 
-        nearby = self._milestones.read().where(in_range_of(facts, "launch_id"))
+        nearby = self._milestones.read().where(is_nearby)
         affected = lookup(nearby, facts.select("launch_id").distinct(), ["launch_id"], "left_semi")
         self._watch_list.upsert(progress.deadlines(affected), delivery_id)
 

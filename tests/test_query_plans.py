@@ -51,6 +51,8 @@ def test_largest_files_are_cut_down_before_their_shuffle(spark, sample_dir):
         "attribute_entries_to_batches",
         "incomplete_run_folders",
         "result_convergence",
+        "rerun_reproducibility",
+        "shared_folder_periods",
     ],
 )
 def test_plans_have_no_python_no_product_and_no_single_task(spark, sample_dir, name):

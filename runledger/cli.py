@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import time
 from collections.abc import Sequence
 from contextlib import nullcontext
 
@@ -76,8 +77,10 @@ def _run(options: argparse.Namespace) -> None:
     spark = build_session()
     with Ledger(spark, options.data).shared_views() if len(options.jobs) > 1 else nullcontext():
         for name in options.jobs:
+            spark.sparkContext.setJobDescription(name)
+            started = time.monotonic()
             result = _run_one(spark, name, options)
-            print(f"{name}: done, output is in {options.out}")
+            print(f"{name}: done in {time.monotonic() - started:.0f} s, output is in {options.out}")
             if options.show:
                 result.show(options.show, truncate=60)
 

@@ -2,6 +2,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyarrow import fs
 
 from runledger.operators import manifests
 from runledger.plans import campaign, cataloguing
@@ -89,3 +90,14 @@ def test_rendered_parts_add_up_to_the_text(spark):
     lines = frame(spark, "scenario STRING, line_no BIGINT, path STRING", rows)
     parts = manifests.render_manifests(lines, frame(spark, "scenario STRING", [("a",), ("idle",)]), 2)
     assert bag(parts) == Counter([("a", 1, "p1\np2\n"), ("a", 2, "p3\n"), ("idle", 1, "")])
+
+
+def test_a_write_that_fails_halfway_leaves_only_the_earlier_file(tmp_path):
+    def cut_short():
+        yield b"new\n"
+        raise ConnectionError
+
+    (tmp_path / "manifest").write_text("old\n")
+    with pytest.raises(ConnectionError):
+        text_files.replace_file(fs.LocalFileSystem(), f"{tmp_path}/manifest", cut_short())
+    assert {file.name: file.read_text() for file in tmp_path.iterdir()} == {"manifest": "old\n"}

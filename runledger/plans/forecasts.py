@@ -4,27 +4,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.conventions import TIME_LIMIT_HOURS
+from runledger.filesystem import HadoopPath
+from runledger.functions.numbers import at_least_zero
 from runledger.functions.times import SECONDS_PER_HOUR
 from runledger.ledger import Ledger
 from runledger.models import survival
 from runledger.models.launch_models import BatchDuration, FailureRisk, LaunchModel
 from runledger.operators import attempts, batches, reports
-from runledger.session import checkpoint
+from runledger.session import checkpoint, side_by_side
 from runledger.sinks.outputs import Outputs
 
 # Every fifth launch is held out, with all its batches, because those are nearly alike.
 HOLD_OUT_EVERY = 5
 
+DURATION_MODEL = "batch_seconds_model"
+RISK_MODEL = "failure_risk_model"
+
 
 def predict_batch_seconds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn how long a batch takes, and compare forecast and fact on the held-out launches.
 
-    Gives one row per successful held-out batch. The model is stored as `batch_seconds_model`, from
-    which `BatchDuration.load` sizes later launches before they are submitted.
+    Gives one row per successful held-out batch. The model is stored as `batch_seconds_model`, with
+    which `score_waiting_launches` sizes later launches before they start.
     """
     ledger = Ledger(spark, data_dir)
     examples = _timed_batches(ledger.attempts, ledger.accepted)
-    scored = _fit_and_try(BatchDuration, examples, Outputs(spark, out_dir).path("batch_seconds_model"))
+    scored = _fit_and_try(BatchDuration, examples, Outputs(spark, out_dir).path(DURATION_MODEL))
     return scored.select("launch_id", "batch", F.col("seconds").alias("actual_seconds"), "predicted_seconds")
 
 
@@ -32,15 +37,36 @@ def predict_launch_failure(spark: SparkSession, data_dir: str, out_dir: str | No
     """Learn which settings keep a launch from finishing, and score the held-out launches.
 
     Gives one row per held-out launch that began, with its `risk` from 0 to 1 beside what really
-    happened. The model is stored as `failure_risk_model`, for `FailureRisk.load`.
+    happened. The model is stored as `failure_risk_model`, for `score_waiting_launches`.
     """
     ledger = Ledger(spark, data_dir)
-    begun = ledger.accepted.join(reports.launch_outcomes(ledger["run_events"]), "launch_id")
-    examples = begun.withColumn("unfinished", ~F.col("finished"))
-    scored = _fit_and_try(FailureRisk, examples, Outputs(spark, out_dir).path("failure_risk_model"))
+    examples = _begun_launches(ledger.accepted, ledger["run_events"])
+    scored = _fit_and_try(FailureRisk, examples, Outputs(spark, out_dir).path(RISK_MODEL))
     return scored.select("launch_id", "unfinished", "risk")
 
 
+def score_waiting_launches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Forecast the hours and the risk of each launch that has not begun, while it can still be changed.
+
+    Gives one row per accepted launch without a report, and tells whether it `fits` the time limit.
+    Uses the models that `predict_batch_seconds` and `predict_launch_failure` stored in the same
+    output folder. One that is not there is learned from all past launches, for this run only.
+    """
+    ledger, out = Ledger(spark, data_dir), Outputs(spark, out_dir)
+    accepted, events = checkpoint(ledger.accepted), ledger["run_events"]
+    timed, begun = _timed_batches(ledger.attempts, accepted), _begun_launches(accepted, events)
+    duration, risk = side_by_side(
+        spark,
+        lambda: _stored_or_fitted(BatchDuration, timed, out.path(DURATION_MODEL)),
+        lambda: _stored_or_fitted(FailureRisk, begun, out.path(RISK_MODEL)),
+    )
+    waiting = accepted.join(reports.launch_outcomes(events), "launch_id", "left_anti")
+    scored = risk.predict(duration.predict(waiting))
+    hours = F.col("predicted_seconds") * at_least_zero("batches") / SECONDS_PER_HOUR
+    fits = hours <= TIME_LIMIT_HOURS
+    return scored.select("launch_id", "scenario", hours.alias("predicted_hours"), fits.alias("fits"), "risk")
+
+
 def split_launches_to_limit(spark: SparkSession, data_dir: str, headroom: float = 0.25) -> DataFrame:
     """Cut each launch that has not finished into parts expected to fit the cluster's time limit.
 
@@ -70,6 +96,16 @@ def _timed_batches(batch_attempts: DataFrame, accepted: DataFrame) -> DataFrame:
     return attempts.timed_successes(batch_attempts, accepted).where(F.col("seconds") > 0)
 
 
+def _begun_launches(accepted: DataFrame, events: DataFrame) -> DataFrame:
+    begun = accepted.join(reports.launch_outcomes(events), "launch_id")
+    return begun.withColumn("unfinished", ~F.col("finished"))
+
+
+def _stored_or_fitted(model_type: type[LaunchModel], examples: DataFrame, model_path: str) -> LaunchModel:
+    is_stored = HadoopPath(examples.sparkSession, model_path).exists()
+    return model_type.load(model_path) if is_stored else model_type.fit(examples)
+
+
 def _fit_and_try(model_type: type[LaunchModel], examples: DataFrame, model_path: str) -> DataFrame:
     is_held_out = F.col("launch_id") % HOLD_OUT_EVERY == 0
     examples = checkpoint(examples)

@@ -1,12 +1,35 @@
-"""Jobs on what the simulator needs: model folders and starting populations."""
+"""Jobs on what goes in: the recorded tables, the model folders and the starting populations."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from runledger.conventions import POPULATION_GLOB
 from runledger.ledger import Ledger
-from runledger.operators import model_folders, population, progress
+from runledger.operators import integrity, model_folders, population, progress
 from runledger.sinks.outputs import Outputs
-from runledger.sources import csv_family
+from runledger.sources import csv_family, tables
+
+
+def check_recorded_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that the data folder's tables keep the rules on which all other jobs rely.
+
+    Those jobs take rows with one key for copies, so two that differ would skew their counts without
+    any error. Gives one row per table that exists, with its faults and whether it is `sound`. Run
+    it whenever something new begins to write the tables.
+    """
+
+    def check(name: str) -> DataFrame:
+        required, copies_allowed = tables.REQUIRED_COLUMNS.get(name, ()), name not in tables.WITHOUT_COPIES
+        counts = integrity.check_table(ledger[name], tables.KEYS[name], required, copies_allowed)
+        return counts.select(F.lit(name).alias("table_name"), "*")
+
+    ledger = Ledger(spark, data_dir)
+    present = [name for name in tables.SCHEMAS if name in ledger]
+    if not present:
+        raise FileNotFoundError(f"{data_dir} holds none of the recorded tables")
+    return reduce(DataFrame.unionByName, map(check, present))
 
 
 def stage_model_inputs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -11,30 +11,55 @@ SCHEMAS = {
         launch_id BIGINT, submitted_at TIMESTAMP_NTZ, site STRING, scenario STRING,
         first_year STRING, last_year STRING, population STRING, starting_seed STRING,
         runs_per_batch STRING, batches STRING, model_path STRING""",
-    # Probed paths in and around the model folders. Rows with one path are copies.
+    # Probed paths in and around the model folders.
     "path_catalog": """
         path STRING, is_dir BOOLEAN, size_bytes BIGINT, checksum STRING, link_target STRING""",
     # The master model folder, from which programs and populations are staged.
     "master_files": "rel_path STRING, is_dir BOOLEAN, size_bytes BIGINT, checksum STRING",
-    # Snapshots of output folders. Rows with one launch_id, phase and rel_path are copies.
+    # Snapshots of output folders.
     "file_inventory": """
         launch_id BIGINT, phase STRING, listed_at TIMESTAMP_NTZ, scenario STRING, root STRING,
         rel_path STRING, is_dir BOOLEAN, size_bytes BIGINT, modified_at TIMESTAMP_NTZ,
         checksum STRING""",
-    # Progress reports. Rows with one event_id are copies.
+    # Progress reports.
     "run_events": """
         event_id BIGINT, launch_id BIGINT, kind STRING, batch BIGINT, exit_code INT, node STRING,
         event_time TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ""",
-    # What launches printed. Rows with one launch_id, channel and line_no are copies.
+    # What launches printed.
     "console_lines": "launch_id BIGINT, channel STRING, line_no BIGINT, line STRING",
     # The text of the starting-population files.
     "population_lines": "file_name STRING, line_no BIGINT, line STRING",
-    # Yearly results of runs. Rows with one path, run_seed and sim_year are copies.
+    # Yearly results of runs.
     "run_results": """
         path STRING, run_seed BIGINT, sim_year BIGINT, employed_share DOUBLE, mean_pay DOUBLE,
         hardship_share DOUBLE""",
 }
 
+# The columns that identify a row. They are never null, and rows that agree in them are copies.
+KEYS = {
+    "launches": ("launch_id",),
+    "path_catalog": ("path",),
+    "master_files": ("rel_path",),
+    "file_inventory": ("launch_id", "phase", "rel_path"),
+    "run_events": ("event_id",),
+    "console_lines": ("launch_id", "channel", "line_no"),
+    "population_lines": ("file_name", "line_no"),
+    "run_results": ("path", "run_seed", "sim_year"),
+}
+
+# The further columns that are never null.
+REQUIRED_COLUMNS = {
+    "launches": ("submitted_at",),
+    "master_files": ("is_dir",),
+    "file_inventory": ("listed_at", "scenario", "root", "is_dir"),
+    "run_events": ("launch_id", "kind", "event_time", "received_at"),
+    "console_lines": ("line",),
+    "population_lines": ("line",),
+}
+
+# The tables in which jobs would count a copy twice.
+WITHOUT_COPIES = ("launches", "master_files", "population_lines")
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Return the location of a recorded table, which is a Parquet file or a folder of them."""

@@ -10,7 +10,12 @@ from runledger.ledger import Ledger
 from runledger.models.launch_models import BatchDuration, FailureRisk
 from runledger.operators.reports import launch_outcomes
 from runledger.plans.analysis import flag_unusual_runs
-from runledger.plans.forecasts import predict_batch_seconds, predict_launch_failure, split_launches_to_limit
+from runledger.plans.forecasts import (
+    predict_batch_seconds,
+    predict_launch_failure,
+    score_waiting_launches,
+    split_launches_to_limit,
+)
 from tests import awkward_tables
 from tests.helpers import bag
 from tests.rows import event, launch, model_folder, typed_launches
@@ -68,6 +73,28 @@ def test_a_single_example_is_enough_for_a_duration(spark, tmp_path):
     assert scored.first().predicted_seconds == pytest.approx(7200)
 
 
+def test_waiting_launches_are_scored_by_the_stored_models(spark, tmp_path):
+    past = history(tmp_path / "past", {number: float(number) for number in range(1, 5)}, finished=[1, 2])
+    for train in (predict_batch_seconds, predict_launch_failure):
+        train(spark, past, str(tmp_path))
+    waiting = [launch(batches, population="3000", batches=str(batches)) for batches in (-1, 10, 20)]
+    tables = {
+        "launches": [*waiting, launch(30), launch(31, batches="many")],
+        "run_events": [event(30, "start", 0)],
+        "path_catalog": model_folder(),
+    }
+    today = awkward_tables.write(tables, tmp_path / "today")
+    scored = score_waiting_launches(spark, today, str(tmp_path)).orderBy("launch_id").collect()
+    assert [(row.launch_id, row.fits) for row in scored] == [(-1, True), (10, True), (20, False)]
+    assert [row.predicted_hours for row in scored] == pytest.approx([0, 30, 60], rel=0.01)
+    assert all(0 <= row.risk <= 1 for row in scored)
+
+
+def test_waiting_launches_are_scored_without_stored_models_too(spark, sample_dir):
+    scored = score_waiting_launches(spark, sample_dir).collect()
+    assert scored and all(row.predicted_hours >= 0 and 0 <= row.risk <= 1 for row in scored)
+
+
 @pytest.mark.parametrize("finished, risk", [([], 1), ([1, 2, 3], 0)])
 def test_training_on_one_class_gives_that_class(spark, tmp_path, finished, risk):
     scored = predict_launch_failure(spark, history(tmp_path, dict.fromkeys([1, 2, 3, 5], 1.0), finished))

@@ -40,6 +40,10 @@ class HadoopPath:
         """Create an empty file, and the folders above it."""
         self._filesystem.createNewFile(self._path)
 
+    def delete_on_exit(self) -> None:
+        """Have a scratch folder that this run has just made removed when the application ends."""
+        self._filesystem.deleteOnExit(self._path)
+
 
 def open_filesystem(location: str) -> tuple[fs.FileSystem, str]:
     """Return the Arrow file system that holds `location`, and the path inside it."""

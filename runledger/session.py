@@ -9,7 +9,10 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from runledger.filesystem import HadoopPath
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Settings that can only be made before a session starts. The jobs share most of their plans, and
 # so can share the code that is generated for them.
@@ -91,6 +94,24 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a Parquet table in the shared folder, which lasts as long as the session.
+
+    For large tables this beats a checkpoint: the files are compressed, readers can skip columns, and
+    the shuffle files behind the table are freed as soon as it is written.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    changed = set_defaults(spark, {_FREE_SHUFFLES_SETTING: "true"})
+    try:
+        rows.write.option("compression", "zstd").parquet(folder)
+    finally:
+        for name in changed:
+            spark.conf.unset(name)
+    HadoopPath(spark, folder).delete_on_exit()
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def checkpoint_all(*tables: DataFrame) -> list[DataFrame]:
     """Checkpoint independent `tables` side by side."""
     spark = tables[0].sparkSession

@@ -10,8 +10,8 @@ from runledger.ledger import Ledger
 from runledger.models import unusual_runs
 from runledger.operators import estimates, manifests, reports, results, seeds
 from runledger.session import checkpoint
-from runledger.sinks.bucketed import ScenarioTable
 from runledger.sinks.outputs import Outputs
+from runledger.sinks.scenario_table import ScenarioTable
 
 COLLECTED_SCHEMA = """
     scenario STRING, path STRING, run_seed BIGINT, sim_year BIGINT, launch_id BIGINT,

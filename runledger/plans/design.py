@@ -6,7 +6,7 @@ from runledger.conventions import SETTINGS
 from runledger.ledger import Ledger
 from runledger.operators import batches, scenarios, seeds, validation
 from runledger.session import checkpoint
-from runledger.sinks.bucketed import BucketedTable
+from runledger.sinks.live_table import LiveTable
 from runledger.sinks.outputs import Outputs
 from runledger.sources.loads import successive_loads
 
@@ -79,10 +79,10 @@ def merge_scenario_registry(
     """
     ledger = Ledger(spark, data_dir)
     path = Outputs(spark, out_dir).path("scenario_registry")
-    registry = BucketedTable(spark, path, scenarios.REGISTRY_SCHEMA, key="scenario")
+    registry = LiveTable(spark, path, scenarios.REGISTRY_SCHEMA, ["scenario"], scenarios.newest_settings)
     for launches in successive_loads(ledger["launches"], "submitted_at", loads):
         accepted = validation.accepted(validation.validate_launches(launches, ledger["path_catalog"]))
-        registry.upsert(checkpoint(scenarios.as_registry_rows(accepted)), scenarios.newest_settings)
+        registry.load(scenarios.newest_settings(scenarios.as_registry_rows(accepted)))
     return registry.read()
 
 

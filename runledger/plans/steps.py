@@ -6,9 +6,8 @@ from runledger.conventions import NUMBER_SETTINGS, SETTINGS
 from runledger.ledger import Ledger
 from runledger.operators import batches, entries, manifests, validation
 from runledger.session import checkpoint
-from runledger.sinks.bucketed import ScenarioTable
-from runledger.sinks.manifest_table import LINE_SCHEMA
 from runledger.sinks.outputs import Outputs
+from runledger.sinks.scenario_table import LINE_SCHEMA, ScenarioTable
 
 
 def require_fields(spark: SparkSession, data_dir: str) -> DataFrame:

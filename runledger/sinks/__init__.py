@@ -3,7 +3,7 @@
 | Writer | For |
 | --- | --- |
 | `outputs.Outputs` | a table that each run of a job replaces whole |
-| `bucketed.BucketedTable`, `ScenarioTable` | a table in which a load replaces some scenarios |
-| `live_table.LiveTable` | a table in which a stream keeps changing a few keys |
+| `live_table.LiveTable` | a table in which loads or a stream keep changing a few keys |
+| `scenario_table.ScenarioTable` | such a table in which a load replaces whole scenarios |
 | `text_files`, `manifest_files` | text files with exact names and line order |
 """

@@ -3,14 +3,13 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from runledger.distributed.joins import broadcast_if_small, in_range_of, lookup
 from runledger.ledger import Ledger
 from runledger.operators import entries, manifests, reports, snapshots
 from runledger.session import checkpoint
 from runledger.sinks.live_table import LiveTable
-from runledger.sinks.manifest_table import MARKED_LINE_SCHEMA
+from runledger.sinks.scenario_table import ManifestTable
 from runledger.streaming.base import TableStream
 
 _REGISTER_SCHEMA = """
@@ -69,9 +68,7 @@ class LiveManifests(TableStream):
     ):
         super().__init__(spark, data_dir, out_dir)
         self._catalogued = catalogued
-        self._table = LiveTable(
-            spark, self.out.path(self.name), MARKED_LINE_SCHEMA, ["scenario", "line_no"], _newest_manifests
-        )
+        self._table = ManifestTable(spark, self.out.path(self.name))
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return arrivals.where(reports.is_kind("finish"))
@@ -85,10 +82,10 @@ class LiveManifests(TableStream):
             lines = entries.order_entries(lookup(outputs, marks, entries.LAUNCH))
         else:
             lines = lookup(self._catalogued.where(is_nearby), marks, entries.LAUNCH)
-        self._table.upsert(lines.unionByName(marks, allowMissingColumns=True), delivery_id)
+        self._table.replace(lines, marks)
 
     def result(self) -> DataFrame:
-        return self._table.read().where(F.isnotnull("line_no")).drop("finished_at")
+        return self._table.read()
 
 
 def stream_first_seen_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -108,10 +105,3 @@ def stream_manifest_table(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     catalogued = checkpoint(entries.order_entries(Ledger(spark, data_dir).outputs))
     return LiveManifests(spark, data_dir, out_dir, catalogued).replay()
-
-
-def _newest_manifests(stored: DataFrame) -> DataFrame:
-    """Keep the rows of each scenario's latest finish, as the last delivery to report it stored them."""
-    version = F.struct("finished_at", "launch_id", "delivery")
-    newest = stored.where(F.isnull("line_no")).groupBy("scenario").agg(F.max(version).alias("newest"))
-    return lookup(stored, newest, ["scenario"]).where(version == F.col("newest"))

@@ -3,29 +3,18 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from runledger.definitions import sql_definition
 from runledger.plans.cataloguing import replace_manifest_table
 from runledger.plans.design import merge_scenario_registry
-from runledger.sinks.bucketed import BucketedTable, ScenarioTable
 from runledger.sinks.live_table import MIN_PARTS_TO_COMPACT, LiveTable
-from tests.helpers import assert_matches_sql, bag, frame
+from runledger.sinks.scenario_table import ScenarioTable
+from tests import awkward_tables
+from tests.helpers import assert_matches_sql, bag, final_plan, frame
+from tests.rows import event, launch, model_folder, snapshot
 
 SCORES = "key BIGINT, score BIGINT"
 LINES = "scenario STRING, line BIGINT"
-FIRST_SCORES = dict.fromkeys(range(20), 1)
-
-
-def upsert(spark, path, scores: dict[int, int], buckets=4) -> Counter:
-    table = BucketedTable(spark, str(path), SCORES, "key", buckets)
-    load = frame(spark, SCORES, scores.items())
-    table.upsert(load, lambda both: both.groupBy("key").agg(F.max("score").alias("score")))
-    return bag(table.read())
-
-
-def partition_of(spark, path: Path, condition: str) -> Path:
-    return path / f"bucket={spark.read.parquet(str(path)).where(condition).first().bucket}"
 
 
 def replace(spark, table, lines: dict[str, list[int]]) -> None:
@@ -33,35 +22,43 @@ def replace(spark, table, lines: dict[str, list[int]]) -> None:
     table.replace(frame(spark, LINES, rows), frame(spark, "scenario STRING", [(name,) for name in lines]))
 
 
-def test_a_load_rewrites_only_the_partitions_it_touches(spark, tmp_path):
-    table = tmp_path / "t"
-    upsert(spark, table, FIRST_SCORES)
-    files_before = set(table.glob("*/*.parquet"))
-    assert upsert(spark, table, {1: 2, 5: 0}) == Counter((FIRST_SCORES | {1: 2}).items())
-    rewritten = {file.parent for file in files_before ^ set(table.glob("*/*.parquet"))}
-    assert rewritten == {partition_of(spark, table, f"key = {key}") for key in (1, 5)}
-
+def file_sizes(folder: Path) -> dict[Path, int]:
+    return {file: file.stat().st_size for file in folder.rglob("*.parquet")}
 
-def test_a_table_keeps_the_bucket_count_it_was_made_with(spark, tmp_path):
-    upsert(spark, tmp_path / "t", FIRST_SCORES, buckets=4)
-    assert upsert(spark, tmp_path / "t", {7: 2}, buckets=997) == Counter((FIRST_SCORES | {7: 2}).items())
 
-
-def test_a_stop_in_the_middle_of_an_overwrite_loses_nothing(spark, tmp_path, monkeypatch):
-    def lose_the_partition_and_stop(*_):
-        frame(spark, SCORES, []).write.mode("overwrite").parquet(str(partition_of(spark, table, "key = 1")))
-        raise InterruptedError
-
-    table = tmp_path / "t"
-    upsert(spark, table, FIRST_SCORES)
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(BucketedTable, "_overwrite", lose_the_partition_and_stop)
-        upsert(spark, table, {1: 2})
-    assert upsert(spark, table, {1: 2}) == Counter((FIRST_SCORES | {1: 2}).items())
+@pytest.mark.parametrize("job", [merge_scenario_registry, replace_manifest_table])
+def test_the_bytes_written_follow_the_load_and_not_the_table(spark, tmp_path, job):
+    def load(name: str, numbers: range):
+        scenarios = {number: f"policy {number % 100_000}" for number in numbers}
+        tables = {
+            "launches": [launch(number, scenario=scenario) for number, scenario in scenarios.items()],
+            "path_catalog": model_folder(),
+            "run_events": [event(number, "finish", number) for number in numbers],
+            "file_inventory": [snapshot(n, "after", f"r{n}", scenario=scenarios[n])[0] for n in numbers],
+        }
+        return job(spark, awkward_tables.write(tables, tmp_path / name), f"{tmp_path}/out")
+
+    load("first", range(100_000))
+    before = file_sizes(tmp_path / "out")
+    table = load("second", range(100_000, 100_100))
+    after = file_sizes(tmp_path / "out")
+    assert table.selectExpr("count(*)", "count_if(launch_id >= 100000)").first() == (100_000, 100)
+    assert before.items() <= after.items() and sum(after.values()) < 1.03 * sum(before.values())
+
+
+def test_a_read_straight_after_a_stopped_load_is_complete(spark, tmp_path):
+    table = ScenarioTable(spark, str(tmp_path), LINES)
+    replace(spark, table, {"a": [1], "b": [2]})
+    failing = spark.range(4).selectExpr("'a' AS scenario", "if(id = 3, raise_error('stop'), id) AS line")
+    with pytest.raises(PySparkException):
+        table.replace(failing, frame(spark, "scenario STRING", [("a",)]))
+    assert bag(table.read()) == Counter([("a", 1), ("b", 2)])
+    replace(spark, table, {"a": [3]})
+    assert bag(table.read()) == Counter([("a", 3), ("b", 2)])
 
 
-def test_replacing_a_scenario_leaves_those_in_its_partition_alone(spark, tmp_path):
-    table = ScenarioTable(spark, f"{tmp_path}/t", LINES, buckets=1)
+def test_replacing_a_scenario_leaves_the_others_alone(spark, tmp_path):
+    table = ScenarioTable(spark, f"{tmp_path}/t", LINES)
     replace(spark, table, {"007": [1, 2], "a/b": [3], " ": [4]})
     replace(spark, table, {"007": [5], " ": []})
     assert bag(table.read()) == Counter([("007", 5), ("a/b", 3)])
@@ -69,14 +66,13 @@ def test_replacing_a_scenario_leaves_those_in_its_partition_alone(spark, tmp_pat
     assert table.read().isEmpty()
 
 
-def test_one_scenario_is_read_without_opening_other_partitions(spark, tmp_path):
-    table = ScenarioTable(spark, f"{tmp_path}/t", LINES, buckets=8)
+def test_the_filter_on_one_scenario_reaches_every_scan(spark, configure, tmp_path):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    table = ScenarioTable(spark, f"{tmp_path}/t", LINES)
     replace(spark, table, {f"s'{number}": [number] for number in range(40)})
-    own = partition_of(spark, tmp_path / "t", "line = 3")
-    for file in tmp_path.glob("t/*/*.parquet"):
-        if file.parent != own:
-            file.write_text("corrupted on purpose")
     assert bag(table.read_scenario("s'3")) == Counter([("s'3", 3)])
+    plan = final_plan(table.read_scenario("s'3"))
+    assert plan.count("EqualTo(scenario,s'3)") == plan.count("FileScan") == 2
 
 
 @pytest.mark.parametrize("job", [merge_scenario_registry, replace_manifest_table])

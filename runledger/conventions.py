@@ -34,6 +34,13 @@ BATCH_OPTIONS = {
 NO_WINDOW = ("-g", "false")
 SETUP_SWITCH = "-DBSetup"
 
+# The cluster job's name, which begins the names of its log files, and the program's name in its log.
+JOB_NAME = "run_model"
+PROGRAM_NAME = "model"
+
+# The file of yearly results, relative to a run's output folder.
+RESULT_FILE = "csv/summary.csv"
+
 # The name of a manifest file, and the name ending that keeps an output entry out of it.
 MANIFEST_FILE = "output_dirs.txt"
 LOG_SUFFIX = "logs"
@@ -45,5 +52,6 @@ MEASURES = ("employed_share", "mean_pay", "hardship_share")
 # The measure whose precision decides how many runs a scenario needs.
 MAIN_MEASURE = "employed_share"
 
-# How long the cluster lets one launch run.
+# The site that has a time limit, and how long it lets one launch run.
+CLUSTER_SITE = "cluster"
 TIME_LIMIT_HOURS = 48

@@ -9,7 +9,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from runledger.filesystem import HadoopPath
-from runledger.operators import attempts, entries, manifests, storage, validation
+from runledger.operators import attempts, entries, manifests, reports, storage, validation
 from runledger.sources.tables import read_table, table_path
 
 
@@ -54,6 +54,11 @@ class Ledger:
         """The launches that pass validation."""
         return validation.accepted(self.validated)
 
+    @cached_property
+    def states(self) -> DataFrame:
+        """Whether each launch that began has finished, failed, been killed or is running."""
+        return reports.launch_states(self["launches"], self["run_events"])
+
     @cached_property
     def attempts(self) -> DataFrame:
         """Every batch that was reported, with its times and outcome."""

@@ -102,29 +102,38 @@ def node_speeds(attempts: DataFrame, accepted: DataFrame) -> DataFrame:
     )
 
 
-def hours_by_fate(
-    attempts: DataFrame, launches: DataFrame, finished: DataFrame, current: DataFrame
-) -> DataFrame:
-    """Total each scenario's batches of known duration, and their hours, by what became of their results."""
-    spent = (
-        attempts.where(F.isnotnull("seconds"))
-        .groupBy("launch_id", (F.col("outcome") == "succeeded").alias("succeeded"))
-        .agg(F.count("*").alias("batches"), F.sum("seconds").alias("seconds"))
+def hours_by_fate(attempts: DataFrame, launches: DataFrame, states: DataFrame, current: DataFrame) -> DataFrame:
+    """Total each scenario's batches, and their hours, by what became of their results.
+
+    The last batch of a killed or running launch has no exit, and lasts as long as the launch does. Any
+    other batch that lacks a report is among the `untimed_batches`, and adds no hours.
+    """
+    state, outcome = F.col("state"), F.col("outcome")
+    per_launch = (
+        attempts.groupBy("launch_id")
+        .agg(F.max("batch").alias("last_batch"))
+        .join(launches.where(F.col("scenario") != "").select(*LAUNCH), "launch_id")
+        .join(states, "launch_id")
+        .join(current.select("launch_id", F.lit(True).alias("is_current")), "launch_id", "left")
     )
+    is_open = state.isin("killed", "running") & (outcome == "no_exit") & (F.col("batch") == F.col("last_batch"))
+    seconds = F.when(is_open, in_seconds(F.col("until") - F.col("started_at"))).otherwise(F.col("seconds"))
     fate = (
         F.when(F.col("is_current"), "published")
-        .when(F.isnotnull("finished_at"), "superseded")
-        .when(F.col("succeeded"), "stranded")
-        .otherwise("failed")
+        .when(state == "finished", "superseded")
+        .when(state == "running", "running")
+        .when(outcome == "succeeded", "stranded")
+        .when(outcome == "failed", "failed")
+        .when(is_open, "killed")
+        .otherwise("unknown")
     )
     return (
-        spent.join(launches.where(F.col("scenario") != ""), "launch_id")
-        .join(finished.select("launch_id", "finished_at"), "launch_id", "left")
-        .join(current.select("launch_id", F.lit(True).alias("is_current")), "launch_id", "left")
+        lookup(attempts, per_launch, ["launch_id"])
         .groupBy("scenario", fate.alias("fate"))
         .agg(
-            F.sum(spent["batches"]).alias("batch_count"),
-            (F.sum("seconds") / SECONDS_PER_HOUR).alias("batch_hours"),
+            F.count("*").alias("batch_count"),
+            F.count_if(seconds.isNull()).alias("untimed_batches"),
+            (F.sum(F.coalesce(seconds, F.lit(0))) / SECONDS_PER_HOUR).alias("batch_hours"),
         )
     )
 

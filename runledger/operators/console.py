@@ -1,8 +1,11 @@
 """What can be learned from the lines that launches printed."""
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runledger.conventions import PROGRAM_NAME
 from runledger.functions.text import captured, fullmatch
 from runledger.operators import reports
 from runledger.session import checkpoint_and_measure
@@ -12,10 +15,29 @@ _WEEKDAYS = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
 _MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 _TIME = rf"(?:{'|'.join(_MONTHS)}) \d\d \d\d:\d\d:[0-5]\d (?!0000)\d{{4}}"
 _BANNER = rf"##------ (?:{'|'.join(_WEEKDAYS)}) ({_TIME}) ------## - (Started|Finished) scenario (.+)"
-_PROGRESS = r"Running model simulation, batch (\d{1,18}) of (\d{1,18})"
+_SETUP = "Running %s setup"
+_PROGRESS = r"Running %s simulation, batch (\d{1,18}) of (\d{1,18})"
+
+
+def classify_lines(lines: DataFrame, program: str = PROGRAM_NAME) -> DataFrame:
+    """Add each line's `kind`, and the `batch` that a progress line announces.
+
+    On the channel 'out', a line is a 'started' or 'finished' banner, or tells of the 'setup' or the
+    'progress' of the named `program`. All the rest is 'other'.
+    """
+    line, progress = F.col("line"), _PROGRESS % re.escape(program)
+    kind = (
+        F.when(F.col("channel") != "out", "other")
+        .when(F.isnotnull("local_time"), F.lower("verb"))
+        .when(fullmatch(line, progress), "progress")
+        .when(line == _SETUP % program, "setup")
+        .otherwise("other")
+    )
+    batch = F.when(F.col("kind") == "progress", captured(line, progress, 1).cast("bigint"))
+    return _with_banner(lines).select(*lines.columns, kind.alias("kind")).withColumn("batch", batch)
 
 
-def parse_logs(lines: DataFrame) -> DataFrame:
+def parse_logs(lines: DataFrame, program: str = PROGRAM_NAME) -> DataFrame:
     """Recover each launch's scenario, local start and finish, and last announced batch.
 
     The first start, the last finish and the last progress line count. Cut-off banners and those
@@ -26,12 +48,10 @@ def parse_logs(lines: DataFrame) -> DataFrame:
     def banner(kind: str) -> Column:
         return F.when((verb == kind) & local_time.isNotNull(), F.struct("line_no", local_time, line))
 
-    progress = F.when(fullmatch(line, _PROGRESS), F.struct("line_no", line))
+    pattern = _PROGRESS % re.escape(program)
+    progress = F.when(fullmatch(line, pattern), F.struct("line_no", line))
     return (
-        lines.withColumn("line", F.when(F.col("channel") == "out", line))
-        .withColumn("verb", captured(line, _BANNER, 2))
-        .withColumn("time_parts", F.when(verb != "", F.split(captured(line, _BANNER, 1), "[ :]")))
-        .withColumn("local_time", _timestamp(F.col("time_parts")))
+        _with_banner(lines.withColumn("line", F.when(F.col("channel") == "out", line)))
         .groupBy("launch_id")
         .agg(
             F.min(banner("Started")).alias("started"),
@@ -43,8 +63,8 @@ def parse_logs(lines: DataFrame) -> DataFrame:
             captured(F.col("started.line"), _BANNER, 3).alias("scenario"),
             F.col("started.local_time").alias("started_local"),
             F.col("finished.local_time").alias("finished_local"),
-            captured(F.col("progress.line"), _PROGRESS, 1).cast("bigint").alias("last_batch"),
-            captured(F.col("progress.line"), _PROGRESS, 2).cast("bigint").alias("batches"),
+            captured(F.col("progress.line"), pattern, 1).cast("bigint").alias("last_batch"),
+            captured(F.col("progress.line"), pattern, 2).cast("bigint").alias("batches"),
         )
     )
 
@@ -99,6 +119,16 @@ def count_templates(messages: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("launch_count") / all_launches)
 
 
+def _with_banner(lines: DataFrame) -> DataFrame:
+    """Add the `verb` of each banner and its `local_time`, which is null for any other line."""
+    line = F.col("line")
+    return (
+        lines.withColumn("verb", captured(line, _BANNER, 2))
+        .withColumn("time_parts", F.when(F.col("verb") != "", F.split(captured(line, _BANNER, 1), "[ :]")))
+        .withColumn("local_time", _timestamp(F.col("time_parts")))
+    )
+
+
 def _timestamp(parts: Column) -> Column:
     """Build a time from month name, day, hour, minute, second and year; null if there is none such."""
     month = F.find_in_set(parts[0], F.lit(",".join(_MONTHS)))

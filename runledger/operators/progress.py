@@ -61,19 +61,6 @@ def node_failure_rates(events: DataFrame, length: str = "24 hours", slide: str =
     )
 
 
-def possibly_running(events: DataFrame, limit_hours: int = TIME_LIMIT_HOURS) -> DataFrame:
-    """List the launches that have neither ended nor been silent for longer than the time limit.
-
-    The present is the latest time that any report bears.
-    """
-    per_launch = events.groupBy("launch_id").agg(
-        F.count_if(is_ending()).alias("endings"), F.max("event_time").alias("last_event_at")
-    )
-    present = events.select(F.max("event_time")).scalar()
-    reported_lately = F.col("last_event_at") + hours(limit_hours) >= present
-    return per_launch.where((F.col("endings") == 0) & reported_lately).select("launch_id")
-
-
 def milestone_facts(events: DataFrame) -> DataFrame:
     """Turn the reports that bear on a launch's time limit into the times of its milestones.
 

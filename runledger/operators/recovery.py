@@ -3,83 +3,86 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runledger.conventions import TIME_LIMIT_HOURS
 from runledger.distributed.intervals import sole_covering
 from runledger.distributed.joins import lookup
 from runledger.distributed.ordered import running_min, scan_groups
-from runledger.functions.times import epoch_micros, hours, in_hours
-from runledger.operators.attempts import batch_attempts
+from runledger.functions.times import epoch_micros, in_hours
 from runledger.operators.batches import batch_seed
 from runledger.operators.entries import LAUNCH, entry_path, exclude_suffix, output_root, with_entry_name
-from runledger.operators.reports import finishes, is_ending, is_failure, is_kind, time_if
+from runledger.operators.reports import is_stopped
 from runledger.operators.scenarios import changed_settings, defining_settings
+from runledger.operators.storage import incomplete_folders
 from runledger.session import checkpoint_all
 
 
-def recoveries(accepted: DataFrame, events: DataFrame) -> DataFrame:
-    """Match each failed launch to the next one submitted for its scenario that finished.
+def recoveries(accepted: DataFrame, states: DataFrame) -> DataFrame:
+    """Match each failed or killed launch to the first finished one of its scenario submitted from then on.
 
     Says how long the scenario waited from the failure to that finish, and which settings were
-    changed to get there. All three are null while the scenario is still waiting.
+    changed to get there. All three are null while the scenario is still waiting. A launch is taken to
+    have been submitted by the time it finished, whatever its record says.
     """
-    endings = (
-        events.where(is_ending())
-        .groupBy("launch_id")
-        .agg(
-            F.max(time_if(is_kind("finish"))).alias("finished_at"),
-            F.min(time_if(is_failure())).alias("failed_at"),
-        )
+    finished, until = F.col("state") == "finished", F.col("until")
+    timeline = accepted.join(states.where(finished | is_stopped()), "launch_id").select(
+        "scenario",
+        F.when(finished, F.least("submitted_at", until)).otherwise(until).alias("at"),
+        finished.alias("finished"),
+        "launch_id",
+        "state",
+        until,
+        defining_settings().alias("settings"),
     )
-    timeline = accepted.select("scenario", "submitted_at", "launch_id", defining_settings().alias("settings"))
-    finished = F.isnotnull("finished_at")
-    success = F.when(finished, F.struct("submitted_at", "launch_id", "finished_at", "settings"))
     matched = scan_groups(
-        timeline.join(endings, "launch_id"),
+        timeline,
         keys=["scenario"],
-        order=["submitted_at", "launch_id"],
-        retry=running_min(success, backward=True),
+        order=["at", "finished", "launch_id"],
+        retry=running_min(F.when(finished, F.struct("at", "launch_id", "until", "settings")), backward=True),
     )
     retry = F.col("retry")
     return matched.where(~finished).select(
         "launch_id",
         "scenario",
-        "failed_at",
+        "state",
+        until.alias("failed_at"),
         retry["launch_id"].alias("recovered_by"),
-        in_hours(retry["finished_at"] - F.col("failed_at")).alias("hours_lost"),
+        in_hours(retry["until"] - until).alias("hours_lost"),
         F.when(retry.isNotNull(), changed_settings(F.col("settings"), retry["settings"])).alias("changed"),
     )
 
 
 def salvageable_entries(
-    listing: DataFrame, outputs: DataFrame, accepted: DataFrame, events: DataFrame
+    listing: DataFrame, outputs: DataFrame, accepted: DataFrame, attempts: DataFrame, states: DataFrame
 ) -> DataFrame:
-    """List the entries that no launch claims and that a successful batch of an unfinished launch wrote.
+    """List the complete folders that no launch claims and that a successful batch of a stopped launch wrote.
 
-    An entry of the latest `listing` is credited to a batch only if that was the one batch running
-    in its folder when it was first written. A batch without an exit may have run for as long as
-    the time limit, and is taken to have.
+    A folder of the latest `listing` is complete if it holds files and is not among the
+    `incomplete_folders`. It is credited to a batch only if that was the one batch running in its root
+    when it was first written. A batch without an exit is taken to have run as long as its launch.
     """
-    accepted, attempts = checkpoint_all(accepted, batch_attempts(events))
+    listing, begun, attempts = checkpoint_all(
+        listing.select("root", "rel_path", "is_dir", "size_bytes", "modified_at"),
+        accepted.join(states, "launch_id"),
+        attempts,
+    )
+    holds_files = F.bool_or(~F.col("is_dir") & F.col("rel_path").contains("/"))
+    ruled_out = outputs.select("path").union(incomplete_folders(listing).select(entry_path())).distinct()
     unclaimed = (
         exclude_suffix(with_entry_name(listing))
         .groupBy("root", entry_path())
-        .agg(F.min("modified_at").alias("written_at"))
-        .join(outputs.groupBy("path").agg(F.count("*").alias("claims")), "path", "left")
-        .where(F.isnull("claims"))
-        .drop("claims")
+        .agg(F.when(holds_files, F.min("modified_at")).alias("written_at"))
+        .where(F.isnotnull("written_at"))
+        .join(ruled_out, "path", "left_anti")
         .withColumn("at", epoch_micros(F.col("written_at")))
     )
-    began = F.col("started_at")
-    ended = F.coalesce("ended_at", began + hours(TIME_LIMIT_HOURS))
+    began, ended = F.col("started_at"), F.coalesce("ended_at", "until")
     running = (
-        lookup(attempts, accepted.select("launch_id", output_root()), ["launch_id"])
+        lookup(attempts, begun.select("launch_id", "until", output_root()), ["launch_id"])
         .where(began <= ended)
         .withColumns({"low": epoch_micros(began), "high": epoch_micros(ended)})
     )
     one_batch = ["launch_id", "batch"]
     credited = sole_covering(unclaimed, running, key="root", ids=one_batch)
     complete = lookup(credited, attempts.where(F.col("outcome") == "succeeded"), one_batch, "left_semi")
-    unfinished = accepted.join(finishes(events), "launch_id", "left_anti")
-    return lookup(complete, unfinished, ["launch_id"]).select(
+    return lookup(complete, begun.where(is_stopped()), ["launch_id"]).select(
         *LAUNCH, "batch", batch_seed(F.col("batch")).alias("batch_seed"), "path", "written_at"
     )

@@ -7,6 +7,9 @@ A launch reports 'start', 'setup_exit', then 'batch_start' and 'batch_exit' for
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runledger.conventions import CLUSTER_SITE, TIME_LIMIT_HOURS
+from runledger.functions.times import hours
+
 
 def is_kind(*kinds: str) -> Column:
     """Test that a report is of one of `kinds`."""
@@ -46,3 +49,31 @@ def launch_outcomes(events: DataFrame) -> DataFrame:
 def finishes(events: DataFrame) -> DataFrame:
     """Give one row for each launch that reported a finish, with the latest time it did so."""
     return events.where(is_kind("finish")).groupBy("launch_id").agg(F.max("event_time").alias("finished_at"))
+
+
+def launch_states(launches: DataFrame, events: DataFrame) -> DataFrame:
+    """Give the `state` of each launch that reported anything, and the time `until` which it ran.
+
+    - 'finished' at its last finish, or else 'failed' at its first exit code other than 0.
+    - 'killed' at its deadline, the time limit after its first report, if it ran on the cluster, the
+      deadline has passed and it reported nothing later. No other site has a limit.
+    - Otherwise 'running' until the present, which is the latest time that any report bears.
+    """
+    deadline, present = F.col("deadline"), events.select(F.max("event_time")).scalar()
+    reported = events.groupBy("launch_id").agg(
+        F.max(time_if(is_kind("finish"))).alias("finished"),
+        F.min(time_if(is_failure())).alias("failed"),
+        (F.min("event_time") + hours(TIME_LIMIT_HOURS)).alias("deadline"),
+        F.max("event_time").alias("last_event_at"),
+    )
+    is_killed = (F.col("site") == CLUSTER_SITE) & (F.col("last_event_at") <= deadline) & (deadline < present)
+    ends = {"finished": F.col("finished"), "failed": F.col("failed"), "killed": F.when(is_killed, deadline)}
+    state = F.coalesce(*(F.when(end.isNotNull(), name) for name, end in ends.items()), F.lit("running"))
+    return reported.join(launches.select("launch_id", "site"), "launch_id", "left").select(
+        "launch_id", state.alias("state"), F.coalesce(*ends.values(), present).alias("until")
+    )
+
+
+def is_stopped() -> Column:
+    """Test that a row of `launch_states` ended without a finish."""
+    return F.col("state").isin("failed", "killed")

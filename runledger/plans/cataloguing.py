@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from runledger.distributed.joins import broadcast_if_small, lookup
 from runledger.ledger import Ledger
 from runledger.operators import entries, interference, manifests, recovery
 from runledger.session import checkpoint, checkpoint_all
-from runledger.sinks.bucketed import ScenarioTable
 from runledger.sinks.manifest_files import read_manifest_files, write_manifest_files
-from runledger.sinks.manifest_table import ManifestTable
 from runledger.sinks.outputs import Outputs
+from runledger.sinks.scenario_table import ManifestTable, ScenarioTable
 from runledger.sources.loads import successive_loads
 
 
@@ -53,13 +53,14 @@ def replace_manifest_table(
 
     This is the form of the manifests for other jobs to join: one row per scenario and line, as
     read back. A launch that added nothing empties its scenario. The finishes are taken in `loads`
-    periods, each of which is stored before the next begins.
+    periods, each of which stores only the scenarios that it covers, before the next begins.
     """
     ledger = Ledger(spark, data_dir)
     table = ManifestTable(spark, Outputs(spark, out_dir).path("manifest_lines"))
-    lines, finished = checkpoint_all(entries.order_entries(ledger.outputs), ledger.finished)
+    outputs, finished = checkpoint_all(ledger.outputs, ledger.finished)
     for load in successive_loads(finished, "finished_at", loads):
-        table.load(load, lines)
+        winners = broadcast_if_small(manifests.current_launches(load))
+        table.replace(entries.order_entries(lookup(outputs, winners, entries.LAUNCH)), winners)
     return table.read()
 
 
@@ -91,11 +92,13 @@ def salvage_stopped_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the complete run folders that failed or killed launches left outside every manifest.
 
     A stopped launch takes no second snapshot, and to its retry its folders are no longer new. Gives
-    one row per entry that one of its successful batches must have written, with batch and seed.
-    These are the results that `resume_stopped_launches` does not run again.
+    one row per folder that one of its successful batches must have written, with batch and seed,
+    unless `incomplete_run_folders` finds it damaged.
     """
     ledger = Ledger(spark, data_dir)
-    return recovery.salvageable_entries(ledger.listing, ledger.outputs, ledger.accepted, ledger["run_events"])
+    return recovery.salvageable_entries(
+        ledger.listing, ledger.outputs, ledger.accepted, ledger.attempts, ledger.states
+    )
 
 
 def dangling_manifest_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger.conventions import TIME_LIMIT_HOURS
+from runledger.conventions import CLUSTER_SITE, TIME_LIMIT_HOURS
 from runledger.filesystem import HadoopPath
 from runledger.functions.numbers import at_least_zero
 from runledger.functions.times import SECONDS_PER_HOUR
@@ -68,17 +68,25 @@ def score_waiting_launches(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def split_launches_to_limit(spark: SparkSession, data_dir: str, headroom: float = 0.25) -> DataFrame:
-    """Cut each launch that has not finished into parts expected to fit the cluster's time limit.
+    """Cut what cluster launches have left to run into parts that are expected to fit the time limit.
 
-    Gives one row per part with the starting seed and number of batches to submit. Durations are
-    learned from all past batches, and the share `headroom` of the limit stays free.
+    Covers the launches that failed, were killed or have not begun, and skips their batches that have
+    succeeded. Running launches are left alone, and so are those of other sites, which have no limit.
+    Gives one row per part with its `first_batch`, and the starting seed and number of batches to submit.
+    Durations are learned from all past batches, and the share `headroom` of the limit stays free.
     """
     ledger = Ledger(spark, data_dir)
     accepted = checkpoint(ledger.accepted)
-    model = BatchDuration.fit(_timed_batches(ledger.attempts, accepted))
-    outstanding = accepted.join(reports.finishes(ledger["run_events"]), "launch_id", "left_anti")
+    outstanding = accepted.where(F.col("site") == CLUSTER_SITE).join(
+        ledger.states.where(~reports.is_stopped()), "launch_id", "left_anti"
+    )
+    model, stretches = side_by_side(
+        spark,
+        lambda: BatchDuration.fit(_timed_batches(ledger.attempts, accepted)),
+        lambda: batches.remaining_stretches(checkpoint(outstanding), ledger["run_events"]),
+    )
     budget_seconds = TIME_LIMIT_HOURS * SECONDS_PER_HOUR * (1 - headroom)
-    return batches.split_to_fit(model.predict(outstanding), budget_seconds)
+    return batches.split_to_fit(model.predict(stretches), budget_seconds)
 
 
 def launch_survival(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from runledger.conventions import PROGRAM_NAME
 from runledger.ledger import Ledger
 from runledger.operators import attempts, console, interference, model_folders, recovery
 
@@ -51,12 +52,12 @@ def compute_hours_by_fate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each scenario's compute hours by what became of the results, to show where they are wasted.
 
     Gives one row per scenario and `fate`. The batches of its current launch are 'published' and
-    those of earlier finished ones 'superseded'. In a launch without a finish, successful batches
-    are 'stranded', as no manifest lists them, and the others 'failed'. A batch that never reported
-    its exit has no known duration and is not counted.
+    those of earlier finished ones 'superseded'; those of a launch that goes on are 'running'. In a
+    stopped launch, successful batches are 'stranded', as no manifest lists them. The others are
+    'failed', 'killed' if the time limit cut them off, or 'unknown' if their exit or its code was lost.
     """
     ledger = Ledger(spark, data_dir)
-    return attempts.hours_by_fate(ledger.attempts, ledger["launches"], ledger.finished, ledger.current)
+    return attempts.hours_by_fate(ledger.attempts, ledger["launches"], ledger.states, ledger.current)
 
 
 def daily_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,23 +89,25 @@ def compare_node_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return attempts.node_speeds(ledger.attempts, ledger.accepted)
 
 
-def parse_console_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_console_logs(spark: SparkSession, data_dir: str, program: str = PROGRAM_NAME) -> DataFrame:
     """Recover each launch's scenario, start, finish and progress from what it printed.
 
     The log is the only record that the launcher itself keeps. Gives one row per launch with a log;
-    what the log does not tell is null. Times are local to the launch's machine.
+    what the log does not tell is null. Times are local to the launch's machine. `program` is the
+    simulator's name in progress lines.
     """
-    return console.parse_logs(Ledger(spark, data_dir)["console_lines"])
+    return console.parse_logs(Ledger(spark, data_dir)["console_lines"], program)
 
 
-def check_logs_against_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_logs_against_events(spark: SparkSession, data_dir: str, program: str = PROGRAM_NAME) -> DataFrame:
     """Find launches whose log and reports disagree, such as finished ones that were never published.
 
     Gives one row per such launch with the first `finding` that applies: 'finish_not_reported',
     'no_reports', 'no_log', 'finish_not_printed' or 'progress_differs'.
     """
     ledger = Ledger(spark, data_dir)
-    return console.compare_with_reports(console.parse_logs(ledger["console_lines"]), ledger["run_events"])
+    logs = console.parse_logs(ledger["console_lines"], program)
+    return console.compare_with_reports(logs, ledger["run_events"])
 
 
 def failure_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,8 +124,8 @@ def failure_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def failed_launch_recoveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which later launch made up for each failed one, how much later, and with what changes.
 
-    Gives one row per accepted launch that failed. A null `recovered_by` marks a scenario that is
-    still waiting for its results.
+    Gives one row per accepted launch that failed or was killed. Only a launch submitted from that
+    moment on can make up for it. A null `recovered_by` marks a scenario that is still waiting.
     """
     ledger = Ledger(spark, data_dir)
-    return recovery.recoveries(ledger.accepted, ledger["run_events"])
+    return recovery.recoveries(ledger.accepted, ledger.states)

@@ -1,13 +1,9 @@
--- uses: accepted_launches
+-- uses: accepted_launches, launch_states
 WITH ended AS (
-    SELECT l.*, max(event_time) FILTER (kind = 'finish') AS finished_at,
-           min(event_time) FILTER (kind IN ('setup_exit', 'batch_exit') AND exit_code <> 0) AS failed_at
-    FROM accepted_launches l
-    JOIN run_events USING (launch_id)
-    GROUP BY ALL
+    SELECT *, least(submitted_at, until) AS known_at FROM accepted_launches JOIN launch_states USING (launch_id)
 )
-SELECT f.launch_id, f.scenario, f.failed_at, r.launch_id AS recovered_by,
-       (epoch_us(r.finished_at) - epoch_us(f.failed_at)) / 3.6e9 AS hours_lost,
+SELECT f.launch_id, f.scenario, f.state, f.until AS failed_at, r.launch_id AS recovered_by,
+       (epoch_us(r.until) - epoch_us(f.until)) / 3.6e9 AS hours_lost,
        CASE WHEN r.launch_id IS NOT NULL THEN concat_ws(',',
            CASE WHEN f.first_year <> r.first_year THEN 'first_year' END,
            CASE WHEN f.last_year <> r.last_year THEN 'last_year' END,
@@ -17,8 +13,6 @@ SELECT f.launch_id, f.scenario, f.failed_at, r.launch_id AS recovered_by,
            CASE WHEN f.batches <> r.batches THEN 'batches' END,
            CASE WHEN f.model_path <> r.model_path THEN 'model_path' END) END AS changed
 FROM ended f
-LEFT JOIN ended r
-  ON r.scenario = f.scenario AND r.finished_at IS NOT NULL
- AND (r.submitted_at, r.launch_id) > (f.submitted_at, f.launch_id)
-WHERE f.failed_at IS NOT NULL AND f.finished_at IS NULL
-QUALIFY row_number() OVER (PARTITION BY f.launch_id ORDER BY r.submitted_at, r.launch_id) = 1
+LEFT JOIN ended r ON r.scenario = f.scenario AND r.state = 'finished' AND r.known_at >= f.until
+WHERE f.state IN ('failed', 'killed')
+QUALIFY row_number() OVER (PARTITION BY f.launch_id ORDER BY r.known_at, r.launch_id) = 1

@@ -1,10 +1,6 @@
--- uses: resolve_path_links
+-- uses: resolve_path_links, launch_states
 WITH running AS (
-    SELECT launch_id
-    FROM run_events
-    GROUP BY launch_id
-    HAVING count(*) FILTER (kind = 'finish' OR kind IN ('setup_exit', 'batch_exit') AND exit_code <> 0) = 0
-       AND max(event_time) + INTERVAL 48 HOUR >= (SELECT max(event_time) FROM run_events)
+    SELECT launch_id FROM launch_states WHERE state = 'running'
 ), located AS (
     SELECT launch_id, model_path, coalesce(final_path, model_path) AS real_folder
     FROM launches

@@ -175,7 +175,7 @@ def _quiet_folders(rng):
         model, began = f"/quiet{launch_id // 2}", _time(rng)
         ended = began + timedelta(hours=rng.choice([0, 6, 24]))
         settings = rng.choice(SCENARIOS), "2020", "2021", "100", "5", "2", "2", model
-        yield "launches", (launch_id, began, "local", *settings)
+        yield "launches", (launch_id, began, "cluster" if launch_id % 4 else "local", *settings)
         yield "path_catalog", (model, True, None, None, None)
         yield "path_catalog", (f"{model}/multirun.jar", False, 1, "a", None)
         reports = [("batch_start", began), ("batch_exit", ended), ("finish", ended)]

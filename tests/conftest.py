@@ -39,10 +39,24 @@ def configure(spark):
     change(dict(earlier))
 
 
+@pytest.fixture
+def run(spark, tmp_path):
+    """Run a job on the given rows of the recorded tables."""
+    return lambda job, **tables: job(spark, awkward_tables.write(tables, tmp_path))
+
+
+@pytest.fixture(scope="session")
+def samples() -> Path:
+    """The folder that holds the sample tables in three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
+def sample_dir(samples) -> str:
     """Half a year of recorded launches."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(samples / "sf0.01")
 
 
 @pytest.fixture(scope="session")

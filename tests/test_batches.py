@@ -4,8 +4,9 @@ import pytest
 
 from runledger.functions.numbers import MAX_BIGINT
 from runledger.operators import batches, seeds
-from tests.helpers import bag
-from tests.rows import launch, typed_launches
+from runledger.sources.tables import SCHEMAS
+from tests.helpers import bag, frame
+from tests.rows import event, launch, typed_launches
 
 HUGE = 2**62
 
@@ -43,18 +44,29 @@ def test_setup_comes_before_the_batches_even_if_there_are_none(spark):
 
 def test_parts_of_a_split_launch_fit_the_budget_and_keep_its_seeds(spark):
     launches = typed_launches(spark, *(launch(index, runs_per_batch="2", batches="3") for index in range(4)))
-    timed = launches.selectExpr("*", "array(1D, 40D, 500D, NULL)[int(launch_id)] AS predicted_seconds")
+    stretches = batches.remaining_stretches(launches, frame(spark, SCHEMAS["run_events"], []))
+    timed = stretches.selectExpr("*", "array(1D, 40D, 500D, NULL)[int(launch_id)] AS predicted_seconds")
     parts = batches.split_to_fit(timed, budget_seconds=100)
-    assert bag(parts, "launch_id", "part", "starting_seed", "batches", "fits") == Counter(
+    assert bag(parts, "launch_id", "first_batch", "starting_seed", "batches", "fits") == Counter(
         [
             (0, 1, 42, 3, True),
-            *[(1, 1, 42, 2, True), (1, 2, 46, 1, True)],
+            *[(1, 1, 42, 2, True), (1, 3, 46, 1, True)],
             *[(2, 1, 42, 1, False), (2, 2, 44, 1, False), (2, 3, 46, 1, False)],
             (3, 1, 42, 3, None),
         ]
     )
 
 
+def test_successful_batches_cut_a_launch_into_stretches(spark):
+    launches = typed_launches(spark, launch(1), launch(2, batches="1"), launch(3, batches=str(HUGE)))
+    exits = [(1, 1, 0), (1, 1, 0), (1, 2, 0), (1, 3, None), (1, 5, 0), (1, 6, 137), (1, 99, 0), (2, 1, 0), (3, 1, 0)]
+    events = frame(spark, SCHEMAS["run_events"], [event(n, "batch_exit", 1, *rest) for n, *rest in exits])
+    stretches = batches.remaining_stretches(launches, events)
+    assert bag(stretches, "launch_id", "first_batch", "starting_seed", "batches") == Counter(
+        [(1, 3, 44, 2), (1, 6, 47, 5), (3, 2, 43, HUGE - 1)]
+    )
+
+
 def test_seed_ranges_merge_without_listing_their_seeds(spark):
     trillion = 10**12
     spans = [(1, 5), (6, 4), (11, trillion), (20, trillion), (MAX_BIGINT - 1, MAX_BIGINT)]

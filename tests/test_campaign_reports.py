@@ -8,17 +8,10 @@ from runledger.plans.cataloguing import manifest_history
 from runledger.plans.forecasts import launch_survival
 from runledger.plans.inputs import compare_population_files
 from runledger.plans.operations import compute_hours_by_fate, shared_folder_periods
-from tests import awkward_tables
 from tests.helpers import assert_same_rows, at, bag
 from tests.rows import event, launch, snapshot
 
 
-@pytest.fixture
-def run(spark, tmp_path):
-    """Run a job on the given rows of the recorded tables."""
-    return lambda job, **tables: job(spark, awkward_tables.write(tables, tmp_path))
-
-
 def test_history_shows_a_trial_that_emptied_a_manifest(run):
     history = run(
         manifest_history,
@@ -52,15 +45,19 @@ def test_thousands_of_launches_at_once_make_one_period(run):
     assert bag(periods) == {("m", at(1), at(7998), 3000, 3000): 1}
 
 
-def test_every_timed_batch_has_one_fate(run):
-    batches = [(1, 1, 1, 0), (2, 1, 2, 0), (3, 1, 3, 0), (3, 2, 4, 137)]
-    events = [event(1, "finish", 8), event(2, "finish", 9), event(3, "batch_start", 5, batch=3)]
+def test_every_batch_has_one_fate(run):
+    batches = [(1, 1, 1, 0), (2, 1, 2, 0), (3, 1, 3, 0), (3, 2, 4, 137), (4, 1, 5, None)]
+    events = [event(1, "finish", 8), event(2, "finish", 60), event(3, "batch_start", 5, batch=3)]
+    events += [event(4, "batch_start", 5, batch=2), event(5, "batch_start", 1, batch=1)]
     for launch_id, batch, hours, code in batches:
         events.append(event(launch_id, "batch_start", 0, batch))
         events.append(event(launch_id, "batch_exit", hours, batch, code))
-    spent = run(compute_hours_by_fate, launches=[launch(1), launch(2), launch(3)], run_events=events * 2)
-    hours_by_fate = {"superseded": 1.0, "published": 2.0, "stranded": 3.0, "failed": 4.0}
-    assert bag(spent, "fate", "batch_hours") == Counter(hours_by_fate.items())
+    launches = [launch(1), launch(2), launch(3), launch(4), launch(5, site="local")]
+    spent = run(compute_hours_by_fate, launches=launches, run_events=events * 2)
+    hours_by_fate = {"superseded": 1, "published": 2, "stranded": 3, "failed": 4, "killed": 43, "running": 59}
+    assert bag(spent.drop("scenario")) == Counter(
+        [*((fate, 1, 0, hours) for fate, hours in hours_by_fate.items()), ("unknown", 2, 1, 5)]
+    )
 
 
 def test_a_launch_that_finished_early_is_no_evidence_on_later_hours(run):

@@ -4,6 +4,7 @@ from collections import Counter
 
 from runledger.plans.cataloguing import salvage_stopped_outputs
 from runledger.plans.inputs import plan_database_cleanup
+from runledger.plans.operations import failed_launch_recoveries
 from tests import awkward_tables
 from tests.helpers import at, bag
 from tests.rows import event, launch, model_folder, snapshot
@@ -31,7 +32,7 @@ def test_only_what_a_successful_batch_wrote_while_it_ran_alone_is_salvaged(spark
         return [start, event(launch_id, "batch_exit", ended, number, exit_code)]
 
     written_at = {"setup": 0.5, "alone": 1.5, "in_company": 2.5, "half_written": 3.5}
-    retry_saw = [snapshot(9, "before", name, modified_at=at(hour))[0] for name, hour in written_at.items()]
+    retry_saw = [snapshot(9, "before", f"{name}/a", modified_at=at(when))[0] for name, when in written_at.items()]
     own_batches = batch(1, 1, 1, 2, 0) + batch(1, 2, 2, 3, 0) + batch(1, 3, 3, 4, 137)
     tables = {
         "launches": [launch(1), launch(2, scenario="other")],
@@ -41,3 +42,38 @@ def test_only_what_a_successful_batch_wrote_while_it_ran_alone_is_salvaged(spark
     }
     salvaged = salvage_stopped_outputs(spark, awkward_tables.write(tables, tmp_path))
     assert bag(salvaged) == {("baseline", 1, 1, 42, "m/output/alone", at(1.5)): 1}
+
+
+def test_only_the_cluster_kills_a_silent_launch(run):
+    sites = {"local": "keep", None: "keep", "cluster": "delete"}
+    planned = run(
+        plan_database_cleanup,
+        launches=[launch(number, site=site, model_path=str(site)) for number, site in enumerate(sites)],
+        path_catalog=[{"path": f"{site}/input/input.mv.db", "is_dir": False} for site in sites],
+        run_events=[*(event(number, "batch_start", 0, 1) for number in range(3)), event(9, "start", 49)],
+    )
+    assert bag(planned, "path", "action") == {(f"{site}/input/input.mv.db", sites[site]): 1 for site in sites}
+
+
+def test_damaged_folders_plain_files_and_empty_folders_are_not_salvaged(run):
+    written = {"modified_at": at(1.5)}
+    listed = snapshot(9, "before", "whole/a", "whole/b", "lacking/a", "emptied/a", "plain_file", **written)
+    listed += snapshot(9, "before", "emptied/b", size_bytes=0, **written)
+    listed += snapshot(9, "before", "hollow", is_dir=True, **written)
+    events = [event(1, "batch_start", 1, 1), event(1, "batch_exit", 2, 1, 0), event(1, "batch_exit", 3, 2, 137)]
+    tables = {"launches": [launch(1)], "path_catalog": model_folder(), "run_events": events}
+    assert bag(run(salvage_stopped_outputs, file_inventory=listed, **tables), "path") == {("m/output/whole",): 1}
+
+
+def test_only_a_launch_submitted_from_the_failure_on_makes_up_for_it(run):
+    launches = [launch(1), launch(2), launch(3), launch(10, batches="5"), launch(60), launch(70)]
+    endings = [event(1, "setup_exit", 10, exit_code=1), event(2, "finish", 5), event(3, "start", 4)]
+    endings += [event(10, "finish", 14), event(60, "finish", 62), event(70, "batch_exit", 71, 1, 137)]
+    found = run(failed_launch_recoveries, launches=launches, path_catalog=model_folder(), run_events=endings)
+    assert bag(found.drop("scenario")) == Counter(
+        [
+            (1, "failed", at(10), 10, 4.0, "batches"),
+            (3, "killed", at(52), 60, 10.0, ""),
+            (70, "failed", at(71), None, None, None),
+        ]
+    )

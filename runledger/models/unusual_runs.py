@@ -11,13 +11,16 @@ from runledger.session import checkpoint
 _QUARTILE_GAP = 1.349
 _QUARTILE_ACCURACY = 1000
 _LEAST_SPREAD = 1e-9
+_TREND_YEARS = 3
 
 
-def learn_norms(results: DataFrame, least_values: int = 100) -> DataFrame:
+def learn_norms(results: DataFrame, prior_values: int = 20) -> DataFrame:
     """Learn the `centre` and `spread` of each `measure` in each year from distinct, finite results.
 
-    They come from the quartiles, which the stray runs themselves cannot distort. A year with
-    fewer than `least_values` values borrows the weighted mean of all years' norms.
+    They come from the quartiles, which the stray runs themselves cannot distort. Launches end in
+    different years, so late years can be thin. Every year's own norm is therefore blended with the
+    trend through the years around it, which counts as much as `prior_values` values. The usual error
+    of that trend widens the spread, in the measure in which the year relies on it.
     """
 
     def norm(measure: str) -> Column:
@@ -25,26 +28,30 @@ def learn_norms(results: DataFrame, least_values: int = 100) -> DataFrame:
         spread = (quartiles[2] - quartiles[0]) / _QUARTILE_GAP
         return F.struct(F.count(measure).alias("known"), quartiles[1].alias("centre"), spread.alias("spread"))
 
-    def mean_over_years(column: str) -> Column:
-        return (F.sum(known * F.col(column)) / F.sum(known)).alias(f"mean_{column}")
-
-    def own_or_borrowed(column: str) -> Column:
-        return F.when(known >= least_values, F.col(column)).otherwise(F.col(f"mean_{column}"))
+    def blended(own: str, nearby: str) -> Column:
+        return (1 - reliance) * F.col(own) + reliance * F.coalesce(nearby, own)
 
     known = F.col("known")
+    reliance = prior_values / (known + prior_values)
     yearly = checkpoint(
         results.groupBy("sim_year")
         .agg(*(norm(measure).alias(measure) for measure in MEASURES))
         .unpivot("sim_year", MEASURES, "measure", "norm")
         .select("sim_year", "measure", "norm.*")
         .where(known > 0)
+        .transform(_with_trend, weight=1 - reliance)
+    )
+    squared_miss = (F.col("centre") - F.coalesce("trend", "centre")) ** 2
+    one_row_per_measure = yearly.groupBy("measure").agg(
+        (F.sum(known * F.col("spread")) / F.sum(known)).alias("mean_spread"),
+        F.sqrt(F.sum(known * squared_miss) / F.sum(known)).alias("trend_error"),
     )
-    one_row_per_measure = yearly.groupBy("measure").agg(mean_over_years("centre"), mean_over_years("spread"))
+    spread = F.hypot(blended("spread", "nearby_spread"), reliance * F.col("trend_error"))
     return yearly.join(F.broadcast(one_row_per_measure), "measure").select(
         "sim_year",
         "measure",
-        own_or_borrowed("centre").alias("centre"),
-        F.greatest(own_or_borrowed("spread"), F.col("mean_spread") / 2, F.lit(_LEAST_SPREAD)).alias("spread"),
+        blended("centre", "trend").alias("centre"),
+        F.greatest(spread, F.col("mean_spread") / 2, F.lit(_LEAST_SPREAD)).alias("spread"),
     )
 
 
@@ -83,3 +90,29 @@ def score_runs(results: DataFrame, norms: DataFrame, threshold: float = 5.0) ->
             (F.col("stray_years") > 0).alias("unusual"),
         )
     )
+
+
+def _with_trend(yearly: DataFrame, weight: Column) -> DataFrame:
+    """Add what the years around each one say of it: a fitted line's `trend`, and their `nearby_spread`.
+
+    Nearer years count more. Both are null for a year without neighbours.
+    """
+    distance, centre = F.col("distance"), F.col("centre")
+    closeness = F.when(distance != 0, weight / distance**2)
+
+    def mean(value: Column) -> Column:
+        return F.sum(closeness * value) / F.sum(closeness)
+
+    covariance = mean(distance * centre) - mean(distance) * mean(centre)
+    slope = F.when(F.count(closeness) > 1, covariance / (mean(distance**2) - mean(distance) ** 2)).otherwise(0)
+    return (
+        yearly.withColumn("distance", F.explode(F.sequence(F.lit(-_TREND_YEARS), F.lit(_TREND_YEARS))))
+        .groupBy(F.try_subtract("sim_year", distance).alias("sim_year"), "measure")
+        .agg(
+            F.max(F.when(distance == 0, F.struct("known", "centre", "spread"))).alias("own"),
+            (mean(centre) - slope * mean(distance)).alias("trend"),
+            mean(F.col("spread")).alias("nearby_spread"),
+        )
+        .where(F.isnotnull("own"))
+        .select("sim_year", "measure", "own.*", "trend", "nearby_spread")
+    )

@@ -1,5 +1,4 @@
 import math
-import os
 import random
 from itertools import product
 from statistics import fmean
@@ -8,8 +7,10 @@ import pytest
 
 from runledger.ledger import Ledger
 from runledger.models.launch_models import BatchDuration, FailureRisk
-from runledger.operators.reports import launch_outcomes
+from runledger.operators.batches import expand_batches
+from runledger.operators.reports import is_stopped, launch_outcomes
 from runledger.plans.analysis import flag_unusual_runs
+from runledger.plans.design import resume_stopped_launches
 from runledger.plans.forecasts import (
     predict_batch_seconds,
     predict_launch_failure,
@@ -40,8 +41,8 @@ def test_durations_are_forecast_with_under_half_the_error_of_a_constant(spark, s
     assert error < constant_error / 2
 
 
-def test_unfinished_launches_get_the_higher_risks(spark):
-    held_out = predict_launch_failure(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.1").collect()
+def test_unfinished_launches_get_the_higher_risks(spark, samples):
+    held_out = predict_launch_failure(spark, str(samples / "sf0.1")).collect()
     unfinished = [row.risk for row in held_out if row.unfinished]
     finished = [row.risk for row in held_out if not row.unfinished]
     assert min(len(unfinished), len(finished)) > 100
@@ -119,12 +120,16 @@ def test_a_stored_model_scores_absurd_launches_within_bounds(
     assert all(0 < row[-1] <= upper for row in scored.collect())
 
 
-def test_split_launches_keep_all_their_batches_and_fit_the_limit(spark, sample_dir):
+def test_split_launches_hold_exactly_the_remaining_batches_and_fit_the_limit(spark, sample_dir):
     ledger = Ledger(spark, sample_dir)
-    outstanding = ledger.accepted.join(ledger.finished, "launch_id", "left_anti").where("batches > 0")
+    waiting = expand_batches(ledger.accepted.join(ledger.states, "launch_id", "left_anti"))
+    stopped = resume_stopped_launches(spark, sample_dir).join(ledger.states.where(is_stopped()), "launch_id")
+    on_cluster = ledger.accepted.where("site = 'cluster'").select("launch_id")
+    remaining = [bag(rows.join(on_cluster, "launch_id"), "launch_id", "batch") for rows in (waiting, stopped)]
     parts = split_launches_to_limit(spark, sample_dir)
-    assert bag(parts.groupBy("launch_id").sum("batches")) == bag(outstanding, "launch_id", "batches")
-    assert parts.where("part > 1").count() > 0
+    planned = parts.selectExpr("launch_id", "explode(sequence(first_batch, first_batch + batches - 1))")
+    assert all(remaining) and bag(planned) == remaining[0] + remaining[1]
+    assert max(bag(parts, "launch_id").values()) > 1
     assert parts.where("if(fits, predicted_hours > 36, batches > 1)").isEmpty()
 
 
@@ -154,6 +159,20 @@ def test_runs_that_stray_are_flagged_and_the_rest_are_not(spark, tmp_path):
     assert scored.where("path = 'blank'").first().score is None
 
 
+@pytest.mark.parametrize("noise", [0, 0.005])
+@pytest.mark.parametrize("reaching_the_end", [5, 99, 100])
+def test_a_thin_last_year_is_judged_by_the_trend(spark, tmp_path, reaching_the_end, noise):
+    rng = random.Random(3)
+    results = [
+        (f"sound_{number}", 1, year, 0.6, 15 * 1.03 ** (year - 2023) * rng.gauss(1, noise), 0.2)
+        for number in range(300)
+        for year in range(2023, 2037 if number < reaching_the_end - 1 else 2036)
+    ]
+    results.append(("stray", 1, 2036, 0.6, 15 * 1.03**6.5, 0.2))
+    scored = flag_unusual_runs(spark, awkward_tables.write({"run_results": results}, tmp_path))
+    assert bag(scored.where("unusual"), "path") == {("stray",): 1}
+
+
 @pytest.mark.parametrize("job", [flag_unusual_runs, split_launches_to_limit])
 def test_learning_jobs_cope_with_awkward_and_empty_tables(spark, awkward_dir, empty_dir, job):
     assert job(spark, awkward_dir).collect()

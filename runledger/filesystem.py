@@ -13,7 +13,8 @@ class HadoopPath:
     """A path as the session's own readers and writers understand it."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path(location)
         self._filesystem = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self) -> str:
@@ -28,9 +29,10 @@ class HadoopPath:
         """Treat the path as a glob, and return the paths that match it."""
         return [status.getPath().toString() for status in self._filesystem.globStatus(self._path) or []]
 
-    def has_matches(self) -> bool:
-        """Treat the path as a glob, and tell whether anything matches it."""
-        return bool(self._filesystem.globStatus(self._path))
+    def files_named(self, glob: str) -> list[str]:
+        """Return the files directly in the folder whose name matches `glob`. No subfolder is opened."""
+        listed = self._filesystem.listStatus(self._path, self._hadoop.GlobFilter(glob))
+        return [status.getPath().toString() for status in listed if not status.isDirectory()]
 
     def size(self) -> int:
         """Add up the bytes of the file, or of all files below the folder."""

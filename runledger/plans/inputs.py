@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from runledger.conventions import POPULATION_GLOB
 from runledger.ledger import Ledger
-from runledger.operators import integrity, model_folders, population, progress
+from runledger.operators import integrity, model_folders, population
 from runledger.sinks.outputs import Outputs
 from runledger.sources import csv_family, tables
 
@@ -59,10 +59,11 @@ def plan_database_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A launch removes them as it ends, unless it is killed. Gives one row per file. Its `action` is
     'keep' while a launch may still be running in the folder, also through a link, and otherwise
-    'delete'. Nothing is deleted.
+    'delete'. Only the cluster kills launches, so one at any other site counts as running until it
+    reports its end. Nothing is deleted.
     """
     ledger = Ledger(spark, data_dir)
-    running = progress.possibly_running(ledger["run_events"])
+    running = ledger.states.where(F.col("state") == "running")
     return model_folders.cleanup_list(ledger["launches"], running, ledger["path_catalog"])
 
 
@@ -79,13 +80,13 @@ def ingest_population_folder(spark: SparkSession, data_dir: str, out_dir: str |
     """Read the population CSV files that lie in the data folder into the table `population`.
 
     Files are chosen by name, without subfolders. Gives one typed row per well-formed line, repeats
-    included. Malformed lines go to `population_quarantine`. Both tables name each line's file and
-    are replaced by a new run.
+    included. Malformed lines go to the table's partition `status=quarantined`. Every row names its
+    file, and a new run replaces the table.
     """
-    out = Outputs(spark, out_dir)
-    parsed = population.parse_population(csv_family.read_lines(spark, data_dir, POPULATION_GLOB))
-    records, malformed = csv_family.well_formed(parsed), csv_family.quarantined(parsed)
-    return out.store_all(population=records, population_quarantine=malformed)["population"]
+    path = Outputs(spark, out_dir).path("population")
+    lines = csv_family.read_lines(spark, data_dir, POPULATION_GLOB)
+    csv_family.write_parsed(population.parse_population(lines), path)
+    return csv_family.read_records(spark, path, population.POPULATION_SCHEMA)
 
 
 def profile_population_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""A family of CSV files, chosen by a name pattern, as one typed table."""
+"""A family of CSV files, chosen by a name pattern, as one typed table.
+
+`scan_csv_family` reads any CSV that Spark can. `parse_lines` is for files that must keep to one strict
+spelling, and reports what Spark's reader would repair.
+"""
 
 import operator
 import re
@@ -7,37 +11,61 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import NumericType, StructType
+from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
 from runledger.filesystem import HadoopPath
 from runledger.functions.csv_fields import field_value, overflowed, split_fields
 from runledger.functions.projections import computed_once
 from runledger.functions.text import fullmatch
+from runledger.sources.tables import read_stored
 
 # Hadoop's checksumming local file system cannot open a name that contains ':'.
 _PLAIN_LOCAL_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
+# For lists of files, whose names must not be read as globs.
+_LITERAL_FILES = {**_PLAIN_LOCAL_FILES, "__globPaths__": "false"}
 
 
-def read_lines(
-    spark: SparkSession, folder: str, glob: str, stream_reader: DataStreamReader | None = None
+def scan_csv_family(
+    spark: SparkSession, folder: str, glob: str, schema: StructType, header: bool = True, **options: str
 ) -> DataFrame:
+    """Read the files directly in `folder` whose name matches `glob`; no match gives no rows.
+
+    Gives `source_file`, the fields of `schema`, and `bad_line`. That is null for a sound record, and
+    otherwise the line as written, so no line is lost unseen. `options` go to Spark's CSV reader;
+    `mode="FAILFAST"` raises an error at the first bad line.
+    """
+    reader = spark.read.schema(StructType([*schema, StructField("bad_line", StringType())]))
+    settings = {"header": header, "escape": '"', "columnNameOfCorruptRecord": "bad_line", **options}
+    records = reader.options(**_LITERAL_FILES, **settings).csv(HadoopPath(spark, folder).files_named(glob))
+    # Spark checks only the fields that a query asks for. Asking for all keeps `bad_line` the same in any query.
+    fields = computed_once({name: F.col(f"`{name}`") for name in records.columns})
+    return records.select(_file_name().alias("source_file"), fields)
+
+
+def read_lines(spark: SparkSession, folder: str, glob: str) -> DataFrame:
     """Read `source_file` and `line` from the files directly in `folder` whose name matches `glob`.
 
-    Lines end at a line feed, and large files are split between tasks. The listing is recursive
-    and then cut to one depth, as Spark would otherwise take a subfolder like 'year=2020' for a
-    partition and read it.
+    Lines end at a line feed, and large files are split between tasks.
+    """
+    files = HadoopPath(spark, folder).files_named(glob)
+    return _named_lines(spark.read.options(**_LITERAL_FILES).text(files, lineSep="\n"))
+
+
+def watch_lines(spark: SparkSession, reader: DataStreamReader, folder: str, glob: str) -> DataFrame:
+    """Read the same lines as a stream.
+
+    The listing is recursive and then cut to one depth, as Spark would otherwise take a subfolder
+    like 'year=2020' for a partition and read it.
     """
     depth = len(re.split("/+", HadoopPath(spark, folder).qualified().rstrip("/")))
     is_directly_inside = fullmatch(F.col("_metadata.file_path"), "[^/]++/++" * depth + "[^/]++")
-    reader = stream_reader or spark.read
-    return (
+    return _named_lines(
         reader.options(**_PLAIN_LOCAL_FILES)
         .text(folder, lineSep="\n", pathGlobFilter=glob, recursiveFileLookup=True)
         .where(is_directly_inside)
-        .select(_file_name().alias("source_file"), F.col("value").alias("line"))
     )
 
 
@@ -71,16 +99,25 @@ def well_formed(parsed: DataFrame) -> DataFrame:
     return parsed.where(~F.col("malformed")).drop("line", "malformed")
 
 
-def quarantined(parsed: DataFrame) -> DataFrame:
-    """Keep the malformed lines as they were written, each with its `source_file`."""
-    return parsed.where("malformed").select("source_file", "line")
+def write_parsed(parsed: DataFrame, path: str) -> None:
+    """Store parsed lines in one pass, so that each is read and parsed once.
 
+    The partition `status=record` holds the records, and `status=quarantined` each malformed `line`.
+    """
+    malformed = F.col("malformed")
+    status = F.when(malformed, "quarantined").otherwise("record")
+    rows = parsed.withColumns({"line": F.when(malformed, F.col("line")), "status": status})
+    rows.drop("malformed").write.parquet(path, mode="overwrite", partitionBy="status")
 
-def scan_csv_family(
-    spark: SparkSession, folder: str, glob: str, schema: StructType, header: bool = True
-) -> DataFrame:
-    """Read the well-formed records of the files that match `glob`; no match gives no rows."""
-    return well_formed(parse_lines(read_lines(spark, folder, glob), schema, header))
+
+def read_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read the records that `write_parsed` stored at or below `path`, each with its `source_file`."""
+    stored = StructType.fromDDL(f"source_file STRING, {schema.toDDL()}, status STRING")
+    return read_stored(spark, path, stored).where(F.col("status") == "record").drop("status")
+
+
+def _named_lines(text: DataFrame) -> DataFrame:
+    return text.select(_file_name().alias("source_file"), F.col("value").alias("line"))
 
 
 def _file_name() -> Column:

@@ -30,7 +30,8 @@ class WorkList(TableStream):
         catalog = lookup(self.ledger["path_catalog"], needed, ["path"], "left_semi")
         validated = checkpoint(validation.validate_launches(delivery, catalog))
         planned = batches.expand_batches(validation.accepted(validated))
-        self._append(planned, validation.rejected(validated), delivery_id)
+        tables = {self.name: planned, f"{self.name}_quarantine": validation.rejected(validated)}
+        self.out.store_all(**{_partition(table, delivery_id): rows for table, rows in tables.items()})
 
     def result(self) -> DataFrame:
         return self._read(self.name, _BATCH_SCHEMA)
@@ -39,22 +40,22 @@ class WorkList(TableStream):
 class PopulationIntake(StreamJob):
     """Ingest population CSV files as they land in the inbox, each exactly once.
 
-    Files must arrive whole, by a rename. Malformed lines go to `population_records_quarantine`.
+    Files must arrive whole, by a rename. Malformed lines go to the partitions `status=quarantined`.
     """
 
     name = "population_records"
 
     def watch(self, reader: DataStreamReader, inbox: str) -> DataFrame:
-        return csv_family.read_lines(self.spark, inbox, POPULATION_GLOB, reader)
+        return csv_family.watch_lines(self.spark, reader, inbox, POPULATION_GLOB)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return population.parse_population(arrivals)
 
     def store(self, delivery: DataFrame, delivery_id: int) -> None:
-        self._append(csv_family.well_formed(delivery), csv_family.quarantined(delivery), delivery_id)
+        csv_family.write_parsed(delivery, self.out.path(_partition(self.name, delivery_id)))
 
     def result(self) -> DataFrame:
-        return self._read(self.name, f"source_file STRING, {population.POPULATION_SCHEMA.toDDL()}")
+        return csv_family.read_records(self.spark, self.out.path(self.name), population.POPULATION_SCHEMA)
 
 
 def stream_plan_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -63,3 +64,8 @@ def stream_plan_batches(spark: SparkSession, data_dir: str, out_dir: str | None
     Ends with the batches of `plan_batches`. `WorkList` keeps appending to the list from then on.
     """
     return WorkList(spark, data_dir, out_dir).replay()
+
+
+def _partition(table: str, delivery_id: int) -> str:
+    """Name a delivery's own part of a table, which a repeat of that delivery overwrites."""
+    return f"{table}/delivery={delivery_id}"

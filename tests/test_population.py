@@ -1,10 +1,11 @@
 from collections import Counter
+from datetime import date
 
 import pytest
 from pyspark.sql.types import StructType
 
 from runledger.plans.inputs import ingest_population_folder
-from runledger.sources.csv_family import parse_lines, scan_csv_family
+from runledger.sources.csv_family import parse_lines, read_lines, scan_csv_family
 from runledger.streaming.intake import PopulationIntake
 from tests.awkward_tables import HEADER
 from tests.helpers import all_texts, bag, frame
@@ -37,8 +38,8 @@ def test_lines_become_records_or_go_to_quarantine_once(spark, tmp_path):
     for _ in range(2):
         records = ingest_population_folder(spark, f"{tmp_path}/in", f"{tmp_path}/out")
     assert bag(records) == Counter({(NAME, *record): 2 for record in RECORDS.values()})
-    quarantine = spark.read.parquet(f"{tmp_path}/out/population_quarantine")
-    assert bag(quarantine) == Counter((NAME, line) for line in MALFORMED)
+    quarantine = spark.read.parquet(f"{tmp_path}/out/population/status=quarantined")
+    assert bag(quarantine, "source_file", "line") == Counter((NAME, line) for line in MALFORMED)
 
 
 def test_exactly_the_lines_that_a_correct_writer_can_produce_are_read_back(spark):
@@ -63,14 +64,29 @@ def test_only_matching_names_directly_in_the_folder_are_read(spark, tmp_path):
         (tmp_path / name).write_text("n\n1\n")
     schema = StructType.fromDDL("n INT")
     records = scan_csv_family(spark, f"{tmp_path}/", "p_*.csv", schema)
-    assert bag(records) == Counter((name, 1) for name in matching)
+    assert bag(records) == Counter((name, 1, None) for name in matching)
+    assert bag(read_lines(spark, str(tmp_path), "p_*.csv"), "source_file") == {(name,): 2 for name in matching}
     nothing = scan_csv_family(spark, str(tmp_path), "q_*.csv", schema)
-    assert (nothing.columns, nothing.count()) == (["source_file", "n"], 0)
+    assert (nothing.columns, nothing.count()) == (["source_file", "n", "bad_line"], 0)
 
 
-def test_a_type_without_a_strict_spelling_is_refused(spark, tmp_path):
+def test_any_valid_csv_is_read_and_bad_lines_are_handed_back(spark, tmp_path):
+    bad_lines = ["late,1,yesterday,true", "short,1"]
+    lines = ['"name","pay","born","employed"', '"a, ""b""",1e+05,2001-02-03,TRUE', ",,,", *bad_lines]
+    (tmp_path / "a[1]: 5%.csv").write_bytes("\r\n".join(lines).encode())
+    schema = StructType.fromDDL("name STRING, pay DOUBLE, born DATE, employed BOOLEAN")
+    records = scan_csv_family(spark, str(tmp_path), "*.csv", schema)
+    assert bag(records.where("bad_line IS NULL").drop("bad_line")) == Counter(
+        [("a[1]: 5%.csv", 'a, "b"', 100_000.0, date(2001, 2, 3), True), ("a[1]: 5%.csv", None, None, None, None)]
+    )
+    assert bag(records, "bad_line") == Counter((line,) for line in [None, None, *bad_lines])
+    with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):
+        scan_csv_family(spark, str(tmp_path), "*.csv", schema, mode="FAILFAST").collect()
+
+
+def test_a_type_without_a_strict_spelling_is_refused_by_the_strict_parser(spark):
     with pytest.raises(TypeError, match="DateType"):
-        scan_csv_family(spark, str(tmp_path), "*.csv", StructType.fromDDL("born DATE"))
+        parse_lines(frame(spark, "line STRING", []), StructType.fromDDL("born DATE"))
 
 
 def test_a_watched_file_is_read_exactly_once(spark, tmp_path):
@@ -80,4 +96,4 @@ def test_a_watched_file_is_read_exactly_once(spark, tmp_path):
         (inbox / name).write_text(f"{HEADER}\n{line}\n{line}\n{MALFORMED[0]}\n")
         records = PopulationIntake(spark, str(tmp_path), f"{tmp_path}/out").catch_up(str(inbox))
     assert bag(records, "source_file") == {(NAME,): 2, ("population_initial_UK_2.csv",): 2}
-    assert spark.read.parquet(f"{tmp_path}/out/population_records_quarantine").count() == 2
+    assert spark.read.parquet(f"{tmp_path}/out/population_records/*/status=quarantined").count() == 2

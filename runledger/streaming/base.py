@@ -60,15 +60,20 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """Read the job's main table as it stands."""
 
-    def start(self, inbox: str, follow: bool = False, max_files: int | None = None) -> StreamingQuery:
+    def start(
+        self, inbox: str, follow: bool = False, max_files: int | None = None, max_bytes: int | None = None
+    ) -> StreamingQuery:
         """Work through the files in `inbox` that are new, then stop or, if `follow`, keep watching.
 
-        A delivery holds at most `max_files` files. The first start fixes the number of partitions
-        of the state: `spark.sql.shuffle.partitions` if that is set, and else one for each core.
+        A delivery holds at most `max_files` files, or else as many as fit `max_bytes`, and one at least.
+        The first start fixes the number of partitions of the state: `spark.sql.shuffle.partitions` if
+        that is set, and else one for each core.
         """
         reader = self.spark.readStream.option("maxFileAge", _MAX_FILE_AGE)
         if max_files is not None:
             reader = reader.option("maxFilesPerTrigger", max_files)
+        elif max_bytes is not None:
+            reader = reader.option("maxBytesPerTrigger", max_bytes)
         changes = self.transform(self.watch(reader, inbox))
         writer = changes.writeStream.outputMode("update").foreachBatch(self.store)
         if not follow:
@@ -87,11 +92,6 @@ class StreamJob(ABC):
         self.start(inbox, max_files=max_files).awaitTermination()
         return self.result()
 
-    def _append(self, rows: DataFrame, quarantined: DataFrame, delivery_id: int) -> None:
-        """Add a delivery's good and bad rows as partitions of their own, which a repeat overwrites."""
-        tables = {self.name: rows, f"{self.name}_quarantine": quarantined}
-        self.out.store_all(**{f"{table}/delivery={delivery_id}": part for table, part in tables.items()})
-
     def _read(self, table: str, schema: str) -> DataFrame:
         return read_stored(self.spark, self.out.path(table), StructType.fromDDL(schema))
 
@@ -107,17 +107,12 @@ class TableStream(StreamJob):
         return arrivals.select(*self.source_columns)
 
     def replay(self, deliveries: int = 3) -> DataFrame:
-        """Backfill from the whole recorded table, streamed in about `deliveries` parts.
+        """Stream the files of the recorded table that are new, where they lie, and return the result.
 
-        A table of enough files is streamed where it lies. Any other is first cut into files in
-        `<name>.inbox`, once, so that a stopped replay resumes with the same ones.
+        A delivery holds whole files, and about 1 / `deliveries` of the table's bytes.
         """
-        inbox, recorded = table_path(self.ledger.data_dir, self.source), self.ledger[self.source]
-        if len(recorded.inputFiles()) < max(deliveries, 2):
-            inbox = self.out.path(f"{self.name}.inbox")
-            if not HadoopPath(self.spark, f"{inbox}/_SUCCESS").exists():
-                rows_per_file = math.ceil(recorded.count() / deliveries)
-                writer = recorded.select(*self.source_columns).write.mode("overwrite")
-                writer.option("maxRecordsPerFile", rows_per_file).parquet(inbox)
-            recorded = self.spark.read.schema(recorded.schema).parquet(inbox)
-        return self.catch_up(inbox, max_files=max(math.ceil(len(recorded.inputFiles()) / deliveries), 1))
+        table = table_path(self.ledger.data_dir, self.source)
+        max_bytes = max(math.ceil(HadoopPath(self.spark, table).size() / deliveries), 1)
+        # Spark streams a folder or a glob, but no single file. This glob matches the table alone.
+        self.start(f"{table[:-1]}[{table[-1]}]", max_bytes=max_bytes).awaitTermination()
+        return self.result()

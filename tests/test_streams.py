@@ -1,7 +1,9 @@
 import os
 from collections import Counter
 from itertools import count
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -38,6 +40,27 @@ def deliver(spark, tmp_path):
     return deliver_to
 
 
+def in_files(data_dir: str, folder: Path, source: str, files: int, arrived: int | None = None) -> str:
+    """Mirror the tables in `folder`, with `source` cut into `files`, of which the first have `arrived`."""
+    (folder / f"{source}.parquet").mkdir(parents=True, exist_ok=True)
+    for table in Path(data_dir).iterdir():
+        if not (folder / table.name).exists():
+            (folder / table.name).symlink_to(table)
+    rows = pq.read_table(f"{data_dir}/{source}.parquet")
+    for number in range(arrived or files):
+        if not (file := folder / f"{source}.parquet/{number}.parquet").exists():
+            pq.write_table(rows[number::files], file)
+    return str(folder)
+
+
+@pytest.mark.parametrize("stream", DEFINITIONS)
+def test_a_table_that_grows_between_replays_loses_and_doubles_nothing(spark, awkward_dir, tmp_path, stream):
+    for arrived in (1, 2, 3):
+        data = in_files(awkward_dir, tmp_path / "data", stream.source, 3, arrived)
+        result = stream(spark, data, f"{tmp_path}/out").replay()
+        assert_matches_sql(result, sql_definition(DEFINITIONS[stream]), data)
+
+
 @pytest.mark.parametrize("stream", DEFINITIONS)
 def test_a_delivery_that_was_stored_but_not_recorded_is_not_doubled(spark, awkward_dir, tmp_path, stream):
     class Stopping(stream):
@@ -46,15 +69,17 @@ def test_a_delivery_that_was_stored_but_not_recorded_is_not_doubled(spark, awkwa
             if delivery_id == 1:
                 raise InterruptedError
 
+    data = in_files(awkward_dir, tmp_path / "data", stream.source, 3)
     with pytest.raises(StreamingQueryException, match="InterruptedError"):
-        Stopping(spark, awkward_dir, str(tmp_path)).replay()
-    resumed = stream(spark, awkward_dir, str(tmp_path)).replay()
+        Stopping(spark, data, str(tmp_path)).replay()
+    resumed = stream(spark, data, str(tmp_path)).replay()
     assert_matches_sql(resumed, sql_definition(DEFINITIONS[stream]), awkward_dir)
 
 
 @pytest.mark.parametrize("stream", [EntryRegister, LiveManifests, CompletedBatches, OverdueLaunches])
 def test_results_survive_the_compaction_of_their_tables(spark, awkward_dir, tmp_path, stream):
-    result = stream(spark, awkward_dir, str(tmp_path)).replay(deliveries=MIN_PARTS_TO_COMPACT + 2)
+    data = in_files(awkward_dir, tmp_path / "data", stream.source, MIN_PARTS_TO_COMPACT + 2)
+    result = stream(spark, data, str(tmp_path)).replay(deliveries=MIN_PARTS_TO_COMPACT + 2)
     assert list(tmp_path.glob(f"*/generation-{MIN_PARTS_TO_COMPACT}"))
     assert_matches_sql(result, sql_definition(DEFINITIONS[stream]), awkward_dir)
 
@@ -67,7 +92,7 @@ def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path):
         awkward_tables.write_file("run_events", [started], table / f"{number}.parquet")
     status = LaunchProgress(spark, str(tmp_path), f"{tmp_path}/out").replay()
     assert bag(status, "batches_started") == {(4,): 1}
-    assert not list(tmp_path.glob("out/*.inbox"))
+    assert len(list(tmp_path.glob("out/launch_progress/*/delivery-*"))) > 1
 
 
 def test_a_late_older_finish_does_not_refill_an_emptied_manifest(deliver, tmp_path):

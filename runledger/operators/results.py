@@ -21,13 +21,15 @@ _YEAR_BITS = 6
 
 def clean_results(results: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Drop repeated rows, and keep the `measures`, with nulls where they are NaN or infinite."""
-    values = (finite(F.col(measure)).alias(measure) for measure in measures)
-    return results.select("path", "run_seed", "sim_year", *values).distinct()
+    return _finite_results(results, measures).distinct()
 
 
 def results_in(folders: DataFrame, results: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """Join each of the distinct rows of `folders` to the clean results in its `path`."""
-    return lookup(clean_results(results, measures), broadcast_if_small(folders), ["path"])
+    """Join each of the distinct rows of `folders` to the clean results in its `path`.
+
+    Copies are dropped after the join, so the results of other folders are never shuffled for that.
+    """
+    return lookup(_finite_results(results, measures), broadcast_if_small(folders), ["path"]).distinct()
 
 
 def uncontested_folders(accepted: DataFrame, outputs: DataFrame) -> DataFrame:
@@ -134,3 +136,8 @@ def _shifted(bits: int, year: Column) -> Column:
     """Move `bits` up to the year's place in its mask."""
     place = F.pmod(year, F.lit(2**_YEAR_BITS)).cast("int")
     return F.call_function("shiftleft", F.lit(bits).cast("bigint"), place)
+
+
+def _finite_results(results: DataFrame, measures: Sequence[str]) -> DataFrame:
+    values = (finite(F.col(measure)).alias(measure) for measure in measures)
+    return results.select("path", "run_seed", "sim_year", *values)

@@ -7,6 +7,7 @@ import pytest
 from runledger.conventions import NUMBER_SETTINGS
 from runledger.jobs import JOBS
 from runledger.ledger import Ledger
+from runledger.operators.results import results_in
 from tests.helpers import final_plan
 
 
@@ -41,6 +42,29 @@ def test_largest_files_are_cut_down_before_their_shuffle(spark, sample_dir):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)
 
 
+def test_results_are_joined_to_a_few_folders_before_anything_is_shuffled(spark, sample_dir):
+    ledger = Ledger(spark, sample_dir)
+    plan = final_plan(results_in(ledger.outputs, ledger["run_results"]))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+
+
+def test_a_hot_result_path_is_split_when_the_folders_are_too_many_to_broadcast(spark, configure, monkeypatch):
+    monkeypatch.setattr("runledger.operators.results.broadcast_if_small", lambda folders: folders)
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        }
+    )
+    path = "string(if(id % 20 > 0, 0, id)) AS path"
+    results = spark.range(50_000).selectExpr(path, "id AS run_seed", "2030 AS sim_year", "1D AS mean_pay")
+    folders = spark.range(1000).selectExpr("string(id) AS path")
+    assert "SortMergeJoin(skew=true)" in final_plan(results_in(folders, results, ["mean_pay"]))
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -64,6 +64,11 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows([tuple(row) for row in result.collect()], expected)
 
 
+def assert_rows(result: DataFrame, *expected: tuple) -> None:
+    """Check that `result` has exactly the `expected` rows, in any order."""
+    assert_same_rows([tuple(row) for row in result.collect()], list(expected))
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """Compare rows in any order, allowing doubles their rounding error."""
     actual_keys, expected_keys = Counter(map(_exact_part, actual)), Counter(map(_exact_part, expected))

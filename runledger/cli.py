@@ -14,6 +14,8 @@ from runledger.ledger import Ledger
 from runledger.session import build_session
 from runledger.sinks.outputs import Outputs
 
+Parameters = dict[str, float | str]
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Carry out the command that `arguments`, or else the process's own, ask for."""
@@ -39,10 +41,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--show", type=int, metavar="ROWS", help="also print the first rows of each result")
     run.add_argument(
         "--set",
-        type=_named_number,
+        type=_named_value,
         action="append",
         default=[],
-        metavar="NAME=NUMBER",
+        metavar="NAME=VALUE",
         help="change a parameter that 'describe' shows",
     )
     run.set_defaults(command=_run)
@@ -74,21 +76,21 @@ def _describe(options: argparse.Namespace) -> None:
 def _run(options: argparse.Namespace) -> None:
     if unknown := set(dict(options.set)).difference(*map(_parameters, options.jobs)):
         raise SystemExit(f"None of these jobs has the parameter {', '.join(sorted(unknown))}")
+    parameters = {name: _changed(_parameters(name), dict(options.set)) for name in options.jobs}
     spark = build_session()
     with Ledger(spark, options.data).shared_views() if len(options.jobs) > 1 else nullcontext():
         for name in options.jobs:
             spark.sparkContext.setJobDescription(name)
             started = time.monotonic()
-            result = _run_one(spark, name, options)
+            result = _run_one(spark, name, options, parameters[name])
             print(f"{name}: done in {time.monotonic() - started:.0f} s, output is in {options.out}")
             if options.show:
                 result.show(options.show, truncate=60)
 
 
-def _run_one(spark: SparkSession, name: str, options: argparse.Namespace) -> DataFrame:
+def _run_one(spark: SparkSession, name: str, options: argparse.Namespace, parameters: Parameters) -> DataFrame:
     """Run a job. A report, which stores nothing itself, is stored under its own name."""
-    job, changed = JOBS[name], dict(options.set)
-    parameters = {key: changed.get(key, default) for key, default in _parameters(name).items()}
+    job = JOBS[name]
     if "out_dir" in inspect.signature(job).parameters:
         return job(spark, options.data, options.out, **parameters)
     return Outputs(spark, options.out).store(name, job(spark, options.data, **parameters))
@@ -104,12 +106,21 @@ def _watch(options: argparse.Namespace) -> None:
         print(f"{stream.name}: exported to {stream.out.path(table)}")
 
 
-def _parameters(job_name: str) -> dict[str, float]:
-    """Return the numbers by which a job can be tuned, with their defaults."""
+def _parameters(job_name: str) -> Parameters:
+    """Return the numbers and names by which a job can be tuned, with their defaults."""
     parameters = inspect.signature(JOBS[job_name]).parameters.values()
-    return {each.name: each.default for each in parameters if isinstance(each.default, int | float)}
+    return {each.name: each.default for each in parameters if isinstance(each.default, int | float | str)}
+
+
+def _changed(defaults: Parameters, changes: dict[str, str]) -> Parameters:
+    """Pick the `changes` that a job knows, and read those as numbers whose default is one."""
+    chosen = {name: text for name, text in changes.items() if name in defaults}
+    try:
+        return {key: text if isinstance(defaults[key], str) else json.loads(text) for key, text in chosen.items()}
+    except json.JSONDecodeError as error:
+        raise SystemExit(f"'{error.doc}' is not a number") from None
 
 
-def _named_number(text: str) -> tuple[str, float]:
-    name, _, number = text.partition("=")
-    return name, json.loads(number)
+def _named_value(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value

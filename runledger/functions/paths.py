@@ -15,6 +15,11 @@ def joined(parent: Column | str, child: Column | str) -> Column:
     return F.concat(parent, F.lit("/"), child)
 
 
+def resolved(path: Column, base: Column) -> Column:
+    """Put a relative `path` below `base`. One that begins with '/' or a scheme stays as it is."""
+    return F.when(path.rlike(r"\A([a-z][a-z0-9]*:)?/"), path).otherwise(joined(base, path))
+
+
 def first_segment(path: Column | str) -> Column:
     """Give the text before the first '/', or all of it."""
     return F.substring_index(path, "/", 1)

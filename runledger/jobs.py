@@ -13,6 +13,7 @@ from runledger.plans import (
     design,
     forecasts,
     housekeeping,
+    imports,
     inputs,
     operations,
     steps,
@@ -37,6 +38,7 @@ JOBS = _public_functions(
     campaign,
     design,
     inputs,
+    imports,
     cataloguing,
     housekeeping,
     operations,

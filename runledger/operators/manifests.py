@@ -1,6 +1,6 @@
 """Manifests: the lists of output paths that tell which results belong to which scenario."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger.distributed.joins import lookup
@@ -79,6 +79,13 @@ def manifest_versions(finished: DataFrame, outputs: DataFrame) -> DataFrame:
     ).select("scenario", "version", "launch_id", "finished_at", "replaced_at", "entries", "earlier_entries")
 
 
+def status() -> Column:
+    """Tell how far a validated launch got, from its `error` and its row of `launch_outcomes`, if any."""
+    finished = F.col("finished")
+    begun = F.when(F.isnotnull("error"), "rejected").when(finished, "finished").when(~finished, "unfinished")
+    return begun.otherwise("not_started").alias("status")
+
+
 def launch_status(
     validated: DataFrame, events: DataFrame, outputs: DataFrame, published: DataFrame
 ) -> DataFrame:
@@ -89,16 +96,10 @@ def launch_status(
         .join(published.select("launch_id", F.lit(True).alias("is_current")), "launch_id", "left")
     )
     is_accepted, finished = F.isnull("error"), F.col("finished")
-    status = (
-        F.when(~is_accepted, "rejected")
-        .when(finished, "finished")
-        .when(~finished, "unfinished")
-        .otherwise("not_started")
-    )
     return progress.select(
         "launch_id",
         "scenario",
-        status.alias("status"),
+        status(),
         F.when(is_accepted, at_least_zero("batches")).alias("planned_batches"),
         F.when(is_accepted & finished, F.col("added")).alias("new_entries"),
         F.isnotnull("is_current").alias("published"),
@@ -108,7 +109,7 @@ def launch_status(
 def dangling_lines(lines: DataFrame, inventory: DataFrame) -> DataFrame:
     """Keep the manifest lines whose entry is not in its folder's latest listing any more."""
     entries = with_entry_name(inventory).groupBy("root", "name").agg(F.max("listed_at").alias("last_seen_at"))
-    folders = inventory.groupBy("root").agg(F.max("listed_at").alias("last_listed_at"))
+    folders = entries.groupBy("root").agg(F.max("last_seen_at").alias("last_listed_at"))
     gone = (
         lookup(entries, folders, ["root"])
         .where(F.col("last_seen_at") < F.col("last_listed_at"))

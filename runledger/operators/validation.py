@@ -39,32 +39,35 @@ def required_paths(launches: DataFrame, required_file: str = PROGRAM_FILE) -> Da
     return folders.select(F.explode(folder_and_file).alias("path")).distinct()
 
 
-def check_required_paths(rows: DataFrame, catalog: DataFrame, required_file: str = PROGRAM_FILE) -> DataFrame:
-    """Add `path_error`: null if `model_path` is a directory that holds the file `required_file`.
+def check_required_paths(
+    rows: DataFrame, catalog: DataFrame, required_file: str = PROGRAM_FILE, folder: str = "model_path"
+) -> DataFrame:
+    """Add `path_error`: null if the column `folder` names a directory that holds the file `required_file`.
 
     Otherwise it is 'not_a_directory' or 'missing_file'. The catalog is first reduced to one row
     per folder, so a single join answers both questions.
     """
     is_dir, path = F.col("is_dir"), F.col("path")
-    folder = F.when(is_dir, path).otherwise(without_last_segments(path, required_file.count("/") + 1))
+    holder = F.when(is_dir, path).otherwise(without_last_segments(path, required_file.count("/") + 1))
     folders = (
         catalog.where(is_dir | (~is_dir & path.endswith(f"/{required_file}")))
-        .groupBy(folder.alias("model_path"))
+        .groupBy(holder.alias(folder))
         .agg(F.when(F.bool_or(is_dir), F.bool_or(~is_dir)).alias("_holds_file"))
     )
     error = F.when(F.isnull("_holds_file"), "not_a_directory").when(~F.col("_holds_file"), "missing_file")
-    return lookup(rows, folders, ["model_path"], "left").select(*rows.columns, error.alias("path_error"))
+    return lookup(rows, folders, [folder], "left").select(*rows.columns, error.alias("path_error"))
 
 
-def validate_launches(launches: DataFrame, catalog: DataFrame) -> DataFrame:
+def validate_launches(launches: DataFrame, catalog: DataFrame, folder: str = "model_path") -> DataFrame:
     """Type each launch's settings, and add its first failure as `error` and `error_field`.
 
     The settings are checked one by one, for presence and then for spelling, and the model folder
-    last. There are no range checks. `raw` keeps the settings as they were typed.
+    last, which the catalog spells as the column `folder` does. There are no range checks. `raw` keeps
+    the settings as they were typed.
     """
     checked = require_fields(launches.withColumn("raw", F.struct(*SETTINGS)), SETTINGS)
     checked = coerce_integers(checked, NUMBER_SETTINGS)
-    checked = check_required_paths(checked, catalog)
+    checked = check_required_paths(checked, catalog, folder=folder)
 
     order = F.lit(",".join(SETTINGS))
     missing_at, invalid_at = F.find_in_set("missing_field", order), F.find_in_set("invalid_field", order)

@@ -5,15 +5,15 @@ the snapshots themselves, on either side of whatever scheduler runs the simulato
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from runledger.distributed.joins import broadcast_if_small, lookup
+from runledger.distributed.joins import broadcast_if_small
 from runledger.ledger import Ledger
-from runledger.operators import batches, entries, manifests, validation
-from runledger.session import checkpoint, checkpoint_all
+from runledger.operators import batches, manifests, validation
+from runledger.session import checkpoint_all
 from runledger.sinks.manifest_files import write_manifest_files
 from runledger.sinks.outputs import Outputs
-from runledger.sources.folders import probe_paths, take_snapshot
+from runledger.sources.folders import relative_to
+from runledger.workflow import FolderWorkflow
 
 
 def run_scenarios(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -38,41 +38,22 @@ def run_scenarios(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return out.store("launch_status", manifests.launch_status(validated, events, outputs, current))
 
 
-def prepare_launches(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def prepare_launches(spark: SparkSession, data_dir: str, out_dir: str, base_dir: str = ".") -> DataFrame:
     """Validate launches that are about to run, list their output folders, and plan their calls.
 
-    Reads only the table `launches`; their model folders are checked on disk, by the executors.
-    Stores `accepted_launches`, `rejected_launches`, `entries_before` and `simulator_calls`, and
-    returns the last of these.
+    Reads only the table `launches`. Their model folders are checked on disk, by the executors, and
+    relative ones start from `base_dir`. Stores `accepted_launches`, `rejected_launches`, `batches` and
+    `simulator_calls`, and returns the last. A launch that was prepared before keeps its first snapshot.
     """
-    launches, out = Ledger(spark, data_dir)["launches"], Outputs(spark, out_dir)
-    catalog = probe_paths(validation.required_paths(launches))
-    validated = checkpoint(validation.validate_launches(launches, catalog))
-    out.store("rejected_launches", validation.rejected(validated))
-    accepted = out.store("accepted_launches", validation.accepted(validated))
-    take_snapshot(_output_folders(accepted), out, "entries_before")
-    return out.store("simulator_calls", batches.simulator_calls(accepted))
+    workflow = FolderWorkflow(spark, out_dir)
+    return workflow.prepare(workflow.validate(Ledger(spark, data_dir)["launches"], relative_to(spark, base_dir)))
 
 
 def complete_launches(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """List the output folders of prepared launches again, and publish what the finished ones added.
 
-    Stores `entries_after` and the manifests under `results`, and returns their lines. Launches
-    that were prepared together and share a model folder each claim all that is new in it.
+    Writes the manifests under `results` and returns their lines, whose paths are spelled like the model
+    path. `manifest_folders` tells each scenario's folder. Launches that share a model folder at the same
+    time each claim all that is new in it.
     """
-    out = Outputs(spark, out_dir)
-    accepted = spark.read.parquet(out.path("accepted_launches"))
-    finished = manifests.finished_launches(accepted, Ledger(spark, data_dir)["run_events"])
-    current = checkpoint(accepted.join(manifests.current_launches(finished), "launch_id", "left_semi"))
-
-    before = spark.read.parquet(out.path("entries_before"))
-    after = take_snapshot(_output_folders(current), out, "entries_after")
-    added = entries.exclude_suffix(entries.new_entries(after, before, keys=[]))
-    outputs = lookup(added, current.select(*entries.LAUNCH, entries.output_root()), ["root"])
-
-    write_manifest_files(outputs, current, out.path("results"))
-    return manifests.manifest_lines(outputs, current)
-
-
-def _output_folders(launches: DataFrame) -> DataFrame:
-    return launches.select(entries.output_root()).distinct().withColumn("location", F.col("root"))
+    return FolderWorkflow(spark, out_dir).complete(Ledger(spark, data_dir)["run_events"])

@@ -4,6 +4,7 @@ import pytest
 from pyarrow import fs
 
 from runledger.plans.campaign import complete_launches, prepare_launches
+from runledger.plans.cataloguing import catalog_new_outputs
 from runledger.sinks.outputs import Outputs
 from runledger.sources import folders
 from tests import awkward_tables
@@ -62,7 +63,7 @@ def test_an_inventory_lists_files_and_empty_directories_without_entering_links(s
 def test_stores_that_are_not_mounted_are_listed_through_arrow(output):
     store = fs.SubTreeFileSystem(str(output), fs.LocalFileSystem())
     assert [child[:2] for child in folders.children(store, "run_1")] == [("csv", True)]
-    assert [child[:4] for child in folders.children(store, "run_1/csv")] == [("a.csv", False, False, 3)]
+    assert list(folders.children(store, "run_1/csv")) == [("a.csv", False, False)]
     assert not [*folders.children(store, "absent"), *folders.children(store, ".hidden")]
 
 
@@ -101,3 +102,27 @@ def test_launches_are_carried_from_settings_to_manifest_around_a_real_folder(spa
     assert [folder.name for folder in (out / "results").iterdir()] == ["baseline"]
     manifest = (out / "results/baseline/output_dirs.txt").read_text()
     assert manifest == f"{model}/output/run_10\n{model}/output/run_2\n"
+
+
+def test_a_relative_model_path_keeps_its_spelling_and_a_second_run_keeps_the_manifest(spark, tmp_path):
+    def prepare():
+        prepare_launches(spark, data, str(out), base_dir=str(tmp_path / "checkout"))
+
+    model, out = tmp_path / "model", tmp_path / "out"
+    for folder in (model, tmp_path / "checkout"):
+        folder.mkdir()
+    (model / "multirun.jar").touch()
+    tables = {"launches": [launch(1, scenario="A/B", model_path="../model")], "run_events": [event(1, "finish", 5)]}
+    data = awkward_tables.write(tables, tmp_path / "data")
+
+    prepare()
+    (model / "output/run_1").mkdir(parents=True)
+    complete_launches(spark, data, str(out))
+    (model / "output/run_of_another_launch").mkdir()
+    prepare()
+    lines = complete_launches(spark, data, str(out))
+
+    expected = {("A/B", 1, 1, "../model/output/run_1"): 1}
+    assert bag(lines) == bag(catalog_new_outputs(spark, str(out))) == expected
+    folder = spark.read.parquet(f"{out}/manifest_folders").where("scenario = 'A/B'").first().folder
+    assert (out / "results" / folder / "output_dirs.txt").read_text() == "../model/output/run_1\n"

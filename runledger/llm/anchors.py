@@ -9,8 +9,9 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from runledger.llm.arrays import equal_runs, flat_bytes, hash_spans, sliding_windows
+from runledger.llm.arrays import equal_runs, flat_bytes, hash_spans, owners, sliding_windows, small_batches
 from runledger.llm.suffix_sort import common_prefixes
 
 # A piece has `windows` windows from byte `start`. The anchor begins `lead` bytes into the first of them,
@@ -40,6 +41,22 @@ def find_pieces(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
             yield pa.record_batch({"doc_id": batch["doc_id"].take(rows[kept]), **narrow, "key": keys[kept]})
 
 
+def fill_pieces(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn each (`doc_id`, `text`, `pieces`) into one row per piece, with its bytes as `content`."""
+    for batch in small_batches(batches):
+        data, bounds = flat_bytes(batch["text"])
+        rows = owners(pc.list_value_length(batch["pieces"]).to_numpy())
+        pieces = pa.RecordBatch.from_struct_array(batch["pieces"].flatten())
+        contents = piece_contents(data, bounds[rows] + pieces["start"].to_numpy(), pieces["windows"].to_numpy(), length)
+        yield pieces.add_column(0, "doc_id", batch["doc_id"].take(rows)).append_column("content", contents)
+
+
+def piece_contents(data: np.ndarray, starts: np.ndarray, windows: np.ndarray, length: int) -> pa.Array:
+    """Copy out the bytes that so many `windows` from each of `starts` cover."""
+    text, ends = data.tobytes(), starts + windows + length - 1
+    return pa.array([text[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary())
+
+
 def _hashes(data: np.ndarray, width: int) -> np.ndarray:
     """Hash the `width` bytes from every position, a power of two, by doubling."""
     hashes, done = data.astype(np.uint32), 1

@@ -9,7 +9,7 @@ A bucket with too many pieces is salted. Each part is sorted alone, and sends on
 to another round, where longer keys tell them apart. So a passage in every document costs linear work.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -19,23 +19,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runledger.distributed.joins import lookup
-from runledger.llm.anchors import PIECES, find_pieces
-from runledger.llm.arrays import bounds_of, equal_runs, flat_bytes, hash_spans, owners, ranges, run_sums, small_batches
+from runledger.llm.anchors import PIECES, fill_pieces, find_pieces
+from runledger.llm.arrays import bounds_of
 from runledger.llm.corpus import one_per_id, spread, unused_name
-from runledger.llm.suffix_sort import sort_suffixes
+from runledger.llm.suffix_buckets import FINDINGS, sort_buckets
 from runledger.session import stored
 
 # `parts` is the number of tasks over which a piece's bucket is spread.
 _FILLED_PIECES = f"{PIECES}, parts INT, content BINARY"
-# With `content`, a piece for the next round; without, a run of windows that are repeated.
-_FINDINGS = f"{PIECES}, content BINARY"
 
-_PIECES_SORTED_AT_ONCE = 2048
+# A bucket with more pieces than this is salted.
+_BUCKET_PIECES = 1024
 # Each round's pieces have this many times fewer windows, and so share a longer string to be keyed by.
 _NARROWING = 15
 
 
-def repeated_spans(docs: DataFrame, length: int = 200, bucket_pieces: int = 1024) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = 200, bucket_pieces: int = _BUCKET_PIECES) -> DataFrame:
     """Return `doc_id` and the `spans` of each document that has bytes to remove.
 
     A byte is removed if it lies in a string of `length` bytes that also starts anywhere else, in the
@@ -78,13 +77,13 @@ def _bytes_by_id(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
 
 
-def _repeated_spans(texts: DataFrame, length: int, bucket_pieces: int = 1024) -> DataFrame:
+def _repeated_spans(texts: DataFrame, length: int, bucket_pieces: int = _BUCKET_PIECES) -> DataFrame:
     if length < 1 or bucket_pieces < 2:
         raise ValueError("length must be at least 1, and bucket_pieces at least 2")
     texts = spread(texts)
     shared = _in_shared_buckets(stored(texts.mapInArrow(partial(find_pieces, length), PIECES)), bucket_pieces)
     wanted = shared.groupBy("doc_id").agg(F.collect_list(F.struct(*shared.columns[1:])).alias("pieces"))
-    pieces = texts.join(stored(wanted), "doc_id").mapInArrow(partial(_fill, length), _FILLED_PIECES)
+    pieces = texts.join(stored(wanted), "doc_id").mapInArrow(partial(fill_pieces, length), _FILLED_PIECES)
 
     runs, width = [], length
     while True:
@@ -94,7 +93,7 @@ def _repeated_spans(texts: DataFrame, length: int, bucket_pieces: int = 1024) ->
             pieces.withColumn("bucket", F.xxhash64("key", part))
             .repartition("bucket")
             .sortWithinPartitions("bucket")
-            .mapInArrow(partial(_sort_buckets, length, width), _FINDINGS)
+            .mapInArrow(partial(sort_buckets, length, width), FINDINGS)
         )
         runs.append(findings.where(F.col("content").isNull()).select("doc_id", "start", "windows"))
         forwarded = findings.where(F.col("content").isNotNull())
@@ -126,78 +125,6 @@ def _merged(runs: DataFrame, length: int) -> DataFrame:
     return bounds.select("doc_id", F.arrays_zip(opening, closing).alias("spans"))
 
 
-def _fill(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each of a document's wanted pieces a row with its bytes."""
-    for batch in small_batches(batches):
-        data, bounds = flat_bytes(batch["text"])
-        rows = owners(pc.list_value_length(batch["pieces"]).to_numpy())
-        pieces = pa.RecordBatch.from_struct_array(batch["pieces"].flatten())
-        contents = _contents(data, bounds[rows] + pieces["start"].to_numpy(), pieces["windows"].to_numpy(), length)
-        yield pieces.add_column(0, "doc_id", batch["doc_id"].take(rows)).append_column("content", contents)
-
-
-def _contents(data: np.ndarray, starts: np.ndarray, windows: np.ndarray, length: int) -> pa.Array:
-    text, ends = data.tobytes(), starts + windows + length - 1
-    return pa.array([text[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary())
-
-
-def _sort_buckets(length: int, next_width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Work through a task's buckets a few at a time, without ever cutting one."""
-    held = []
-    for batch in batches:
-        for start in range(0, len(batch), _PIECES_SORTED_AT_ONCE):
-            pieces = pa.concat_batches([*held, batch.slice(start, _PIECES_SORTED_AT_ONCE)])
-            last_bucket = equal_runs(pieces["bucket"].to_numpy())[0][-1]
-            held = [pieces.slice(last_bucket)]
-            if last_bucket:
-                yield from _sort_pieces(pieces.slice(0, last_bucket), length, next_width)
-    for pieces in held:
-        yield from _sort_pieces(pieces, length, next_width)
-
-
-def _sort_pieces(pieces: pa.RecordBatch, length: int, next_width: int) -> Iterator[pa.RecordBatch]:
-    """Sort the suffixes of whole buckets. Yield the repeated runs, and the pieces for the next round."""
-    doc_ids, starts, windows, leads, copies, keys, parts = (
-        pieces[name].to_numpy() for name in ("doc_id", "start", "windows", "lead", "copies", "key", "parts")
-    )
-    # Equal pieces are of one kind, whose suffixes are sorted once and counted as often as they occur.
-    coded = pieces["content"].dictionary_encode()
-    kinds, (data, bounds) = coded.indices.to_numpy(), flat_bytes(coded.dictionary)
-    examples = np.unique(kinds, return_index=True)[1]
-    suffixes, kind = ranges(bounds[:-1], windows[examples]), owners(windows[examples])
-    shifts = suffixes - bounds[kind]
-    to_anchor = leads[examples][kind] - shifts
-    buckets = np.unique(keys[examples], return_inverse=True)[1][kind] * length - to_anchor
-    order, ties = sort_suffixes(data, suffixes, buckets, length)
-
-    def findings(rows: np.ndarray, firsts: np.ndarray, sizes: np.ndarray, key: np.ndarray, content: pa.Array):
-        counts = (starts[rows] + shifts[firsts], sizes, to_anchor[firsts], np.ones(len(rows)))
-        columns = [doc_ids[rows], *(count.astype(np.int32) for count in counts), key, content]
-        return pa.record_batch(columns, names=["doc_id", "start", "windows", "lead", "copies", "key", "content"])
-
-    repeated = np.empty(len(order), bool)
-    repeated[order] = np.repeat(run_sums(np.bincount(kinds, copies).astype(np.int64)[kind[order]], ties) > 1, ties)
-    firsts, sizes = _marked_runs(repeated, kind)
-    per_kind = np.bincount(kind[firsts], minlength=len(examples))
-    rows, runs = owners(per_kind[kinds]), ranges(bounds_of(per_kind)[kinds], per_kind[kinds])
-    yield findings(rows, firsts[runs], sizes[runs] * copies[rows], np.zeros_like(rows), pa.nulls(len(rows), pa.binary()))
-
-    if (parts > 1).any():
-        goes_on = np.zeros(len(order), bool)
-        goes_on[order[bounds_of(ties)[:-1]]] = True
-        cells = to_anchor // next_width
-        firsts, sizes = _marked_runs(goes_on & (parts[examples] > 1)[kind], kind, cells)
-        # Whichever windows of a cell a piece has, they all hold the string from here.
-        cores = suffixes[firsts] + to_anchor[firsts] % next_width
-        next_keys = hash_spans(data, cores, cores + length - next_width + 1).view(np.int64) ^ cells[firsts]
-        yield findings(examples[kind[firsts]], firsts, sizes, next_keys, _contents(data, suffixes[firsts], sizes, length))
-
-
-def _marked_runs(marks: np.ndarray, *within: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    starts, sizes = equal_runs(marks, *within)
-    return starts[marks[starts]], sizes[marks[starts]]
-
-
 def _kept_parts(texts: pa.Array, spans: pa.Array) -> Iterator[list[bytes]]:
     """Yield the stretches of each text that lie outside its spans."""
     counts = pc.list_value_length(spans).fill_null(0).to_numpy()

@@ -81,6 +81,15 @@ class JaccardJoin:
         alone = self._classes.withColumn("component", F.col("doc_id"))
         return self._verified(self._pairs_between_components(alone))
 
+    def link_counts(self) -> DataFrame:
+        """Return `members` with `n_links`, the other documents that each is linked with, copies included."""
+        copies = self.members.groupBy("class_id").agg(F.count("*").alias("copies"))
+        both_ways = F.stack(F.lit(2), "high", "low", "low", "high").alias("own", "class_id")
+        linked = lookup(self.links().select(both_ways), copies, ["class_id"]).select("own", "copies")
+        others = copies.select("class_id", (F.col("copies") - 1).alias("n")).union(linked)
+        counts = others.groupBy("class_id").agg(F.sum("n").alias("n_links"))
+        return lookup(self.members, counts, ["class_id"]).select(*self.members.columns, "n_links")
+
     def groups(self) -> DataFrame:
         """Return `members` with `component_id`, the least id that links lead to, its own included.
 

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pytest
 
@@ -43,6 +44,13 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, monkeypatch, words, pe
     assert bag(join.links(), "high", "low", "overlap") == {(*pair, overlap): 1 for pair, overlap in links.items()}
 
 
+def test_links_are_counted_for_every_copy(spark):
+    texts = tangled_corpus() | {1: None, 2: None}
+    expected = Counter(doc_id for pair in brute_force.jaccard_links(texts, 5, 80) for doc_id in pair)
+    counted = by_id(JaccardJoin.of(documents(spark, texts)).link_counts(), "n_links")
+    assert counted == {doc_id: expected[doc_id] for doc_id in texts}
+
+
 def test_sample_corpus_is_grouped_as_by_all_pairs(spark, sample_dir):
     texts = sample_column(sample_dir, "documents", "text")
     assert found_groups(queries.similar_documents(spark, sample_dir)) == expected_groups(texts, 4, 85)

@@ -21,7 +21,7 @@ Weighting = Callable[[DataFrame], DataFrame]
 
 # Expected copies are summed as decimals, so the sums are exact however a source is sliced.
 _PLACES = 12
-_COPIES = f"decimal(24, {_PLACES})"
+_COPIES = f"decimal(17, {_PLACES})"
 
 
 def named_weights(weights: Mapping[str | None, float], others: float = 0.0) -> Weighting:

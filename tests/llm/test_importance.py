@@ -3,6 +3,7 @@ import pytest
 
 from runledger.llm import queries
 from runledger.llm.importance import keep_resampled, resample
+from tests.helpers import bag
 from tests.llm.corpora import assert_columns_intact, by_id, documents, prose, sample_column
 
 
@@ -28,8 +29,8 @@ def test_documents_are_drawn_in_proportion_to_their_weights(spark):
 
 def test_without_a_target_every_document_stays_even_odd_ones(spark):
     docs = documents(spark, [(1, None), (2, ""), (3, "a"), (3, "a"), (3, "b"), (None, "c"), (4, prose(1, 300_000))])
-    found = by_id(resample(docs, docs.limit(0)))
-    assert {doc_id: (row.kept, row.log_weight) for doc_id, row in found.items()} == dict.fromkeys(range(1, 5), (True, 0))
+    found = resample(docs, docs.limit(0))
+    assert bag(found, "doc_id", "kept", "log_weight") == {(doc_id, True, 0): 1 for doc_id in (1, 2, 3, 4)}
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir):

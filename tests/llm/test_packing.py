@@ -17,8 +17,8 @@ from runledger.llm.tokenizing import Encoder, read_tokenizer
 from tests.helpers import bag
 from tests.llm.corpora import documents, prose, sample_column
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\x1f", "\x85", " ", " ", "　", "a", "It", "'s", "'", "7", ".", "!?", "é"]
-FRAGMENTS += ["日本", "😀", "\0", "<|endoftext|>"]
+SPACES = [" ", "  ", "\n", "\t", "\x1f", "\x85", "\N{NO-BREAK SPACE}", "\N{EM SPACE}", "\N{IDEOGRAPHIC SPACE}"]
+FRAGMENTS = [*SPACES, "a", "It", "'s", "'", "7", ".", "!?", "é", "í", "×", "Ωя", "日本", "😀", "\0", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

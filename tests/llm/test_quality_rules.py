@@ -48,7 +48,8 @@ def test_base_rules_at_their_boundaries_and_odd_rows(spark):
 
 
 def test_sample_corpus_keeps_good_documents_and_loses_junk(spark, sample_dir):
-    verdicts, labels = by_id(queries.quality_verdicts(spark, sample_dir)), sample_column(sample_dir, "labels", "quality")
+    verdicts = by_id(queries.quality_verdicts(spark, sample_dir))
+    labels = sample_column(sample_dir, "labels", "quality")
     judged = [(verdicts[doc_id].kept, good) for doc_id, good in labels.items() if not verdicts[doc_id].base_failed]
     for label in (0, 1):
         agreeing = [kept == good for kept, good in judged if good == label]

@@ -61,7 +61,8 @@ def test_texts_are_cut_into_sentences_of_plain_words():
 def test_gapped_and_padded_insults_are_caught_and_plain_sentences_are_not(spark, model):
     disguises = ["IDIOT", "i.d.i.o.t", "m o r o n", "idiiot", "id1iot", "stuupid", "st*upid", "worthxless", "wrthless"]
     texts = {n: f"You are such {word} today." for n, word in enumerate(disguises)}
-    scores = by_id(score_toxicity(documents(spark, texts | {n: sentence(n) for n in range(1000, 1100)}), model), "score")
+    plain = {n: sentence(n) for n in range(1000, 1100)}
+    scores = by_id(score_toxicity(documents(spark, texts | plain), model), "score")
     assert {doc_id for doc_id, score in scores.items() if score >= 0.5} == set(texts)
 
 

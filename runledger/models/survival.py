@@ -1,13 +1,10 @@
 """How long launches run before they fail, by the estimator of Kaplan and Meier (1958)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from runledger.distributed.joins import lookup
-from runledger.distributed.ordered import OrderedGroups, running_sum
 from runledger.functions.times import in_hours
 from runledger.operators.reports import is_failure, is_kind, time_if
-from runledger.session import checkpoint
 
 
 def lifetimes(launches: DataFrame, events: DataFrame) -> DataFrame:
@@ -31,20 +28,12 @@ def survival_curves(observed: DataFrame, key: str) -> DataFrame:
 
     A launch that ends without failing is `at_risk` up to its last hour and says nothing about later
     ones. `survival` is the product of the shares that got through each hour so far.
+    The windows see one row per hour, however many launches there are.
     """
-    ended, failures, at_risk = F.col("ended"), F.col("failures"), F.col("at_risk")
-    hourly = checkpoint(
-        observed.groupBy(key, "hour").agg(F.count("*").alias("ended"), F.count_if("failed").alias("failures"))
-    )
-    totals = hourly.groupBy(key).agg(F.sum(ended).alias("started"))
-    still_running = F.col("started") - F.col("ended_so_far") + ended
-    log_share = F.when(failures < still_running, F.log1p(-failures / still_running)).otherwise(0.0)
-    curves = (
-        OrderedGroups.of(lookup(hourly, totals, [key]), [key], ["hour"])
-        .scan(ended_so_far=running_sum(ended))
-        .scan(log_survival=running_sum(log_share))
-    )
+    failures, at_risk, by_key = F.col("failures"), F.col("at_risk"), Window.partitionBy(key)
+    hourly = observed.groupBy(key, "hour").agg(F.count("*").alias("ended"), F.count_if("failed").alias("failures"))
     # An hour that no launch got through has no logarithm, but is the last of its curve.
-    survival = F.when(failures < at_risk, F.exp("log_survival")).otherwise(0.0)
-    counted = curves.rows.withColumn("at_risk", still_running)
+    log_survival = F.sum(F.log1p(-failures / at_risk)).over(by_key.orderBy("hour"))
+    survival = F.when(failures < at_risk, F.exp(log_survival)).otherwise(0.0)
+    counted = hourly.withColumn("at_risk", F.sum("ended").over(by_key.orderBy(F.desc("hour"))))
     return counted.select(key, "hour", at_risk, failures, survival.alias("survival"))

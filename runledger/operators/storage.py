@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runledger.distributed.joins import broadcast_if_small, lookup
-from runledger.distributed.ordered import previous, running_sum, scan_groups
+from runledger.distributed.ordered import previous, scan_groups
 from runledger.functions.numbers import total
 from runledger.functions.paths import depth_of, first_segments, joined, last_segments
 from runledger.operators.entries import (
@@ -86,7 +86,8 @@ def daily_use(inventory: DataFrame) -> DataFrame:
             (F.sum("size") - total("size_before")).alias("growth_bytes"),
         )
     )
-    return scan_groups(days, [], ["listed_on"], total_bytes=running_sum("growth_bytes"))
+    # This window sees one row per calendar day, whatever the size of the inventory.
+    return days.withColumn("total_bytes", F.sum("growth_bytes").over(Window.orderBy("listed_on")))
 
 
 def orphans(listing: DataFrame, outputs: DataFrame, current: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runledger.distributed.joins import lookup
+from runledger.distributed.joins import broadcast_if_small, lookup
 from runledger.llm.anchors import PIECES, fill_pieces, find_pieces
 from runledger.llm.arrays import bounds_of
 from runledger.llm.corpus import one_per_id, spread, unused_name
@@ -48,7 +48,7 @@ def repeated_spans(docs: DataFrame, length: int = 200, bucket_pieces: int = _BUC
 def cut_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     """Return every document's `doc_id`, `n_bytes`, its `repeated_spans` as `spans`, and the bytes `kept`."""
     texts = _bytes_by_id(one_per_id(docs))
-    marked = texts.join(_repeated_spans(texts, length), "doc_id", "left")
+    marked = texts.join(broadcast_if_small(_repeated_spans(texts, length)), "doc_id", "left")
     return marked.select(
         "doc_id",
         F.length("text").cast("bigint").alias("n_bytes"),
@@ -64,7 +64,8 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     document without repeats, even a null or empty one.
     """
     docs, spans = one_per_id(docs), unused_name(docs, "spans")
-    marked = docs.join(_repeated_spans(_bytes_by_id(docs), length).toDF("doc_id", spans), "doc_id", "left")
+    found = _repeated_spans(_bytes_by_id(docs), length).toDF("doc_id", spans)
+    marked = docs.join(broadcast_if_small(found), "doc_id", "left")
     untouched = F.col(spans).isNull()
     # Unless it is marked like this, the filter below runs the function a second time.
     kept_text = F.arrow_udf(_kept_text, "string").asNondeterministic()

@@ -36,7 +36,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and judge it by the thresholds of its language and source."""
     measures = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     judged = judge_documents(read_corpus(spark, data_dir, "documents"))
-    return judged.select("doc_id", *measures, "base_failed", "kept", "failed_rules")
+    failed_rules = F.array_join("failed_rules", ",").alias("failed_rules")
+    return judged.select("doc_id", *measures, "base_failed", "kept", failed_rules)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,11 +63,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every document its best-covered licence, if it has any, and all its matches with their spans."""
-    scanned = scan_licenses(read_corpus(spark, data_dir, "documents"))
-    coverages = F.col("matches.coverage")
-    best = F.get("matches", F.array_position(coverages, F.array_max(coverages)).cast("int") - 1)
-    return scanned.select("doc_id", best["license"].alias("license"), best["coverage"].alias("coverage"), "matches")
+    """List every licence match with its coverage and span. A document without any has one row of nulls."""
+    return scan_licenses(read_corpus(spark, data_dir, "documents")).select("doc_id", F.inline_outer("matches"))
 
 
 def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:

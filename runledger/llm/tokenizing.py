@@ -3,10 +3,12 @@
 import json
 import os
 from collections.abc import Iterator, Sequence
+from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from runledger.llm.arrays import IS_DIGIT, IS_LETTER, binary_array, bounds_of, flat_bytes
@@ -18,7 +20,13 @@ _IS_ALPHANUMERIC = (IS_LETTER | IS_DIGIT) & (_BYTES < 0x80)
 _ENDS_A_WORD = np.isin(_BYTES, list(b",.;:!?\n"))
 # No white space begins with these bytes. Beyond ASCII, it begins with one of the four left out.
 _IS_VISIBLE = (_BYTES > 0x20) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
-_WORDS_PER_CALL = 512
+_WORDS_PER_CALL = 64
+
+# Latin, Greek or Cyrillic letters, with the space before them.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ωЀ-ѿ]*$"
+# A byte-level vocabulary spells a printable Latin-1 byte as itself, and numbers the others from 256.
+_IS_PRINTABLE = np.array([chr(byte).isprintable() and byte != ord(" ") for byte in range(256)])
+_BYTE_CHARACTERS = np.where(_IS_PRINTABLE, _BYTES, 255 + np.cumsum(~_IS_PRINTABLE)).astype("<u2")
 
 
 def read_tokenizer(file: str | None = None) -> str:
@@ -55,13 +63,23 @@ class Encoder:
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Return each word's ids as bytes. The tokens' lengths tell where one word's ids end."""
-        parts = [np.empty(0, "<u4")]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words.slice(start, _WORDS_PER_CALL).cast(pa.string()).to_numpy(zero_copy_only=False)
-            encoding = self._tokenizer.encode(some.tolist(), is_pretokenized=True, add_special_tokens=False)
-            parts.append(np.array(encoding.ids, "<u4"))
-        ids = np.concatenate(parts)
-        return binary_array(ids, 4 * np.searchsorted(bounds_of(self._token_bytes[ids]), flat_bytes(words)[1]))
+        words = words.cast(pa.string())
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        others, plain = words.filter(~is_plain), words.filter(is_plain)
+        ids = np.fromiter(chain(self._other_ids(others), self._plain_ids(plain)), "<u4")
+        order = np.argsort(is_plain, kind="stable")
+        firsts = np.searchsorted(bounds_of(self._token_bytes[ids]), flat_bytes(words.take(order))[1])
+        return binary_array(ids, 4 * firsts).take(np.argsort(order))
+
+    def _plain_ids(self, words: pa.Array) -> Iterator[int]:
+        """Hand words that the tokenizer would not split any further straight to its model."""
+        data, bounds = flat_bytes(words)
+        spelled, tokenize = _BYTE_CHARACTERS[data].tobytes().decode("utf-16-le"), self._tokenizer.model.tokenize
+        return (token.id for start, end in pairwise(bounds.tolist()) for token in tokenize(spelled[start:end]))
+
+    def _other_ids(self, words: pa.Array) -> Iterator[int]:
+        for some in batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
+            yield from self._tokenizer.encode(list(some), is_pretokenized=True, add_special_tokens=False).ids
 
 
 def _token_bytes(definition: dict) -> np.ndarray | None:
@@ -76,6 +94,7 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
         or any(model.get(name) for name in ("continuing_subword_prefix", "end_of_word_suffix", "dropout"))
         or sum(len(token) == 1 for token in model["vocab"]) < 256
         or any(token[name] for token in added for name in ("lstrip", "rstrip", "single_word"))
+        or pc.match_substring_regex(contents, _PLAIN_WORD).true_count
         or len(_cut_into_words(contents)[0]) > len(contents)
     ):
         return None

@@ -114,8 +114,9 @@ def _search(block: pa.Table, shard: pa.Table, k: int, segment_lengths: Sequence[
             margin = _ROUNDING_MARGIN * query_norms * np.linalg.norm(levels[0], axis=1).max()
             # Ids ascend and scores are whole numbers, so a candidate must do better by 1.
             rows, columns = _survivors(query_levels, levels, to_beat + 1 - margin)
-            found = np.stack([rows, candidate_ids[done + columns], _exact_scores(queries, tile, rows, columns)])
-            best = _keep_best(np.hstack([best, found[:, found[1] != query_ids[rows]]]), k, to_beat)
+            ids, scores = candidate_ids[done + columns], _exact_scores(queries, tile, rows, columns)
+            contenders = (scores >= to_beat[rows]) & (ids != query_ids[rows])
+            best = _keep_best(np.hstack([best, np.stack([rows, ids, scores])[:, contenders]]), k, to_beat)
             done += size
     return pa.table({"query_id": query_ids[best[0]], "vec_id": best[1], "score": best[2]})
 
@@ -150,7 +151,11 @@ def _products(left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np
 
 
 def _exact_scores(queries: np.ndarray, tile: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """Multiply as integers, and let the same product in floating point tell where that wrapped around."""
+    """Multiply in the narrowest integers that surely hold the result."""
+    largest = [max(-int(side.min()), int(side.max()), 1) for side in (queries, tile)]
+    if math.prod(largest) * tile.shape[1] < 2**31:
+        return _products(queries.astype(np.int32), tile.astype(np.int32), rows, columns)
+    # The same product in floating point tells where the integers wrapped around.
     exact, rounded = _products(queries, tile, rows, columns), _products(queries, tile.astype(float), rows, columns)
     return np.select([rounded - exact > 2.0**63, exact - rounded > 2.0**63], [_BIGINT.max, _BIGINT.min], exact)
 

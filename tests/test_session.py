@@ -4,7 +4,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from runledger.session import SHARED_FOLDER_SETTING, build_session, shared_folder, side_by_side
+from runledger.session import SHARED_FOLDER_SETTING, build_session, shared_folder, side_by_side, stored
 
 
 def session(master: str, settings: dict[str, str]) -> Mock:
@@ -33,6 +33,13 @@ def test_recommended_settings_give_way_to_the_clusters_own(spark, configure):
     assert build_session().conf.get("spark.sql.files.maxPartitionBytes") == "1g"
 
 
+def test_a_stored_table_is_read_from_the_shared_folder_and_leaves_the_settings_alone(spark):
+    settings, folder = spark.conf.getAll, shared_folder(spark).removeprefix("file:")
+    table = stored(spark.range(5).repartition(2))
+    assert table.count() == 5 and all(folder in file for file in table.inputFiles())
+    assert spark.conf.getAll == settings
+
+
 def test_actions_side_by_side_run_at_once_and_inherit_the_callers_properties(spark):
     context, both_running = spark.sparkContext, Barrier(2, timeout=30)
 

@@ -30,6 +30,7 @@ from runledger.llm.arrays import (
 )
 from runledger.llm.corpus import one_per_id, spread, uniform
 from runledger.llm.parcels import PARCELS, deliver, to_parcels
+from runledger.llm.workers import map_batches
 from runledger.session import side_by_side, stored
 
 _WORD, _PUNCTUATION = 1, 2
@@ -59,7 +60,7 @@ def importance_weights(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
             yield pa.record_batch({"doc_id": batch["doc_id"], "log_weight": weights})
 
     texts = spread(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary")))
-    return texts.mapInArrow(weigh, "doc_id BIGINT, log_weight DOUBLE")
+    return map_batches(texts, weigh, "doc_id BIGINT, log_weight DOUBLE")
 
 
 def resample(docs: DataFrame, target: DataFrame, k: int | None = None, seed: int = 0, odds: float = 100) -> DataFrame:
@@ -129,6 +130,6 @@ def _count_buckets(docs: DataFrame, buckets: int) -> np.ndarray:
             totals[used] += counts
         yield pa.record_batch({"bucket": np.flatnonzero(totals), "n": totals[totals > 0]})
 
-    partials = spread(docs.select(F.col("text").cast("binary"))).mapInArrow(count, PARCELS)
+    partials = map_batches(spread(docs.select(F.col("text").cast("binary"))), count, PARCELS)
     summed = deliver(partials, -(-buckets // _BUCKETS_PER_TASK), add, "bucket BIGINT, n BIGINT").toArrow()
     return np.bincount(summed["bucket"].to_numpy(), summed["n"].to_numpy(), buckets)

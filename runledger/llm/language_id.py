@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from runledger.llm.arrays import IS_LETTER, eight_bytes, flat_bytes, mix, sliding_windows, small_batches
 from runledger.llm.corpus import spread, valid_text
+from runledger.llm.workers import map_batches
 from runledger.session import stored
 
 UNDETERMINED = "und"
@@ -77,7 +78,7 @@ def train_language_filters(
     """
     labelled = spread(examples.where(F.col("lang").isNotNull() & _has_letter()).select("lang", valid_text()))
     counts = stored(
-        labelled.mapInArrow(partial(_count_ngrams, lengths), "lang STRING, ngram BIGINT, n BIGINT")
+        map_batches(labelled, partial(_count_ngrams, lengths), "lang STRING, ngram BIGINT, n BIGINT")
         .groupBy("lang", "ngram")
         .agg(F.sum("n").alias("n"))
     )
@@ -123,10 +124,8 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
             scores = pc.if_else(batch["has_letter"], shares.max(axis=1), 0.0)
             yield pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": winners, "score": scores})
 
-    texts = spread(docs.select(F.col("doc_id").cast("bigint"), valid_text()))
-    return texts.withColumn("has_letter", _has_letter()).mapInArrow(
-        decide, "doc_id BIGINT, lang_pred STRING, score DOUBLE"
-    )
+    texts = spread(docs.select(F.col("doc_id").cast("bigint"), valid_text())).withColumn("has_letter", _has_letter())
+    return map_batches(texts, decide, "doc_id BIGINT, lang_pred STRING, score DOUBLE")
 
 
 def _has_letter() -> Column:

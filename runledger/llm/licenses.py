@@ -31,6 +31,7 @@ from runledger.llm.arrays import (
 )
 from runledger.llm.corpus import spread, valid_text
 from runledger.llm.license_templates import TEMPLATES, Template
+from runledger.llm.workers import map_batches
 
 GRAM_WORDS = 3
 # Any run of GRAM_WORDS + WINNOW_GRAMS - 1 words of a template holds one of its fingerprints.
@@ -70,7 +71,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
             yield pa.record_batch({"doc_id": batch["doc_id"], "matches": index.scan(batch["text"])}, _SCANNED)
 
     texts = spread(docs.select(F.col("doc_id").cast("bigint"), valid_text()))
-    return texts.mapInArrow(scan, from_arrow_schema(_SCANNED))
+    return map_batches(texts, scan, from_arrow_schema(_SCANNED))
 
 
 def winnow(hashes: np.ndarray, window: int) -> np.ndarray:

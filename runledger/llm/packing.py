@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from runledger.llm.arrays import small_batches
 from runledger.llm.corpus import has_repeats, valid_text
 from runledger.llm.tokenizing import Encoder, read_tokenizer
+from runledger.llm.workers import map_batches
 
 PIECES = """
     doc_id BIGINT, copy BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT,
@@ -65,14 +66,9 @@ def pack_documents(
     full_pools = total_bytes / pool_bytes
     pools = math.ceil(max(full_pools, min(_LEAST_POOLS * full_pools, _LEAST_POOLS)))
     pool = F.pmod(F.xxhash64("doc_id", "copy", "text"), F.lit(pools)).cast("int")
-    pack = partial(_pack_pool, read_tokenizer(tokenizer_file), capacity, end_id, parity_tokens, pools)
-    return (
-        _numbered_copies(texts)
-        .withColumn("pool", pool)
-        .repartitionById(pools, "pool")
-        .sortWithinPartitions("doc_id", "copy", "text")
-        .mapInArrow(pack, PIECES)
-    )
+    pack = partial(_pack_pool, Encoder(read_tokenizer(tokenizer_file)), capacity, end_id, parity_tokens, pools)
+    dealt = _numbered_copies(texts).withColumn("pool", pool).repartitionById(pools, "pool")
+    return map_batches(dealt.sortWithinPartitions("doc_id", "copy", "text"), pack, PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:
@@ -141,13 +137,13 @@ def _numbered_copies(texts: DataFrame) -> DataFrame:
 
 
 def _pack_pool(
-    tokenizer: str, capacity: int, end_id: int, parity_tokens: float, pools: int, rows: Iterable[pa.RecordBatch]
+    encoder: Encoder, capacity: int, end_id: int, parity_tokens: float, pools: int, rows: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     batches = list(small_batches(rows))
     if not batches:
         return
     pool, end = pa.Table.from_batches(batches), np.array([end_id], "<u4")
-    ids = [np.concatenate([text, end]) for text in Encoder(tokenizer).encode(pool["text"].chunks)]
+    ids = [np.concatenate([text, end]) for text in encoder.encode(pool["text"].chunks)]
     lengths = np.array([len(document) for document in ids])
     for pieces in batched(balance(lengths.tolist(), capacity, parity_tokens), _PIECES_PER_BATCH):
         document, start, length, sequence, offset = np.array(pieces).T

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from runledger.llm.arrays import equal_runs
+from runledger.llm.workers import map_batches
 
 PARCELS = "part INT, records INT, fields INT, content BINARY"
 
@@ -49,7 +50,7 @@ def deliver(
                 steps = codec.decompress(parcel["content"], 8 * parcel["fields"] * parcel["records"])
                 yield np.frombuffer(steps, np.int64).reshape(parcel["fields"], -1).cumsum(axis=1)
 
-    return parcels.repartitionById(parts, "part").mapInArrow(lambda batches: receive(unpacked(batches)), schema)
+    return map_batches(parcels.repartitionById(parts, "part"), lambda batches: receive(unpacked(batches)), schema)
 
 
 def all_records(parcels: Iterable[np.ndarray], fields: int) -> np.ndarray:

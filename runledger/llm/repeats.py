@@ -23,6 +23,7 @@ from runledger.llm.anchors import PIECES, fill_pieces, find_pieces
 from runledger.llm.arrays import bounds_of
 from runledger.llm.corpus import one_per_id, spread, unused_name
 from runledger.llm.suffix_buckets import FINDINGS, sort_buckets
+from runledger.llm.workers import map_batches
 from runledger.session import stored
 
 # `parts` is the number of tasks over which a piece's bucket is spread.
@@ -82,20 +83,17 @@ def _repeated_spans(texts: DataFrame, length: int, bucket_pieces: int = _BUCKET_
     if length < 1 or bucket_pieces < 2:
         raise ValueError("length must be at least 1, and bucket_pieces at least 2")
     texts = spread(texts)
-    shared = _in_shared_buckets(stored(texts.mapInArrow(partial(find_pieces, length), PIECES)), bucket_pieces)
+    shared = _in_shared_buckets(stored(map_batches(texts, partial(find_pieces, length), PIECES)), bucket_pieces)
     wanted = shared.groupBy("doc_id").agg(F.collect_list(F.struct(*shared.columns[1:])).alias("pieces"))
-    pieces = texts.join(stored(wanted), "doc_id").mapInArrow(partial(fill_pieces, length), _FILLED_PIECES)
+    pieces = map_batches(texts.join(stored(wanted), "doc_id"), partial(fill_pieces, length), _FILLED_PIECES)
 
     runs, width = [], length
     while True:
         width = -(-width // _NARROWING)
         part = F.pmod(F.xxhash64("doc_id", "start"), F.col("parts"))
-        findings = stored(
-            pieces.withColumn("bucket", F.xxhash64("key", part))
-            .repartition("bucket")
-            .sortWithinPartitions("bucket")
-            .mapInArrow(partial(sort_buckets, length, width), FINDINGS)
-        )
+        dealt = pieces.withColumn("bucket", F.xxhash64("key", part)).repartition("bucket")
+        sort = partial(sort_buckets, length, width)
+        findings = stored(map_batches(dealt.sortWithinPartitions("bucket"), sort, FINDINGS))
         runs.append(findings.where(F.col("content").isNull()).select("doc_id", "start", "windows"))
         forwarded = findings.where(F.col("content").isNotNull())
         if forwarded.isEmpty():

@@ -34,6 +34,7 @@ from runledger.llm.arrays import (
     small_batches,
 )
 from runledger.llm.parcels import PARCELS, all_records, deliver, to_parcels
+from runledger.llm.workers import map_batches
 
 PARITY_WORDS = 16
 
@@ -96,7 +97,7 @@ def summarize_sets(texts: DataFrame, words: int, shard_postings: int) -> DataFra
                 }
             )
 
-    return texts.mapInArrow(summarize, _SETS)
+    return map_batches(texts, summarize, _SETS)
 
 
 def ordered_terms(texts: DataFrame, sets: DataFrame, words: int, shard_postings: int) -> DataFrame:
@@ -112,7 +113,7 @@ def ordered_terms(texts: DataFrame, sets: DataFrame, words: int, shard_postings:
     cores = texts.sparkSession.sparkContext.defaultParallelism
     shards = math.ceil(max(total / shard_postings, min(cores, cores * total / shard_postings)))
     hot = _hot_shingles(sets)
-    postings = texts.mapInArrow(partial(_post, words, hot, shards), PARCELS)
+    postings = map_batches(texts, partial(_post, words, hot, shards), PARCELS)
     terms = deliver(postings, shards, partial(_bundle, hot, shards), PARCELS)
     return deliver(terms, shards, _put_in_order, _TERMS)
 

@@ -55,10 +55,10 @@ class Encoder:
                 yield np.array(self._tokenizer.encode(text.as_py(), add_special_tokens=False).ids, "<u4")
             return
         words, first_words = zip(*map(_cut_into_words, texts))
-        coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
-        word_ids = self._encode_words(coded.dictionary)
-        for start, some, firsts in zip(bounds_of([len(some) for some in words]), words, first_words):
-            data, bounds = flat_bytes(word_ids.take(coded.indices.slice(start, len(some))))
+        words = pa.chunked_array(words).dictionary_encode().combine_chunks()
+        word_ids = self._encode_words(words.dictionary)
+        for start, firsts in zip(bounds_of([firsts[-1] for firsts in first_words]), first_words):
+            data, bounds = flat_bytes(word_ids.take(words.indices.slice(start, firsts[-1])))
             yield from np.split(data.view("<u4"), bounds[firsts[1:-1]] // 4)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:

@@ -22,6 +22,7 @@ from runledger.llm.arrays import small_batches
 from runledger.llm.corpus import spread, valid_text
 from runledger.llm.sentences import Sentences
 from runledger.llm.string_kernel import MAX_WORD_CHARS, SubsequenceKernel, fit_nystrom_svm
+from runledger.llm.workers import map_batches
 
 _ROUNDS = 4
 _COST = 10.0
@@ -89,7 +90,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             yield from pa.table({"doc_id": rows["doc_id"], "score": scores, "toxic_sentences": flagged}).to_batches()
 
     texts = spread(docs.select(F.col("doc_id").cast("bigint"), valid_text()))
-    return texts.mapInArrow(score, "doc_id BIGINT, score DOUBLE, toxic_sentences BIGINT")
+    return map_batches(texts, score, "doc_id BIGINT, score DOUBLE, toxic_sentences BIGINT")
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:

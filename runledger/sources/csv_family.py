@@ -24,8 +24,9 @@ _PLAIN_LOCAL_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
-# For lists of files, whose names must not be read as globs.
-_LITERAL_FILES = {**_PLAIN_LOCAL_FILES, "__globPaths__": "false"}
+# For lists of files, whose names must not be read as globs. If one name looks like a glob, Spark lists the
+# others twice, and only its recursive lookup then reads each of them once.
+_LITERAL_FILES = {**_PLAIN_LOCAL_FILES, "__globPaths__": "false", "recursiveFileLookup": "true"}
 
 
 def scan_csv_family(

@@ -58,7 +58,7 @@ def test_exactly_the_lines_that_a_correct_writer_can_produce_are_read_back(spark
 
 
 def test_only_matching_names_directly_in_the_folder_are_read(spark, tmp_path):
-    matching = ["p_.csv", "p_1.csv"]
+    matching = ["p_.csv", "p_1.csv", "p_[1].csv", "p_*:.csv"]
     for name in [*matching, "P_1.csv", "p_1.csv.bak", "old/p_1.csv", "k=1/p_1.csv", "p_d.csv/p_1.csv"]:
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text("n\n1\n")

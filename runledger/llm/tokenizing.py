@@ -39,7 +39,7 @@ class Encoder:
 
     A byte-level tokenizer never merges across a space before a visible character, nor between a letter
     and the punctuation after it. Texts are cut there, and the distinct parts tokenized once, which is
-    about ten times as fast. Any other kind of tokenizer gets the texts uncut.
+    about five times as fast. Any other kind of tokenizer gets the texts uncut.
     """
 
     def __init__(self, definition: str):

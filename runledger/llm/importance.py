@@ -29,7 +29,7 @@ from runledger.llm.arrays import (
     small_batches,
 )
 from runledger.llm.corpus import one_per_id, spread, uniform
-from runledger.llm.parcels import PARCELS, deliver, to_parcels
+from runledger.llm.parcels import PARCELS, Route
 from runledger.llm.workers import map_batches
 from runledger.session import side_by_side, stored
 
@@ -115,6 +115,7 @@ def _features(texts: pa.Array, buckets: int) -> Iterator[tuple[np.ndarray, np.nd
 
 def _count_buckets(docs: DataFrame, buckets: int) -> np.ndarray:
     """Count the n-grams of all texts by bucket. Each task sends its totals, and several tasks add them up."""
+    route = Route.to(-(-buckets // _BUCKETS_PER_TASK))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(buckets, np.int64)
@@ -122,7 +123,7 @@ def _count_buckets(docs: DataFrame, buckets: int) -> np.ndarray:
             for found, _ in _features(batch["text"], buckets):
                 totals += np.bincount(found, minlength=buckets)
         used = np.flatnonzero(totals)
-        yield to_parcels(used // _BUCKETS_PER_TASK, used, totals[used])
+        yield from route.send([(used * route.parts // buckets, used, totals[used])])
 
     def add(parcels: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(buckets, np.int64)
@@ -131,5 +132,5 @@ def _count_buckets(docs: DataFrame, buckets: int) -> np.ndarray:
         yield pa.record_batch({"bucket": np.flatnonzero(totals), "n": totals[totals > 0]})
 
     partials = map_batches(spread(docs.select(F.col("text").cast("binary"))), count, PARCELS)
-    summed = deliver(partials, -(-buckets // _BUCKETS_PER_TASK), add, "bucket BIGINT, n BIGINT").toArrow()
+    summed = route.deliver(partials, add, "bucket BIGINT, n BIGINT").toArrow()
     return np.bincount(summed["bucket"].to_numpy(), summed["n"].to_numpy(), buckets)

@@ -1,12 +1,18 @@
 """A shuffle for records of a few integers, which travel many to a row.
 
-A row per record would cost several times the record's own size, and a microsecond in the JVM.
+A row per record would cost several times the record's own size, and a microsecond in the JVM. That cost
+comes back once there are so many parts that a task has only a record or two for each. The parts are then
+grouped into districts. Records first travel to a relay of their district, which gets enough for each part.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from runledger.llm.arrays import equal_runs
@@ -14,12 +20,74 @@ from runledger.llm.workers import map_batches
 
 PARCELS = "part INT, records INT, fields INT, content BINARY"
 
+# Is given one fields-by-records array for each parcel of a part.
+Receiver = Callable[[Iterator[np.ndarray]], Iterable[pa.RecordBatch]]
 
-def to_parcels(parts: np.ndarray, *fields: np.ndarray) -> pa.RecordBatch:
-    """Pack records into one row for each of their `parts`. Fields are compressed as differences."""
-    parts = parts.astype(np.min_scalar_type(parts.max(initial=0)))
+_MAX_DIRECT_PARTS = 2**14
+_PARCEL_RECORDS = 256
+_MAX_PENDING_RECORDS = 2**20
+
+
+@dataclass(frozen=True)
+class Route:
+    """The way to `parts` tasks, of which every `district` consecutive ones share their relays."""
+
+    parts: int
+    district: int = 1
+
+    @classmethod
+    def to(cls, parts: int) -> Self:
+        """Go straight to few parts. Reach many in two hops, which each choose among their square root."""
+        return cls(parts, 1 if parts <= _MAX_DIRECT_PARTS else math.isqrt(parts))
+
+    def send(self, records: Iterable[Sequence[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        """Inside a task, pack arrays of (part, field, field, ...) into rows of `PARCELS`.
+
+        The relay depends on the task alone, not on the order of its rows, so a second attempt agrees.
+        """
+        enough = min(_PARCEL_RECORDS * self._districts, _MAX_PENDING_RECORDS)
+        for addressed in _gathered(records, enough):
+            parts = addressed[0]
+            if self.district == 1:
+                yield _packed(parts, addressed[1:])
+            else:
+                own_relay = TaskContext.get().partitionId() % self.district
+                yield _packed(parts - parts % self.district + own_relay, addressed)
+
+    def deliver(self, parcels: DataFrame, receive: Receiver, schema: str) -> DataFrame:
+        """Bring what was sent to each part to a task of its own, and return what `receive` makes of it."""
+        if self.district > 1:
+            parcels = _shuffled(parcels, self._districts * self.district, Route(self.parts).send, PARCELS)
+        return _shuffled(parcels, self.parts, receive, schema)
+
+    @property
+    def _districts(self) -> int:
+        return -(-self.parts // self.district)
+
+
+def all_records(parcels: Iterable[np.ndarray], fields: int) -> np.ndarray:
+    """Join the `parcels` of one part, of which there may be none."""
+    return np.concatenate([np.empty((fields, 0), np.int64), *parcels], axis=1)
+
+
+def _gathered(records: Iterable[Sequence[np.ndarray]], enough: int) -> Iterator[np.ndarray]:
+    """Hold records back until there are `enough`, or no more."""
+    pending, size = [], 0
+    for fields in records:
+        pending.append(np.stack(fields, dtype=np.int64, casting="unsafe"))
+        size += len(fields[0])
+        if size >= enough:
+            full, pending, size = np.hstack(pending), [], 0
+            yield full
+    if size:
+        yield np.hstack(pending)
+
+
+def _packed(parts: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
+    """Pack `records` into one row for each of their `parts`. Fields are compressed as differences."""
+    parts = parts.astype(np.min_scalar_type(parts.max()))
     order = np.argsort(parts, kind="stable")
-    records = np.stack([field[order].astype(np.int64) for field in fields])
+    records = records.take(order, axis=1)
     starts, sizes = equal_runs(parts[order])
     steps = np.diff(records, prepend=0)
     steps[:, starts] = records[:, starts]
@@ -29,30 +97,19 @@ def to_parcels(parts: np.ndarray, *fields: np.ndarray) -> pa.RecordBatch:
         {
             "part": parts[order[starts]].astype(np.int32),
             "records": sizes.astype(np.int32),
-            "fields": np.full(len(sizes), len(fields), np.int32),
+            "fields": np.full(len(sizes), len(records), np.int32),
             "content": pa.array(contents, pa.binary()),
         }
     )
 
 
-def deliver(
-    parcels: DataFrame,
-    parts: int,
-    receive: Callable[[Iterator[np.ndarray]], Iterable[pa.RecordBatch]],
-    schema: str,
-) -> DataFrame:
-    """Send each of the `parts` to a task of its own, where `receive` gets a fields-by-records array per parcel."""
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    codec = pa.Codec("zstd")
+    for batch in batches:
+        for parcel in batch.to_pylist():
+            steps = codec.decompress(parcel["content"], 8 * parcel["fields"] * parcel["records"])
+            yield np.frombuffer(steps, np.int64).reshape(parcel["fields"], -1).cumsum(axis=1)
 
-    def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        codec = pa.Codec("zstd")
-        for batch in batches:
-            for parcel in batch.to_pylist():
-                steps = codec.decompress(parcel["content"], 8 * parcel["fields"] * parcel["records"])
-                yield np.frombuffer(steps, np.int64).reshape(parcel["fields"], -1).cumsum(axis=1)
 
-    return map_batches(parcels.repartitionById(parts, "part"), lambda batches: receive(unpacked(batches)), schema)
-
-
-def all_records(parcels: Iterable[np.ndarray], fields: int) -> np.ndarray:
-    """Join the `parcels` of one part, of which there may be none."""
-    return np.concatenate([np.empty((fields, 0), np.int64), *parcels], axis=1)
+def _shuffled(parcels: DataFrame, parts: int, receive: Receiver, schema: str) -> DataFrame:
+    return map_batches(parcels.repartitionById(parts, "part"), lambda batches: receive(_unpacked(batches)), schema)

@@ -9,7 +9,6 @@ cut into **fragments** at fixed document frequencies.
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +32,7 @@ from runledger.llm.arrays import (
     run_sums,
     small_batches,
 )
-from runledger.llm.parcels import PARCELS, all_records, deliver, to_parcels
+from runledger.llm.parcels import PARCELS, Route, all_records
 from runledger.llm.workers import map_batches
 
 PARITY_WORDS = 16
@@ -112,10 +111,10 @@ def ordered_terms(texts: DataFrame, sets: DataFrame, words: int, shard_postings:
     total = sets.agg(F.sum("size")).first()[0] or 1
     cores = texts.sparkSession.sparkContext.defaultParallelism
     shards = math.ceil(max(total / shard_postings, min(cores, cores * total / shard_postings)))
-    hot = _hot_shingles(sets)
-    postings = map_batches(texts, partial(_post, words, hot, shards), PARCELS)
-    terms = deliver(postings, shards, partial(_bundle, hot, shards), PARCELS)
-    return deliver(terms, shards, _put_in_order, _TERMS)
+    hot, route = _hot_shingles(sets), Route.to(shards)
+    postings = map_batches(texts, lambda batches: route.send(_post(words, hot, shards, batches)), PARCELS)
+    terms = route.deliver(postings, lambda parcels: route.send(_bundle(hot, shards, parcels)), PARCELS)
+    return route.deliver(terms, _put_in_order, _TERMS)
 
 
 def _hot_shingles(sets: DataFrame) -> np.ndarray:
@@ -125,21 +124,22 @@ def _hot_shingles(sets: DataFrame) -> np.ndarray:
     return np.sort(hottest.toArrow()["shingle"].to_numpy())
 
 
-def _post(words: int, hot: np.ndarray, shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _post(words: int, hot: np.ndarray, shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """Address each (shingle, document) of the texts to its shard."""
     for batch in small_batches(batches, 2**21):
         shingles, sizes = shingle_sets(batch["text"], words)
         documents = np.repeat(batch["doc_id"].to_numpy(), sizes)
         keys, salted = shingles.view(np.uint64).copy(), is_among(shingles, hot)
         keys[salted] = mix(documents[salted])
-        yield to_parcels(keys % np.uint64(shards), shingles, documents)
+        yield keys % np.uint64(shards), shingles, documents
 
 
-def _bundle(hot: np.ndarray, shards: int, parcels: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+def _bundle(hot: np.ndarray, shards: int, parcels: Iterable[np.ndarray]) -> Iterator[tuple]:
     """Turn a shard's postings into (document, term, frequency, weight). A term is a hash of its documents."""
     shingles, documents = all_records(parcels, 2)
     salted = is_among(shingles, hot)
     holders, ones = documents[salted], np.ones(np.count_nonzero(salted), np.int64)
-    yield to_parcels(mix(holders) % np.uint64(shards), holders, shingles[salted], ones * _HOT_FREQUENCY, ones)
+    yield mix(holders) % np.uint64(shards), holders, shingles[salted], ones * _HOT_FREQUENCY, ones
 
     order = np.flatnonzero(~salted)[np.argsort(shingles[~salted])]
     starts, frequencies = equal_runs(shingles[order])
@@ -148,7 +148,7 @@ def _bundle(hot: np.ndarray, shards: int, parcels: Iterable[np.ndarray]) -> Iter
     terms, firsts, weights = np.unique(run_sums(mix(documents), frequencies), return_index=True, return_counts=True)
     holders = documents[ranges(bounds_of(frequencies)[firsts], frequencies[firsts])]
     fields = (np.repeat(field, frequencies[firsts]) for field in (terms, frequencies[firsts], weights))
-    yield to_parcels(mix(holders) % np.uint64(shards), holders, *fields)
+    yield mix(holders) % np.uint64(shards), holders, *fields
 
 
 def _put_in_order(parcels: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:

@@ -44,6 +44,13 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, monkeypatch, words, pe
     assert bag(join.links(), "high", "low", "overlap") == {(*pair, overlap): 1 for pair, overlap in links.items()}
 
 
+def test_groups_are_the_same_when_postings_travel_through_relays(spark, monkeypatch):
+    monkeypatch.setattr("runledger.llm.parcels._MAX_DIRECT_PARTS", 1)
+    texts = tangled_corpus()
+    join = JaccardJoin.of(documents(spark, texts), shard_postings=1500)
+    assert found_groups(join.groups()) == expected_groups(texts, 5, 80)
+
+
 def test_links_are_counted_for_every_copy(spark):
     texts = tangled_corpus() | {1: None, 2: None}
     expected = Counter(doc_id for pair in brute_force.jaccard_links(texts, 5, 80) for doc_id in pair)

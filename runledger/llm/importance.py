@@ -114,8 +114,8 @@ def _features(texts: pa.Array, buckets: int) -> Iterator[tuple[np.ndarray, np.nd
 
 
 def _count_buckets(docs: DataFrame, buckets: int) -> np.ndarray:
-    """Count the n-grams of all texts by bucket. Each task sends its totals, and several tasks add them up."""
-    route = Route.to(-(-buckets // _BUCKETS_PER_TASK))
+    """Count the n-grams of all texts by bucket. Each task sends its totals, and every core adds up a slice."""
+    route = Route.to(max(-(-buckets // _BUCKETS_PER_TASK), docs.sparkSession.sparkContext.defaultParallelism))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(buckets, np.int64)

@@ -35,10 +35,9 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def has_repeats(rows: DataFrame, key: str) -> bool:
-    """Tell whether two rows share a `key`. Only that column is read."""
-    most = rows.groupBy(key).count().agg(F.max("count")).first()[0]
-    return (most or 0) > 1
+def most_rows_per(rows: DataFrame, key: str) -> int:
+    """Count the rows of the commonest `key`. Only that column is read."""
+    return rows.groupBy(key).count().agg(F.max("count")).first()[0] or 0
 
 
 def one_per_id(rows: DataFrame, key: str = "doc_id", *greatest: str) -> DataFrame:
@@ -47,7 +46,7 @@ def one_per_id(rows: DataFrame, key: str = "doc_id", *greatest: str) -> DataFram
     The rows are shuffled only if some key does come twice.
     """
     known = rows.where(F.col(key).isNotNull())
-    if not has_repeats(known, key):
+    if most_rows_per(known, key) <= 1:
         return known
     chosen = F.max_by(F.struct("*"), F.struct(*greatest or ["text"]))
     return known.groupBy(key).agg(chosen.alias("row")).select("row.*")

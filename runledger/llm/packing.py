@@ -14,11 +14,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runledger.llm.arrays import small_batches
-from runledger.llm.corpus import has_repeats, valid_text
+from runledger.llm.corpus import most_rows_per, valid_text
 from runledger.llm.tokenizing import Encoder, read_tokenizer
 from runledger.llm.workers import map_batches
 
@@ -30,6 +30,8 @@ PIECES = """
 _LEAST_POOLS = 8
 _PIECES_PER_BATCH = 1024
 _COPIES_PER_ARRAY = 10_000
+# So many copies of a row go to the same pool.
+_BUNDLE_COPIES = 4
 
 
 class Piece(NamedTuple):
@@ -65,10 +67,8 @@ def pack_documents(
     total_bytes = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 1
     full_pools = total_bytes / pool_bytes
     pools = math.ceil(max(full_pools, min(_LEAST_POOLS * full_pools, _LEAST_POOLS)))
-    pool = F.pmod(F.xxhash64("doc_id", "copy", "text"), F.lit(pools)).cast("int")
     pack = partial(_pack_pool, Encoder(read_tokenizer(tokenizer_file)), capacity, end_id, parity_tokens, pools)
-    dealt = _numbered_copies(texts).withColumn("pool", pool).repartitionById(pools, "pool")
-    return map_batches(dealt.sortWithinPartitions("doc_id", "copy", "text"), pack, PIECES)
+    return map_batches(_in_pools(texts, pools).sortWithinPartitions("doc_id", "copy", "text"), pack, PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:
@@ -122,10 +122,29 @@ def balance(lengths: Sequence[int], capacity: int, parity_tokens: float) -> Iter
             heapq.heappush(cheapest, (cost + attention_cost(length, parity_tokens), sequence, used + length))
 
 
+def _in_pools(texts: DataFrame, pools: int) -> DataFrame:
+    """Add each row's `copy` and `pool`, and make every pool a partition.
+
+    A mix repeats a row a few times at most. Its copies are then one bundle, and are numbered once they
+    have met in their pool. That gives the same rows as numbering them first, and shuffles the text once.
+    """
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        draw = F.xxhash64("doc_id", F.floor(F.col("copy") / _BUNDLE_COPIES), "text")
+        return rows.withColumn("pool", F.pmod(draw, F.lit(pools)).cast("int")).repartitionById(pools, "pool")
+
+    most_copies = most_rows_per(texts, "doc_id")
+    if most_copies > _BUNDLE_COPIES:
+        return dealt(_numbered_copies(texts))
+    pooled = dealt(texts.withColumn("copy", F.lit(0).cast("bigint")))
+    if most_copies <= 1:
+        return pooled
+    place = F.row_number().over(Window.partitionBy("pool", "doc_id", "text").orderBy("doc_id"))
+    return pooled.withColumn("copy", place.cast("bigint") - 1)
+
+
 def _numbered_copies(texts: DataFrame) -> DataFrame:
     """Number equal rows from 0. They are counted before the shuffle, so no task has to gather them."""
-    if not has_repeats(texts, "doc_id"):
-        return texts.withColumn("copy", F.lit(0).cast("bigint"))
     last = F.col("count") - 1
     return (
         texts.groupBy("doc_id", "text")

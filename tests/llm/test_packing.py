@@ -11,10 +11,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from runledger.llm import queries
+from runledger.llm import packing, queries
 from runledger.llm.packing import assemble_sequences, attention_cost, balance, pack_documents
 from runledger.llm.tokenizing import Encoder, read_tokenizer
-from tests.helpers import bag
+from tests.helpers import bag, final_plan
 from tests.llm.corpora import documents, prose, sample_column
 
 SPACES = [" ", "  ", "\n", "\t", "\x1f", "\x85", "\N{NO-BREAK SPACE}", "\N{EM SPACE}", "\N{IDEOGRAPHIC SPACE}"]
@@ -109,6 +109,15 @@ def test_odd_and_repeated_rows_are_all_packed_alike_in_any_partitioning(spark, i
     assert bag(pack_documents(docs.repartition(3), capacity=64, pool_bytes=100_000)) == bag(pieces)
 
 
+def test_a_few_copies_cost_one_shuffle_and_are_placed_as_if_numbered_first(spark, monkeypatch):
+    rows = [(doc_id, prose(doc_id, 40)) for doc_id in range(60) for _ in range(1 + doc_id % 4)]
+    docs = documents(spark, [*rows, (None, None), (None, None), (0, "another text under a known id")])
+    pieces = pack_documents(docs, capacity=64, pool_bytes=5_000)
+    assert final_plan(pieces).count("Exchange") == 1
+    monkeypatch.setattr(packing, "most_rows_per", lambda rows, key: 1_000_000)
+    assert bag(pack_documents(docs, capacity=64, pool_bytes=5_000)) == bag(pieces)
+
+
 def test_sequences_are_assembled_in_order_and_padded(spark, ids_of):
     pieces = pack_documents(documents(spark, {1: "one", 2: "two more words"}), capacity=8)
     [sequence] = assemble_sequences(pieces, capacity=8, pad_id=7).collect()

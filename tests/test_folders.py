@@ -60,6 +60,30 @@ def test_an_inventory_lists_files_and_empty_directories_without_entering_links(s
     )
 
 
+def test_a_deep_tree_takes_no_more_jobs_than_a_flat_one(spark, tmp_path):
+    def jobs_to_scan(depth: int) -> int:
+        top, group, rel_path = tmp_path / str(depth), f"scan-{depth}", "/".join("d" * depth)
+        (top / rel_path).mkdir(parents=True)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            inventory = folders.scan_inventory(locations(spark, top=top), with_sizes=False)
+            assert bag(inventory, "rel_path") == {(rel_path,): 1}
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    flat = jobs_to_scan(1)
+    assert jobs_to_scan(12) <= flat
+
+
+def test_a_tree_that_is_too_large_for_one_task_is_listed_whole(spark, tmp_path):
+    leaves = {f"run_{number}/csv/empty" for number in range(600)} | {f"empty_{number}" for number in range(600)}
+    for leaf in leaves:
+        (tmp_path / leaf).mkdir(parents=True)
+    inventory = folders.scan_inventory(locations(spark, top=tmp_path), with_sizes=False)
+    assert bag(inventory) == Counter(("top", f"{tmp_path}/{leaf}", leaf, True) for leaf in leaves)
+
+
 def test_stores_that_are_not_mounted_are_listed_through_arrow(output):
     store = fs.SubTreeFileSystem(str(output), fs.LocalFileSystem())
     assert [child[:2] for child in folders.children(store, "run_1")] == [("csv", True)]

@@ -1,7 +1,11 @@
 """Sharing out rows that are small but cause much work."""
 
+import math
+
 from pyspark.sql import DataFrame
 
+ROWS_PER_TASK = 500_000
+
 
 def over_all_cores(rows: DataFrame, *columns: str) -> DataFrame:
     """Deal `rows` out by `columns` into one partition for each core of the cluster.
@@ -10,3 +14,12 @@ def over_all_cores(rows: DataFrame, *columns: str) -> DataFrame:
     million counts about to be expanded, to a single one. It leaves a stated number alone.
     """
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
+
+
+def in_bounded_tasks(rows: DataFrame, count: int, *columns: str) -> DataFrame:
+    """Deal at most `count` rows out by `columns`, to all cores and so that a task gets about `ROWS_PER_TASK` at most.
+
+    Adaptive execution never splits the partitions of an aggregation, and a stream fixes their number.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(math.ceil(count / ROWS_PER_TASK), cores), *columns)

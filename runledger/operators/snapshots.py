@@ -1,8 +1,11 @@
 """What the snapshots of an output folder hold, and how that changes from one to the next."""
 
 import operator
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -125,3 +128,22 @@ def fold_sightings(facts: DataFrame) -> DataFrame:
         F.max("last_seen_at").alias("last_seen_at"),
         F.min(F.struct("first_seen_at", "first_launch_id"))["first_launch_id"].alias("first_launch_id"),
     )
+
+
+def fold_nearby_sightings(facts: DataFrame) -> DataFrame:
+    """Apply `fold_sightings` to each batch of a task's own rows, in the memory of that one batch.
+
+    Spark's partial aggregation would sort all the rows that a task reads, and snapshots compress so
+    well that these are many millions.
+    """
+
+    def fold_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        order = [("first_seen_at", "ascending"), ("first_launch_id", "ascending")]
+        first_launch = ("first_launch_id", "first", pc.ScalarAggregateOptions(skip_nulls=False))
+        for batch in batches:
+            ordered = pa.table(batch).sort_by(order, null_placement="at_start")
+            entries = ordered.group_by(["root", "name"], use_threads=False)
+            folded = entries.aggregate([("first_seen_at", "min"), ("last_seen_at", "max"), first_launch])
+            yield from folded.rename_columns(batch.schema.names).to_batches()
+
+    return facts.mapInArrow(fold_batches, facts.schema)

@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from runledger.distributed.joins import broadcast_if_small, in_range_of, lookup
+from runledger.distributed.tasks import in_bounded_tasks
 from runledger.ledger import Ledger
 from runledger.operators import entries, manifests, reports, snapshots
 from runledger.session import checkpoint
@@ -12,6 +13,7 @@ from runledger.sinks.live_table import LiveTable
 from runledger.sinks.scenario_table import ManifestTable
 from runledger.streaming.base import TableStream
 
+_ENTRY = ("root", "name")
 _REGISTER_SCHEMA = """
     root STRING, name STRING, first_seen_at TIMESTAMP_NTZ, last_seen_at TIMESTAMP_NTZ,
     first_launch_id BIGINT"""
@@ -21,7 +23,8 @@ class EntryRegister(TableStream):
     """Keep a register of every output entry ever listed, and of who saw it first.
 
     Time is the time of listing, so an old snapshot that arrives late corrects the register. What
-    deliveries saw can be merged by minimum and maximum, so the register needs no other state.
+    deliveries saw can be merged by minimum and maximum, so the register needs no other state. A larger
+    delivery or register is folded by more tasks, not by larger ones.
     """
 
     name = "entry_register"
@@ -32,7 +35,7 @@ class EntryRegister(TableStream):
         return snapshots.sighting_facts(arrivals)
 
     def store(self, delivery: DataFrame, delivery_id: int) -> None:
-        self._register.upsert(snapshots.fold_sightings(delivery), delivery_id)
+        self._register.upsert(self._fold(snapshots.fold_nearby_sightings(delivery), delivery.count()), delivery_id)
 
     def result(self) -> DataFrame:
         return self._register.read()
@@ -40,7 +43,11 @@ class EntryRegister(TableStream):
     @cached_property
     def _register(self) -> LiveTable:
         path = self.out.path(self.name)
-        return LiveTable(self.spark, path, _REGISTER_SCHEMA, ["root", "name"], snapshots.fold_sightings)
+        return LiveTable(self.spark, path, _REGISTER_SCHEMA, _ENTRY, lambda parts: self._fold(parts, parts.count()))
+
+    @staticmethod
+    def _fold(facts: DataFrame, count: int) -> DataFrame:
+        return snapshots.fold_sightings(in_bounded_tasks(facts, count, *_ENTRY))
 
 
 class LiveManifests(TableStream):

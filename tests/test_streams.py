@@ -95,6 +95,17 @@ def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path):
     assert len(list(tmp_path.glob("out/launch_progress/*/delivery-*"))) > 1
 
 
+def test_a_large_delivery_and_its_register_are_folded_in_bounded_tasks(spark, tmp_path):
+    entries = 3_000_000
+    columns = "id AS launch_id", "TIMESTAMP_NTZ '2025-01-01' AS listed_at", "'m' AS root", "string(id) AS rel_path"
+    spark.range(entries).selectExpr(*columns).write.parquet(f"{tmp_path}/in")
+    register = EntryRegister(spark, str(tmp_path), f"{tmp_path}/out").catch_up(f"{tmp_path}/in")
+    written = [pq.read_metadata(file).num_rows for file in tmp_path.glob("out/entry_register/*/*/*.parquet")]
+    assert sum(written) == entries
+    assert max(written) < 550_000
+    assert entries / register.rdd.getNumPartitions() < 550_000
+
+
 def test_a_late_older_finish_does_not_refill_an_emptied_manifest(deliver, tmp_path):
     inventory = snapshot(1, "after", "r1") + snapshot(2, "after", "r2")
     launches = [launch(1), launch(2), launch(3)]

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from runledger.functions.numbers import total
 
+# The bitmap of repeated keys has at most so many words of 64 bits, however large the table is.
+_BITMAP_WORDS = 2**20
+
 
 def check_table(
     rows: DataFrame, key: Sequence[str], required: Sequence[str], copies_allowed: bool
@@ -16,24 +19,39 @@ def check_table(
     """Count a table's rows, their copies, those lacking a value and the keys with differing rows.
 
     The table is `sound` if `key` and the `required` columns are never null, rows with one key are
-    equal, and there are no copies unless they are allowed.
+    equal, and there are no copies unless they are allowed. Only rows whose key may be repeated are
+    shuffled whole, and those are compared exactly.
     """
     lacks_a_value = reduce(operator.or_, map(F.isnull, [*key, *required]))
-    per_key = (
-        rows.groupBy(*rows.columns)
+    sizes = rows.agg(F.count("*").alias("row_count"), F.count_if(lacks_a_value).alias("incomplete_rows"))
+    repeats = (
+        _possibly_repeated(rows, key)
+        .groupBy(*rows.columns)
         .agg(F.count("*").alias("equal_rows"))
         .groupBy(*key)
+        .agg(F.sum("equal_rows").alias("rows"), F.count("*").alias("variants"))
         .agg(
-            F.sum("equal_rows").alias("rows"),
-            F.count("*").alias("variants"),
-            F.sum(F.when(lacks_a_value, F.col("equal_rows"))).alias("incomplete"),
+            (total("rows") - total("variants")).alias("copies"),
+            F.count_if(F.col("variants") > 1).alias("conflicting_keys"),
         )
     )
-    counts = per_key.agg(
-        total("rows").alias("row_count"),
-        (total("rows") - total("variants")).alias("copies"),
-        total("incomplete").alias("incomplete_rows"),
-        F.count_if(F.col("variants") > 1).alias("conflicting_keys"),
+    counts = sizes.unionByName(repeats, allowMissingColumns=True).agg(
+        *(total(name).alias(name) for name in ("row_count", "copies", "incomplete_rows", "conflicting_keys"))
     )
     faults = F.col("incomplete_rows") + F.col("conflicting_keys") + (0 if copies_allowed else F.col("copies"))
     return counts.withColumn("sound", faults == 0)
+
+
+def _possibly_repeated(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep all rows of every `key` that occurs more than once, and a few others, by shuffling hashes alone.
+
+    Each repeated hash sets a bit in a bitmap of bounded size, and the rows whose bit is set are kept.
+    """
+    key_hash = F.col("_key_hash")
+    word = F.pmod(F.shiftright(key_hash, 6), F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), key_hash.bitwiseAND(63).cast("int"))
+    hashed = rows.withColumn("_key_hash", F.xxhash64(*key))
+    repeated = hashed.groupBy(key_hash).count().where(F.col("count") > 1)
+    bitmap = repeated.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = hashed.withColumn("_word", word).join(F.broadcast(bitmap), "_word")
+    return marked.where(F.col("_bits").bitwiseAND(bit) != 0).select(*rows.columns)

@@ -2,9 +2,10 @@ from collections import Counter
 
 import pytest
 
+from runledger.operators.integrity import check_table
 from runledger.plans.inputs import check_recorded_tables
 from tests import awkward_tables
-from tests.helpers import bag
+from tests.helpers import bag, final_plan
 from tests.rows import event, launch, model_folder, snapshot
 
 
@@ -27,6 +28,20 @@ def test_each_kind_of_fault_is_counted_in_the_tables_that_exist(spark, tmp_path)
     assert bag(check_recorded_tables(spark, str(tmp_path))) == Counter(expected)
 
 
+def test_rows_are_sifted_by_their_key_before_they_are_shuffled_whole(spark):
+    rows = spark.range(1000).selectExpr("id % 990 AS key", "string(id % 995) AS payload")
+    plan = final_plan(check_table(rows, ["key"], [], copies_allowed=True))
+    (whole_rows,) = (line for line in plan.splitlines() if "Exchange" in line and "payload" in line)
+    assert "BroadcastHashJoin" in plan.partition(whole_rows)[2]
+
+
+@pytest.mark.parametrize("words", [1, 2**20])
+def test_counts_are_exact_however_many_keys_share_a_bit(spark, monkeypatch, words):
+    monkeypatch.setattr("runledger.operators.integrity._BITMAP_WORDS", words)
+    rows = spark.range(1300).selectExpr("nullif(id % 1000, 0) AS key", "if(id < 1200, id % 1000, id) AS payload")
+    assert bag(check_table(rows, ["key"], [], copies_allowed=True)) == {(1300, 200, 2, 100, False): 1}
+
+
 def test_a_folder_without_tables_does_not_pass_for_sound(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         check_recorded_tables(spark, str(tmp_path))
